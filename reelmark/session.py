@@ -4,11 +4,13 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,21 +20,37 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # Streaming state grows with the feed, so it is kept on disk and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+LOCAL_JVM_OPTIONS = (
+    "-Xms2g -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+)
+
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     # Let files and shuffles of a few megabytes still use several cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Compile generated code once for all iterations and micro-batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk, Hadoop starts a process for each checksum file and each checkpoint that it renames.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 
 
 def cluster_session(app_name: str = "reelmark") -> SparkSession:
     """A session for ``spark-submit``, which supplies the master, the sizes and the scratch folder."""
-    conf = SparkConf().setAll(list(COMMON_SETTINGS.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**COMMON_SETTINGS, **CLUSTER_SETTINGS}).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
