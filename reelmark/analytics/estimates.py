@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.dates import month_label, utc_month
-from reelmark.operators.catalog import movie_genres
+from reelmark.operators.catalog import GenreColumns
 from reelmark.operators.ratings import dated_ratings, movie_totals, summed, valid_ratings
 from reelmark.storage.files import publishing
 
@@ -24,14 +24,27 @@ _MERGE_GROUPS = 256
 
 
 def audience_sketches(ratings: DataFrame, movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Per genre and UTC month, the number of ratings and a sketch of the users who gave them."""
+    """Per genre and UTC month, the number of ratings and a sketch of the users who gave them.
+
+    The genres are columns of one row per month. As rows they would be more than the 128 groups of
+    sketches that Spark keeps in a hash table, and every task would sort its ratings instead.
+    """
+    flags = GenreColumns(genres)
+    per_genre = [
+        F.struct(
+            F.lit(genre).alias("genre"),
+            F.count_if(flag).alias("n_ratings"),
+            F.hll_sketch_agg(F.when(F.col(flag), F.col("user_id")), _AUDIENCE_SKETCH_BITS).alias("users"),
+        )
+        for flag, genre in flags.genres.items()
+    ]
     return (
         dated_ratings(ratings)
-        .withColumn("month", utc_month(F.col("rated_at")))
-        .join(movie_genres(movies, genres), "movie_id")
-        .groupBy("genre", "month")
-        .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", _AUDIENCE_SKETCH_BITS).alias("users"))
-        .select("genre", month_label(F.col("month")).alias("rated_month"), "n_ratings", "users")
+        .join(flags.of(movies), "movie_id")
+        .groupBy(utc_month(F.col("rated_at")).alias("month"))
+        .agg(F.array(*per_genre).cast("array<struct<genre: string, n_ratings: bigint, users: binary>>").alias("genres"))
+        .select(month_label(F.col("month")).alias("rated_month"), F.inline("genres"))
+        .where("n_ratings > 0")
     )
 
 
@@ -83,8 +96,9 @@ def heavy_hitters(ratings: DataFrame, min_share: float = 0.001) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(movie_id, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
     )
-    merged = per_task.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS total_ratings"
+    # Spark fails to combine no sketches at all. Grouping by a constant gives no row in that case.
+    merged = per_task.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_rows").alias("total_ratings")
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))", "total_ratings")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.analytics.movies import RANKING_COLUMNS
-from reelmark.operators.catalog import genre_names, movie_genres
+from reelmark.operators.catalog import genre_names, movie_genres, set_flags
 from reelmark.operators.ranking import top_n_per_group
 from reelmark.operators.ratings import (
     count_and_sum,
@@ -60,12 +60,12 @@ def worst_per_genre(
 
 def favorite_genres(ratings: DataFrame, movies: DataFrame, genres: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` genres that each user rated most, with their mean and their share of the user's movies."""
-    flags = movie_genres(movies, genres).groupBy("movie_id").agg(F.collect_set("flag_index").alias("flags"))
-    counted_under = F.expr(f"explode(concat(array({_ANY_GENRE}), coalesce(flags, array()))) AS flag_index")
+    any_genre = F.array(F.lit(_ANY_GENRE))
+    flags = movies.select("movie_id", F.concat(any_genre, set_flags()).alias("flags"))
     per_genre = (
         latest_ratings(ratings)
         .join(flags, "movie_id", "left")
-        .select("user_id", "rating", counted_under)
+        .select("user_id", "rating", F.explode(F.coalesce("flags", any_genre)).alias("flag_index"))
         .groupBy("user_id", "flag_index")
         .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("avg_rating"))
     )

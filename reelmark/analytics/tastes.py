@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.vectors import euclidean_distance
-from reelmark.operators.catalog import genres_in_order, has_flag
+from reelmark.operators.catalog import GenreColumns
 from reelmark.operators.ratings import PAIR, latest_ratings, rated_pairs
 from reelmark.session import shuffle_partitions
 from reelmark.storage.scratch import materialize, materialize_measured
@@ -62,23 +62,23 @@ def taste_segments(
     ``genre_shares`` holds the share of the user's movies in each genre, in the order of the flags;
     ``distance`` is how far that lies from the mean of the user's ``segment``.
     """
-    flags = [has_flag(row.flag_index).alias(f"in_{at}") for at, row in enumerate(genres_in_order(genres))]
-    axes = range(len(flags))
-    shares = ", ".join(f"count_if(in_{axis}) / count(*)" for axis in axes)
+    flags = GenreColumns(genres)
+    n_genres = len(flags.genres)
+    shares = F.array(*(F.count_if(flag) / F.count("*") for flag in flags.genres)).cast("array<double>")
     users, measured = materialize_measured(
         rated_pairs(ratings)
-        .join(movies.select("movie_id", *flags), "movie_id", "left")
+        .join(flags.of(movies), "movie_id", "left")
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), F.expr(f"cast(array({shares}) AS array<double>) AS genre_shares"))
+        .agg(F.count("*").alias("n_movies"), shares.alias("genre_shares"))
         .where(F.col("n_movies") >= active_from)
     )
-    if measured["n_rows"] and flags:
+    if measured["n_rows"] and n_genres:
         points = users.withColumn("features", array_to_vector("genre_shares"))
         learner = KMeans(k=n_segments, seed=seed, predictionCol="segment", maxIter=50, tol=2e-3)
         users = learner.fit(points).transform(points)
     else:
         users = users.withColumn("segment", F.lit(0))
-    centre = F.expr(f"array({', '.join(f'avg(genre_shares[{axis}])' for axis in axes)}) AS centre")
-    distance = euclidean_distance("genre_shares", "centre", len(flags)).alias("distance")
-    centres = F.broadcast(users.groupBy("segment").agg(centre))
-    return users.join(centres, "segment").select("user_id", "genre_shares", "segment", distance)
+    centre = F.array(*(F.avg(F.col("genre_shares")[axis]) for axis in range(n_genres))).alias("centre")
+    distance = euclidean_distance("genre_shares", "centre", n_genres).alias("distance")
+    one_per_segment = F.broadcast(users.groupBy("segment").agg(centre))
+    return users.join(one_per_segment, "segment").select("user_id", "genre_shares", "segment", distance)

@@ -11,6 +11,7 @@ from reelmark.functions.dates import month_label, utc_day, utc_month
 from reelmark.operators.ratings import count_and_sum, dated_ratings, mean_rating, rated_above
 from reelmark.operators.skew import RatingJoins
 from reelmark.operators.timeline import with_prior_totals
+from reelmark.storage.scratch import materialize
 from reelmark.thresholds import POPULAR_ABOVE
 
 
@@ -64,4 +65,5 @@ def prior_averages(ratings: DataFrame) -> DataFrame:
     """
     dated = dated_ratings(ratings)
     hot = RatingJoins.of(dated)
-    return with_prior_totals(with_prior_totals(dated, hot.movies, "movie"), hot.users, "user")
+    with_movie = with_prior_totals(dated, hot.movies, "movie")
+    return with_prior_totals(materialize(with_movie) if hot.users else with_movie, hot.users, "user")

@@ -8,6 +8,8 @@ scores an account by how unlikely its own counts are at those rates. The signs a
 ``pushes``      votes that go along with a campaign: a rush of raters that moves a movie's mean;
 ``copies``      movies shared with a near-identical account that has a lower id;
 ``anonymous``   having no profile.
+
+``ratings`` are the rows as submitted and ``latest`` is a stored table of their latest ratings.
 """
 
 import math
@@ -19,10 +21,10 @@ from reelmark.analytics.movies import damped_mean
 from reelmark.analytics.trends import burst_days
 from reelmark.functions.dates import utc_day
 from reelmark.operators.ranking import number_rows, to_decimals
-from reelmark.operators.ratings import latest_ratings, mean_rating, movie_totals, valid_ratings
+from reelmark.operators.ratings import mean_rating, movie_totals, valid_ratings
 from reelmark.operators.set_similarity import copied_accounts
 from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize, materialize_measured
+from reelmark.storage.scratch import materialize_measured
 from reelmark.thresholds import POPULAR_ABOVE
 
 _LOOK_BACK_DAYS = 28
@@ -32,7 +34,7 @@ def campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
     """Burst days whose mean lies at least ``min_shift`` from the movie's mean on all its other days.
 
     A broadcast also brings a rush, but of raters who think as usual. A movie that has no other
-    days is compared with the mean of all ratings. ``latest`` holds one rating per user and movie.
+    days is compared with the mean of all ratings.
     """
     totals = movie_totals(latest).selectExpr("movie_id", "n_ratings AS n_ever", "rating_sum AS sum_ever")
     overall = totals.select(mean_rating(F.sum("sum_ever"), F.sum("n_ever"))).scalar()
@@ -46,13 +48,14 @@ def campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
     )
 
 
-def score_accounts(ratings: DataFrame, raters: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
+def score_accounts(
+    ratings: DataFrame, latest: DataFrame, raters: DataFrame, false_alarm_rate: float = 0.001
+) -> DataFrame:
     """Every account with its count of each sign, its ``suspicion`` and whether it ``is_suspect``.
 
     Suspicion is a log-likelihood ratio, summed over the signs: a count that follows the learned rate
     exceeds the value ``s`` with a probability under exp(-s).
     """
-    latest = materialize(latest_ratings(ratings))
     (rushes, expected), copies = concurrently(
         ratings.sparkSession,
         lambda: materialize_measured(campaigns(latest), bystanders=F.sum("prior_ratings") / _LOOK_BACK_DAYS),
@@ -114,12 +117,14 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)
 
 
-def rank_without_suspects(ratings: DataFrame, accounts: DataFrame, damping: int = POPULAR_ABOVE) -> DataFrame:
+def rank_without_suspects(
+    ratings: DataFrame, latest: DataFrame, accounts: DataFrame, damping: int = POPULAR_ABOVE
+) -> DataFrame:
     """All rated movies ranked by the damped mean of one vote per account that is not suspect.
 
     ``n_ratings`` and ``avg_rating`` are the figures as submitted, for comparison.
     """
-    honest = latest_ratings(ratings.join(accounts.where("is_suspect"), "user_id", "left_anti"))
+    honest = latest.join(accounts.where("is_suspect"), "user_id", "left_anti")
     kept = movie_totals(honest).selectExpr(
         "movie_id", "n_ratings AS n_honest_raters", "rating_sum AS honest_sum", "avg_rating AS honest_avg"
     )

@@ -50,6 +50,13 @@ def pad_right(value: Column, width: int) -> Column:
     return F.concat(text, F.repeat(F.lit(" "), width - F.length(text)))
 
 
+def plain_digits(number: Column) -> Column:
+    """A double as the shortest text that reads back equal, with no exponent if 19 decimals can hold it."""
+    fixed_point = number.try_cast("decimal(38, 19)")
+    digits = F.regexp_replace(fixed_point.cast("string"), r"(\.[0-9]+?)0*\z", "$1")
+    return F.when(digits.cast("double") == number, digits).otherwise(number.cast("string"))
+
+
 def json_string(text: Column) -> Column:
     """The text as a JSON string, with its double quotes."""
     in_brackets = F.to_json(F.array(text))

@@ -9,6 +9,7 @@ from reelmark.recommender.model import Settings
 from reelmark.recommender.training import train
 from reelmark.storage.files import publishing, write_summary
 from reelmark.storage.scratch import write_measured
+from reelmark.thresholds import CANDIDATE_ABOVE
 
 
 def train_model(ratings: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
@@ -16,14 +17,20 @@ def train_model(ratings: DataFrame, output: str, settings: Settings = Settings()
     return train(valid_ratings(ratings), output, settings).vectors
 
 
-def evaluate_rankings(ratings: DataFrame, output: str, n: int = 20, settings: Settings = Settings()) -> DataFrame:
+def evaluate_rankings(
+    ratings: DataFrame,
+    output: str,
+    n: int = 20,
+    candidate_above: int = CANDIDATE_ABOVE,
+    settings: Settings = Settings(),
+) -> DataFrame:
     """Measure top-``n`` lists against the movies that users went on to like.
 
     Writes the ``model``, the measures of all ``users`` and, in ``summary.json``, their means.
     """
     spark = ratings.sparkSession
     with publishing(spark, output) as draft:
-        quality = Holdout.of(ratings, f"{draft}/model", settings).ranking_quality(n)
+        quality = Holdout.of(ratings, f"{draft}/model", settings).ranking_quality(n, candidate_above)
         means = {f"mean_{name}": F.avg(f"{name}_at_{n}") for name in ("precision", "recall", "ndcg")}
         measured = dict(write_measured(quality, f"{draft}/users", **means)[1])
         write_summary(spark, draft, list_length=n, n_users=measured.pop("n_rows"), **measured)

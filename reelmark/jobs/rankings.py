@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.analytics.movies import worst_rated
-from reelmark.functions.text import delimited, pad_left, pad_right
+from reelmark.functions.text import delimited, pad_left, pad_right, plain_digits
 from reelmark.operators.catalog import require_titles
 from reelmark.operators.ranking import top_n
 from reelmark.operators.ratings import rated_above
@@ -67,7 +67,7 @@ def worst_movies_table(
         F.lit("  "),
         pad_right(F.coalesce("title", F.lit("null")), TITLE_WIDTH),
         F.lit(" : "),
-        F.col("avg_rating").cast("string"),
+        plain_digits(F.col("avg_rating")),
     )
     with publishing(spark, output) as draft:
         parsed, catalog = parse_loose(read_lines(spark, ratings_path)), read_lines(spark, catalog_path)

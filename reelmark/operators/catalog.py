@@ -38,25 +38,46 @@ def movie_genres(movies: DataFrame, genres: DataFrame) -> DataFrame:
     return flags.where("flag = 1").join(genres, "flag_index").drop("flag", "genre_flags")
 
 
-def genres_in_order(genres: DataFrame) -> list[Row]:
-    """The genre list by ``flag_index``, for expressions that need one term per genre."""
-    listed = genres.orderBy("flag_index", "genre").take(MAX_GENRES + 1)
-    if len(listed) > MAX_GENRES:
-        raise DataError(f"the genre list has more than {MAX_GENRES} rows")
-    return listed
-
-
 def has_flag(flag_index: int) -> Column:
     """Whether ``genre_flags`` holds a 1 at the position; false for a null or short list."""
     return F.expr(f"get(genre_flags, {flag_index}) <=> 1")
 
 
+def set_flags() -> Column:
+    """The positions at which ``genre_flags`` holds a 1; none for a null list."""
+    positions = F.transform("genre_flags", lambda flag, index: F.when(flag == 1, index))
+    return F.coalesce(F.array_compact(positions), F.array())
+
+
 def genre_names(genres: DataFrame) -> Column:
     """The names of the genres set in ``genre_flags``, in the order of the flags."""
-    names = [F.when(has_flag(row.flag_index), row.genre) for row in genres_in_order(genres)]
+    names = [F.when(has_flag(row.flag_index), row.genre) for row in _genres_in_order(genres)]
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
+class GenreColumns:
+    """One boolean column per genre, for aggregates that treat all genres side by side."""
+
+    def __init__(self, genres: DataFrame) -> None:
+        self._listed = {f"in_genre_{at}": row for at, row in enumerate(_genres_in_order(genres))}
+
+    @property
+    def genres(self) -> dict[str, str]:
+        """The name of each column and of its genre, in the order of the flags."""
+        return {column: row.genre for column, row in self._listed.items()}
+
+    def of(self, movies: DataFrame) -> DataFrame:
+        """Each ``movie_id`` with the columns."""
+        return movies.select("movie_id", *(has_flag(row.flag_index).alias(name) for name, row in self._listed.items()))
+
+
+def _genres_in_order(genres: DataFrame) -> list[Row]:
+    listed = genres.orderBy("flag_index", "genre").take(MAX_GENRES + 1)
+    if len(listed) > MAX_GENRES:
+        raise DataError(f"the genre list has more than {MAX_GENRES} rows")
+    return listed
+
+
 def release_year() -> Column:
     """The year of ``release_date`` or, failing that, the last four-digit number in brackets in ``title``."""
     in_title = F.regexp_extract_all("title", F.lit(r"\(([0-9]{4})\)"), 1)

@@ -2,37 +2,57 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import both_sides, latest_ratings, rated_pairs
-from reelmark.operators.skew import RatingJoins
+from reelmark.operators.ratings import ENTITY, both_sides, latest_ratings, one_side, summed, valid_ratings
+from reelmark.operators.skew import can_broadcast
 from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.storage.scratch import LoopTable, materialize
 from reelmark.thresholds import ACTIVE_FROM, POPULAR_ABOVE
 
+_STEPS_BY_ID = 3
 
-def dense_core(
-    ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above: int = POPULAR_ABOVE
-) -> DataFrame:
+
+def dense_core(ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """The largest set of latest ratings within which every user is active and every movie popular.
 
-    Dropping a thin user can make a movie thin and the other way about, so both are dropped in turn
-    until nothing changes. Each row carries its user's and its movie's count within the core.
+    Dropping a thin user can make a movie thin and the other way about, so both are dropped until
+    nothing changes. Only their counts are rewritten on the way: a step scans the ratings for the
+    partners of those that it drops. Each row carries its user's and its movie's count within the core.
     """
-    joins = RatingJoins.of(ratings)
+    latest = materialize(latest_ratings(ratings))
+    links = latest.selectExpr(
+        "stack(2, 'user', user_id, 'movie', movie_id, 'movie', movie_id, 'user', user_id) "
+        "AS (side, entity_id, partner_side, partner_id)"
+    )
+    is_thin = F.col("n_ratings") < F.when(F.col("side") == "user", active_from).otherwise(popular_above + 1)
     table = LoopTable()
-    core, size = table.replace(latest_ratings(ratings))
+    counts = links.groupBy(*ENTITY).agg(F.count("*").alias("n_ratings"))
     while True:
-        core = core.select(*RATING_COLUMNS)
-        users = core.groupBy("user_id").agg(F.count("*").alias("user_ratings"))
-        core = joins.by_user(core, users.where(F.col("user_ratings") >= active_from))
-        movies = core.groupBy("movie_id").agg(F.count("*").alias("movie_ratings"))
-        core = joins.by_movie(core, movies.where(F.col("movie_ratings") > popular_above))
-        size_before = size
-        core, size = table.replace(core.select(*RATING_COLUMNS, "user_ratings", "movie_ratings"))
-        if size == size_before:
-            return core
+        counts, measured = table.replace_measured(counts, n_thin=F.count_if(is_thin))
+        if not measured["n_thin"]:
+            break
+        thin = counts.where(is_thin).select(*ENTITY)
+        dropped = links.join(F.broadcast(thin) if can_broadcast(measured["n_thin"], 4) else thin, ENTITY, "left_semi")
+        counts = _less_partners(counts.where(~is_thin), dropped)
+    return (
+        latest.join(one_side(counts, "user").withColumnRenamed("n_ratings", "user_ratings"), "user_id")
+        .join(one_side(counts, "movie").withColumnRenamed("n_ratings", "movie_ratings"), "movie_id")
+        .select(*RATING_COLUMNS, "user_ratings", "movie_ratings")
+    )
+
+
+def _less_partners(counts: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Take 1 off the count of the partner of each dropped link, if that partner is still counted."""
+    losses = dropped.selectExpr("partner_side AS side", "partner_id AS entity_id", "-1 AS n_ratings")
+    return (
+        counts.unionByName(losses)
+        .groupBy(*ENTITY)
+        .agg(*summed("n_ratings"), F.bool_or(F.col("n_ratings") > 0).alias("is_counted"))
+        .where("is_counted")
+        .drop("is_counted")
+    )
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -41,7 +61,7 @@ def components(ratings: DataFrame) -> DataFrame:
     A user only ties their movies together, so each user is first replaced by links from their
     lowest movie to their others. That leaves a much smaller graph of movies.
     """
-    pairs = rated_pairs(ratings)
+    pairs = valid_ratings(ratings)
     users = materialize(pairs.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     links = pairs.join(users, "user_id").selectExpr("node", "movie_id AS neighbor")
     movies = pairs.select("movie_id").distinct().withColumn("node", F.col("movie_id"))
@@ -59,19 +79,21 @@ def _representatives(links: DataFrame) -> DataFrame:
     """Map each ``node`` that has a link to one ``leader`` per component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour,
-    or itself, with the lowest hash. Each step removes a constant share of the nodes, so even a long
-    chain takes only logarithmically many steps.
+    or itself, that comes first in some order, until no links are left.
     """
     table = LoopTable()
     steps = []
     for step in itertools.count():
         ends = ("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
-        links, n_links = table.replace(links.where("node <> neighbor").selectExpr(*ends).distinct())
-        if steps and not n_links:
+        links, measured = table.replace_measured(links.where("node <> neighbor").selectExpr(*ends).distinct())
+        if steps and not measured["n_rows"]:
             break
-        lower = f"if(xxhash64({step}, node) < xxhash64({step}, neighbor), node, neighbor) AS lower"
-        offers = links.selectExpr("explode(array(node, neighbor)) AS node", lower)
-        leader = F.expr(f"min_by(lower, xxhash64({step}, lower)) AS leader")
+        node_is_first = _merge_order("node", step) < _merge_order("neighbor", step)
+        offers = links.select(
+            F.explode(F.array("node", "neighbor")).alias("node"),
+            F.when(node_is_first, F.col("node")).otherwise(F.col("neighbor")).alias("offer"),
+        )
+        leader = F.min_by("offer", _merge_order("offer", step)).alias("leader")
         steps.append(materialize(offers.groupBy("node").agg(leader)))
         links = _renamed(_renamed(links, "node", steps[-1]), "neighbor", steps[-1])
     leaders = steps.pop()
@@ -80,6 +102,16 @@ def _representatives(links: DataFrame) -> DataFrame:
     return leaders
 
 
+def _merge_order(node: str, step: int) -> Column:
+    """The order of ids at first, then a new random order for each step.
+
+    Links start from each user's lowest movie, so low ids are hubs that absorb most of the graph at
+    once. A random order removes a constant share of any graph's nodes, so that even a long chain
+    takes only logarithmically many steps.
+    """
+    return F.col(node) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), node)
+
+
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     names = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))

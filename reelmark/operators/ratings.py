@@ -8,6 +8,9 @@ from reelmark.thresholds import ACTIVE_FROM, HIGHEST_RATING, LOWEST_RATING, RATI
 
 PAIR = ["user_id", "movie_id"]
 
+# The key of a table about both users and movies, who may have the same id number.
+ENTITY = ["side", "entity_id"]
+
 
 def is_valid() -> Column:
     """Whether the row's rating is on the scale; false, not null, for a missing rating."""

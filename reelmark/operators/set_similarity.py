@@ -2,6 +2,8 @@
 
 Users with equal sets are represented by one of them, so a farm of cloned accounts is hashed and
 verified once. Only representatives that share a band of their signatures are compared, exactly.
+
+``pairs`` holds each rated user and movie once. It is read several times, so it should be stored.
 """
 
 import math
@@ -9,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import rated_pairs
+from reelmark.operators.ratings import PAIR
 from reelmark.operators.skew import bucket_of, every_bucket
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import ACTIVE_FROM
@@ -22,36 +24,36 @@ _CHANCE_SIMILARITY = 0.1
 
 
 def lookalike_users(
-    ratings: DataFrame, min_similarity: float = 0.8, active_from: int = ACTIVE_FROM, miss_rate: float = 0.001
+    pairs: DataFrame, min_similarity: float = 0.8, active_from: int = ACTIVE_FROM, miss_rate: float = 0.001
 ) -> DataFrame:
     """Pairs of active users whose movie sets have a Jaccard similarity of at least ``min_similarity``.
 
     ``user_id`` is less than ``other_user_id``; ``n_common`` and ``similarity`` are exact. A pair just
     at the threshold is missed with probability ``miss_rate``, a closer one less often, an equal one never.
     """
-    return _between_members(*_match_leaders(ratings, min_similarity, active_from, miss_rate))
+    return _between_members(*_match_leaders(pairs, min_similarity, active_from, miss_rate))
 
 
 def copied_accounts(
-    ratings: DataFrame, min_similarity: float = 0.8, active_from: int = ACTIVE_FROM, miss_rate: float = 0.001
+    pairs: DataFrame, min_similarity: float = 0.8, active_from: int = ACTIVE_FROM, miss_rate: float = 0.001
 ) -> DataFrame:
     """The users who have a lookalike with a lower id, with the most movies that they share with one.
 
     This gives one row per user, where :func:`lookalike_users` gives one for every two clones.
     """
-    matches, members = _match_leaders(ratings, min_similarity, active_from, miss_rate)
+    matches, members = _match_leaders(pairs, min_similarity, active_from, miss_rate)
     near = matches.where("leader <> other").groupBy(F.col("other").alias("user_id"))
     clones = members.where("user_id <> leader").selectExpr("user_id", "n_movies AS n_common")
     return near.agg(F.max("n_common").alias("n_common")).unionByName(clones)
 
 
 def _match_leaders(
-    ratings: DataFrame, min_similarity: float, active_from: int, miss_rate: float
+    pairs: DataFrame, min_similarity: float, active_from: int, miss_rate: float
 ) -> tuple[DataFrame, DataFrame]:
     """The similar pairs ``leader`` <= ``other`` among groups of equal sets, and the groups' members."""
     if not 0 < min_similarity < 1:
         raise ValueError("min_similarity must lie between 0 and 1")
-    pairs = materialize(rated_pairs(ratings))
+    pairs = pairs.select(*PAIR)
     members, measured = materialize_measured(_equal_sets(pairs, active_from))
     leaders = members.where("user_id = leader").select("user_id", "n_movies")
     sets = pairs.join(leaders, "user_id")

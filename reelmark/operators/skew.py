@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 10_000
 # Cut into this many parts, even a third of all rows comes below that share.
 MAX_SALTS = 4_096
 
+# A table of numbers is broadcast up to this many values, which take about 64 MB.
+MAX_BROADCAST_VALUES = 8_000_000
+
 # The sizes of keys are estimated from about this many rows of the smallest hot key.
 _PROBE_ROWS = 200
 
@@ -104,6 +107,11 @@ class RatingJoins:
         return self.movies.join(rows, movies, "user_id", how)
 
 
+def can_broadcast(n_rows: int, values_per_row: int) -> bool:
+    """Whether a table of this counted size may be sent to every executor, which spares a join any skew."""
+    return n_rows * values_per_row <= MAX_BROADCAST_VALUES
+
+
 def bucket_of(columns: Sequence[Column | str], n_buckets: Column | int) -> Column:
     """A number from 0 below ``n_buckets`` that depends only on the values, so a retry repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")

@@ -24,6 +24,7 @@ def with_prior_totals(rows: DataFrame, hot: HotKeys, prefix: str) -> DataFrame:
     """Add the count and mean of the key's ratings with a strictly earlier time.
 
     The key is that of ``hot``; the columns are ``<prefix>_prior_ratings`` and ``<prefix>_prior_avg``.
+    If there are hot keys, ``rows`` is read several times and should be stored.
     """
     ordinary = rows.where(~hot.matches()).withColumns({"n_ratings": F.lit(1), "rating_sum": F.col("rating")})
     prior = _totals_before(ordinary, hot.key, "rated_at").select(*rows.columns, "n_before", "sum_before")

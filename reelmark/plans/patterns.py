@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.analytics import tastes, vote_stuffing
 from reelmark.operators import graph
-from reelmark.operators.ratings import latest_ratings
+from reelmark.operators.ratings import latest_ratings, rated_pairs
 from reelmark.operators.set_similarity import lookalike_users
 from reelmark.plans.sql_parts import LATEST, LINKS
 from reelmark.recommender.baseline import fit_biases
 from reelmark.sources.dataset import Dataset
+from reelmark.storage.scratch import materialize
 
 
 def dense_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ FROM grown WHERE len(ids) > 1
 
 def approx_lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of active users who rated almost the same movies."""
-    return lookalike_users(Dataset(spark, data_dir).ratings)
+    return lookalike_users(materialize(rated_pairs(Dataset(spark, data_dir).ratings)))
 
 
 def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +113,12 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's signs of vote stuffing, over stored and fed ratings, and whether they make it suspect."""
     data = Dataset(spark, data_dir)
-    return vote_stuffing.score_accounts(data.all_ratings, data.raters)
+    return vote_stuffing.score_accounts(data.all_ratings, materialize(latest_ratings(data.all_ratings)), data.raters)
 
 
 def vote_stuffing_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movies ranked without the votes of suspect accounts, beside their figures as submitted."""
-    accounts = account_suspicion_scores(spark, data_dir)
-    return vote_stuffing.rank_without_suspects(Dataset(spark, data_dir).all_ratings, accounts)
+    data = Dataset(spark, data_dir)
+    latest = materialize(latest_ratings(data.all_ratings))
+    accounts = vote_stuffing.score_accounts(data.all_ratings, latest, data.raters)
+    return vote_stuffing.rank_without_suspects(data.all_ratings, latest, accounts)

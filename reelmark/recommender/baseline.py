@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.catalog import release_year
+from reelmark.operators.catalog import release_year, set_flags
 from reelmark.operators.ratings import PAIR, both_sides, one_side, valid_ratings
 from reelmark.operators.skew import RatingJoins
 from reelmark.session import concurrently
@@ -48,8 +48,8 @@ def predict_cold_pairs(pairs: DataFrame, ratings: DataFrame, raters: DataFrame,
     biases, measured = materialize_measured(fit_biases(opinions, iterations=2, damping=3), mean=F.max("overall_avg"))
     user_biases, movie_biases = concurrently(
         ratings.sparkSession,
-        lambda: _known_or_expected(biases, "user", raters, _profile_traits()),
-        lambda: _known_or_expected(biases, "movie", movies, _movie_traits()),
+        lambda: _known_or_expected(biases, "user", raters.select("user_id", _profile_traits())),
+        lambda: _known_or_expected(biases, "movie", movies.select("movie_id", _movie_traits())),
     )
     mean = measured["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
     estimate = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)") + mean
@@ -66,8 +66,10 @@ def predict_cold_pairs(pairs: DataFrame, ratings: DataFrame, raters: DataFrame,
     )
 
 
-def _traits(**values: Column) -> Column:
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in values.items())))
+def _traits(*lists: Column, **values: Column) -> Column:
+    """One text of ``name=value`` lines; a null value gives no line."""
+    lines = (F.concat(F.lit(f"{name}="), value) for name, value in values.items())
+    return F.concat_ws("\n", *lists, *lines).alias("traits")
 
 
 def _profile_traits() -> Column:
@@ -76,24 +78,35 @@ def _profile_traits() -> Column:
 
 
 def _movie_traits() -> Column:
-    flags = "transform(genre_flags, (flag, index) -> if(flag = 1, concat('genre=', index), NULL))"
-    return F.concat(F.expr(f"coalesce(array_compact({flags}), array())"), _traits(decade=F.floor(release_year() / 10)))
+    genres = F.transform(set_flags(), lambda index: F.concat(F.lit("genre="), index))
+    return _traits(genres, decade=F.floor(release_year() / 10))
 
 
-def _known_or_expected(biases: DataFrame, side: str, described: DataFrame, traits: Column) -> DataFrame:
-    """``<side>_bias`` and ``is_known_<side>`` for everything that has a fitted bias or a description."""
+def _known_or_expected(biases: DataFrame, side: str, described: DataFrame) -> DataFrame:
+    """``<side>_bias`` and ``is_known_<side>`` for everything that has a fitted bias or ``traits``."""
     key = f"{side}_id"
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=_N_TRAIT_FEATURES)
-    features = hasher.transform(described.select(key, traits.alias("traits")))
-    known = one_side(biases, side)
-    examples = features.join(known, key).withColumn("weight", F.log1p("n_ratings"))
-    if examples.isEmpty():
-        expected = features.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(labelCol="bias", weightCol="weight", regParam=0.1, solver="normal")
-        expected = regression.fit(examples).transform(features)
-    return materialize(
-        known.join(expected, key, "full").selectExpr(
-            key, f"coalesce(bias, prediction) AS {side}_bias", f"bias IS NOT NULL AS is_known_{side}"
-        )
+    everything = materialize(one_side(biases, side).drop("overall_avg").join(described, key, "full"))
+    return everything.join(_expected_biases(everything), "traits", "left").selectExpr(
+        key, f"coalesce(bias, expected) AS {side}_bias", f"bias IS NOT NULL AS is_known_{side}"
+    )
+
+
+def _expected_biases(described: DataFrame) -> DataFrame:
+    """The ``expected`` bias for each combination of ``traits``, from a ridge regression on the known biases.
+
+    Rows with equal traits enter as one weighted mean, so the regression works on far fewer rows.
+    """
+    weight = F.log1p("n_ratings")
+    kinds, measured = materialize_measured(
+        described.where("traits IS NOT NULL")
+        .groupBy("traits")
+        .agg(F.sum(weight).alias("weight"), (F.sum(weight * F.col("bias")) / F.sum(weight)).alias("bias")),
+        n_known=F.count("bias"),
     )
+    if not measured["n_known"]:
+        return kinds.selectExpr("traits", "0D AS expected")
+    hasher = HashingTF(inputCol="lines", outputCol="features", numFeatures=_N_TRAIT_FEATURES)
+    features = hasher.transform(kinds.withColumn("lines", F.split("traits", "\n")))
+    regression = LinearRegression(labelCol="bias", weightCol="weight", regParam=0.1, solver="normal")
+    fitted = regression.fit(features.where("bias IS NOT NULL"))
+    return materialize(fitted.transform(features).selectExpr("traits", "prediction AS expected"))

@@ -2,9 +2,13 @@
 
 A vector's normal equations are sums over its ratings. Spark adds them up in every task before the
 shuffle, so no task needs all ratings of a movie or a user, however many there are.
+
+Throughout, ``pairs`` has one row per user and movie with ``n_ratings`` and ``rating_sum``. The key of
+``hot``, ``user_id`` or ``movie_id``, names the side to solve. ``fixed`` is a stored table with the other
+id and its ``factors``; pairs whose other id it lacks are not used.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,34 +16,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import from_matrix, to_matrix
-from reelmark.operators.skew import HotKeys
+from reelmark.operators.skew import HotKeys, can_broadcast
 from reelmark.recommender.model import Settings
+from reelmark.storage.scratch import materialize
+
 
+def solve_vectors(pairs: DataFrame, fixed: DataFrame, hot: HotKeys, settings: Settings) -> DataFrame:
+    """``n_ratings`` and ``factors`` for each id of the side to solve."""
+    key, other = _ids(hot)
+    # Bringing a key's ratings together first makes its wide row of sums cross the network only once.
+    paired = hot.gather(pairs.join(fixed.select(other, "factors"), other), spread_by=other)
+    return _solve(paired, key, fixed, settings)
 
-def solve_vectors(ratings: DataFrame, fixed: DataFrame, hot: HotKeys, settings: Settings) -> DataFrame:
-    """``n_ratings`` and ``factors`` for each value of the key of ``hot``: ``user_id`` or ``movie_id``.
 
-    ``ratings`` has one row per user and movie, with ``n_ratings`` and ``rating_sum``. ``fixed`` is a
-    stored table with the other id and its ``factors``; ratings whose other id it lacks are not used.
+def repeated_solver(pairs: DataFrame, n_fixed: int, hot: HotKeys, settings: Settings) -> Callable[[DataFrame], DataFrame]:
+    """:func:`solve_vectors` as a function of ``fixed`` alone, for solving again and again.
+
+    Where the ``n_fixed`` vectors can be broadcast, the pairs are stored by key once and never move again.
     """
-    (key,) = hot.key
-    other = "movie_id" if key == "user_id" else "user_id"
+    if not can_broadcast(n_fixed, settings.rank):
+        return lambda fixed: solve_vectors(pairs, fixed, hot, settings)
+    key, other = _ids(hot)
+    by_key = materialize(hot.gather(pairs, spread_by=other).sortWithinPartitions(key))
+    return lambda fixed: _solve(by_key.join(F.broadcast(fixed.select(other, "factors")), other), key, fixed, settings)
+
+
+def _ids(hot: HotKeys) -> tuple[str, str]:
+    return ("user_id", "movie_id") if hot.key == ("user_id",) else ("movie_id", "user_id")
+
+
+def _solve(paired: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:
+    """Add up and solve the equations of each ``key``, from pairs that carry the other side's ``factors``."""
     rank, regularization = settings.rank, settings.regularization
-    products = [f"double(factors[{row}]) * factors[{column}]" for row, column in zip(*np.triu_indices(rank))]
-    weight, target, background = "n_ratings", "double(rating_sum)", np.zeros(len(products))
+    # Columns that cannot be null halve the time of the aggregate, compared with elements of an array.
+    axes = [f"coalesce(double(get(factors, {axis})), 0D) AS x{axis}" for axis in range(rank)]
+    products = [f"x{row} * x{column}" for row, column in zip(*np.triu_indices(rank))]
+    weight, target, background = "n_ratings", "rating_sum", np.zeros(len(products))
     if settings.implicit:
         # Hu, Koren and Volinsky (2008): the unrated pairs add the same matrix to every vector's equations.
-        weight, target = "rating_sum", "double(n_ratings + rating_sum)"
-        background = np.array(fixed.selectExpr(*(f"coalesce(sum({term}), 0)" for term in products)).first())
+        weight, target = "rating_sum", "n_ratings + rating_sum"
+        totals = fixed.selectExpr(*axes).selectExpr(*(f"coalesce(sum({product}), 0)" for product in products))
+        background = np.array(totals.first())
 
-    # Bringing a key's ratings together first makes its wide row of sums cross the network only once.
     equations = (
-        hot.gather(ratings.join(fixed.select(other, "factors"), other), spread_by=other)
+        paired.selectExpr(
+            key,
+            "n_ratings",
+            f"coalesce(double({weight}), 0D) AS weight",
+            f"coalesce(double({target}), 0D) AS target",
+            *axes,
+        )
         .groupBy(key)
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
-            F.expr(f"array({', '.join(f'sum({term} * {weight})' for term in products)}) AS triangle"),
-            F.expr(f"array({', '.join(f'sum({target} * factors[{axis}])' for axis in range(rank))}) AS targets"),
+            F.expr(f"array({', '.join(f'sum({product} * weight)' for product in products)}) AS triangle"),
+            F.expr(f"array({', '.join(f'sum(x{axis} * target)' for axis in range(rank))}) AS targets"),
         )
     )
 
@@ -55,10 +86,11 @@ def solve_vectors(ratings: DataFrame, fixed: DataFrame, hot: HotKeys, settings:
 def _ridge(triangles: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Solve one system per row, given as the upper triangle of its symmetric matrix."""
     rank = targets.shape[1]
+    position = np.empty((rank, rank), dtype=int)
     rows, columns = np.triu_indices(rank)
-    matrices = np.empty((len(targets), rank, rank))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
+    matrices = triangles.take(position, axis=1)
     # Beside the entries that an absurd rating causes, the penalty would be lost and the matrix singular.
     penalties = np.maximum(penalties, 1e-14 * np.trace(matrices, axis1=1, axis2=2))
-    matrices += penalties[:, None, None] * np.eye(rank)
+    matrices[:, range(rank), range(rank)] += penalties[:, None]
     return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].astype(np.float32)

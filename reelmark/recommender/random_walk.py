@@ -1,15 +1,17 @@
 """Recommendations from a random walk with restart, which works even from a single rating."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ranking import number_rows, to_decimals, top_n_per_group
 from reelmark.operators.ratings import PAIR, rated_pairs
-from reelmark.operators.skew import RatingJoins
+from reelmark.operators.skew import RatingJoins, can_broadcast
 from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize
+from reelmark.storage.scratch import materialize_measured
 
-# This many walks share a row, one column each, so a step passes over the links once per cohort
+# Up to this many walks share a row, one column each, so a step passes over the links once per cohort
 # of targets instead of once per target.
 COHORT_SIZE = 32
 
@@ -26,44 +28,57 @@ def recommend_by_walk(
     if steps < 1 or steps % 2 == 0:
         raise ValueError("steps must be an odd number, so that the walk ends on a movie")
     joins = RatingJoins.of(ratings)
-    links, targets = concurrently(
-        ratings.sparkSession,
-        lambda: materialize(_with_degrees(rated_pairs(ratings), joins)),
-        lambda: number_rows(users.select("user_id").distinct(), ["user_id"], "number").selectExpr(
-            "user_id", f"(number - 1) div {COHORT_SIZE} AS cohort", f"int((number - 1) % {COHORT_SIZE}) AS lane"
-        ),
+    (links, n_movies), (targets, n_targets) = concurrently(
+        ratings.sparkSession, lambda: _links(ratings, joins), lambda: _targets(users)
     )
-    lanes = [f"mass_{lane}" for lane in range(COHORT_SIZE)]
+    masses = [f"mass_{walk}" for walk in range(min(max(n_targets, 1), COHORT_SIZE))]
+    movies_are_few = can_broadcast(n_movies * math.ceil(n_targets / COHORT_SIZE), len(masses))
 
     def on_targets(mass: float) -> DataFrame:
-        amounts = (f"if(lane = {lane}, {mass!r}D, 0D) AS {name}" for lane, name in enumerate(lanes))
+        amounts = (f"if(walk = {walk}, {mass!r}D, 0D) AS {name}" for walk, name in enumerate(masses))
         return targets.selectExpr("user_id", "cohort", *amounts)
 
     def passed_on(linked: DataFrame, degree: str, receiver: str) -> DataFrame:
-        amounts = (f"{name} * ({1 - restart!r}D / {degree}) AS {name}" for name in lanes)
-        return linked.selectExpr(receiver, "cohort", *amounts)
+        shared = linked.withColumn("share", F.expr(f"coalesce({1 - restart!r}D / {degree}, 0D)"))
+        return shared.selectExpr(receiver, "cohort", *(f"{name} * share AS {name}" for name in masses))
 
-    totals = [F.expr(f"sum({name}) AS {name}") for name in lanes]
+    totals = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in masses]
     on_users = on_targets(1.0)
     for step in range(steps):
         if step % 2 == 0:
             arriving = passed_on(joins.by_user(links, on_users), "user_degree", "movie_id")
             on_movies = arriving.groupBy("movie_id", "cohort").agg(*totals)
         else:
-            arriving = passed_on(joins.by_movie(links, on_movies), "movie_degree", "user_id")
-            on_users = arriving.unionByName(on_targets(restart)).groupBy("user_id", "cohort").agg(*totals)
+            linked = links.join(F.broadcast(on_movies), "movie_id") if movies_are_few else joins.by_movie(links, on_movies)
+            arriving = passed_on(linked, "movie_degree", "user_id").unionByName(on_targets(restart))
+            on_users = arriving.groupBy("user_id", "cohort").agg(*totals)
 
     scores = (
-        on_movies.select("movie_id", "cohort", F.posexplode(F.array(*lanes)).alias("lane", "score"))
+        on_movies.select("movie_id", "cohort", F.posexplode(F.array(*masses)).alias("walk", "score"))
         .where("score > 0")
-        .join(targets, ["cohort", "lane"])
+        .join(targets, ["cohort", "walk"])
         .join(links.join(targets, "user_id", "left_semi"), PAIR, "left_anti")
     )
     best = top_n_per_group(scores, ["user_id"], n, [to_decimals("score", 12).desc(), "movie_id"])
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _with_degrees(pairs: DataFrame, joins: RatingJoins) -> DataFrame:
+def _links(ratings: DataFrame, joins: RatingJoins) -> tuple[DataFrame, int]:
+    """Each rated pair with the degrees of its ends, and the number of movies.
+
+    The links are stored by user, so that what arrives at a user is added up before it is shuffled.
+    """
+    pairs = rated_pairs(ratings)
     users = pairs.groupBy("user_id").agg(F.count("*").alias("user_degree"))
     movies = pairs.groupBy("movie_id").agg(F.count("*").alias("movie_degree"))
-    return joins.by_user(joins.by_movie(pairs, movies), users)
+    by_user = joins.by_user(joins.by_movie(pairs, movies), users.hint("merge"))
+    links, measured = materialize_measured(by_user, n_movies=F.expr("coalesce(ceil(sum(1 / movie_degree)), 0)"))
+    return links, measured["n_movies"]
+
+
+def _targets(users: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct user with a ``cohort`` and the number of its ``walk`` in there, and how many there are."""
+    numbered = number_rows(users.select("user_id").distinct(), ["user_id"], "number")
+    seats = (f"(number - 1) div {COHORT_SIZE} AS cohort", f"int((number - 1) % {COHORT_SIZE}) AS walk")
+    targets, measured = materialize_measured(numbered.selectExpr("user_id", *seats))
+    return targets, measured["n_rows"]

@@ -11,18 +11,22 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import PAIR, both_sides, one_side, pair_totals
-from reelmark.operators.skew import RatingJoins, bucket_of
-from reelmark.recommender.least_squares import solve_vectors
+from reelmark.operators.ratings import ENTITY, PAIR, both_sides, one_side, pair_totals
+from reelmark.operators.skew import HotKeys, bucket_of
+from reelmark.recommender.least_squares import repeated_solver
 from reelmark.recommender.model import Model, Settings
+from reelmark.session import concurrently
 from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path
 
-# The ratings that one block of Spark ML's ALS is sized for, and so the most that one id may have.
+# The ratings that one block of Spark ML's ALS is sized for.
 BLOCK_RATINGS = 5_000_000
 
 # Every task keeps a buffer for each pair of blocks, which limits their number.
 MAX_BLOCKS = 1_000
 
+# A movie or user with the ratings of more average blocks than this would hold up every iteration.
+_MAX_BLOCKS_PER_ID = 2
+
 # A line with a missing field can shift a time into the rating, which Cholesky solvers do not survive.
 _LARGEST_RATING = 1_000
 
@@ -42,28 +46,30 @@ class TrainingSet:
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self.ratings = ratings.select(*PAIR, "rating")
+        self.ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
         counts = (
-            ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)", "rating")
-            .groupBy("side", "entity_id")
-            .agg(F.count("*").alias("n_ratings"), F.expr("max(abs(double(rating))) AS largest"))
+            self.ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)", "rating")
+            .groupBy(*ENTITY)
+            .agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest"))
         )
-        # A slot must be unique on its side and small, but slots may have gaps, so buckets need no offsets.
+        # A slot is the 32-bit stand-in for an id. Slots may have gaps, so the buckets need no offsets.
         bucket = bucket_of(["entity_id"], _SLOT_BUCKETS)
         in_bucket = F.row_number().over(Window.partitionBy("side", bucket).orderBy("entity_id"))
         self.entities, self._sizes = materialize_measured(
             counts.withColumn("slot", in_bucket.cast("bigint") * _SLOT_BUCKETS + bucket),
             n_ratings=F.expr("coalesce(sum(n_ratings) div 2, 0)"),
+            n_users=F.expr("count_if(side = 'user')"),
+            n_movies=F.expr("count_if(side = 'movie')"),
             busiest=F.max("n_ratings"),
             largest=F.max("largest"),
             last_slot=F.max("slot"),
         )
 
     def fits_in_blocks(self) -> bool:
-        """Whether Spark ML's ALS can take these ratings."""
+        """Whether Spark ML's ALS can take these ratings and keep its tasks balanced."""
         return (
-            0 < self._sizes["n_ratings"] <= BLOCK_RATINGS * MAX_BLOCKS
-            and self._sizes["busiest"] <= BLOCK_RATINGS
+            0 < self._n_blocks() <= MAX_BLOCKS
+            and self._sizes["busiest"] <= _MAX_BLOCKS_PER_ID * self._sizes["n_ratings"] / self._n_blocks()
             and self._sizes["largest"] <= _LARGEST_RATING
             and self._sizes["last_slot"] <= _LARGEST_SLOT
         )
@@ -71,12 +77,13 @@ class TrainingSet:
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
         vectors = self._fit_in_blocks(settings) if self.fits_in_blocks() else self._fit_with_joins(settings)
-        return Model(vectors.select("side", "entity_id", "n_ratings", "factors"), settings)
+        return Model(vectors.select(*ENTITY, "n_ratings", "factors"), settings)
+
+    def _n_blocks(self) -> int:
+        n_ratings, cores = self._sizes["n_ratings"], self.ratings.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(n_ratings / BLOCK_RATINGS), min(cores, n_ratings // _SMALLEST_BLOCK, MAX_BLOCKS))
 
     def _fit_in_blocks(self, settings: Settings) -> DataFrame:
-        n_ratings = self._sizes["n_ratings"]
-        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(math.ceil(n_ratings / BLOCK_RATINGS), min(cores, n_ratings // _SMALLEST_BLOCK, MAX_BLOCKS))
         slotted = self.ratings
         for side in ("movie", "user"):
             slots = one_side(self.entities, side).selectExpr(f"{side}_id", f"int(slot) AS {side}_slot")
@@ -89,23 +96,27 @@ class TrainingSet:
             seed=settings.seed,
             userCol="user_slot",
             itemCol="movie_slot",
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self._n_blocks(),
+            numItemBlocks=self._n_blocks(),
         ).fit(slotted)
         users, movies = fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
         return self.entities.join(both_sides(users, movies).withColumnRenamed("entity_id", "slot"), ["side", "slot"])
 
     def _fit_with_joins(self, settings: Settings) -> DataFrame:
         pairs = materialize(pair_totals(self.ratings))
-        hot = RatingJoins.of(pairs)
+        users_from, movies_from = concurrently(
+            pairs.sparkSession,
+            lambda: repeated_solver(pairs, self._sizes["n_movies"], HotKeys.find(pairs, "user_id"), settings),
+            lambda: repeated_solver(pairs, self._sizes["n_users"], HotKeys.find(pairs, "movie_id"), settings),
+        )
         chance = ", ".join(f"float(hash({settings.seed}, {axis}, movie_id) / 2e9)" for axis in range(settings.rank))
         movies = one_side(self.entities, "movie").withColumn("factors", F.expr(f"array({chance})"))
         user_table, movie_table = LoopTable(), LoopTable()
         # Starting from random movies lets an absurd rating inflate its user's vector, not the movie's.
-        users = user_table.replace(solve_vectors(pairs, movies, hot.users, settings))[0]
+        users = user_table.replace(users_from(movies))
         for _ in range(settings.iterations):
-            movies = movie_table.replace(solve_vectors(pairs, users, hot.movies, settings))[0]
-            users = user_table.replace(solve_vectors(pairs, movies, hot.users, settings))[0]
+            movies = movie_table.replace(movies_from(users))
+            users = user_table.replace(users_from(movies))
         return both_sides(users, movies)
 
 

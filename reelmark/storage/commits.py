@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmark.storage.files import list_names, publishing
-from reelmark.storage.scratch import materialize, write_table
+from reelmark.storage.scratch import write_table
 
 _PREFIX = "commit="
 
@@ -31,9 +31,9 @@ class Store:
         names = list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(_PREFIX)]
 
-    def has(self, label: str) -> bool:
-        """Whether a batch with this label was committed."""
-        return any(folder.rsplit(_PREFIX, 1)[1].partition("-")[2] == label for folder in self.commits())
+    def labels(self) -> set[str]:
+        """The labels of the batches that were committed."""
+        return {folder.rsplit(_PREFIX, 1)[1].partition("-")[2] for folder in self.commits()}
 
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
@@ -51,9 +51,10 @@ class Store:
 
     def read(self, table: str, schema: str, commits: Sequence[str]) -> DataFrame:
         """A table's rows in the given commits, with a ``commit`` column that sorts by age."""
-        reader = self.spark.read.schema(f"{schema}, commit STRING").option("basePath", self.path)
+        schema = f"{schema}, commit STRING"
         if not commits:
-            return self.spark.createDataFrame([], f"{schema}, commit STRING").limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{folder}/{table}" for folder in commits))
 
 
@@ -61,26 +62,26 @@ class Store:
 class KeyedTable:
     """A table of a store in which a commit replaces all rows of the keys that it writes.
 
-    A batch writes only what it changes. Every ``compact_every`` commits the whole table is written
-    instead, so that a reader never has to combine more folders than that.
+    A batch writes only the keys that it touches. Every ``snapshot_every`` commits a snapshot of the
+    whole table is written beside them, so that a reader never has to combine more folders than that.
     """
 
     store: Store
     name: str
     schema: str
     key: tuple[str, ...]
-    compact_every: int = 32
+    snapshot_every: int = 32
 
     def read(self) -> DataFrame:
-        """The current rows. Only the keys changed since the last whole copy are compared by age."""
-        commits = self._since_whole_copy()
-        whole = self.store.read(self.name, self.schema, commits[:1]).drop("commit")
-        return self._overlay(whole, self._newest(self.store.read(self.name, self.schema, commits[1:])))
+        """The current rows. Only the keys written since the last snapshot are compared by age."""
+        snapshot, changes = self._snapshot_and_changes()
+        return self._overlay(snapshot.drop("commit"), self._newest(changes))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        versions = self.store.read(self.name, self.schema, self._since_whole_copy())
-        return self._newest(versions.join(wanted.select(*self.key), list(self.key), "left_semi"))
+        snapshot, changes = self._snapshot_and_changes()
+        keys = wanted.select(*self.key).distinct()
+        return self._newest(snapshot.unionByName(changes).join(keys, list(self.key), "left_semi"))
 
     def read_with(self, changed: DataFrame) -> DataFrame:
         """The rows as they will be once ``changed`` is committed."""
@@ -89,17 +90,23 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, commit: str) -> DataFrame:
         """Write the changed rows into an open commit. Every commit of the store must call this.
 
-        Returns what was written, which can be read until the commit closes.
+        Returns them as written; they can be read until the commit closes.
         """
-        changed = changed.select(*StructType.fromDDL(self.schema).names)
-        n_commits = len(self.store.commits())
-        if n_commits and n_commits % self.compact_every == 0:
-            changed = self.read_with(materialize(changed))
-        return write_table(changed, f"{commit}/{self.name}")
-
-    def _since_whole_copy(self) -> list[str]:
+        written = write_table(changed.select(*StructType.fromDDL(self.schema).names), f"{commit}/{self.name}")
+        number = len(self.store.commits())
+        if number and number % self.snapshot_every == 0:
+            self.read_with(written).write.parquet(f"{commit}/{self.name}_snapshot")
+        return written
+
+    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame]:
+        """The newest snapshot and all rows written after it. The first commit is its own snapshot."""
         commits = self.store.commits()
-        return commits[max(len(commits) - 1, 0) // self.compact_every * self.compact_every :]
+        number = max(len(commits) - 1, 0) // self.snapshot_every * self.snapshot_every
+        snapshot = f"{self.name}_snapshot" if number else self.name
+        return (
+            self.store.read(snapshot, self.schema, commits[number : number + 1]),
+            self.store.read(self.name, self.schema, commits[number + 1 :]),
+        )
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))

@@ -4,7 +4,6 @@ A written table outlives any executor, cuts the lineage of what follows, and tel
 size, so that Spark broadcasts it only when it really is small.
 """
 
-import functools
 import tempfile
 import uuid
 from typing import Any
@@ -12,10 +11,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelmark.storage.files import locate
+from reelmark.storage.files import list_names, locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"reelmark-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -30,19 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@functools.cache
-def _own_folder(parent: str, spark: SparkSession) -> str:
-    """A new folder for this application alone, which goes away when the application ends."""
-    folder = f"{parent.rstrip('/')}/reelmark-{uuid.uuid4().hex}"
-    file_system, located = locate(spark, folder)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return folder
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_own_folder(shared_folder(spark), spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in a folder of this process alone, which goes away when the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    file_system, own_folder = locate(spark, folder)
+    if not file_system.exists(own_folder):
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -69,18 +65,30 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return write_measured(rows, scratch_path(rows.sparkSession, "table"), **measures)
 
 
+def split_into_folders(rows: DataFrame, number: str, file_format: str = "parquet") -> dict[int, str]:
+    """Write the other columns, in one pass, to a scratch folder per value of ``number``, lowest first."""
+    path, prefix = scratch_path(rows.sparkSession, "parts"), f"{number}="
+    rows.write.partitionBy(number).save(path, file_format)
+    names = (name for name in list_names(rows.sparkSession, path) if name.startswith(prefix))
+    return dict(sorted((int(name.removeprefix(prefix)), f"{path}/{name}") for name in names))
+
+
 class LoopTable:
     """The table that one iteration of a loop hands to the next; only the newest takes up space."""
 
     def __init__(self) -> None:
         self._own_path: str | None = None
 
-    def replace(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store the next state and drop the one before. Returns the stored rows and their number."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next state and drop the one before."""
+        return self.replace_measured(rows)[0]
+
+    def replace_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`replace`, but also return ``n_rows`` and other aggregates from the same pass."""
         path = scratch_path(rows.sparkSession, "loop")
-        table, measured = write_measured(rows, path)
+        written = write_measured(rows, path, **measures)
         if self._own_path:
             file_system, outdated = locate(rows.sparkSession, self._own_path)
             file_system.delete(outdated, True)
         self._own_path = path
-        return table, measured["n_rows"]
+        return written

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.operators.ranking import top_n_per_group
-from reelmark.operators.ratings import count_and_sum, is_valid, movie_totals, not_among, summed, valid_ratings
+from reelmark.operators.ratings import count_and_sum, is_valid, movie_totals, summed, valid_ratings
 from reelmark.recommender.model import Model
 from reelmark.session import concurrently
 from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
 from reelmark.storage.commits import KeyedTable, Store
 from reelmark.storage.scratch import write_table
-from reelmark.streaming.runtime import commit_each_batch, read_feed
+from reelmark.streaming.runtime import commit_each_batch, read_feed, side_output
 from reelmark.thresholds import CANDIDATE_ABOVE, POPULAR_ABOVE
 
 UNIQUE_SCHEMA = f"feed_id BIGINT, {RATINGS_SCHEMA}, batch_no INT"
@@ -29,21 +29,27 @@ MILESTONES = (POPULAR_ABOVE, CANDIDATE_ABOVE)
 def start_unique_ratings(spark: SparkSession, landing: str, output: str, once: bool = False) -> list[StreamingQuery]:
     """Append the first delivery of every rating to a table; rows without a valid rating go to ``rejected``.
 
-    A repeat may come at any later time, so it is recognised in the table itself. A copy of that table
-    in the state store could never be trimmed.
+    A repeat may come at any later time, so the state remembers every rating. ``dropDuplicates`` would
+    keep whichever copy in a micro-batch it meets first; the aggregate picks the earliest. Within a
+    micro-batch the clock stands still, so a rating is new if it was only ever seen at one time.
     """
-    store = Store(spark, output)
+    fed = read_feed(spark, landing)
+    first_deliveries = (
+        valid_ratings(fed)
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.min(F.struct("batch_no", "feed_id")).alias("first"), F.expr("min(seen_at) = max(seen_at) AS is_new"))
+        .where("is_new")
+        .select("first.feed_id", *RATING_COLUMNS, "first.batch_no")
+    )
 
     def append(batch: DataFrame, commit: str) -> None:
-        first = top_n_per_group(valid_ratings(batch), RATING_COLUMNS, 1, ["batch_no", "feed_id"])
-        new = not_among(first.select("feed_id", *RATING_COLUMNS, "batch_no"), unique_ratings(spark, output))
-        concurrently(
-            spark,
-            lambda: new.write.parquet(f"{commit}/ratings"),
-            lambda: batch.where(~is_valid()).write.parquet(f"{commit}/rejected"),
-        )
+        batch.write.parquet(f"{commit}/ratings")
 
-    return [commit_each_batch(read_feed(spark, landing), store, append, once)]
+    return [
+        commit_each_batch(first_deliveries, Store(spark, output), append, once, "update"),
+        side_output(fed.where(~is_valid()), output, "rejected", once),
+    ]
 
 
 def unique_ratings(spark: SparkSession, output: str) -> DataFrame:

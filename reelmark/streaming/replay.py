@@ -7,38 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.operators.skew import bucket_of
-from reelmark.storage.files import list_names, make_folder, move_folder
-from reelmark.storage.scratch import scratch_path
+from reelmark.storage.files import make_folder, move_folder
+from reelmark.storage.scratch import scratch_path, split_into_folders
 
 StartJob = Callable[[str], Sequence[StreamingQuery]]
 
-_DELIVERY = "delivery"
-
 
 def replay_feed(feed: DataFrame, start: StartJob) -> None:
     """Run the job that ``start(landing)`` begins over an archived feed, one ``batch_no`` at a time."""
-    packed = scratch_path(feed.sparkSession, "deliveries")
-    feed.withColumn(_DELIVERY, F.col("batch_no")).write.partitionBy(_DELIVERY).parquet(packed)
-    _deliver(feed.sparkSession, packed, start)
+    numbered = feed.withColumn("delivery", F.col("batch_no"))
+    _deliver(feed.sparkSession, split_into_folders(numbered, "delivery"), start)
 
 
 def replay_lines(lines: DataFrame, start: StartJob, n_deliveries: int = 3) -> None:
     """Run the job that ``start(landing)`` begins over archived text files, dealt into some deliveries."""
-    packed = scratch_path(lines.sparkSession, "deliveries")
-    dealt = lines.select("line", bucket_of(["file_name"], n_deliveries).alias(_DELIVERY))
-    dealt.write.partitionBy(_DELIVERY).text(packed)
-    _deliver(lines.sparkSession, packed, start)
+    dealt = lines.select("line", bucket_of(["file_name"], n_deliveries).alias("delivery"))
+    _deliver(lines.sparkSession, split_into_folders(dealt, "delivery", "text"), start)
 
 
-def _deliver(spark: SparkSession, packed: str, start: StartJob) -> None:
-    prefix = f"{_DELIVERY}="
-    numbers = sorted(int(name.removeprefix(prefix)) for name in list_names(spark, packed) if name.startswith(prefix))
+def _deliver(spark: SparkSession, deliveries: dict[int, str], start: StartJob) -> None:
     landing = scratch_path(spark, "landing")
     make_folder(spark, landing)
     queries = start(landing)
     try:
-        for number in numbers:
-            move_folder(spark, f"{packed}/{prefix}{number}", f"{landing}/{_DELIVERY}-{number}")
+        for number, folder in deliveries.items():
+            move_folder(spark, folder, f"{landing}/delivery-{number}")
             for query in queries:
                 query.processAllAvailable()
     finally:

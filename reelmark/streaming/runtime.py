@@ -36,7 +36,8 @@ def commit_each_batch(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if store.has(label := f"batch-{batch_id}"):
+        label = f"batch-{batch_id}"
+        if label in store.labels():
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(label) as commit:

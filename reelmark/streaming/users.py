@@ -28,6 +28,10 @@ _ACTIVITY_SCHEMA = (
 )
 
 
+def _of_same_users(log: DataFrame, batch: DataFrame) -> DataFrame:
+    return log.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def start_sessions(
     spark: SparkSession, landing: str, output: str, gap_seconds: int = 1_800, once: bool = False
 ) -> list[StreamingQuery]:
@@ -36,7 +40,7 @@ def start_sessions(
 
     def update(batch: DataFrame, commit: str) -> None:
         added = activity_slots(batch, gap_seconds)
-        earlier = table.store.appended("activity", _ACTIVITY_SCHEMA).join(batch, "user_id", "left_semi")
+        earlier = _of_same_users(table.store.appended("activity", _ACTIVITY_SCHEMA), batch)
         concurrently(
             spark,
             lambda: added.write.parquet(f"{commit}/activity"),
@@ -67,7 +71,7 @@ def start_profiles(
     table = _profiles(spark, output)
 
     def update(batch: DataFrame, commit: str) -> None:
-        earlier = table.store.appended("ratings", RATINGS_SCHEMA).join(batch, "user_id", "left_semi")
+        earlier = _of_same_users(table.store.appended("ratings", RATINGS_SCHEMA), batch)
         latest = latest_ratings(earlier.unionByName(batch))
         concurrently(
             spark,
