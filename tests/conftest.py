@@ -6,17 +6,23 @@ from pathlib import Path
 import pytest
 
 from reelmark import Dataset, local_session
+from reelmark.operators import skew
+from reelmark.operators.ratings import valid_ratings
+from reelmark.recommender.model import Model
+from reelmark.recommender.training import train
+from reelmark.session import LOCAL_JVM_OPTIONS
 from tests import awkward_data
 from tests.tables import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,6 +54,33 @@ def empty(spark, tmp_path_factory) -> Dataset:
     return write_dataset(spark, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def model_path(awkward, tmp_path_factory) -> str:
+    """Where a model of the awkward data set is saved."""
+    path = str(tmp_path_factory.mktemp("trained") / "model")
+    train(valid_ratings(awkward.ratings), path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def model(spark, model_path) -> Model:
+    return Model.load(spark, model_path)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Makes small data take the ways meant for large data: keys count as hot and nothing is broadcast."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 12)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_VALUES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def dataset_of(spark, tmp_path_factory):
     """Builds a data set from lists of rows, given by table name."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,11 +26,20 @@ SCHEMAS = {
 }
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows as a DataFrame that needs no Python worker to be read."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
 def write_rows(path: Path, schema: str, rows: Iterable[Sequence]) -> None:
     """Write rows to one Parquet file."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns), path)
+    pq.write_table(_arrow_table(schema, rows), path)
 
 
 def write_dataset(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> dataset.Dataset:

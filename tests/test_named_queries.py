@@ -1,9 +1,12 @@
 """Every named query against its SQL on realistic and on awkward data, and on no data at all."""
 
+from functools import partial
+
 import pytest
 
 from reelmark.plans.registry import equivalent_sql, named_queries
-from tests.comparing import assert_matches_sql
+from reelmark.session import concurrently
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -11,12 +14,37 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 # The only query without SQL that has something to say about an empty data set: a row per trial.
 ROWS_WITHOUT_DATA = {"als_cross_validation": 15}
 
+# The queries that take another way for hot keys, or for tables that are too large to broadcast.
+SIZE_DEPENDENT = [
+    "dense_core_ratings",
+    "movie_popularity_job",
+    "random_walk_recommendations",
+    "rating_bias_baseline",
+    "rating_revision_history",
+    "ratings_with_prior_averages",
+    "shared_title_movies",
+    "unseen_popular_recommendations",
+    "user_rating_profiles",
+]
+
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check_against_sql(spark, name: str, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert_matches_sql(result, folder, equivalent_sql(QUERIES[name]))
+
 
-@pytest.mark.parametrize("data_set", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, data_set):
-    folder = request.getfixturevalue(data_set).folder
-    assert_matches_sql(QUERIES[name](spark, folder), folder, equivalent_sql(QUERIES[name]))
+def test_query_matches_its_sql(spark, sample, awkward, empty, name):
+    checks = (partial(check_against_sql, spark.newSession(), name, data.folder) for data in (sample, awkward, empty))
+    concurrently(spark, *checks)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_result_is_the_same_on_the_way_for_large_data(spark, awkward, as_if_large, name):
+    check_against_sql(spark, name, awkward.folder)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
