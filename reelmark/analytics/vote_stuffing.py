@@ -1,18 +1,17 @@
-"""Finding accounts that push movies up or down, and ranking movies without them.
+"""Finding accounts that push movies up or down together, and ranking movies without them.
 
 There are no labelled cheats, so the model learns how often ordinary accounts show each sign and
 scores an account by how unlikely its own counts are at those rates. The signs are:
 
-``repeats``     further votes for a movie that the account has rated already;
+``repeats``     votes for one movie beyond those that changes of mind explain;
 ``hasty``       votes for another movie within the same second;
 ``pushes``      votes that go along with a campaign: a rush of raters that moves a movie's mean;
 ``copies``      movies shared with a near-identical account that has a lower id;
 ``anonymous``   having no profile.
-
-``ratings`` are the rows as submitted and ``latest`` is a stored table of their latest ratings.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,50 +19,75 @@ from pyspark.sql import functions as F
 from reelmark.analytics.movies import damped_mean
 from reelmark.analytics.trends import burst_days
 from reelmark.functions.dates import utc_day
+from reelmark.operators.graph import component_labels
 from reelmark.operators.ranking import number_rows, to_decimals
-from reelmark.operators.ratings import mean_rating, movie_totals, valid_ratings
+from reelmark.operators.ratings import latest_ratings, mean_rating, movie_totals
 from reelmark.operators.set_similarity import copied_accounts
 from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize_measured
+from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import POPULAR_ABOVE
 
+# A first opinion, a change of mind and a doubled delivery are all innocent.
+_INNOCENT_VOTES_PER_MOVIE = 3
+
 _LOOK_BACK_DAYS = 28
 
 
-def campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
+@dataclass(frozen=True)
+class Evidence:
+    """What the ratings show, as stored tables.
+
+    ``votes`` has each account's latest rating of a movie, with the count and sum of all that it
+    submitted for that movie, and whether it ``is_push``. ``copies`` names each copied account's
+    ``original``. ``n_bystanders`` is how many raters the campaigns' days would have had anyway.
+    """
+
+    votes: DataFrame
+    campaigns: DataFrame
+    copies: DataFrame
+    n_bystanders: float
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "Evidence":
+        """Gather the evidence from the ratings as they were submitted."""
+        latest = latest_ratings(ratings, n_submitted=F.count("*"), submitted_sum=F.sum("rating"))
+        latest = materialize(latest.withColumn("rated_day", utc_day(F.col("rated_at"))))
+        (campaigns, measured), copies = concurrently(
+            ratings.sparkSession,
+            lambda: materialize_measured(find_campaigns(latest), n_before=F.expr("coalesce(sum(prior_ratings), 0)")),
+            lambda: materialize(copied_accounts(latest)),
+        )
+        goes_along = F.expr("coalesce((rating - usual_avg) / (avg_rating - usual_avg) >= 0.5, false) AS is_push")
+        votes = latest.join(campaigns, ["movie_id", "rated_day"], "left").select(*latest.columns, goes_along)
+        return cls(votes, campaigns, copies, measured["n_before"] / _LOOK_BACK_DAYS)
+
+
+def find_campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
     """Burst days whose mean lies at least ``min_shift`` from the movie's mean on all its other days.
 
     A broadcast also brings a rush, but of raters who think as usual. A movie that has no other
-    days is compared with the mean of all ratings.
+    days is compared with the mean of all ratings. ``latest`` holds one rating per user and movie.
     """
     totals = movie_totals(latest).selectExpr("movie_id", "n_ratings AS n_ever", "rating_sum AS sum_ever")
-    overall = totals.select(mean_rating(F.sum("sum_ever"), F.sum("n_ever"))).scalar()
     other_days = F.expr("try_divide(sum_ever - avg_rating * n_ratings, n_ever - n_ratings)")
     return (
         burst_days(latest, _LOOK_BACK_DAYS)
         .join(totals, "movie_id")
-        .withColumn("usual_avg", F.coalesce(other_days, overall))
+        .withColumn("usual_avg", F.coalesce(other_days, latest.select(F.avg("rating")).scalar()))
         .where(F.expr("abs(avg_rating - usual_avg)") >= min_shift)
-        .select("movie_id", "rated_day", "n_raters", "avg_rating", "usual_avg", "prior_ratings")
+        .select("movie_id", "rated_day", "n_ratings", "avg_rating", "usual_avg", "prior_ratings")
     )
 
 
-def score_accounts(
-    ratings: DataFrame, latest: DataFrame, raters: DataFrame, false_alarm_rate: float = 0.001
-) -> DataFrame:
+def score_accounts(evidence: Evidence, raters: DataFrame, false_alarm_rate: float = 0.001) -> DataFrame:
     """Every account with its count of each sign, its ``suspicion`` and whether it ``is_suspect``.
 
     Suspicion is a log-likelihood ratio, summed over the signs: a count that follows the learned rate
     exceeds the value ``s`` with a probability under exp(-s).
     """
-    (rushes, expected), copies = concurrently(
-        ratings.sparkSession,
-        lambda: materialize_measured(campaigns(latest), bystanders=F.sum("prior_ratings") / _LOOK_BACK_DAYS),
-        lambda: copied_accounts(latest),
-    )
     # Every account has the same weight in a rate, so that one robot cannot make its habits look usual.
     accounts, learned = materialize_measured(
-        _count_signs(ratings, latest, raters, rushes, copies),
+        _count_signs(evidence, raters),
         n_votes=F.sum("n_movies"),
         repeats=F.expr("avg(least(repeats / n_movies, 1))"),
         hasty=F.expr("avg(try_divide(hasty, n_movies - 1))"),
@@ -74,7 +98,7 @@ def score_accounts(
         "repeats": learned["repeats"],
         "hasty": learned["hasty"],
         # Half of those who would have rated on a campaign's day anyway lean its way by chance.
-        "pushes": (expected["bystanders"] or 0) / 2 * rarest,
+        "pushes": evidence.n_bystanders / 2 * rarest,
         "copies": rarest,
     }
     suspicion = _surprise(F.col("anonymous"), F.lit(learned["anonymous"] or rarest))
@@ -84,26 +108,21 @@ def score_accounts(
     return scored.withColumn("is_suspect", F.col("suspicion") > -math.log(false_alarm_rate))
 
 
-def _count_signs(
-    ratings: DataFrame, latest: DataFrame, raters: DataFrame, rushes: DataFrame, copies: DataFrame
-) -> DataFrame:
-    n_rows = valid_ratings(ratings).groupBy("user_id").agg(F.count("*").alias("n_ratings"))
+def _count_signs(evidence: Evidence, raters: DataFrame) -> DataFrame:
     return (
-        latest.withColumn("rated_day", utc_day(F.col("rated_at")))
-        .join(rushes, ["movie_id", "rated_day"], "left")
-        .groupBy("user_id")
+        evidence.votes.groupBy("user_id")
         .agg(
             F.count("*").alias("n_movies"),
+            F.expr(f"sum(greatest(n_submitted - {_INNOCENT_VOTES_PER_MOVIE}, 0)) AS repeats"),
             F.expr("count(rated_at) - count(DISTINCT rated_at) AS hasty"),
-            F.expr("count_if((rating - usual_avg) / (avg_rating - usual_avg) >= 0.5) AS pushes"),
+            F.count_if("is_push").alias("pushes"),
         )
-        .join(n_rows, "user_id")
-        .join(copies, "user_id", "left")
+        .join(evidence.copies, "user_id", "left")
         .join(raters.selectExpr("user_id", "true AS has_profile"), "user_id", "left")
         .selectExpr(
             "user_id",
             "n_movies",
-            "n_ratings - n_movies AS repeats",
+            "repeats",
             "hasty",
             "pushes",
             "coalesce(n_common, 0) AS copies",
@@ -117,21 +136,47 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)
 
 
-def rank_without_suspects(
-    ratings: DataFrame, latest: DataFrame, accounts: DataFrame, damping: int = POPULAR_ABOVE
-) -> DataFrame:
+def find_rings(evidence: Evidence, accounts: DataFrame) -> DataFrame:
+    """The suspects who act together, each with its ring's lowest account as ``ring_id`` and ``n_accounts``.
+
+    Two suspects are linked if they pushed or stuffed the same movie on the same day, or if they
+    copy each other or the same account. A day's suspects are all linked to its lowest account, not
+    to each other, so the links grow only with the votes.
+    """
+    suspects = materialize(accounts.where("is_suspect").select("user_id"))
+    is_stuffed = F.col("is_push") | (F.col("n_submitted") > _INNOCENT_VOTES_PER_MOVIE)
+    stuffed = evidence.votes.where(is_stuffed).join(suspects, "user_id", "left_semi")
+    lowest = materialize(stuffed.groupBy("movie_id", "rated_day").agg(F.min("user_id").alias("neighbor")))
+    by_timing = stuffed.join(lowest, ["movie_id", "rated_day"]).selectExpr("user_id AS node", "neighbor")
+    by_overlap = evidence.copies.selectExpr("user_id AS node", "original AS neighbor")
+    labels = component_labels(by_timing.unionByName(by_overlap)).withColumnRenamed("node", "user_id")
+    members = materialize(suspects.join(labels, "user_id"))
+    rings = members.groupBy("leader").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("n_accounts"))
+    return members.join(materialize(rings.where("n_accounts > 1")), "leader").drop("leader")
+
+
+def rank_without_suspects(evidence: Evidence, accounts: DataFrame, damping: int = POPULAR_ABOVE) -> DataFrame:
     """All rated movies ranked by the damped mean of one vote per account that is not suspect.
 
-    ``n_ratings`` and ``avg_rating`` are the figures as submitted, for comparison.
+    ``n_ratings`` and ``avg_rating`` are the figures as submitted, and ``n_suspects`` counts the
+    accounts whose votes were left out.
     """
-    honest = latest.join(accounts.where("is_suspect"), "user_id", "left_anti")
-    kept = movie_totals(honest).selectExpr(
-        "movie_id", "n_ratings AS n_honest_raters", "rating_sum AS honest_sum", "avg_rating AS honest_avg"
-    )
-    both, measured = materialize_measured(
-        movie_totals(ratings).join(kept, "movie_id", "left").fillna(0, ["n_honest_raters", "honest_sum"]),
+    totals, measured = materialize_measured(
+        evidence.votes.join(accounts.where("is_suspect").select("user_id", "is_suspect"), "user_id", "left")
+        .groupBy("movie_id")
+        .agg(
+            F.sum("n_submitted").alias("n_ratings"),
+            mean_rating(F.sum("submitted_sum"), F.sum("n_submitted")).alias("avg_rating"),
+            F.count("is_suspect").alias("n_suspects"),
+            F.expr("count_if(is_suspect IS NULL) AS n_honest_raters"),
+            F.expr("sum(if(is_suspect, 0, rating)) AS honest_sum"),
+        ),
         overall=mean_rating(F.sum("honest_sum"), F.sum("n_honest_raters")),
     )
-    score = damped_mean("honest_sum", "n_honest_raters", F.lit(measured["overall"]), damping).alias("score")
-    scored = both.select("movie_id", "n_ratings", "avg_rating", "n_honest_raters", "honest_avg", score)
-    return number_rows(scored, [to_decimals("score").desc(), "movie_id"])
+    scored = totals.withColumns(
+        {
+            "honest_avg": mean_rating("honest_sum", "n_honest_raters"),
+            "score": damped_mean("honest_sum", "n_honest_raters", F.lit(measured["overall"]), damping),
+        }
+    )
+    return number_rows(scored.drop("honest_sum"), [to_decimals("score").desc(), "movie_id"])

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmark.analytics.estimates import store_audiences
 from reelmark.errors import DataError
 from reelmark.ingest import archive, landing, loads, merges
-from reelmark.jobs import counts, export, models, rankings, recommend, releases
+from reelmark.jobs import counts, export, integrity, models, rankings, recommend, releases
 from reelmark.plans.registry import named_queries
 from reelmark.recommender import evaluation, serving
 from reelmark.recommender.model import Model, Settings
@@ -59,6 +59,7 @@ COMMANDS: dict[str, Callable] = {
     "sample": releases.write_user_sample,
     "export": export.export_movie_report,
     "audiences": store_audiences,
+    "vote-stuffing": integrity.detect_vote_stuffing,
     "train": models.train_model,
     "cross-validate": evaluation.cross_validate,
     "evaluate": models.evaluate_rankings,

@@ -1 +1 @@
-"""Column expressions for text, dates and vectors, built only from Spark's own functions."""
+"""Column expressions for text, dates and vectors, and the NumPy helpers that run inside tasks."""

@@ -18,8 +18,12 @@ def euclidean_distance(left: str, right: str, length: int) -> Column:
     return F.sqrt(F.expr(" + ".join(["0D", *squares])))
 
 
+def norm(vector: str, length: int) -> Column:
+    """The Euclidean length of an array column."""
+    return F.sqrt(dot(vector, vector, length))
+
+
 def unit_vector(vector: str, length: int) -> Column:
-    """The array column scaled to length 1; an array of zeros stays as it is."""
-    norm = F.sqrt(dot(vector, vector, length))
-    divisors = F.array_repeat(F.when(norm > 0, norm).otherwise(1.0), length)
+    """The array column scaled to a norm of 1; an array of zeros stays as it is."""
+    divisors = F.array_repeat(F.coalesce(F.nullifzero(norm(vector, length)), F.lit(1.0)), length)
     return F.zip_with(vector, divisors, lambda value, divisor: value / divisor)

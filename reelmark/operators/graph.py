@@ -65,7 +65,7 @@ def components(ratings: DataFrame) -> DataFrame:
     users = materialize(pairs.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     links = pairs.join(users, "user_id").selectExpr("node", "movie_id AS neighbor")
     movies = pairs.select("movie_id").distinct().withColumn("node", F.col("movie_id"))
-    members = materialize(_renamed(both_sides(users, movies), "node", _representatives(links)))
+    members = materialize(_renamed(both_sides(users, movies), "node", component_labels(links)))
     summary = members.groupBy("node").agg(
         F.expr("min(if(side = 'movie', entity_id, NULL)) AS component_id"),
         F.expr("count_if(side = 'user') AS n_users"),
@@ -75,8 +75,8 @@ def components(ratings: DataFrame) -> DataFrame:
     return members.join(materialize(summary), "node").drop("node")
 
 
-def _representatives(links: DataFrame) -> DataFrame:
-    """Map each ``node`` that has a link to one ``leader`` per component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """From links of ``node`` and ``neighbor``, each linked ``node`` with one ``leader`` per component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour,
     or itself, that comes first in some order, until no links are left.

@@ -37,14 +37,15 @@ def lookalike_users(
 def copied_accounts(
     pairs: DataFrame, min_similarity: float = 0.8, active_from: int = ACTIVE_FROM, miss_rate: float = 0.001
 ) -> DataFrame:
-    """The users who have a lookalike with a lower id, with the most movies that they share with one.
+    """The users who have a lookalike with a lower id, with one such ``original`` and their ``n_common``.
 
     This gives one row per user, where :func:`lookalike_users` gives one for every two clones.
     """
     matches, members = _match_leaders(pairs, min_similarity, active_from, miss_rate)
     near = matches.where("leader <> other").groupBy(F.col("other").alias("user_id"))
-    clones = members.where("user_id <> leader").selectExpr("user_id", "n_movies AS n_common")
-    return near.agg(F.max("n_common").alias("n_common")).unionByName(clones)
+    clones = members.where("user_id <> leader").selectExpr("user_id", "leader AS original", "n_movies AS n_common")
+    lowest = near.agg(F.min("leader").alias("original"), F.min_by("n_common", "leader").alias("n_common"))
+    return lowest.unionByName(clones)
 
 
 def _match_leaders(

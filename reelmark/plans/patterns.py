@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.analytics import tastes, vote_stuffing
+from reelmark.jobs.integrity import detect_vote_stuffing
 from reelmark.operators import graph
 from reelmark.operators.ratings import latest_ratings, rated_pairs
 from reelmark.operators.set_similarity import lookalike_users
@@ -113,12 +114,17 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's signs of vote stuffing, over stored and fed ratings, and whether they make it suspect."""
     data = Dataset(spark, data_dir)
-    return vote_stuffing.score_accounts(data.all_ratings, materialize(latest_ratings(data.all_ratings)), data.raters)
+    return vote_stuffing.score_accounts(vote_stuffing.Evidence.of(data.all_ratings), data.raters)
+
+
+def vote_stuffing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspect accounts that act together, by ring."""
+    data = Dataset(spark, data_dir)
+    evidence = vote_stuffing.Evidence.of(data.all_ratings)
+    return vote_stuffing.find_rings(evidence, vote_stuffing.score_accounts(evidence, data.raters))
 
 
 def vote_stuffing_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movies ranked without the votes of suspect accounts, beside their figures as submitted."""
     data = Dataset(spark, data_dir)
-    latest = materialize(latest_ratings(data.all_ratings))
-    accounts = vote_stuffing.score_accounts(data.all_ratings, latest, data.raters)
-    return vote_stuffing.rank_without_suspects(data.all_ratings, latest, accounts)
+    return detect_vote_stuffing(data.all_ratings, data.raters, scratch_path(spark, "vote-stuffing"))

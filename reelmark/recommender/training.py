@@ -24,8 +24,8 @@ BLOCK_RATINGS = 5_000_000
 # Every task keeps a buffer for each pair of blocks, which limits their number.
 MAX_BLOCKS = 1_000
 
-# A movie or user with the ratings of more average blocks than this would hold up every iteration.
-_MAX_BLOCKS_PER_ID = 2
+# The joins take about twice the work. They win once one id holds the ratings of this many average blocks.
+_MAX_BLOCKS_PER_ID = 3
 
 # A line with a missing field can shift a time into the rating, which Cholesky solvers do not survive.
 _LARGEST_RATING = 1_000

@@ -7,13 +7,15 @@ import random
 import numpy as np
 import pytest
 
-from reelmark.analytics import tastes, vote_stuffing
+from reelmark.analytics import tastes
+from reelmark.jobs.integrity import detect_vote_stuffing
 from reelmark.operators import cooccurrence, graph, set_similarity
 from reelmark.operators.ratings import latest_ratings, rated_pairs
 from reelmark.storage.scratch import materialize
 from tests.awkward_data import DAY
 from tests.brute_force import grouped, latest_rows
 from tests.comparing import assert_same_rows
+from tests.tables import read_rows
 
 SMALL_TILES = {"TILE_PRODUCTS": 300, "SHARD_MOVIES": 5, "HEAVY_USER_MOVIES": 20}
 
@@ -87,7 +89,7 @@ def test_segments_separate_planted_tastes(dataset_of):
         assert np.allclose([row.distance for row in members], np.linalg.norm(shares - shares.mean(axis=0), axis=1))
 
 
-def test_planted_cheats_are_caught_and_lose_their_votes(dataset_of):
+def test_planted_cheats_are_caught_and_lose_their_votes(dataset_of, tmp_path):
     chance = random.Random(8)
     flop, classic, honest_users = 0, 1, range(400)
     quality = {movie: chance.choice([2, 3]) for movie in range(100)} | {flop: 1, classic: 4}
@@ -100,16 +102,18 @@ def test_planted_cheats_are_caught_and_lose_their_votes(dataset_of):
     ring = [(user, flop, 5, 200 * DAY + user) for user in range(1_000, 1_200)]
     ring += [(user, 2, 5, 250 * DAY + user) for user in range(1_000, 1_200)]
     robot = [(2_000, flop, 5, second) for second in range(300)]
-    second_account = [(2_001, *row[1:]) for row in honest if row[0] == 5]
+    mirrors = [(user, *row[1:]) for row in honest if row[0] == 5 for user in (2_001, 2_002)]
+    second_thoughts = [(*row[:3], row[3] + 1) for row in honest if row[0] == 6]
     odd_rows = [(7, 3, None, 1), (8, 3, 99, None)]
     data = dataset_of(
-        ratings=honest + broadcast + ring + robot + second_account + odd_rows,
+        ratings=honest + broadcast + ring + robot + mirrors + second_thoughts + odd_rows,
         raters=[(user, 30, "F", "baker", "1") for user in range(10, 2_002)],
     )
-    latest = materialize(latest_ratings(data.ratings))
-    accounts = vote_stuffing.score_accounts(data.ratings, latest, data.raters)
-    assert {row.user_id for row in accounts.where("is_suspect").collect()} == {*range(1_000, 1_200), 2_000, 2_001}
+    ranking = detect_vote_stuffing(data.ratings, data.raters, str(tmp_path / "out")).orderBy("place").collect()
+    accounts, rings, campaigns = (read_rows(tmp_path / "out" / name) for name in ("accounts", "rings", "campaigns"))
 
-    ranking = vote_stuffing.rank_without_suspects(data.ratings, latest, accounts).orderBy("place").collect()
+    assert {row[0] for row in accounts if row[-1]} == {*range(1_000, 1_200), 2_000, 2_001, 2_002}
+    assert sorted(rings) == [(user, 1_000, 200) for user in range(1_000, 1_200)] + [(2_001, 2_001, 2), (2_002, 2_001, 2)]
+    assert sorted(row[0] for row in campaigns) == [flop, 2]
     assert [ranking[0].movie_id, ranking[-1].movie_id] == [classic, flop]
     assert ranking[-1].avg_rating > 4 and ranking[-1].n_honest_raters == sum(row[1] == flop for row in honest)
