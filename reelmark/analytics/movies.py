@@ -1,5 +1,8 @@
 """How movies are rated: totals, rankings and the shape of their popularity."""
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,24 +84,23 @@ def popularity_concentration(ratings: DataFrame) -> DataFrame:
 def rating_distribution(ratings: DataFrame, popular_above: int = POPULAR_ABOVE) -> DataFrame:
     """Each popular movie's histogram, with the exact median, mode and spread that follow from it."""
     histograms = valid_ratings(ratings).groupBy("movie_id").agg(*count_and_sum(), *level_counts())
-    counts = [f"n_{level}" for level in RATING_LEVELS]
+    counts = {level: F.col(f"n_{level}") for level in RATING_LEVELS}
+    so_far = dict(zip(counts, accumulate(counts.values())))
+    n_ratings = F.col("n_ratings")
 
-    def rating_at(position: str) -> str:
-        cases = (
-            f"WHEN {' + '.join(counts[: index + 1])} >= {position} THEN {level}"
-            for index, level in enumerate(RATING_LEVELS)
-        )
-        return f"CASE {' '.join(cases)} END"
+    def lowest_level(holds: Callable[[int], Column]) -> Column:
+        return F.coalesce(*(F.when(holds(level), level) for level in RATING_LEVELS))
 
-    most_frequent = " ".join(f"WHEN n_{level} THEN {level}" for level in RATING_LEVELS)
-    squares = " + ".join(f"n_{level} * pow({level} - rating_sum / n_ratings, 2)" for level in RATING_LEVELS)
-    return rated_above(histograms, popular_above).selectExpr(
+    lower_middle = lowest_level(lambda level: 2 * so_far[level] >= n_ratings)
+    upper_middle = lowest_level(lambda level: 2 * so_far[level] > n_ratings)
+    squares = sum(count * (level - mean_rating()) ** 2 for level, count in counts.items())
+    return rated_above(histograms, popular_above).select(
         "movie_id",
         "n_ratings",
-        *counts,
-        f"({rating_at('(n_ratings + 1) div 2')} + {rating_at('n_ratings div 2 + 1')}) / 2 AS median_rating",
-        f"CASE greatest({', '.join(counts)}) {most_frequent} END AS modal_rating",
-        f"sqrt(({squares}) / n_ratings) AS rating_stddev",
+        *counts.values(),
+        ((lower_middle + upper_middle) / 2).alias("median_rating"),
+        lowest_level(lambda level: counts[level] == F.greatest(*counts.values())).alias("modal_rating"),
+        F.sqrt(squares / n_ratings).alias("rating_stddev"),
     )
 
 

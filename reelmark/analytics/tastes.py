@@ -29,11 +29,12 @@ def liked_together(ratings: DataFrame, more_than_users: int = 20, one_user_in: i
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     frequent = materialize(fans.where(F.col("n_fans") >= needed))
     baskets = likes.join(frequent, "movie_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("items"))
-    baskets, measured = materialize_measured(baskets.select("items").where("size(items) > 1"))
+    n_tasks = shuffle_partitions(ratings.sparkSession)
+    baskets, measured = materialize_measured(baskets.select("items").where("size(items) > 1").repartition(n_tasks))
 
     # FP-growth takes a share of its baskets; half a user less keeps that share clear of float error.
     support = min(1.0, (needed - 0.5) / max(measured["n_rows"], 1))
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(ratings.sparkSession))
+    miner = FPGrowth(minSupport=support, numPartitions=n_tasks)
     return (
         miner.fit(baskets)
         .freqItemsets.where(f"size(items) > 1 AND freq >= {needed}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.dates import month_label, utc_day, utc_month
 from reelmark.operators.ratings import count_and_sum, dated_ratings, mean_rating, rated_above
-from reelmark.operators.skew import RatingJoins
+from reelmark.operators.skew import HotKeys
 from reelmark.operators.timeline import with_prior_totals
 from reelmark.storage.scratch import materialize
 from reelmark.thresholds import POPULAR_ABOVE
@@ -64,6 +64,6 @@ def prior_averages(ratings: DataFrame) -> DataFrame:
     These are features that a model may learn from without seeing the future.
     """
     dated = dated_ratings(ratings)
-    hot = RatingJoins.of(dated)
-    with_movie = with_prior_totals(dated, hot.movies, "movie")
-    return with_prior_totals(materialize(with_movie) if hot.users else with_movie, hot.users, "user")
+    hot_movies, hot_users = HotKeys.find(dated, "movie_id"), HotKeys.find(dated, "user_id")
+    with_movie = with_prior_totals(dated, hot_movies, "movie")
+    return with_prior_totals(materialize(with_movie) if hot_users else with_movie, hot_users, "user")

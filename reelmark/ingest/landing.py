@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import not_among
+from reelmark.operators.ratings import not_among, summed
 from reelmark.session import concurrently
 from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
 from reelmark.sources.lines import accepted, file_names, quarantine, read_lines, rejected, stored_rows
@@ -27,34 +27,44 @@ def load_new_files(spark: SparkSession, landing: str, store_path: str, files_per
         waiting = file_names(spark, landing).join(store.appended("ledger", LEDGER_SCHEMA), "file_name", "left_anti")
         names = [row.file_name for row in waiting.orderBy("file_name").take(files_per_commit)]
         if names:
-            lines = read_lines(spark, landing).drop("line_id")
-            _commit_files(store, lines.where(F.col("file_name").isin(names)))
+            _commit_files(store, names, read_lines(spark, landing).drop("line_id"))
         if len(names) < files_per_commit:
             return store.appended("ledger", LEDGER_SCHEMA)
 
 
-def _commit_files(store: Store, lines: DataFrame) -> None:
-    rows = stored_rows(parse_valid(lines), *RATING_COLUMNS)
-    first_seen = accepted(rows).groupBy(*RATING_COLUMNS).agg(F.min("file_name").alias("file_name"))
-    rows_before = store.appended("ledger", LEDGER_SCHEMA).selectExpr("coalesce(sum(n_loaded), 0)").scalar()
+def _commit_files(store: Store, names: list[str], lines: DataFrame) -> None:
+    rows = stored_rows(parse_valid(lines.where(F.col("file_name").isin(names))), *RATING_COLUMNS)
+    # A file's number in place of its name keeps the large aggregate in a hash table.
+    files = store.spark.range(1).select(F.posexplode(F.lit(names)).alias("file_no", "file_name"))
+    first_seen = (
+        accepted(rows)
+        .join(F.broadcast(files), "file_name")
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.get(F.lit(names), F.min("file_no")).alias("file_name"))
+    )
     with store.commit("files") as commit:
         loaded, _ = concurrently(
             store.spark,
             lambda: write_table(not_among(first_seen, store.appended("ratings", RATINGS_SCHEMA)), f"{commit}/ratings"),
             lambda: quarantine(rejected(rows), commit),
         )
-        per_file = (
-            rows.groupBy("file_name")
-            .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-            .join(loaded.groupBy("file_name").agg(F.count("*").alias("n_loaded")), "file_name", "left")
-            .fillna({"n_loaded": 0})
-        )
-        # The window holds one row for each file of this commit.
-        per_file.select(
+        _ledger_rows(files, rows, loaded, store.appended("ledger", LEDGER_SCHEMA)).write.parquet(f"{commit}/ledger")
+
+
+def _ledger_rows(files: DataFrame, rows: DataFrame, loaded: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row for each file of a commit, even one without lines. The window holds just these."""
+    read = rows.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
+    rows_before = ledger.select(*summed("n_loaded")).scalar()
+    return (
+        files.join(read, "file_name", "left")
+        .join(loaded.groupBy("file_name").agg(F.count("*").alias("n_loaded")), "file_name", "left")
+        .fillna(0)
+        .select(
             "file_name",
             "n_lines",
             "n_rejected",
             F.expr("n_lines - n_rejected - n_loaded AS n_repeated"),
             "n_loaded",
             (rows_before + F.sum("n_loaded").over(Window.orderBy("file_name"))).alias("table_rows"),
-        ).write.parquet(f"{commit}/ledger")
+        )
+    )

@@ -10,6 +10,7 @@ and are added to the surviving pairs afterwards.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,71 +29,90 @@ TILE_PRODUCTS = 4_000_000
 # Rating lists are cut into shards of about this length.
 SHARD_MOVIES = 50_000
 
-# Only a user with more movies than this is worth keeping out of the product.
-HEAVY_USER_MOVIES = 10_000
+# A user is kept out of the product with more movies than this, and this share of all products.
+HEAVY_USER_MOVIES = 2_000
+_HEAVY_USER_SHARE = 0.05
 
 _PARTIAL_SCHEMA = "movie_id BIGINT, similar_movie_id BIGINT, n_common BIGINT, product BIGINT"
 
 
+class _Workload(NamedTuple):
+    """What some users' rating lists amount to."""
+
+    n_products: float
+    n_ratings: int
+    longest_list: int
+
+
 def movie_cosines(latest: DataFrame, rated_more_than: int, common_more_than: int) -> DataFrame:
-    """``similarity`` and ``n_common`` of every two much-rated movies with enough raters in common.
+    """``n_common`` and ``similarity`` of every two much-rated movies with enough raters in common.
 
     ``latest`` holds one rating per user and movie and is read several times, so it should be stored.
     Each pair appears in both directions, as ``movie_id`` and ``similar_movie_id``.
     """
-    sizes = latest.groupBy("movie_id").agg(F.expr("count(*) n_ratings"), F.expr("sqrt(sum(rating * rating)) norm"))
+    norm = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm")
+    sizes = latest.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), norm)
     movies = materialize(rated_above(sizes, rated_more_than))
     ratings = latest.join(movies.drop("norm"), "movie_id")
 
-    # So few users cannot by themselves give two movies enough raters in common.
-    heavy, n_products, n_ratings, longest = _measure(ratings, max_heavy=common_more_than)
-    is_heavy = F.col("user_id").isin(heavy)
-    partial = _tile_products(ratings.where(~is_heavy), common_more_than - len(heavy), n_products, n_ratings, longest)
-    pairs = partial.groupBy("movie_id", "similar_movie_id").agg(*summed("n_common", "product"))
-
-    votes = [f"vote_{index}" for index in range(len(heavy))]
-    if heavy:
-        per_user = [F.expr(f"max(if(user_id = {user}L, rating, 0)) {vote}") for user, vote in zip(heavy, votes)]
-        heavy_votes = ratings.where(is_heavy).groupBy("movie_id").agg(*per_user)
-        movies = materialize(movies.join(heavy_votes, "movie_id", "left").fillna(0, votes))
-    others = movies.selectExpr(*(f"{name} AS similar_{name}" for name in ("movie_id", "norm", *votes)))
-    n_common = " + ".join(["n_common", *(f"int({vote} * similar_{vote} > 0)" for vote in votes)])
-    product = " + ".join(["product", *(f"{vote} * similar_{vote}" for vote in votes)])
+    # So few heavy users cannot by themselves give two movies enough raters in common.
+    heavy, workload = _set_heavy_users_aside(ratings, at_most=common_more_than)
+    ordinary = ratings.where(~F.col("user_id").isin(heavy))
+    per_tile = _tile_products(ordinary, common_more_than - len(heavy), workload)
+    pairs = per_tile.groupBy("movie_id", "similar_movie_id").agg(*summed("n_common", "product"))
+
+    movies = _with_votes_of(heavy, movies, ratings)
+    others = movies.toDF(*(f"similar_{name}" for name in movies.columns))
+    heavy_products = [F.col("votes")[index] * F.col("similar_votes")[index] for index in range(len(heavy))]
     return (
         pairs.join(others, "similar_movie_id")
         .join(movies, "movie_id")
-        .selectExpr(
+        .select(
             "movie_id",
             "similar_movie_id",
-            f"{n_common} AS n_common",
-            f"({product}) / (norm * similar_norm) AS similarity",
+            sum(((product > 0).cast("int") for product in heavy_products), F.col("n_common")).alias("n_common"),
+            (sum(heavy_products, F.col("product")) / (F.col("norm") * F.col("similar_norm"))).alias("similarity"),
         )
         .where(F.col("n_common") > common_more_than)
     )
 
 
-def _measure(ratings: DataFrame, max_heavy: int) -> tuple[list[int], float, int, int]:
-    """The heavy users and, for the others, the number of products and ratings and the longest list."""
+def _set_heavy_users_aside(ratings: DataFrame, at_most: int) -> tuple[list[int], _Workload]:
+    """The users who each cause a large share of all products, and the workload of the others."""
     lists = ratings.groupBy("user_id").agg(F.count("*").alias("length"))
-    totals = ["coalesce(sum(pow(length, 2)), 1)", "coalesce(sum(length), 1)", "coalesce(max(length), 1)"]
-    n_products, n_ratings, longest = lists.selectExpr(*totals).first()
-    if longest <= HEAVY_USER_MOVIES:
-        return [], n_products, n_ratings, longest
-    dominating = lists.where(F.col("length") > max(HEAVY_USER_MOVIES, math.sqrt(n_products / 20)))
-    heavy = [row.user_id for row in dominating.orderBy(F.desc("length"), "user_id").take(max_heavy)]
-    return heavy, *lists.where(~F.col("user_id").isin(heavy)).selectExpr(*totals).first()
-
-
-def _tile_products(
-    ratings: DataFrame, common_more_than: int, n_products: float, n_ratings: int, longest: int
-) -> DataFrame:
+    whole = _workload_of(lists)
+    heavy_above = max(HEAVY_USER_MOVIES, math.sqrt(whole.n_products * _HEAVY_USER_SHARE))
+    if whole.longest_list <= heavy_above:
+        return [], whole
+    longest_first = lists.where(F.col("length") > heavy_above).orderBy(F.desc("length"), "user_id")
+    heavy = [row.user_id for row in longest_first.take(at_most)]
+    return heavy, _workload_of(lists.where(~F.col("user_id").isin(heavy)))
+
+
+def _workload_of(lists: DataFrame) -> _Workload:
+    totals = F.sum(F.pow("length", 2)), F.sum("length"), F.max("length")
+    return _Workload(*(total or 1 for total in lists.select(*totals).first()))
+
+
+def _with_votes_of(users: list[int], movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add ``votes``: each of the users' rating of the movie, or 0."""
+    if not users:
+        return movies
+    per_user = F.array(*(F.max(F.when(F.col("user_id") == user, F.col("rating")).otherwise(0)) for user in users))
+    votes = ratings.where(F.col("user_id").isin(users)).groupBy("movie_id").agg(per_user.alias("votes"))
+    joined = movies.join(votes, "movie_id", "left")
+    return materialize(joined.withColumn("votes", F.coalesce("votes", F.lit([0] * len(users)))))
+
+
+def _tile_products(ratings: DataFrame, common_more_than: int, workload: _Workload) -> DataFrame:
+    """Per tile, ``n_common`` and ``product`` of the pairs that may have enough raters in common."""
     n_tasks = shuffle_partitions(ratings.sparkSession)
-    n_tiles = max(n_tasks, math.ceil(n_products / TILE_PRODUCTS))
-    n_shares = F.ceil(F.col("n_ratings") * (n_products / n_ratings / TILE_PRODUCTS))
+    n_tiles = max(n_tasks, math.ceil(workload.n_products / TILE_PRODUCTS))
+    n_shares = F.ceil(F.col("n_ratings") * (workload.n_products / workload.n_ratings / TILE_PRODUCTS))
     tile = bucket_of(["movie_id", bucket_of(["user_id"], n_shares)], n_tiles)
     # A share of a movie's raters cannot tell which pairs will reach the threshold, so it keeps all.
     keep_above = F.when(n_shares > 1, 0).otherwise(common_more_than).alias("keep_above")
-    shard = bucket_of([F.lit("shard"), "movie_id"], math.ceil(longest / SHARD_MOVIES))
+    shard = bucket_of([F.lit("shard"), "movie_id"], math.ceil(workload.longest_list / SHARD_MOVIES))
 
     anchors = ratings.groupBy("user_id", tile.alias("tile")).agg(
         F.collect_list(F.struct("movie_id", "rating", keep_above)).alias("anchors")

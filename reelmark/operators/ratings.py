@@ -7,6 +7,7 @@ from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.thresholds import ACTIVE_FROM, HIGHEST_RATING, LOWEST_RATING, RATING_LEVELS
 
 PAIR = ["user_id", "movie_id"]
+OTHER_ID = {"user_id": "movie_id", "movie_id": "user_id"}
 
 # The key of a table about both users and movies, who may have the same id number.
 ENTITY = ["side", "entity_id"]

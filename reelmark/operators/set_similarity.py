@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import PAIR
-from reelmark.operators.skew import bucket_of, every_bucket
+from reelmark.operators.skew import HotKeys, bucket_of, every_bucket
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import ACTIVE_FROM
 
@@ -57,13 +57,16 @@ def _match_leaders(
     pairs = pairs.select(*PAIR)
     members, measured = materialize_measured(_equal_sets(pairs, active_from))
     leaders = members.where("user_id = leader").select("user_id", "n_movies")
-    sets = pairs.join(leaders, "user_id")
+    # Bringing a user's movies together first makes the wide signature cross the network only once.
+    sets = HotKeys.find(pairs, "user_id").gather(pairs.join(leaders, "user_id"), spread_by="movie_id")
 
     candidates = _sharing_a_band(sets, *_band_shape(measured["n_rows"], min_similarity, miss_rate))
-    plausible = candidates.where(F.expr("least(n_movies, n_other) / greatest(n_movies, n_other)") >= min_similarity)
+    size_ratio = F.expr("least(n_movies, n_other) / greatest(n_movies, n_other)")
+    plausible = materialize(candidates.where(size_ratio >= min_similarity))
+    others = pairs.withColumnRenamed("user_id", "other").join(plausible, "other", "left_semi")
     similar = (
         plausible.join(pairs, "user_id")
-        .join(pairs.withColumnRenamed("user_id", "other"), ["other", "movie_id"])
+        .join(others, ["other", "movie_id"])
         .groupBy("user_id", "other", "n_movies", "n_other")
         .agg(F.count("*").alias("n_common"))
         .selectExpr("user_id AS leader", "other", "n_common", "n_common / (n_movies + n_other - n_common) similarity")
@@ -105,7 +108,7 @@ def _sharing_a_band(sets: DataFrame, n_bands: int, width: int) -> DataFrame:
         for band in range(n_bands)
     ]
     signatures = sets.groupBy("user_id", "n_movies").agg(F.expr(f"array({', '.join(bands)}) AS bands"))
-    entries = signatures.select("user_id", "n_movies", F.explode_outer("bands").alias("band"))
+    entries = materialize(signatures).select("user_id", "n_movies", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n_members")).where("n_members > 1")
     entries = materialize(entries.join(shared.hint("rebalance"), "band"))
     others = entries.select("band", _own_tile(), F.expr("user_id AS other"), F.expr("n_movies AS n_other"))

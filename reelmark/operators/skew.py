@@ -4,13 +4,15 @@ Spark's adaptive execution splits a skewed join of two stored tables by itself.
 one side was just aggregated on the join key, nor for a window. :class:`HotKeys` covers those cases.
 """
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.session import concurrently, shuffle_partitions
+from reelmark.operators.ratings import OTHER_ID
+from reelmark.session import shuffle_partitions
 
 # A key with fewer rows than this is no burden for one task.
 HOT_ROWS = 100_000
@@ -66,45 +68,36 @@ class HotKeys:
         """Bring the rows of each ordinary key into one partition, and deal out those of a hot key."""
         return rows.repartition(*self.key, *([self.salt(spread_by)] if self else []))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a table with few rows per key, as an inner or any kind of left join.
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
+        """Join ``rows`` to a table with few rows per key.
 
         The rows of a hot key are dealt out by ``spread_by``, and each share meets a copy of the
         key's lookup rows.
         """
         if not self:
-            return rows.join(lookup, list(self.key), how)
+            return rows.join(lookup, list(self.key))
         n_copies = F.when(self.matches(), self.n_salts).otherwise(1)
         salted = rows.withColumn("_salt", self.salt(spread_by))
         copies = lookup.withColumn("_salt", every_bucket(n_copies))
-        return salted.join(copies, [*self.key, "_salt"], how).drop("_salt")
+        return salted.join(copies, [*self.key, "_salt"]).drop("_salt")
 
 
-@dataclass(frozen=True)
 class RatingJoins:
-    """Balanced joins from rows about a user and a movie to tables about users or about movies."""
+    """Balanced joins from ratings to tables about their users or movies, for algorithms that join again and again.
+
+    The users and movies are counted once. A table about few enough of them is broadcast, so that the
+    ratings stay where they are; otherwise the join is shuffled, with its hot keys salted.
+    """
 
-    users: HotKeys
-    movies: HotKeys
+    def __init__(self, ratings: DataFrame) -> None:
+        self._n_ids = ratings.select(*(F.count_distinct(key).alias(key) for key in OTHER_ID)).first()
+        self._hot_keys = functools.cache(functools.partial(HotKeys.find, ratings))
 
-    @classmethod
-    def of(cls, ratings: DataFrame) -> "RatingJoins":
-        """Find the hot users and movies of ``ratings``; they also serve for any part of it."""
-        return cls(
-            *concurrently(
-                ratings.sparkSession,
-                lambda: HotKeys.find(ratings, "user_id"),
-                lambda: HotKeys.find(ratings, "movie_id"),
-            )
-        )
-
-    def by_user(self, rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on ``user_id``."""
-        return self.users.join(rows, users, "movie_id", how)
-
-    def by_movie(self, rows: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on ``movie_id``."""
-        return self.movies.join(rows, movies, "user_id", how)
+    def join(self, rows: DataFrame, lookup: DataFrame, key: str, rows_per_id: int = 1) -> DataFrame:
+        """Join on ``user_id`` or ``movie_id`` to a table of numbers with at most ``rows_per_id`` rows per id."""
+        if can_broadcast(self._n_ids[key] * rows_per_id, len(lookup.columns)):
+            return rows.join(F.broadcast(lookup), key)
+        return self._hot_keys(key).join(rows, lookup, spread_by=OTHER_ID[key])
 
 
 def can_broadcast(n_rows: int, values_per_row: int) -> bool:

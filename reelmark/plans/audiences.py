@@ -90,7 +90,7 @@ def user_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_RATING_PROFILES_SQL = f"""
 WITH {VALID}, {TOTALS}
-SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, count(DISTINCT movie_id) >= 20 AS is_active,
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, n_movies >= 20 AS is_active,
        avg(rating) AS avg_rating, stddev_pop(rating) AS rating_stddev, avg(totals.avg_rating) AS crowd_avg,
        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM valid JOIN totals USING (movie_id) GROUP BY user_id

@@ -70,8 +70,9 @@ def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 MOVIE_RATING_DISTRIBUTION_SQL = f"""
 WITH {VALID}, shapes AS (
     SELECT movie_id, count(*) AS n_ratings, count(*) FILTER (rating = 1) AS n_1, count(*) FILTER (rating = 2) AS n_2,
-           count(*) FILTER (rating = 3) AS n_3, count(*) FILTER (rating = 4) AS n_4, count(*) FILTER (rating = 5) AS n_5,
-           median(rating::DOUBLE) AS median_rating, stddev_pop(rating) AS rating_stddev
+           count(*) FILTER (rating = 3) AS n_3, count(*) FILTER (rating = 4) AS n_4,
+           count(*) FILTER (rating = 5) AS n_5, median(rating::DOUBLE) AS median_rating,
+           stddev_pop(rating) AS rating_stddev
     FROM valid GROUP BY movie_id HAVING count(*) > 10)
 SELECT * EXCLUDE (rating_stddev),
        list_position([n_1, n_2, n_3, n_4, n_5], greatest(n_1, n_2, n_3, n_4, n_5))::INT AS modal_rating, rating_stddev

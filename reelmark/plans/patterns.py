@@ -10,7 +10,7 @@ from reelmark.operators.set_similarity import lookalike_users
 from reelmark.plans.sql_parts import LATEST, LINKS
 from reelmark.recommender.baseline import fit_biases
 from reelmark.sources.dataset import Dataset
-from reelmark.storage.scratch import materialize
+from reelmark.storage.scratch import materialize, scratch_path
 
 
 def dense_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def latest_of(table: str) -> str:
     """SQL for each user's latest valid rating per movie in a table."""
     return f"""(
         SELECT user_id, movie_id, rating, rated_at FROM {table} WHERE rating BETWEEN 1 AND 5
-        QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+    )"""
 
 
 RATED_DAY = "(DATE '1970-01-01' + floor(rated_at / 86400)::INT)"

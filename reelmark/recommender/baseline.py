@@ -24,16 +24,17 @@ def fit_biases(ratings: DataFrame, iterations: int = 5, damping: int = 10) -> Da
     """
     rows, measured = materialize_measured(ratings.select(*PAIR, "rating"), overall=F.avg("rating"))
     overall = F.lit(measured["overall"]).cast("double")
-    joins = RatingJoins.of(rows)
-    figures = [
-        F.count("*").alias("n_ratings"),
-        (F.sum(F.col("rating") - overall - F.col("bias")) / (F.count("*") + damping)).alias("bias"),
-    ]
+    joins = RatingJoins(rows)
+
+    def biases_of(key: str, with_other_bias: DataFrame) -> DataFrame:
+        bias = F.sum(F.col("rating") - overall - F.col("bias")) / (F.count("*") + damping)
+        return with_other_bias.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
+
     with_user_bias = rows.withColumn("bias", F.lit(0.0))
     for _ in range(iterations):
-        movies = with_user_bias.groupBy("movie_id").agg(*figures)
-        users = joins.by_movie(rows, movies.select("movie_id", "bias")).groupBy("user_id").agg(*figures)
-        with_user_bias = joins.by_user(rows, users.select("user_id", "bias"))
+        movies = biases_of("movie_id", with_user_bias)
+        users = biases_of("user_id", joins.join(rows, movies.drop("n_ratings"), "movie_id"))
+        with_user_bias = joins.join(rows, users.drop("n_ratings"), "user_id")
     return both_sides(users, movies).withColumn("overall_avg", overall)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import from_matrix, to_matrix
+from reelmark.operators.ratings import OTHER_ID
 from reelmark.operators.skew import HotKeys, can_broadcast
 from reelmark.recommender.model import Settings
 from reelmark.storage.scratch import materialize
@@ -29,7 +30,9 @@ def solve_vectors(pairs: DataFrame, fixed: DataFrame, hot: HotKeys, settings: Se
     return _solve(paired, key, fixed, settings)
 
 
-def repeated_solver(pairs: DataFrame, n_fixed: int, hot: HotKeys, settings: Settings) -> Callable[[DataFrame], DataFrame]:
+def repeated_solver(
+    pairs: DataFrame, n_fixed: int, hot: HotKeys, settings: Settings
+) -> Callable[[DataFrame], DataFrame]:
     """:func:`solve_vectors` as a function of ``fixed`` alone, for solving again and again.
 
     Where the ``n_fixed`` vectors can be broadcast, the pairs are stored by key once and never move again.
@@ -42,7 +45,8 @@ def repeated_solver(pairs: DataFrame, n_fixed: int, hot: HotKeys, settings: Sett
 
 
 def _ids(hot: HotKeys) -> tuple[str, str]:
-    return ("user_id", "movie_id") if hot.key == ("user_id",) else ("movie_id", "user_id")
+    (key,) = hot.key
+    return key, OTHER_ID[key]
 
 
 def _solve(paired: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,6 @@
 """Recommendations that need no model: the much-rated movies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ranking import number_rows, top_n_per_group
@@ -36,27 +36,43 @@ def best_unseen(ratings: DataFrame, users: DataFrame, n: int = 20, candidate_abo
     """
     candidates = rated_above(movie_totals(ratings), candidate_above).select("movie_id", "avg_rating")
     ranking = number_rows(candidates, [F.desc("avg_rating"), "movie_id"], "position")
-
-    # Each requested user has seen position 0. A gap opens after a seen position and closes at the
-    # next one, so a position that gets both marks lies inside a seen stretch and is no edge.
     seen = valid_ratings(ratings).join(ranking, "movie_id").select("user_id", "position")
+    return (
+        _first_gaps(seen, users, n)
+        .select("user_id", F.posexplode(_positions_in_gaps(n)).alias("index", "position"))
+        .join(ranking, "position")
+        .selectExpr("user_id", "index + 1 AS place", "movie_id", "avg_rating")
+    )
+
+
+def _first_gaps(seen: DataFrame, users: DataFrame, n: int) -> DataFrame:
+    """For each of ``users``, the ``edges`` at which the first ``n`` gaps in their seen positions open and close.
+
+    Having seen positions 1, 2 and 5 gives [3, 5, 6]: one gap from 3 up to 5 and an endless one from 6.
+    """
+    # Position 0 opens the first gap, and tells the requested users from the other raters.
+    seen = seen.unionByName(users.selectExpr("user_id", "0L AS position"))
     edges = (
-        seen.unionByName(users.selectExpr("user_id", "0L AS position"))
-        .selectExpr("user_id", "stack(2, position, 1, position + 1, 2) AS (edge, mark)")
+        seen.selectExpr("user_id", "stack(2, position, false, position + 1, true) AS (edge, opens)")
         .groupBy("user_id", "edge")
-        .agg(F.bit_or("mark").alias("marks"))
-        .where("marks <> 3")
+        .agg((F.min("opens") == F.max("opens")).alias("is_edge"))
+        .where("is_edge")
     )
-    first_edges = (
+    return (
         top_n_per_group(edges, ["user_id"], 2 * n + 1, ["edge"])
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .where("edges[0] = 0")
+        .withColumn("edges", F.slice("edges", 2, 2 * n))
     )
-    gap = f"sequence(edges[i], least(get(edges, i + 1), edges[i] + {n}) - 1)"
-    unseen = f"slice(flatten(transform(sequence(1, size(edges) - 1, 2), i -> {gap})), 1, {n})"
-    return (
-        first_edges.selectExpr("user_id", f"posexplode({unseen}) AS (index, position)")
-        .join(ranking, "position")
-        .selectExpr("user_id", "index + 1 AS place", "movie_id", "avg_rating")
-    )
+
+
+def _positions_in_gaps(n: int) -> Column:
+    """The first ``n`` positions inside the gaps that ``edges`` describes."""
+    edges = F.col("edges")
+
+    def gap_from(index: Column) -> Column:
+        return F.sequence(edges[index], F.least(F.get(edges, index + 1), edges[index] + n) - 1)
+
+    openings = F.sequence(F.lit(0), F.size(edges) - 1, F.lit(2))
+    return F.slice(F.flatten(F.transform(openings, gap_from)), 1, n)

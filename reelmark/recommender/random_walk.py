@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ranking import number_rows, to_decimals, top_n_per_group
-from reelmark.operators.ratings import PAIR, rated_pairs
-from reelmark.operators.skew import RatingJoins, can_broadcast
+from reelmark.operators.ratings import OTHER_ID, PAIR, rated_pairs
+from reelmark.operators.skew import HotKeys, RatingJoins
 from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize_measured
+from reelmark.storage.scratch import materialize, materialize_measured
 
 # Up to this many walks share a row, one column each, so a step passes over the links once per cohort
 # of targets instead of once per target.
@@ -27,30 +27,31 @@ def recommend_by_walk(
     """
     if steps < 1 or steps % 2 == 0:
         raise ValueError("steps must be an odd number, so that the walk ends on a movie")
-    joins = RatingJoins.of(ratings)
-    (links, n_movies), (targets, n_targets) = concurrently(
-        ratings.sparkSession, lambda: _links(ratings, joins), lambda: _targets(users)
+    pairs = materialize(rated_pairs(ratings))
+    joins = RatingJoins(pairs)
+    links, (targets, n_targets) = concurrently(
+        ratings.sparkSession, lambda: _with_degrees(pairs, joins), lambda: _targets(pairs, users)
     )
     masses = [f"mass_{walk}" for walk in range(min(max(n_targets, 1), COHORT_SIZE))]
-    movies_are_few = can_broadcast(n_movies * math.ceil(n_targets / COHORT_SIZE), len(masses))
+    n_cohorts = math.ceil(n_targets / COHORT_SIZE)
 
     def on_targets(mass: float) -> DataFrame:
         amounts = (f"if(walk = {walk}, {mass!r}D, 0D) AS {name}" for walk, name in enumerate(masses))
         return targets.selectExpr("user_id", "cohort", *amounts)
 
-    def passed_on(linked: DataFrame, degree: str, receiver: str) -> DataFrame:
-        shared = linked.withColumn("share", F.expr(f"coalesce({1 - restart!r}D / {degree}, 0D)"))
-        return shared.selectExpr(receiver, "cohort", *(f"{name} * share AS {name}" for name in masses))
+    def passed_on(holders: DataFrame, side: str) -> DataFrame:
+        linked = joins.join(links, holders, f"{side}_id", n_cohorts)
+        shared = linked.withColumn("share", F.expr(f"coalesce({1 - restart!r}D / {side}_degree, 0D)"))
+        return shared.selectExpr(OTHER_ID[f"{side}_id"], "cohort", *(f"{name} * share AS {name}" for name in masses))
 
+    # Masses that cannot be null spare the wide aggregates a check per column.
     totals = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in masses]
     on_users = on_targets(1.0)
     for step in range(steps):
         if step % 2 == 0:
-            arriving = passed_on(joins.by_user(links, on_users), "user_degree", "movie_id")
-            on_movies = arriving.groupBy("movie_id", "cohort").agg(*totals)
+            on_movies = passed_on(on_users, "user").groupBy("movie_id", "cohort").agg(*totals)
         else:
-            linked = links.join(F.broadcast(on_movies), "movie_id") if movies_are_few else joins.by_movie(links, on_movies)
-            arriving = passed_on(linked, "movie_degree", "user_id").unionByName(on_targets(restart))
+            arriving = passed_on(on_movies, "movie").unionByName(on_targets(restart))
             on_users = arriving.groupBy("user_id", "cohort").agg(*totals)
 
     scores = (
@@ -63,22 +64,19 @@ def recommend_by_walk(
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _links(ratings: DataFrame, joins: RatingJoins) -> tuple[DataFrame, int]:
-    """Each rated pair with the degrees of its ends, and the number of movies.
-
-    The links are stored by user, so that what arrives at a user is added up before it is shuffled.
-    """
-    pairs = rated_pairs(ratings)
-    users = pairs.groupBy("user_id").agg(F.count("*").alias("user_degree"))
-    movies = pairs.groupBy("movie_id").agg(F.count("*").alias("movie_degree"))
-    by_user = joins.by_user(joins.by_movie(pairs, movies), users.hint("merge"))
-    links, measured = materialize_measured(by_user, n_movies=F.expr("coalesce(ceil(sum(1 / movie_degree)), 0)"))
-    return links, measured["n_movies"]
+def _with_degrees(pairs: DataFrame, joins: RatingJoins) -> DataFrame:
+    """The pairs with the degrees of their ends, stored by user so that a user's mass adds up before the shuffle."""
+    links = pairs
+    for side in ("movie", "user"):
+        degrees = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
+        links = joins.join(links, degrees, f"{side}_id")
+    return materialize(HotKeys.find(pairs, "user_id").gather(links, "movie_id").sortWithinPartitions("user_id"))
 
 
-def _targets(users: DataFrame) -> tuple[DataFrame, int]:
-    """Each distinct user with a ``cohort`` and the number of its ``walk`` in there, and how many there are."""
-    numbered = number_rows(users.select("user_id").distinct(), ["user_id"], "number")
+def _targets(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, int]:
+    """Each requested user who has a link, with a ``cohort`` and its ``walk`` in there; and their number."""
+    linked = pairs.join(users, "user_id", "left_semi").select("user_id").distinct()
+    numbered = number_rows(linked, ["user_id"], "number")
     seats = (f"(number - 1) div {COHORT_SIZE} AS cohort", f"int((number - 1) % {COHORT_SIZE}) AS walk")
     targets, measured = materialize_measured(numbered.selectExpr("user_id", *seats))
     return targets, measured["n_rows"]

@@ -76,7 +76,12 @@ class TrainingSet:
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
-        vectors = self._fit_in_blocks(settings) if self.fits_in_blocks() else self._fit_with_joins(settings)
+        if not self._sizes["n_ratings"]:
+            vectors = self.entities.withColumn("factors", F.array().cast("array<float>"))
+        elif self.fits_in_blocks():
+            vectors = self._fit_in_blocks(settings)
+        else:
+            vectors = self._fit_with_joins(settings)
         return Model(vectors.select(*ENTITY, "n_ratings", "factors"), settings)
 
     def _n_blocks(self) -> int:

@@ -44,7 +44,9 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # On a local disk, Hadoop starts a process for each checksum file and each checkpoint that it renames.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

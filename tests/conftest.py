@@ -10,7 +10,6 @@ from reelmark.operators import skew
 from reelmark.operators.ratings import valid_ratings
 from reelmark.recommender.model import Model
 from reelmark.recommender.training import train
-from reelmark.session import LOCAL_JVM_OPTIONS
 from tests import awkward_data
 from tests.tables import write_dataset
 
@@ -21,8 +20,6 @@ def spark():
         "spark.sql.shuffle.partitions": "2",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
     }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")

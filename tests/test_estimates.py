@@ -1,5 +1,7 @@
 """Sketches against exact counts, on data large enough for them to be estimates."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def test_quantiles_are_values_within_half_a_percent_of_their_rank(data):
         "movie_average": [sum(row[2] for row in rows) / len(rows) for rows in movies],
     }
     rows = estimates.activity_quantiles(data.ratings).collect()
-    assert sorted(row[:2] for row in rows) == [(name, pct) for name in sorted(measures) for pct in estimates.PERCENTILES]
+    assert sorted(row[:2] for row in rows) == sorted(itertools.product(measures, estimates.PERCENTILES))
     for measure, pct, n_values, estimate in rows:
         values = measures[measure]
         assert n_values == len(values) and estimate in values
@@ -48,6 +50,6 @@ def test_quantiles_are_values_within_half_a_percent_of_their_rank(data):
 def test_heavy_hitters_stand_out_among_more_movies_than_the_sketch_holds(spark, order):
     hits = "CASE WHEN id < 400 THEN -1 WHEN id < 599 THEN -2 WHEN id < 14000 THEN shiftleft(7L, 40) ELSE id END"
     ratings = spark.range(40_100).orderBy(F.expr(order)).selectExpr(f"{hits} movie_id", "if(id < 40000, 3, 0) rating")
-    found = {row.movie_id: row for row in estimates.heavy_hitters(ratings, min_share=0.01).collect()}
-    assert {movie: row.approx_ratings for movie, row in found.items()} == pytest.approx({-1: 400, 7 << 40: 13_401}, abs=200)
-    assert {row.total_ratings for row in found.values()} == {40_000}
+    found = estimates.heavy_hitters(ratings, min_share=0.01).collect()
+    assert {row.movie_id: row.approx_ratings for row in found} == pytest.approx({-1: 400, 7 << 40: 13_401}, abs=200)
+    assert {row.total_ratings for row in found} == {40_000}

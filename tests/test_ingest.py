@@ -3,6 +3,7 @@
 All names and damaged lines are made up.
 """
 
+import gzip
 import json
 from datetime import date
 
@@ -91,6 +92,12 @@ def test_landed_files_are_loaded_once_across_stops(spark, tmp_path, store, after
     assert store.appended("rejected", REJECTED_SCHEMA).collect() == [("a.txt", "x", "field_count", 1)]
 
 
+def test_a_landed_archive_without_lines_is_finished_too(spark, tmp_path, store):
+    (tmp_path / "none.txt.gz").write_bytes(gzip.compress(b""))
+    ledger = landing.load_new_files(spark, str(tmp_path / "*.gz"), store.path, files_per_commit=1)
+    assert ledger.collect() == [("none.txt.gz", 0, 0, 0, 0, 0)]
+
+
 def test_merging_ratings_resumes_and_never_shows_half_a_batch(awkward, store):
     with stopped("feed-2"):
         merges.merge_ratings(awkward.ratings, awkward.rating_feed, store.path)

@@ -35,7 +35,8 @@ def test_movie_cosines_equal_those_of_every_two_movies(dataset_of, monkeypatch,
         common = own.keys() & theirs.keys()
         if min(len(own), len(theirs)) > 8 and len(common) > 2:
             product = sum(own[user] * theirs[user] for user in common)
-            expected.append((movie, other, len(common), product / math.hypot(*own.values()) / math.hypot(*theirs.values())))
+            cosine = product / math.hypot(*own.values()) / math.hypot(*theirs.values())
+            expected.append((movie, other, len(common), cosine))
     assert_same_rows(cooccurrence.movie_cosines(materialize(latest_ratings(ratings)), 8, 2).collect(), expected)
 
 
@@ -82,9 +83,11 @@ def test_segments_separate_planted_tastes(dataset_of):
     rows = tastes.taste_segments(data.ratings, data.movies, data.genres, n_segments=3).collect()
 
     segments = grouped(rows, position=2).values()
-    assert sorted(sorted(row.user_id for row in members) for members in segments) == [list(range(at, 45, 3)) for at in range(3)]
+    planted = [list(range(first, 45, 3)) for first in range(3)]
+    assert sorted(sorted(row.user_id for row in members) for members in segments) == planted
+    mixes = {user: np.mean([flags.get(movie) or [0] * 3 for movie in own], axis=0) for user, own in watched.items()}
     for members in segments:
-        shares = np.array([np.mean([flags.get(m) or [0, 0, 0] for m in watched[row.user_id]], axis=0) for row in members])
+        shares = np.array([mixes[row.user_id] for row in members])
         assert np.allclose([row.genre_shares for row in members], shares)
         assert np.allclose([row.distance for row in members], np.linalg.norm(shares - shares.mean(axis=0), axis=1))
 
@@ -113,7 +116,8 @@ def test_planted_cheats_are_caught_and_lose_their_votes(dataset_of, tmp_path):
     accounts, rings, campaigns = (read_rows(tmp_path / "out" / name) for name in ("accounts", "rings", "campaigns"))
 
     assert {row[0] for row in accounts if row[-1]} == {*range(1_000, 1_200), 2_000, 2_001, 2_002}
-    assert sorted(rings) == [(user, 1_000, 200) for user in range(1_000, 1_200)] + [(2_001, 2_001, 2), (2_002, 2_001, 2)]
+    by_timing = [(user, 1_000, 200) for user in range(1_000, 1_200)]
+    assert sorted(rings) == [*by_timing, (2_001, 2_001, 2), (2_002, 2_001, 2)]
     assert sorted(row[0] for row in campaigns) == [flop, 2]
     assert [ranking[0].movie_id, ranking[-1].movie_id] == [classic, flop]
     assert ranking[-1].avg_rating > 4 and ranking[-1].n_honest_raters == sum(row[1] == flop for row in honest)

@@ -39,6 +39,7 @@ def test_a_movie_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     ratings = session.range(600_000).selectExpr("id AS user_id", "if(id % 3 = 0, 7, id % 10000) AS movie_id")
-    joined = HotKeys.find(ratings, "movie_id").join(ratings, ratings.groupBy("movie_id").count().hint("merge"), "user_id")
-    sizes = [row["count"] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    totals = ratings.groupBy("movie_id").count().hint("merge")
+    joined = HotKeys.find(ratings, "movie_id").join(ratings, totals, spread_by="user_id")
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 600_000 and max(sizes) < 60_000

@@ -55,7 +55,8 @@ def test_audiences_are_active_users_who_have_not_rated_the_movie(awkward, model)
     seen = {(movie, user) for user, movie, *_ in valid_rows(awkward.ratings)}
     users = vectors_of(model.users)
     active = {user: users[user] for user, movies in grouped(seen, position=1).items() if len(movies) >= 20}
-    assert_best_lists(lists.audiences(model, awkward.ratings).collect(), vectors_of(model.movies, 100), active, 10, seen)
+    rows = lists.audiences(model, awkward.ratings).collect()
+    assert_best_lists(rows, vectors_of(model.movies, 100), active, 10, seen)
 
 
 def test_closest_movies_have_the_highest_cosines(model):

@@ -118,7 +118,8 @@ def test_batches_that_land_together_keep_their_order(spark, awkward, run):
 def test_the_monitor_scores_each_valid_row_once(spark, model, model_path, run):
     run.feed_with_stops(partial(events.start_model_monitor, spark, model_path))
     rows = sorted(events.model_scores(spark, run.output).collect())
-    assert [row.feed_id for row in rows] == sorted(row[0] for batch in BATCHES for row in batch if row[3] in range(1, 6))
+    valid_ids = sorted(row[0] for batch in BATCHES for row in batch if row[3] in range(1, 6))
+    assert [row.feed_id for row in rows] == valid_ids
 
     known_users, known_movies = vectors_of(model.users), vectors_of(model.movies)
     for row in rows:
