@@ -19,7 +19,7 @@ from reelmark.operators.ratings import (
     summed,
     valid_ratings,
 )
-from reelmark.operators.skew import HotKeys
+from reelmark.operators.skew import reshuffled
 from reelmark.thresholds import POPULAR_ABOVE, RATING_LEVELS
 
 RANKING_COLUMNS = ("place", "movie_id", "title", "n_ratings", "avg_rating")
@@ -129,8 +129,7 @@ def shared_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum("n_ratings").alias("pooled_ratings"),
         mean_rating(F.sum("rating_sum"), F.sum("n_ratings")).alias("pooled_avg"),
     )
-    shared = HotKeys.find(titled, "spelling").join(rated, groups.where("n_movies > 1"), spread_by="movie_id")
-    return shared.select(
+    return rated.join(reshuffled(groups.where("n_movies > 1")), "spelling").select(
         "movie_id", "title", "first_movie_id", "n_movies", "n_ratings", "avg_rating", "pooled_ratings", "pooled_avg"
     )
 

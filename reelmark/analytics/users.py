@@ -16,7 +16,7 @@ from reelmark.operators.ratings import (
     summed,
     valid_ratings,
 )
-from reelmark.operators.skew import HotKeys
+from reelmark.storage.scratch import materialize
 from reelmark.thresholds import ACTIVE_FROM, OLDEST_AGE, POPULAR_ABOVE, YOUNGEST_AGE
 
 _LABELS = ["age_band", "gender", "occupation"]
@@ -30,17 +30,15 @@ def rating_history(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
 def rating_profiles(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataFrame:
     """Each user's activity, mean and spread, beside ``crowd_avg``: what everyone gave the same movies."""
-    valid = valid_ratings(ratings)
-    pairs = valid.groupBy(*PAIR).agg(
+    pairs = valid_ratings(ratings).groupBy(*PAIR).agg(
         *count_and_sum(),
         F.expr("sum(rating * rating) AS square_sum"),
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
-    crowd = movie_totals(ratings).select("movie_id", "avg_rating")
+    crowd = materialize(movie_totals(ratings).select("movie_id", "avg_rating"))
     per_user = (
-        HotKeys.find(valid, "movie_id")
-        .join(pairs, crowd, spread_by="user_id")
+        pairs.join(crowd, "movie_id")
         .groupBy("user_id")
         .agg(
             *summed("n_ratings", "rating_sum", "square_sum"),

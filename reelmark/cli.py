@@ -6,11 +6,13 @@ job takes as DataFrames come from one data set folder, the first argument.
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,10 +90,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {_purpose(query)}")
         return 0
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("reelmark").setLevel(logging.INFO)
     job, spark = COMMANDS[options.command], _session(options.command)
     try:
         result = job(**{parameter.name: _value(parameter, options, spark) for parameter in _parameters(job)})
-    except (DataError, FileExistsError) as refusal:
+    except (DataError, FileExistsError, AnalysisException) as refusal:
         print(f"reelmark {options.command}: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):
@@ -112,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             _add_argument(command, parameter)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print (default: 20)")
+        command.add_argument("--verbose", action="store_true", help="log the job's progress and decisions")
     return parser
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmark.analytics.movies import worst_rated
 from reelmark.functions.text import delimited, pad_left, pad_right, plain_digits
-from reelmark.operators.catalog import require_titles
+from reelmark.operators.catalog import require_titles, title_or_id
 from reelmark.operators.ranking import top_n
 from reelmark.operators.ratings import rated_above
 from reelmark.session import concurrently
@@ -48,7 +48,7 @@ def worst_movies(
         worst = _worst(parsed, read_lines(spark, catalog_path), n, popular_above, draft, strict)
         if strict:
             require_titles(worst)
-        write_top_report(worst, delimited("\t", "title", "n_ratings", "avg_rating"), f"{draft}/report.txt")
+        write_top_report(worst, delimited("\t", title_or_id(), "n_ratings", "avg_rating"), f"{draft}/report.txt")
     return worst
 
 

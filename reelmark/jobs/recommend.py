@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.text import delimited
 from reelmark.functions.vectors import dot
-from reelmark.operators.catalog import require_titles, top_movies, with_titles
+from reelmark.operators.catalog import require_titles, title_or_id, top_movies, with_titles
 from reelmark.operators.ranking import Order, number_rows
 from reelmark.operators.ratings import PAIR, rated_above
 from reelmark.recommender.lists import as_lists
@@ -59,10 +59,11 @@ def recommend_popular_movies(
         ranked = number_rows(described, _best_first()).withColumns(
             {"place": F.col("place").cast("int"), "recommended": F.col("place") <= n}
         )
+        best = ranked.where("recommended")
         if strict:
             require_titles(history)
-            require_titles(ranked.where("recommended"))
-        write_top_report(ranked.where("recommended"), delimited("\t", "title", "prediction"), f"{draft}/report.txt")
+            require_titles(best)
+        write_top_report(best, delimited("\t", title_or_id(), "prediction"), f"{draft}/report.txt")
     return ranked
 
 
@@ -135,5 +136,5 @@ def _scores(model: Model, user: int) -> DataFrame:
 def _write_list(best: DataFrame, length: int, draft: str) -> None:
     top = best.where(F.col("place") <= length)
     as_lists(top).write.parquet(f"{draft}/top_{length}")
-    line = delimited(" : ", F.coalesce("title", F.lit("null")), "prediction")
+    line = delimited(" : ", title_or_id(), "prediction")
     write_top_report(top, line, f"{draft}/top_{length}.txt")

@@ -26,6 +26,11 @@ def top_movies(rows: DataFrame, movies: DataFrame, n: int, order: Order) -> Data
     return top.join(F.broadcast(titles), "movie_id", "left")
 
 
+def title_or_id() -> Column:
+    """What a report calls a movie: its ``title`` or, lacking one, a text like ``movie 42``."""
+    return F.coalesce("title", F.concat(F.lit("movie "), "movie_id"))
+
+
 def require_titles(rows: DataFrame) -> None:
     """Fail if a row's ``title`` is null."""
     if untitled := rows.where("title IS NULL").first():

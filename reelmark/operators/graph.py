@@ -1,6 +1,7 @@
 """Ratings seen as a graph in which each rating links a user to a movie."""
 
 import itertools
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.storage.scratch import LoopTable, materialize
 from reelmark.thresholds import ACTIVE_FROM, POPULAR_ABOVE
 
+log = logging.getLogger(__name__)
+
 _STEPS_BY_ID = 3
 
 
@@ -31,6 +34,7 @@ def dense_core(ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above
     counts = links.groupBy(*ENTITY).agg(F.count("*").alias("n_ratings"))
     while True:
         counts, measured = table.replace_measured(counts, n_thin=F.count_if(is_thin))
+        log.info("%(n_thin)d of %(n_rows)d users and movies are thin", measured)
         if not measured["n_thin"]:
             break
         thin = counts.where(is_thin).select(*ENTITY)
@@ -86,6 +90,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     for step in itertools.count():
         ends = ("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
         links, measured = table.replace_measured(links.where("node <> neighbor").selectExpr(*ends).distinct())
+        log.info("%d links are left to contract", measured["n_rows"])
         if steps and not measured["n_rows"]:
             break
         node_is_first = _merge_order("node", step) < _merge_order("neighbor", step)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import PAIR
-from reelmark.operators.skew import HotKeys, bucket_of, every_bucket
+from reelmark.operators.skew import HotKeys, bucket_of, every_bucket, reshuffled
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import ACTIVE_FROM
 
@@ -97,8 +97,7 @@ def _equal_sets(pairs: DataFrame, active_from: int) -> DataFrame:
         .where(F.col("n_movies") >= active_from)
     )
     groups = users.groupBy(*fingerprint).agg(F.min("user_id").alias("leader"), F.count("*").alias("n_members"))
-    # The rebalancing puts a shuffle under the join, where Spark can split a huge group.
-    return users.join(groups.hint("rebalance"), fingerprint).select("user_id", "n_movies", "leader", "n_members")
+    return users.join(reshuffled(groups), fingerprint).select("user_id", "n_movies", "leader", "n_members")
 
 
 def _sharing_a_band(sets: DataFrame, n_bands: int, width: int) -> DataFrame:
@@ -110,7 +109,7 @@ def _sharing_a_band(sets: DataFrame, n_bands: int, width: int) -> DataFrame:
     signatures = sets.groupBy("user_id", "n_movies").agg(F.expr(f"array({', '.join(bands)}) AS bands"))
     entries = materialize(signatures).select("user_id", "n_movies", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    entries = materialize(entries.join(shared.hint("rebalance"), "band"))
+    entries = materialize(entries.join(reshuffled(shared), "band"))
     others = entries.select("band", _own_tile(), F.expr("user_id AS other"), F.expr("n_movies AS n_other"))
     return (
         entries.select("*", _every_tile())

@@ -5,6 +5,7 @@ one side was just aggregated on the join key, nor for a window. :class:`HotKeys`
 """
 
 import functools
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from reelmark.operators.ratings import OTHER_ID
 from reelmark.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A key with fewer rows than this is no burden for one task.
 HOT_ROWS = 100_000
 
@@ -49,6 +52,7 @@ class HotKeys:
         sizes = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
         hot = sizes.where(F.col("count") >= HOT_ROWS * fraction).orderBy(F.desc("count"), "hash")
         hashes = tuple(row.hash for row in hot.take(MAX_HOT_KEYS))
+        log.info("%d hot keys by %s", len(hashes), " and ".join(key))
         return cls(key, hashes, min(shuffle_partitions(rows.sparkSession), MAX_SALTS))
 
     def __bool__(self) -> bool:
@@ -105,6 +109,11 @@ def can_broadcast(n_rows: int, values_per_row: int) -> bool:
     return n_rows * values_per_row <= MAX_BROADCAST_VALUES
 
 
+def reshuffled(aggregated: DataFrame) -> DataFrame:
+    """An aggregate with a shuffle after it, so that Spark can still split a hot key when it is joined."""
+    return aggregated.hint("rebalance")
+
+
 def bucket_of(columns: Sequence[Column | str], n_buckets: Column | int) -> Column:
     """A number from 0 below ``n_buckets`` that depends only on the values, so a retry repeats it."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")

@@ -72,7 +72,7 @@ def recommend_by_users(latest: DataFrame, neighbors: DataFrame, n: int = 20, min
     """
     neighbors = materialize(neighbors)
     involved = neighbors.selectExpr("explode(array(target, user_id)) AS user_id")
-    theirs = latest.join(involved, "user_id", "left_semi")
+    theirs = materialize(latest.join(involved, "user_id", "left_semi"))
     means = theirs.groupBy("user_id").agg(F.avg("rating").alias("mean"))
     predictions = (
         neighbors.join(means, "user_id")

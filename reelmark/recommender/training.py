@@ -5,19 +5,22 @@ one task and fails on a rating of absurd size. The training set is measured firs
 one of these limits, the same objective is fitted with joins and partial sums instead.
 """
 
+import logging
 import math
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import ENTITY, PAIR, both_sides, one_side, pair_totals
-from reelmark.operators.skew import HotKeys, bucket_of
+from reelmark.operators.skew import HotKeys, bucket_of, can_broadcast
 from reelmark.recommender.least_squares import repeated_solver
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently
 from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path
 
+log = logging.getLogger(__name__)
+
 # The ratings that one block of Spark ML's ALS is sized for.
 BLOCK_RATINGS = 5_000_000
 
@@ -33,9 +36,9 @@ _LARGEST_RATING = 1_000
 # Below this many ratings per block, more blocks cost more than they gain.
 _SMALLEST_BLOCK = 100_000
 
-# Ids are numbered within this many hash buckets at once; a prime, so that the numbers fill blocks evenly.
-_SLOT_BUCKETS = 4_093
-_LARGEST_SLOT = 2**31 - 1
+# Ids beyond this, and negative ones, are renumbered, in so many hash buckets at once.
+_LARGEST_INT = 2**31 - 1
+_RENUMBERING_BUCKETS = 4_096
 
 
 class TrainingSet:
@@ -52,17 +55,15 @@ class TrainingSet:
             .groupBy(*ENTITY)
             .agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest"))
         )
-        # A slot is the 32-bit stand-in for an id. Slots may have gaps, so the buckets need no offsets.
-        bucket = bucket_of(["entity_id"], _SLOT_BUCKETS)
-        in_bucket = F.row_number().over(Window.partitionBy("side", bucket).orderBy("entity_id"))
         self.entities, self._sizes = materialize_measured(
-            counts.withColumn("slot", in_bucket.cast("bigint") * _SLOT_BUCKETS + bucket),
+            counts.withColumn("stand_in", _stand_in()),
             n_ratings=F.expr("coalesce(sum(n_ratings) div 2, 0)"),
             n_users=F.expr("count_if(side = 'user')"),
             n_movies=F.expr("count_if(side = 'movie')"),
             busiest=F.max("n_ratings"),
             largest=F.max("largest"),
-            last_slot=F.max("slot"),
+            n_stand_ins=F.count("stand_in"),
+            last_stand_in=F.expr("coalesce(max(-stand_in), 0)"),
         )
 
     def fits_in_blocks(self) -> bool:
@@ -71,7 +72,7 @@ class TrainingSet:
             0 < self._n_blocks() <= MAX_BLOCKS
             and self._sizes["busiest"] <= _MAX_BLOCKS_PER_ID * self._sizes["n_ratings"] / self._n_blocks()
             and self._sizes["largest"] <= _LARGEST_RATING
-            and self._sizes["last_slot"] <= _LARGEST_SLOT
+            and self._sizes["last_stand_in"] <= _LARGEST_INT
         )
 
     def fit(self, settings: Settings = Settings()) -> Model:
@@ -81,6 +82,7 @@ class TrainingSet:
         elif self.fits_in_blocks():
             vectors = self._fit_in_blocks(settings)
         else:
+            log.info("fitting with joins, since blocks do not suit %s", self._sizes)
             vectors = self._fit_with_joins(settings)
         return Model(vectors.select(*ENTITY, "n_ratings", "factors"), settings)
 
@@ -91,8 +93,11 @@ class TrainingSet:
     def _fit_in_blocks(self, settings: Settings) -> DataFrame:
         slotted = self.ratings
         for side in ("movie", "user"):
-            slots = one_side(self.entities, side).selectExpr(f"{side}_id", f"int(slot) AS {side}_slot")
-            slotted = slotted.join(slots, f"{side}_id")
+            key = f"{side}_id"
+            stand_ins = one_side(self.entities, side).where("stand_in IS NOT NULL").select(key, "stand_in")
+            if can_broadcast(self._sizes["n_stand_ins"], len(stand_ins.columns)):
+                stand_ins = F.broadcast(stand_ins)
+            slotted = slotted.join(stand_ins, key, "left").withColumn(f"{side}_slot", _slot(key)).drop("stand_in")
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
@@ -105,7 +110,8 @@ class TrainingSet:
             numItemBlocks=self._n_blocks(),
         ).fit(slotted)
         users, movies = fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
-        return self.entities.join(both_sides(users, movies).withColumnRenamed("entity_id", "slot"), ["side", "slot"])
+        by_slot = both_sides(users, movies).withColumnRenamed("entity_id", "slot")
+        return self.entities.withColumn("slot", _slot("entity_id")).join(by_slot, ["side", "slot"])
 
     def _fit_with_joins(self, settings: Settings) -> DataFrame:
         pairs = materialize(pair_totals(self.ratings))
@@ -125,6 +131,24 @@ class TrainingSet:
         return both_sides(users, movies)
 
 
+def _stand_in() -> Column:
+    """A small negative number, unique on its side, for an id that is no 32-bit number from 0 up; else null.
+
+    The numbers may have gaps, so each bucket counts on its own.
+    """
+    needs_one, bucket = ~F.col("entity_id").between(0, _LARGEST_INT), bucket_of(["entity_id"], _RENUMBERING_BUCKETS)
+    in_bucket = F.row_number().over(Window.partitionBy("side", needs_one, bucket).orderBy("entity_id"))
+    return F.when(needs_one, -(in_bucket.cast("bigint") * _RENUMBERING_BUCKETS + bucket))
+
+
+def _slot(key: str) -> Column:
+    """The number under which Spark ML knows an id.
+
+    Spark's hash of one 32-bit integer is one-to-one, and keeps regularly spaced ids from sharing a block.
+    """
+    return F.hash(F.coalesce("stand_in", key).cast("int"))
+
+
 def train(ratings: DataFrame, path: str | None = None, settings: Settings = Settings()) -> Model:
     """Fit a model on the rows as they are and save it at ``path``, or in scratch space without one."""
     return TrainingSet(ratings).fit(settings).save(path or scratch_path(ratings.sparkSession, "model"))

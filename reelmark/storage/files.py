@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path in its form."""
@@ -87,6 +90,7 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     except Exception:
         file_system.delete(own_folder, True)
         raise
+    log.info("published %s", target)
 
 
 def _refuse_existing(spark: SparkSession, path: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.operators.ranking import top_n_per_group
 from reelmark.operators.ratings import dated_ratings, latest_ratings, valid_ratings
+from reelmark.operators.skew import reshuffled
 from reelmark.operators.timeline import activity_slots, sittings
 from reelmark.session import concurrently
 from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
@@ -29,7 +30,7 @@ _ACTIVITY_SCHEMA = (
 
 
 def _of_same_users(log: DataFrame, batch: DataFrame) -> DataFrame:
-    return log.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+    return log.join(reshuffled(batch.select("user_id").distinct()), "user_id", "left_semi")
 
 
 def start_sessions(

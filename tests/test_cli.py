@@ -31,6 +31,12 @@ def test_a_job_runs_once_and_explains_a_refusal(spark, tmp_path, capsys):
     assert "field_count" in first and "exists already" in second
 
 
+def test_a_missing_input_is_explained_in_one_line(spark, tmp_path, capsys):
+    assert main(["histogram", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
+    (message,) = capsys.readouterr().err.splitlines()
+    assert "does not exist" in message and not list(tmp_path.iterdir())
+
+
 def test_a_named_query_can_be_written_out(awkward, tmp_path):
     assert main(["query", "worst_rated_popular_movies", awkward.folder, "--output", str(tmp_path / "out")]) == 0
     assert sorted(row[0] for row in read_rows(tmp_path / "out")) == list(range(1, 11))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from reelmark.operators import vector_search
 from reelmark.recommender import lists
 from reelmark.recommender.baseline import predict_cold_pairs
 from reelmark.recommender.model import VECTORS_SCHEMA, Model, Settings
@@ -24,6 +25,13 @@ PAIRS_SCHEMA = "user_id BIGINT, movie_id BIGINT"
 UNKNOWN = 424_242
 
 
+@pytest.fixture(params=["small", "large"])
+def each_way(request, monkeypatch):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(vector_search, "CELL_ITEMS", 16)
+
+
 def test_cold_start_policies_differ_only_for_unknown_ids(spark, model):
     pairs = table_of(spark, PAIRS_SCHEMA, [(1, 7), (UNKNOWN, 7), (1, UNKNOWN), (UNKNOWN, UNKNOWN)])
     null, nan, drop = (dict(row[2:] for row in model.score(pairs, how).collect()) for how in ("null", "nan", "drop"))
@@ -51,7 +59,7 @@ def test_everyone_gets_the_best_candidates_they_have_not_rated(awkward, model, c
     assert_best_lists(rows, vectors_of(model.users), vectors_of(model.movies, candidate_above), 20, seen)
 
 
-def test_audiences_are_active_users_who_have_not_rated_the_movie(awkward, model):
+def test_audiences_are_active_users_who_have_not_rated_the_movie(awkward, model, each_way):
     seen = {(movie, user) for user, movie, *_ in valid_rows(awkward.ratings)}
     users = vectors_of(model.users)
     active = {user: users[user] for user, movies in grouped(seen, position=1).items() if len(movies) >= 20}
@@ -59,7 +67,7 @@ def test_audiences_are_active_users_who_have_not_rated_the_movie(awkward, model)
     assert_best_lists(rows, vectors_of(model.movies, 100), active, 10, seen)
 
 
-def test_closest_movies_have_the_highest_cosines(model):
+def test_closest_movies_have_the_highest_cosines(model, each_way):
     movies = vectors_of(model.movies, rated_above=10)
     directions = {movie: vector / np.linalg.norm(vector) for movie, vector in movies.items()}
     rows = lists.closest_movies(model).collect()
@@ -67,7 +75,7 @@ def test_closest_movies_have_the_highest_cosines(model):
     assert all(row.factors == list(movies[row.movie_id]) for row in rows)
 
 
-def test_newcomers_are_solved_against_the_unchanged_movies(dataset_of, model):
+def test_newcomers_are_solved_against_the_unchanged_movies(dataset_of, model, each_way):
     used = [(9_000, 7, 5, 1), (9_000, 7, 4, 2), (9_000, 12, 1, None), (2**50, 1, 3, 1)]
     unused = [(9_000, UNKNOWN, 5, 1), (9_000, 2, None, 1), (9_001, UNKNOWN, 5, 1), (1, 7, 5, 1)]
     rows = lists.recommend_to_newcomers(model, dataset_of(ratings=used + unused).ratings, n=3).collect()

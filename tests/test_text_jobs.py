@@ -71,7 +71,7 @@ def test_popularity_is_ordered_by_number_across_files(spark, as_if_large, tmp_pa
 
 def test_worst_movies_report_breaks_ties_by_id(spark, ratings, catalog, out):
     rankings.worst_movies(spark, ratings, catalog, str(out), popular_above=2)
-    expected = [f"Second Best (1995)\t3\t{4 / 3}", f"\t3\t{4 / 3}", f"Café Noir (1994)\t3\t{14 / 3}"]
+    expected = [f"Second Best (1995)\t3\t{4 / 3}", f"movie 30\t3\t{4 / 3}", f"Café Noir (1994)\t3\t{14 / 3}"]
     assert read_text(out / "report.txt") == expected
 
 
@@ -127,7 +127,8 @@ def test_popular_recommendations_rank_only_candidates(spark, ratings, catalog, o
     assert_best_lists(listed, {0: vectors_of(model.users)[0]}, vectors_of(model.movies, rated_above=2), n=3)
     assert {row.movie_id: row.own_rating for row in rows} == {10: 5, 20: 1, 30: 1}
     assert [row.recommended for row in rows] == [True, True, False]
-    assert [line.split("\t")[0] for line in read_text(out / "report.txt")] == ["Caf Noir (1994)", rows[1].title or ""]
+    reported = [line.split("\t")[0] for line in read_text(out / "report.txt")]
+    assert reported == ["Caf Noir (1994)", rows[1].title or "movie 30"]
     assert sorted(read_text(out / "history"))[::2] == ["10\tCaf Noir (1994)\t5.0", "30\t\t1.0", "50\tRarer (1997)\t1.0"]
 
 
@@ -150,7 +151,7 @@ def test_recommendations_from_all_movies_come_as_lists_and_as_lines(spark, ratin
         entries = [{"movie_id": row.movie_id, "prediction": row.prediction} for row in rows[:length]]
         assert read_rows(out / f"top_{length}") == [(1, length, entries)]
         titles = [line.split(" : ")[0] for line in read_text(out / f"top_{length}.txt")]
-        assert titles == [row.title or "null" for row in rows[:length]]
+        assert titles == [row.title or "movie 30" for row in rows[:length]]
     assert sorted(row[:2] for row in read_rows(out / "candidate_scores")) == [(1, 10), (1, 20), (1, 30)]
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import valid_ratings
 from reelmark.recommender import training
@@ -58,6 +59,16 @@ def test_blocks_are_used_only_where_they_stay_balanced_and_solvable(spark, monke
     assert TrainingSet(ratings).fits_in_blocks() == fits
 
 
+def test_no_two_ids_share_a_vector_even_where_random_32_bit_numbers_would_collide(spark):
+    user = "if(id % 3 = 0, shiftleft(id, 32), id) AS user_id"
+    ratings = spark.range(300_000).selectExpr(user, "id % 9 AS movie_id", "pmod(hash(id), 5) + 1 AS rating")
+    scored = train(ratings, settings=Settings(rank=1, iterations=1)).score(ratings)
+    # The penalty shrinks a user's only rating by a factor that depends on nothing but the movie.
+    per_movie = scored.groupBy("movie_id").agg(F.expr("max(prediction / rating) / min(prediction / rating)"))
+    assert scored.where("status = 'scored'").count() == 300_000
+    assert [spread for _, spread in per_movie.collect()] == pytest.approx([1] * 9, rel=1e-5)
+
+
 def test_a_model_is_saved_whole_or_not_at_all(spark, model, tmp_path):
     path, tuned = str(tmp_path / "model"), Model(model.vectors, Settings(regularization=0.5, seed=1))
     with stopped():
