@@ -1,5 +1,7 @@
 """Recommendations that need no model: the much-rated movies."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,12 @@ from reelmark.operators.ranking import number_rows, top_n_per_group
 from reelmark.operators.ratings import PAIR, movie_totals, rated_above, rated_pairs, valid_ratings
 from reelmark.operators.skew import bucket_of, every_bucket
 from reelmark.session import shuffle_partitions
+from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import CANDIDATE_ABOVE
 
+# What a user has seen of this many movies fits into the bits of one positive 64-bit number.
+HEAD_MOVIES = 62
+
 
 def pair_with_candidates(ratings: DataFrame, users: DataFrame, candidate_above: int = CANDIDATE_ABOVE) -> DataFrame:
     """Each requested user with each much-rated movie, marked where the user has ``already_rated`` it.
@@ -31,17 +37,57 @@ def pair_with_candidates(ratings: DataFrame, users: DataFrame, candidate_above:
 def best_unseen(ratings: DataFrame, users: DataFrame, n: int = 20, candidate_above: int = CANDIDATE_ABOVE) -> DataFrame:
     """For each of ``users``, the ``n`` best-rated much-rated movies that the user has not rated.
 
-    All users share one ranking, in which their own ratings leave gaps of unseen movies. A user's
-    first ``n`` gaps hold the answer, so the work is linear even for someone who has seen nearly all.
+    All users share one ranking, and nearly all find their list in its head. Only those who have seen
+    too much of the head are followed through the whole ranking.
     """
     candidates = rated_above(movie_totals(ratings), candidate_above).select("movie_id", "avg_rating")
     ranking = number_rows(candidates, [F.desc("avg_rating"), "movie_id"], "position")
-    seen = valid_ratings(ratings).join(ranking, "movie_id").select("user_id", "position")
+    head = F.broadcast(ranking.where(F.col("position") <= HEAD_MOVIES))
+
+    head_suffices = F.bit_count("seen_bits") <= HEAD_MOVIES - n
+    seen, measured = materialize_measured(_seen_in_head(ratings, users, head), n_beyond=F.count_if(~head_suffices))
+    lists = [_unseen_in_head(seen.where(head_suffices), n).join(head, "position")]
+    if measured["n_beyond"]:
+        lists.append(_unseen_anywhere(ratings, materialize(seen.where(~head_suffices)), ranking, n))
+    return reduce(DataFrame.unionByName, lists).select("user_id", "place", "movie_id", "avg_rating")
+
+
+def _seen_in_head(ratings: DataFrame, users: DataFrame, head: DataFrame) -> DataFrame:
+    """Each of ``users`` with ``seen_bits``: a bit for each head movie that they rated, the best movie lowest."""
+    rated = valid_ratings(ratings).join(head, "movie_id")
+    return (
+        rated.selectExpr("user_id", "shiftleft(1L, int(position - 1)) AS seen_bit", "false AS is_requested")
+        .unionByName(users.selectExpr("user_id", "0L AS seen_bit", "true AS is_requested"))
+        .groupBy("user_id")
+        .agg(F.bit_or("seen_bit").alias("seen_bits"), F.bool_or("is_requested").alias("is_requested"))
+        .where("is_requested")
+        .drop("is_requested")
+    )
+
+
+def _unseen_in_head(seen: DataFrame, n: int) -> DataFrame:
+    """Each user's first ``n`` unseen positions, with their ``place``."""
+    seen_before = F.expr("bit_count(seen_bits & (shiftleft(1L, position) - 1))")
+    return (
+        seen.withColumn("position", F.explode(F.sequence(F.lit(1), F.bit_count("seen_bits") + n)))
+        .withColumn("place", F.col("position") - seen_before)
+        .where((F.getbit("seen_bits", F.col("position") - 1) == 0) & (F.col("place") <= n))
+        .select("user_id", "place", "position")
+    )
+
+
+def _unseen_anywhere(ratings: DataFrame, users: DataFrame, ranking: DataFrame, n: int) -> DataFrame:
+    """Each user's first ``n`` unseen rows of the ranking, with their ``place``.
+
+    A user's ratings leave gaps of unseen movies in the ranking. The first ``n`` gaps hold the answer,
+    so no task needs all ratings of someone who has seen nearly everything.
+    """
+    seen = valid_ratings(ratings).join(users, "user_id", "left_semi").join(ranking, "movie_id")
     return (
-        _first_gaps(seen, users, n)
+        _first_gaps(seen.select("user_id", "position"), users, n)
         .select("user_id", F.posexplode(_positions_in_gaps(n)).alias("index", "position"))
+        .selectExpr("user_id", "index + 1 AS place", "position")
         .join(ranking, "position")
-        .selectExpr("user_id", "index + 1 AS place", "movie_id", "avg_rating")
     )
 
 
@@ -50,20 +96,18 @@ def _first_gaps(seen: DataFrame, users: DataFrame, n: int) -> DataFrame:
 
     Having seen positions 1, 2 and 5 gives [3, 5, 6]: one gap from 3 up to 5 and an endless one from 6.
     """
-    # Position 0 opens the first gap, and tells the requested users from the other raters.
+    # Everyone has seen position 0, which opens the first gap.
     seen = seen.unionByName(users.selectExpr("user_id", "0L AS position"))
     edges = (
         seen.selectExpr("user_id", "stack(2, position, false, position + 1, true) AS (edge, opens)")
         .groupBy("user_id", "edge")
         .agg((F.min("opens") == F.max("opens")).alias("is_edge"))
-        .where("is_edge")
+        .where("is_edge AND edge > 0")
     )
     return (
-        top_n_per_group(edges, ["user_id"], 2 * n + 1, ["edge"])
+        top_n_per_group(edges, ["user_id"], 2 * n, ["edge"])
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-        .where("edges[0] = 0")
-        .withColumn("edges", F.slice("edges", 2, 2 * n))
     )
 
 
