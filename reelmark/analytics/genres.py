@@ -16,6 +16,7 @@ from reelmark.operators.ratings import (
     summed,
     valid_ratings,
 )
+from reelmark.operators.skew import per_key
 from reelmark.thresholds import POPULAR_ABOVE, RATING_LEVELS
 
 # Stands for "any movie" beside the real flag positions, which count from 0.
@@ -62,14 +63,19 @@ def favorite_genres(ratings: DataFrame, movies: DataFrame, genres: DataFrame, n:
     """The ``n`` genres that each user rated most, with their mean and their share of the user's movies."""
     any_genre = F.array(F.lit(_ANY_GENRE))
     flags = movies.select("movie_id", F.concat(any_genre, set_flags()).alias("flags"))
-    per_genre = (
-        latest_ratings(ratings)
-        .join(flags, "movie_id", "left")
-        .select("user_id", "rating", F.explode(F.coalesce("flags", any_genre)).alias("flag_index"))
-        .groupBy("user_id", "flag_index")
-        .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("avg_rating"))
-    )
     share = F.col("n_movies") / F.max("n_movies").over(Window.partitionBy("user_id"))
-    named = per_genre.withColumn("movie_share", share).join(genres, "flag_index")
-    top = top_n_per_group(named, ["user_id"], n, [F.desc("n_movies"), F.desc("avg_rating"), "flag_index"])
+
+    def favorites(rows: DataFrame) -> DataFrame:
+        per_genre = (
+            latest_ratings(rows)
+            .join(flags, "movie_id", "left")
+            .select("user_id", "rating", F.explode(F.coalesce("flags", any_genre)).alias("flag_index"))
+            .groupBy("user_id", "flag_index")
+            .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("avg_rating"))
+            .withColumn("movie_share", share)
+            .join(genres, "flag_index")
+        )
+        return top_n_per_group(per_genre, ["user_id"], n, [F.desc("n_movies"), F.desc("avg_rating"), "flag_index"])
+
+    top = per_key(ratings, ["user_id"], favorites)
     return top.select("user_id", "place", "genre", "n_movies", "avg_rating", "movie_share")

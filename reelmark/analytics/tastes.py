@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.vectors import euclidean_distance
 from reelmark.operators.catalog import GenreColumns
 from reelmark.operators.ratings import PAIR, latest_ratings, rated_pairs
+from reelmark.operators.skew import per_key, stored_by_user
 from reelmark.session import shuffle_partitions
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import ACTIVE_FROM, LIKED_FROM
@@ -23,7 +24,7 @@ def liked_together(ratings: DataFrame, more_than_users: int = 20, one_user_in: i
     A basket holds only movies that reach this alone. There are at most ``one_user_in`` times as many
     of them as an average user likes, which bounds the basket of even the busiest account.
     """
-    likes = materialize(latest_ratings(ratings).where(F.col("rating") >= LIKED_FROM).select(*PAIR))
+    likes = stored_by_user(ratings, _liked_pairs)
     n_users = likes.select("user_id").distinct().count()
     needed = max(more_than_users + 1, math.ceil(n_users / one_user_in))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
@@ -50,6 +51,10 @@ def liked_together(ratings: DataFrame, more_than_users: int = 20, one_user_in: i
     )
 
 
+def _liked_pairs(ratings: DataFrame) -> DataFrame:
+    return latest_ratings(ratings).where(F.col("rating") >= LIKED_FROM).select(*PAIR)
+
+
 def taste_segments(
     ratings: DataFrame,
     movies: DataFrame,
@@ -66,13 +71,13 @@ def taste_segments(
     flags = GenreColumns(genres)
     n_genres = len(flags.genres)
     shares = F.array(*(F.count_if(flag) / F.count("*") for flag in flags.genres)).cast("array<double>")
-    users, measured = materialize_measured(
-        rated_pairs(ratings)
-        .join(flags.of(movies), "movie_id", "left")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_movies"), shares.alias("genre_shares"))
-        .where(F.col("n_movies") >= active_from)
-    )
+
+    def genre_mixes(rows: DataFrame) -> DataFrame:
+        flagged = rated_pairs(rows).join(flags.of(movies), "movie_id", "left")
+        mixes = flagged.groupBy("user_id").agg(F.count("*").alias("n_movies"), shares.alias("genre_shares"))
+        return mixes.where(F.col("n_movies") >= active_from)
+
+    users, measured = materialize_measured(per_key(ratings, ["user_id"], genre_mixes))
     if measured["n_rows"] and n_genres:
         points = users.withColumn("features", array_to_vector("genre_shares"))
         learner = KMeans(k=n_segments, seed=seed, predictionCol="segment", maxIter=50, tol=2e-3)

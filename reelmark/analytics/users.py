@@ -7,7 +7,6 @@ from reelmark.functions.text import null_if_empty
 from reelmark.operators.catalog import with_titles
 from reelmark.operators.ranking import top_n_per_group
 from reelmark.operators.ratings import (
-    PAIR,
     count_and_sum,
     latest_ratings,
     mean_rating,
@@ -16,6 +15,7 @@ from reelmark.operators.ratings import (
     summed,
     valid_ratings,
 )
+from reelmark.operators.skew import per_key
 from reelmark.storage.scratch import materialize
 from reelmark.thresholds import ACTIVE_FROM, OLDEST_AGE, POPULAR_ABOVE, YOUNGEST_AGE
 
@@ -30,33 +30,27 @@ def rating_history(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
 def rating_profiles(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataFrame:
     """Each user's activity, mean and spread, beside ``crowd_avg``: what everyone gave the same movies."""
-    pairs = valid_ratings(ratings).groupBy(*PAIR).agg(
-        *count_and_sum(),
-        F.expr("sum(rating * rating) AS square_sum"),
-        F.min("rated_at").alias("first_rated_at"),
-        F.max("rated_at").alias("last_rated_at"),
-    )
     crowd = materialize(movie_totals(ratings).select("movie_id", "avg_rating"))
-    per_user = (
-        pairs.join(crowd, "movie_id")
-        .groupBy("user_id")
-        .agg(
-            *summed("n_ratings", "rating_sum", "square_sum"),
-            F.count("*").alias("n_movies"),
-            F.expr("sum(avg_rating * n_ratings) AS crowd_sum"),
-            F.min("first_rated_at").alias("first_rated_at"),
-            F.max("last_rated_at").alias("last_rated_at"),
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.join(crowd, "movie_id").groupBy("user_id").agg(
+            *count_and_sum(),
+            F.count_distinct("movie_id").alias("n_movies"),
+            F.expr("sum(rating * rating) AS square_sum"),
+            F.avg("avg_rating").alias("crowd_avg"),
+            F.min("rated_at").alias("first_rated_at"),
+            F.max("rated_at").alias("last_rated_at"),
         )
-    )
+
     variance = "(double(square_sum) * n_ratings - pow(rating_sum, 2)) / pow(n_ratings, 2)"
-    return per_user.select(
+    return per_key(valid_ratings(ratings), ["user_id"], totals).select(
         "user_id",
         "n_ratings",
         "n_movies",
         (F.col("n_movies") >= active_from).alias("is_active"),
         mean_rating().alias("avg_rating"),
         F.expr(f"sqrt(greatest({variance}, 0)) AS rating_stddev"),
-        mean_rating("crowd_sum").alias("crowd_avg"),
+        "crowd_avg",
         "first_rated_at",
         "last_rated_at",
     )

@@ -12,6 +12,7 @@ scores an account by how unlikely its own counts are at those rates. The signs a
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from reelmark.operators.graph import component_labels
 from reelmark.operators.ranking import number_rows, to_decimals
 from reelmark.operators.ratings import latest_ratings, mean_rating, movie_totals
 from reelmark.operators.set_similarity import copied_accounts
+from reelmark.operators.skew import stored_by_user
 from reelmark.session import concurrently
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import POPULAR_ABOVE
@@ -50,8 +52,8 @@ class Evidence:
     @classmethod
     def of(cls, ratings: DataFrame) -> "Evidence":
         """Gather the evidence from the ratings as they were submitted."""
-        latest = latest_ratings(ratings, n_submitted=F.count("*"), submitted_sum=F.sum("rating"))
-        latest = materialize(latest.withColumn("rated_day", utc_day(F.col("rated_at"))))
+        with_totals = partial(latest_ratings, n_submitted=F.count("*"), submitted_sum=F.sum("rating"))
+        latest = stored_by_user(ratings, with_totals).withColumn("rated_day", utc_day(F.col("rated_at")))
         (campaigns, measured), copies = concurrently(
             ratings.sparkSession,
             lambda: materialize_measured(find_campaigns(latest), n_before=F.expr("coalesce(sum(prior_ratings), 0)")),

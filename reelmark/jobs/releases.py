@@ -10,7 +10,8 @@ from reelmark.functions.text import delimited, has_content, single_field
 from reelmark.operators.catalog import has_flag
 from reelmark.operators.ranking import number_rows
 from reelmark.operators.ratings import active_users, latest_ratings
-from reelmark.operators.splits import N_FOLDS, TEST_SETS, fold_of_pair, sample_users, with_test_sets
+from reelmark.operators.skew import stored_by_user
+from reelmark.operators.splits import N_FOLDS, TEST_SETS, fold_of_pair, latest_with_test_sets, sample_users
 from reelmark.session import concurrently
 from reelmark.sources.catalog_lines import N_GENRE_FLAGS, TEXT_FIELDS
 from reelmark.sources.dataset import RATING_COLUMNS
@@ -32,7 +33,7 @@ def build_release(
     """
     spark = ratings.sparkSession
     with publishing(spark, output) as draft:
-        latest = materialize(latest_ratings(ratings))
+        latest = stored_by_user(ratings, latest_ratings)
         complete = raters.where(F.col("age").between(YOUNGEST_AGE, OLDEST_AGE))
         for name in _PROFILE_TEXTS:
             complete = complete.where(has_content(F.col(name)))
@@ -82,7 +83,7 @@ def write_holdout_splits(ratings: DataFrame, output: str, per_user: int = HELD_O
     Users with too few ratings for both test sets are only trained on.
     """
     with publishing(ratings.sparkSession, output) as draft:
-        marked = materialize(with_test_sets(latest_ratings(ratings), per_user))
+        marked = materialize(latest_with_test_sets(ratings, per_user))
         _write_splits(marked, "test_set", TEST_SETS, draft)
     return marked
 

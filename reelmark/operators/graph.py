@@ -6,8 +6,16 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import ENTITY, both_sides, latest_ratings, one_side, summed, valid_ratings
-from reelmark.operators.skew import can_broadcast
+from reelmark.operators.ratings import (
+    ENTITY,
+    both_sides,
+    latest_ratings,
+    one_side,
+    per_user_and_movie,
+    summed,
+    valid_ratings,
+)
+from reelmark.operators.skew import can_broadcast, stored_by_user
 from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.storage.scratch import LoopTable, materialize
 from reelmark.thresholds import ACTIVE_FROM, POPULAR_ABOVE
@@ -24,22 +32,17 @@ def dense_core(ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above
     nothing changes. Only their counts are rewritten on the way: a step scans the ratings for the
     partners of those that it drops. Each row carries its user's and its movie's count within the core.
     """
-    latest = materialize(latest_ratings(ratings))
-    links = latest.selectExpr(
-        "stack(2, 'user', user_id, 'movie', movie_id, 'movie', movie_id, 'user', user_id) "
-        "AS (side, entity_id, partner_side, partner_id)"
-    )
+    latest = stored_by_user(ratings, latest_ratings)
     is_thin = F.col("n_ratings") < F.when(F.col("side") == "user", active_from).otherwise(popular_above + 1)
     table = LoopTable()
-    counts = links.groupBy(*ENTITY).agg(F.count("*").alias("n_ratings"))
+    counts = per_user_and_movie(latest, F.count("*").alias("n_ratings"))
     while True:
         counts, measured = table.replace_measured(counts, n_thin=F.count_if(is_thin))
         log.info("%(n_thin)d of %(n_rows)d users and movies are thin", measured)
         if not measured["n_thin"]:
             break
-        thin = counts.where(is_thin).select(*ENTITY)
-        dropped = links.join(F.broadcast(thin) if can_broadcast(measured["n_thin"], 4) else thin, ENTITY, "left_semi")
-        counts = _less_partners(counts.where(~is_thin), dropped)
+        partners = _partners_of(counts.where(is_thin), measured["n_thin"], latest)
+        counts = _less_one_each(counts.where(~is_thin), partners)
     return (
         latest.join(one_side(counts, "user").withColumnRenamed("n_ratings", "user_ratings"), "user_id")
         .join(one_side(counts, "movie").withColumnRenamed("n_ratings", "movie_ratings"), "movie_id")
@@ -47,11 +50,20 @@ def dense_core(ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above
     )
 
 
-def _less_partners(counts: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Take 1 off the count of the partner of each dropped link, if that partner is still counted."""
-    losses = dropped.selectExpr("partner_side AS side", "partner_id AS entity_id", "-1 AS n_ratings")
+def _partners_of(entities: DataFrame, n_entities: int, pairs: DataFrame) -> DataFrame:
+    """The other end of every pair that one of these users or movies is part of."""
+
+    def pairs_of(side: str) -> DataFrame:
+        ids = one_side(entities, side)
+        return pairs.join(F.broadcast(ids) if can_broadcast(n_entities, 2) else ids, f"{side}_id", "left_semi")
+
+    return both_sides(pairs_of("movie").select("user_id"), pairs_of("user").select("movie_id"))
+
+
+def _less_one_each(counts: DataFrame, losses: DataFrame) -> DataFrame:
+    """Take 1 off a user's or movie's count for each of its rows in ``losses``, if it is still counted."""
     return (
-        counts.unionByName(losses)
+        counts.unionByName(losses.withColumn("n_ratings", F.lit(-1)))
         .groupBy(*ENTITY)
         .agg(*summed("n_ratings"), F.bool_or(F.col("n_ratings") > 0).alias("is_counted"))
         .where("is_counted")

@@ -52,6 +52,11 @@ def latest_ratings(ratings: DataFrame, **per_pair: Column) -> DataFrame:
     )
 
 
+def latest_votes(ratings: DataFrame) -> DataFrame:
+    """The :func:`latest_ratings` without their times."""
+    return latest_ratings(ratings).drop("rated_at")
+
+
 def not_among(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows whose four values no stored row has; nulls are equal.
 
@@ -115,6 +120,11 @@ def both_sides(users: DataFrame, movies: DataFrame) -> DataFrame:
     return labelled(users, "user").unionByName(labelled(movies, "movie"))
 
 
+def per_user_and_movie(ratings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The same aggregates for every user and for every movie, as a table of :func:`both_sides`."""
+    return both_sides(*(ratings.groupBy(key).agg(*aggregates) for key in PAIR))
+
+
 def one_side(entities: DataFrame, side: str) -> DataFrame:
     """The ``user`` or the ``movie`` rows of a table made by :func:`both_sides`."""
     return entities.where(F.col("side") == side).drop("side").withColumnRenamed("entity_id", f"{side}_id")

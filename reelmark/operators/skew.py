@@ -6,7 +6,7 @@ one side was just aggregated on the join key, nor for a window. :class:`HotKeys`
 
 import functools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import OTHER_ID
 from reelmark.session import shuffle_partitions
+from reelmark.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # A key with fewer rows than this is no burden for one task.
 HOT_ROWS = 100_000
 
@@ -86,6 +89,26 @@ class HotKeys:
         return salted.join(copies, [*self.key, "_salt"]).drop("_salt")
 
 
+def per_key(rows: DataFrame, key: Sequence[str], transform: Transform, if_hot: Transform | None = None) -> DataFrame:
+    """Apply a transformation that treats each key on its own, with a single shuffle for ordinary keys.
+
+    Their rows are partitioned by the key once, which serves every grouping and window that includes it.
+    The rows of hot keys stay spread out and go through ``if_hot`` or, without it, through ``transform``,
+    which must then combine them before each shuffle.
+    """
+    hot = HotKeys.find(rows, *key)
+    ordinary = transform(rows.where(~hot.matches()).repartition(*key))
+    return ordinary.unionByName((if_hot or transform)(rows.where(hot.matches()))) if hot else ordinary
+
+
+def stored_by_user(ratings: DataFrame, transform: Transform) -> DataFrame:
+    """Transform the ratings user by user and store them in that order.
+
+    A later aggregate by user is then nearly complete before its shuffle.
+    """
+    return materialize(per_key(ratings, ["user_id"], transform).sortWithinPartitions("user_id"))
+
+
 class RatingJoins:
     """Balanced joins from ratings to tables about their users or movies, for algorithms that join again and again.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.dates import SECONDS_PER_DAY, period_number
 from reelmark.operators.ratings import PAIR, count_and_sum, dated_ratings, mean_rating, summed
-from reelmark.operators.skew import HotKeys
+from reelmark.operators.skew import HotKeys, per_key
 
 SPAN_SECONDS = SECONDS_PER_DAY
 
@@ -67,13 +67,7 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
 
     Within one second the highest rating stands. ``valid_to`` is null for the version that still holds.
     """
-    dated = dated_ratings(ratings)
-    hot = HotKeys.find(dated, *PAIR)
-    versions = _versions_within(dated.where(~hot.matches()).repartition(*PAIR), PAIR)
-    if hot:
-        in_spans = _versions_within(dated.where(hot.matches()).withColumn("span", _span()), [*PAIR, "span"])
-        versions = versions.unionByName(_chain_spans(in_spans))
-    return versions
+    return per_key(dated_ratings(ratings), PAIR, lambda rows: _versions_within(rows, PAIR), if_hot=_versions_by_spans)
 
 
 def _versions_within(ratings: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -89,8 +83,9 @@ def _versions_within(ratings: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _chain_spans(versions: DataFrame) -> DataFrame:
-    """Join per-span histories; a span that opens with the rating left by the last starts nothing new."""
+def _versions_by_spans(ratings: DataFrame) -> DataFrame:
+    """Chain per-span histories; a span that opens with the rating left by the last starts nothing new."""
+    versions = _versions_within(ratings.withColumn("span", _span()), [*PAIR, "span"])
     forwards = Window.partitionBy(*PAIR).orderBy("span")
     later = Window.partitionBy(*PAIR).orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
     spans = versions.groupBy(*PAIR, "span").agg(

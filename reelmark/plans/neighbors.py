@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmark.operators.ratings import latest_votes
+from reelmark.operators.skew import stored_by_user
 from reelmark.plans.sql_parts import LATEST, LINKS, TOTALS
 from reelmark.recommender import neighbors, popular
 from reelmark.recommender.random_walk import recommend_by_walk
@@ -41,7 +43,7 @@ FROM pairs ANTI JOIN links USING (user_id, movie_id) JOIN totals USING (movie_id
 
 def similar_movies_by_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each much-rated movie, the ten that the same users rate most alike."""
-    return neighbors.movie_neighbors(neighbors.stored_latest(Dataset(spark, data_dir).ratings))
+    return neighbors.movie_neighbors(stored_by_user(Dataset(spark, data_dir).ratings, latest_votes))
 
 
 SIMILAR_MOVIES_BY_RATINGS_SQL = f"""
@@ -61,7 +63,7 @@ FROM cosines QUALIFY place <= 10
 
 def movie_neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, ten movies like the ones they liked, each with the liked movie behind it."""
-    latest = neighbors.stored_latest(Dataset(spark, data_dir).ratings)
+    latest = stored_by_user(Dataset(spark, data_dir).ratings, latest_votes)
     return neighbors.recommend_by_movies(latest, neighbors.movie_neighbors(latest))
 
 
@@ -79,7 +81,7 @@ FROM scores ANTI JOIN latest USING (user_id, movie_id) QUALIFY place <= 10
 def user_neighbor_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested user, 20 movies from the ratings of the users who agree with them most."""
     data = Dataset(spark, data_dir)
-    latest = neighbors.stored_latest(data.ratings)
+    latest = stored_by_user(data.ratings, latest_votes)
     return neighbors.recommend_by_users(latest, neighbors.user_neighbors(latest, data.target_users))
 
 

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmark.analytics import tastes, vote_stuffing
 from reelmark.jobs.integrity import detect_vote_stuffing
 from reelmark.operators import graph
-from reelmark.operators.ratings import latest_ratings, rated_pairs
+from reelmark.operators.ratings import latest_votes, rated_pairs
 from reelmark.operators.set_similarity import lookalike_users
+from reelmark.operators.skew import stored_by_user
 from reelmark.plans.sql_parts import LATEST, LINKS
 from reelmark.recommender.baseline import fit_biases
 from reelmark.sources.dataset import Dataset
-from reelmark.storage.scratch import materialize, scratch_path
+from reelmark.storage.scratch import scratch_path
 
 
 def dense_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ FROM members
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's quality and each user's generosity, told apart."""
-    return fit_biases(latest_ratings(Dataset(spark, data_dir).ratings))
+    return fit_biases(stored_by_user(Dataset(spark, data_dir).ratings, latest_votes))
 
 
 _BIAS_STEPS = ", ".join(
@@ -102,7 +103,7 @@ FROM grown WHERE len(ids) > 1
 
 def approx_lookalike_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of active users who rated almost the same movies."""
-    return lookalike_users(materialize(rated_pairs(Dataset(spark, data_dir).ratings)))
+    return lookalike_users(stored_by_user(Dataset(spark, data_dir).ratings, rated_pairs))
 
 
 def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.operators.catalog import release_year, set_flags
 from reelmark.operators.ratings import PAIR, both_sides, one_side, valid_ratings
-from reelmark.operators.skew import RatingJoins
+from reelmark.operators.skew import RatingJoins, stored_by_user
 from reelmark.session import concurrently
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.thresholds import HIGHEST_RATING, LOWEST_RATING, OLDEST_AGE, YOUNGEST_AGE
@@ -16,25 +16,24 @@ from reelmark.thresholds import HIGHEST_RATING, LOWEST_RATING, OLDEST_AGE, YOUNG
 _N_TRAIT_FEATURES = 512
 
 
-def fit_biases(ratings: DataFrame, iterations: int = 5, damping: int = 10) -> DataFrame:
-    """The ``bias`` of every user and movie relative to ``overall_avg``, from one rating per pair.
+def fit_biases(votes: DataFrame, iterations: int = 5, damping: int = 10) -> DataFrame:
+    """The ``bias`` of every user and movie relative to ``overall_avg``, from one stored rating per pair.
 
     Movie and user biases are set in turn to the mean of what the other leaves unexplained, with
     ``damping`` extra ratings at zero to hold back those with little evidence.
     """
-    rows, measured = materialize_measured(ratings.select(*PAIR, "rating"), overall=F.avg("rating"))
-    overall = F.lit(measured["overall"]).cast("double")
-    joins = RatingJoins(rows)
+    joins, (mean,) = concurrently(votes.sparkSession, lambda: RatingJoins(votes), votes.select(F.avg("rating")).first)
+    overall = F.lit(mean).cast("double")
 
     def biases_of(key: str, with_other_bias: DataFrame) -> DataFrame:
         bias = F.sum(F.col("rating") - overall - F.col("bias")) / (F.count("*") + damping)
         return with_other_bias.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
 
-    with_user_bias = rows.withColumn("bias", F.lit(0.0))
+    with_user_bias = votes.withColumn("bias", F.lit(0.0))
     for _ in range(iterations):
         movies = biases_of("movie_id", with_user_bias)
-        users = biases_of("user_id", joins.join(rows, movies.drop("n_ratings"), "movie_id"))
-        with_user_bias = joins.join(rows, users.drop("n_ratings"), "user_id")
+        users = biases_of("user_id", joins.join(votes, movies.drop("n_ratings"), "movie_id"))
+        with_user_bias = joins.join(votes, users.drop("n_ratings"), "user_id")
     return both_sides(users, movies).withColumn("overall_avg", overall)
 
 
@@ -45,7 +44,8 @@ def predict_cold_pairs(pairs: DataFrame, ratings: DataFrame, raters: DataFrame,
     known ones expects from its profile, or from its genres and decade. A user's repeated ratings of
     a movie count as their mean.
     """
-    opinions = valid_ratings(ratings).groupBy(*PAIR).agg(F.avg("rating").alias("rating"))
+    mean_per_pair = F.avg("rating").alias("rating")
+    opinions = stored_by_user(valid_ratings(ratings), lambda rows: rows.groupBy(*PAIR).agg(mean_per_pair))
     biases, measured = materialize_measured(fit_biases(opinions, iterations=2, damping=3), mean=F.max("overall_avg"))
     user_biases, movie_biases = concurrently(
         ratings.sparkSession,

@@ -1,20 +1,19 @@
-"""Neighbourhood recommenders, over each user's latest rating of each movie."""
+"""Neighbourhood recommenders.
+
+``latest`` holds each user's latest rating of each movie. It is read several times, so it should be stored.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.cooccurrence import movie_cosines
 from reelmark.operators.ranking import number_rows, to_decimals, top_n_per_group
-from reelmark.operators.ratings import PAIR, latest_ratings
+from reelmark.operators.ratings import PAIR
+from reelmark.operators.skew import per_key
 from reelmark.storage.scratch import materialize
 from reelmark.thresholds import CANDIDATE_ABOVE, LIKED_FROM, POPULAR_ABOVE
 
 
-def stored_latest(ratings: DataFrame) -> DataFrame:
-    """The input of this module's functions, which read it several times."""
-    return materialize(latest_ratings(ratings).drop("rated_at"))
-
-
 def movie_neighbors(
     latest: DataFrame, n: int = 10, candidate_above: int = CANDIDATE_ABOVE, common_above: int = POPULAR_ABOVE
 ) -> DataFrame:
@@ -30,17 +29,25 @@ def recommend_by_movies(latest: DataFrame, neighbors: DataFrame, n: int = 10) ->
     ``neighbors`` comes from :func:`movie_neighbors`. ``because_movie_id`` is the liked movie that gave most.
     """
     # One number in place of a sort key of two columns keeps the large aggregate in a hash table.
-    offers = number_rows(neighbors, [to_decimals("similarity").desc(), "movie_id", "place"], "precedence")
-    scores = (
-        latest.where(F.col("rating") >= LIKED_FROM)
-        .join(offers, "movie_id")
-        .groupBy("user_id", "similar_movie_id")
-        .agg(F.sum("similarity").alias("score"), F.min_by("movie_id", "precedence").alias("because_movie_id"))
-        .withColumnRenamed("similar_movie_id", "movie_id")
-        .join(latest, PAIR, "left_anti")
-    )
-    best = top_n_per_group(scores, ["user_id"], n, [to_decimals("score").desc(), "movie_id"])
-    return best.select("user_id", "place", "movie_id", "score", "because_movie_id")
+    ranked = number_rows(neighbors, [to_decimals("similarity").desc(), "movie_id", "place"], "precedence")
+    offer = F.struct("similar_movie_id", "similarity", "precedence")
+    offers = materialize(ranked.groupBy("movie_id").agg(F.collect_list(offer).alias("offers")))
+    # A rated movie also offers itself, ahead of all others. That marks it without a second join.
+    itself = F.expr("array(struct(movie_id AS similar_movie_id, 0D AS similarity, 0L AS precedence))")
+    offered = F.coalesce(F.when(F.col("rating") >= LIKED_FROM, F.concat(itself, "offers")), itself)
+
+    def best_offers(ratings: DataFrame) -> DataFrame:
+        scores = (
+            ratings.join(offers, "movie_id", "left")
+            .select(*PAIR, F.inline(offered))
+            .groupBy("user_id", "similar_movie_id")
+            .agg(F.sum("similarity").alias("score"), F.min_by("movie_id", "precedence").alias("because_movie_id"))
+            .where("because_movie_id <> similar_movie_id")
+            .withColumnRenamed("similar_movie_id", "movie_id")
+        )
+        return top_n_per_group(scores, ["user_id"], n, [to_decimals("score").desc(), "movie_id"])
+
+    return per_key(latest, ["user_id"], best_offers).select("user_id", "place", "movie_id", "score", "because_movie_id")
 
 
 def user_neighbors(latest: DataFrame, users: DataFrame, n: int = 30, min_shared: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.operators.ranking import number_rows, to_decimals, top_n_per_group
 from reelmark.operators.ratings import OTHER_ID, PAIR, rated_pairs
-from reelmark.operators.skew import HotKeys, RatingJoins
+from reelmark.operators.skew import RatingJoins, stored_by_user
 from reelmark.session import concurrently
 from reelmark.storage.scratch import materialize, materialize_measured
 
@@ -27,7 +27,7 @@ def recommend_by_walk(
     """
     if steps < 1 or steps % 2 == 0:
         raise ValueError("steps must be an odd number, so that the walk ends on a movie")
-    pairs = materialize(rated_pairs(ratings))
+    pairs = stored_by_user(ratings, rated_pairs)
     joins = RatingJoins(pairs)
     links, (targets, n_targets) = concurrently(
         ratings.sparkSession, lambda: _with_degrees(pairs, joins), lambda: _targets(pairs, users)
@@ -65,12 +65,12 @@ def recommend_by_walk(
 
 
 def _with_degrees(pairs: DataFrame, joins: RatingJoins) -> DataFrame:
-    """The pairs with the degrees of their ends, stored by user so that a user's mass adds up before the shuffle."""
+    """The pairs with the number of links at each of their ends."""
     links = pairs
     for side in ("movie", "user"):
         degrees = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
         links = joins.join(links, degrees, f"{side}_id")
-    return materialize(HotKeys.find(pairs, "user_id").gather(links, "movie_id").sortWithinPartitions("user_id"))
+    return materialize(links)
 
 
 def _targets(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import ENTITY, PAIR, both_sides, one_side, pair_totals
+from reelmark.operators.ratings import ENTITY, PAIR, both_sides, one_side, pair_totals, per_user_and_movie
 from reelmark.operators.skew import HotKeys, bucket_of, can_broadcast
 from reelmark.recommender.least_squares import repeated_solver
 from reelmark.recommender.model import Model, Settings
@@ -50,11 +50,8 @@ class TrainingSet:
 
     def __init__(self, ratings: DataFrame) -> None:
         self.ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
-        counts = (
-            self.ratings.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (side, entity_id)", "rating")
-            .groupBy(*ENTITY)
-            .agg(F.count("*").alias("n_ratings"), F.max(F.abs("rating")).alias("largest"))
-        )
+        largest = F.max(F.abs("rating")).alias("largest")
+        counts = per_user_and_movie(self.ratings, F.count("*").alias("n_ratings"), largest)
         self.entities, self._sizes = materialize_measured(
             counts.withColumn("stand_in", _stand_in()),
             n_ratings=F.expr("coalesce(sum(n_ratings) div 2, 0)"),

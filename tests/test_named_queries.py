@@ -17,6 +17,7 @@ ROWS_WITHOUT_DATA = {"als_cross_validation": 15}
 # The queries that take another way for hot keys, or for tables that are too large to broadcast.
 SIZE_DEPENDENT = [
     "dense_core_ratings",
+    "movie_neighbor_recommendations",
     "movie_popularity_job",
     "random_walk_recommendations",
     "rating_bias_baseline",
@@ -24,6 +25,7 @@ SIZE_DEPENDENT = [
     "ratings_with_prior_averages",
     "shared_title_movies",
     "unseen_popular_recommendations",
+    "user_genre_preferences",
     "user_rating_profiles",
 ]
 

@@ -3,9 +3,10 @@
 import math
 from collections import Counter
 
+import pytest
+
 from reelmark.jobs import releases
 from reelmark.operators import splits
-from reelmark.operators.ratings import latest_ratings
 from reelmark.sources.catalog_lines import parse_movies
 from reelmark.sources.lines import read_lines
 from reelmark.sources.rater_lines import parse_raters
@@ -56,11 +57,14 @@ def test_holdout_sets_take_ten_each_from_users_with_twenty(awkward, tmp_path):
         assert_split_files(tmp_path / "holdout", rows, split)
 
 
-def test_splits_do_not_depend_on_the_order_of_rows(awkward):
+@pytest.mark.parametrize("split", [splits.latest_with_test_sets, splits.latest_with_held_out])
+def test_splits_depend_neither_on_the_order_of_rows_nor_on_who_is_hot(awkward, request, split):
     def chosen(ratings):
-        return splits.with_test_sets(latest_ratings(ratings)).withColumn("fold", splits.fold_of_pair()).collect()
+        return split(ratings).withColumn("fold", splits.fold_of_pair()).collect()
 
-    assert_same_rows(chosen(awkward.ratings.repartition(3).sortWithinPartitions("rating")), chosen(awkward.ratings))
+    expected = chosen(awkward.ratings)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(chosen(awkward.ratings.repartition(3).sortWithinPartitions("rating")), expected)
 
 
 def test_a_sample_holds_every_row_of_its_users(awkward, tmp_path):
