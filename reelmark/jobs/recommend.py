@@ -24,7 +24,7 @@ from reelmark.sources.rating_lines import parse_spaced, parse_strict
 from reelmark.storage.files import publishing, write_summary
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.storage.text import write_lines, write_top_report
-from reelmark.thresholds import CANDIDATE_ABOVE
+from reelmark.thresholds import CANDIDATE_ABOVE, LARGEST_PLAUSIBLE_RATING, NEUTRAL_RATING
 
 
 def recommend_popular_movies(
@@ -35,13 +35,19 @@ def recommend_popular_movies(
     user: int = 0,
     n: int = 20,
     candidate_above: int = CANDIDATE_ABOVE,
+    largest_rating: float = LARGEST_PLAUSIBLE_RATING,
     strict: bool = False,
 ) -> DataFrame:
     """Rank the much-rated movies for a user and report the best ``n``, with ASCII-only titles.
 
-    Reads white-space-separated files. With ``strict`` the job also fails if the catalogue does not
-    name a reported movie. Returns all candidates, or none if the user has no rating.
+    Reads white-space-separated files, where a line that lacks its rating seems to have its time as one.
+    A few such lines would swamp the model, so a rating beyond ``largest_rating`` is counted like any
+    other but trained as the middle of the scale; ``summary.json`` says how many there were.
+
+    With ``strict`` the job also fails if the catalogue does not name a reported movie. Returns all
+    candidates, or none if the user has no rating.
     """
+    is_implausible = F.abs("rating") > largest_rating
     with publishing(spark, output) as draft:
         catalog = read_lines(spark, catalog_path)
         rows, titles = concurrently(
@@ -49,7 +55,14 @@ def recommend_popular_movies(
             lambda: stored_rows(parse_spaced(read_lines(spark, ratings_path), with_user=True), *PAIR, "rating"),
             lambda: materialize(title_lookup(catalog).selectExpr("movie_id", "ascii_title AS title")),
         )
-        model, history = _train_and_list_history(rows, catalog, titles, user, draft, strict)
+        ratings = _set_bad_lines_aside(rows, catalog, draft, strict)
+        training = ratings.withColumn("rating", F.when(is_implausible, NEUTRAL_RATING).otherwise(F.col("rating")))
+        model, history, _ = concurrently(
+            spark,
+            lambda: train(training, f"{draft}/model"),
+            lambda: _write_history(ratings, titles, user, draft),
+            lambda: write_summary(spark, draft, n_implausible_ratings=ratings.where(is_implausible).count()),
+        )
 
         own = history.groupBy("movie_id").agg(F.avg("rating").alias("own_rating"))
         candidates = with_titles(rated_above(_scores(model, user), candidate_above), titles)
@@ -91,7 +104,11 @@ def recommend_all_movies(
             lambda: materialize_measured(title_lookup(catalog).select("movie_id", "title")),
         )
         write_summary(spark, draft, n_catalog_movies=catalog_size["n_rows"])
-        model, _ = _train_and_list_history(rows, catalog, titles, user, draft, strict)
+        ratings = _set_bad_lines_aside(rows, catalog, draft, strict)
+        model, _ = concurrently(
+            spark, lambda: train(ratings, f"{draft}/model"), lambda: _write_history(ratings, titles, user, draft)
+        )
+
         scores = _scores(model, user)
         candidates = rated_above(scores, candidate_above).select(*PAIR, "prediction")
         best, _ = concurrently(
@@ -109,17 +126,16 @@ def _best_first() -> Order:
     return [F.desc("prediction"), "movie_id"]
 
 
-def _train_and_list_history(
-    rows: DataFrame, catalog: DataFrame, titles: DataFrame, user: int, draft: str, strict: bool
-) -> tuple[Model, DataFrame]:
+def _set_bad_lines_aside(rows: DataFrame, catalog: DataFrame, draft: str, strict: bool) -> DataFrame:
+    """Quarantine the unreadable lines of both inputs and return the accepted ratings."""
     quarantine(rejected(rows).unionByName(rejected(parse_titles(catalog))), draft, strict)
-    history = with_titles(accepted(rows).where(F.col("user_id") == user), titles)
-    model, _ = concurrently(
-        rows.sparkSession,
-        lambda: train(accepted(rows), f"{draft}/model"),
-        lambda: write_lines(history, delimited("\t", "movie_id", "title", "rating"), f"{draft}/history"),
-    )
-    return model, history
+    return accepted(rows)
+
+
+def _write_history(ratings: DataFrame, titles: DataFrame, user: int, draft: str) -> DataFrame:
+    history = with_titles(ratings.where(F.col("user_id") == user), titles)
+    write_lines(history, delimited("\t", "movie_id", "title", "rating"), f"{draft}/history")
+    return history
 
 
 def _scores(model: Model, user: int) -> DataFrame:

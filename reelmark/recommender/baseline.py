@@ -10,7 +10,7 @@ from reelmark.operators.ratings import PAIR, both_sides, one_side, valid_ratings
 from reelmark.operators.skew import RatingJoins, stored_by_user
 from reelmark.session import concurrently
 from reelmark.storage.scratch import materialize, materialize_measured
-from reelmark.thresholds import HIGHEST_RATING, LOWEST_RATING, OLDEST_AGE, YOUNGEST_AGE
+from reelmark.thresholds import HIGHEST_RATING, LOWEST_RATING, NEUTRAL_RATING, OLDEST_AGE, YOUNGEST_AGE
 
 # Traits are hashed into this many features, so free text in a profile cannot grow the model.
 _N_TRAIT_FEATURES = 512
@@ -52,7 +52,7 @@ def predict_cold_pairs(pairs: DataFrame, ratings: DataFrame, raters: DataFrame,
         lambda: _known_or_expected(biases, "user", raters.select("user_id", _profile_traits())),
         lambda: _known_or_expected(biases, "movie", movies.select("movie_id", _movie_traits())),
     )
-    mean = measured["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
+    mean = measured["mean"] or NEUTRAL_RATING
     estimate = F.expr("coalesce(user_bias, 0) + coalesce(movie_bias, 0)") + mean
     status = F.when(F.col("is_known_user"), "new_movie").when(F.col("is_known_movie"), "new_user")
     return (

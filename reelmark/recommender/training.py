@@ -18,6 +18,7 @@ from reelmark.recommender.least_squares import repeated_solver
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently
 from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path
+from reelmark.thresholds import LARGEST_PLAUSIBLE_RATING
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +31,6 @@ MAX_BLOCKS = 1_000
 # The joins take about twice the work. They win once one id holds the ratings of this many average blocks.
 _MAX_BLOCKS_PER_ID = 3
 
-# A line with a missing field can shift a time into the rating, which Cholesky solvers do not survive.
-_LARGEST_RATING = 1_000
-
 # Below this many ratings per block, more blocks cost more than they gain.
 _SMALLEST_BLOCK = 100_000
 
@@ -68,7 +66,7 @@ class TrainingSet:
         return (
             0 < self._n_blocks() <= MAX_BLOCKS
             and self._sizes["busiest"] <= _MAX_BLOCKS_PER_ID * self._sizes["n_ratings"] / self._n_blocks()
-            and self._sizes["largest"] <= _LARGEST_RATING
+            and self._sizes["largest"] <= LARGEST_PLAUSIBLE_RATING
             and self._sizes["last_stand_in"] <= _LARGEST_INT
         )
 

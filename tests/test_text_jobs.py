@@ -132,10 +132,24 @@ def test_popular_recommendations_rank_only_candidates(spark, ratings, catalog, o
     assert sorted(read_text(out / "history"))[::2] == ["10\tCaf Noir (1994)\t5.0", "30\t\t1.0", "50\tRarer (1997)\t1.0"]
 
 
-def test_a_time_read_as_a_rating_does_not_spoil_other_users(spark, tmp_path, catalog, out):
+@pytest.fixture
+def shifted(tmp_path) -> str:
+    """Ratings among which one line lacks its rating, so that its time is read instead."""
     crowd = [f"{user} {movie} {1 + (user + movie // 10) % 5}" for user in range(1, 60) for movie in RATINGS]
-    lines = write_text(tmp_path / "shifted.txt", ["0 10 5", "0 20 1", "99\t10\t\t1672531200", *crowd])
-    ranked = recommend.recommend_popular_movies(spark, lines, catalog, str(out), candidate_above=2)
+    return write_text(tmp_path / "shifted.txt", ["0 10 5", "0 20 1", "99\t10\t\t1672531200", *crowd])
+
+
+def test_a_time_read_as_a_rating_is_counted_but_not_learned(spark, shifted, catalog, out):
+    ranked = recommend.recommend_popular_movies(spark, shifted, catalog, str(out), user=99, candidate_above=2)
+    movie = ranked.where("movie_id = 10").first()
+    assert (movie.n_ratings, movie.own_rating, movie.prediction) == (61, 1672531200, pytest.approx(3, abs=0.5))
+    assert json.loads((out / "summary.json").read_text()) == {"n_implausible_ratings": 1}
+
+
+def test_learning_such_a_time_does_not_spoil_other_users(spark, shifted, catalog, out):
+    ranked = recommend.recommend_popular_movies(
+        spark, shifted, catalog, str(out), candidate_above=2, largest_rating=np.inf
+    )
     predictions = dict(ranked.select("movie_id", "prediction").collect())
     assert np.isfinite(list(predictions.values())).all()
     assert [predictions[10], predictions[20]] == pytest.approx([5, 1], abs=1)
