@@ -29,9 +29,15 @@ def liked_together(ratings: DataFrame, more_than_users: int = 20, one_user_in: i
     needed = max(more_than_users + 1, math.ceil(n_users / one_user_in))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     frequent = materialize(fans.where(F.col("n_fans") >= needed))
-    baskets = likes.join(frequent, "movie_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("items"))
     n_tasks = shuffle_partitions(ratings.sparkSession)
-    baskets, measured = materialize_measured(baskets.select("items").where("size(items) > 1").repartition(n_tasks))
+    baskets, measured = materialize_measured(
+        likes.join(frequent, "movie_id")
+        .repartition(n_tasks, "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list("movie_id").alias("items"))
+        .where("size(items) > 1")
+        .select("items")
+    )
 
     # FP-growth takes a share of its baskets; half a user less keeps that share clear of float error.
     support = min(1.0, (needed - 0.5) / max(measured["n_rows"], 1))

@@ -102,7 +102,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     for step in itertools.count():
         ends = ("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
         links, measured = table.replace_measured(links.where("node <> neighbor").selectExpr(*ends).distinct())
-        log.info("%d links are left to contract", measured["n_rows"])
+        log.info("%d links are left to merge", measured["n_rows"])
         if steps and not measured["n_rows"]:
             break
         node_is_first = _merge_order("node", step) < _merge_order("neighbor", step)

@@ -1,7 +1,8 @@
 """Spreading the rows of a hit movie or a robot account over many tasks.
 
 Spark's adaptive execution splits a skewed join of two stored tables by itself. It cannot do so when
-one side was just aggregated on the join key, nor for a window. :class:`HotKeys` covers those cases.
+one side was just aggregated on the join key, nor for a window or an explicit partitioning. This
+module covers those cases.
 """
 
 import functools
@@ -32,6 +33,9 @@ MAX_SALTS = 4_096
 # A table of numbers is broadcast up to this many values, which take about 64 MB.
 MAX_BROADCAST_VALUES = 8_000_000
 
+# Beside its own values, a row of a hash table takes the room of about this many.
+_ROW_OVERHEAD_VALUES = 6
+
 # The sizes of keys are estimated from about this many rows of the smallest hot key.
 _PROBE_ROWS = 200
 
@@ -129,7 +133,7 @@ class RatingJoins:
 
 def can_broadcast(n_rows: int, values_per_row: int) -> bool:
     """Whether a table of this counted size may be sent to every executor, which spares a join any skew."""
-    return n_rows * values_per_row <= MAX_BROADCAST_VALUES
+    return n_rows * (values_per_row + _ROW_OVERHEAD_VALUES) <= MAX_BROADCAST_VALUES
 
 
 def reshuffled(aggregated: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from reelmark.sources.dataset import Dataset
 from reelmark.sources.lines import read_lines
 from reelmark.storage.scratch import scratch_path
 from reelmark.streaming import events, totals, users
-from reelmark.streaming.replay import replay_feed, replay_lines
+from reelmark.streaming.replay import replay_feed, replay_lines, session_for_state
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating histogram once all rating files have landed."""
     lines, output = read_lines(spark, Dataset(spark, data_dir).path("rating_lines")), scratch_path(spark, "histogram")
-    replay_lines(lines, partial(totals.start_histogram, spark, output=output, line_end="\n"))
+    replay_lines(lines, partial(totals.start_histogram, session_for_state(spark), output=output, line_end="\n"))
     return totals.histogram(spark, output)
 
 
@@ -29,7 +29,7 @@ FROM checked WHERE status = 'ok' GROUP BY 1
 
 def stream_worst_popular_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest-rated popular movies once the feed has streamed in on top of the stored ratings."""
-    data, output = Dataset(spark, data_dir), scratch_path(spark, "worst")
+    data, output = Dataset(session_for_state(spark), data_dir), scratch_path(spark, "worst")
     replay_feed(data.rating_feed, partial(totals.start_worst_movies, data.ratings, data.movies, output=output))
     return totals.worst_movies(spark, output)
 
@@ -45,7 +45,7 @@ FROM popular LEFT JOIN movies USING (movie_id) QUALIFY place <= 10
 
 def stream_daily_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean of the streamed ratings per day and genre, without those over a week late."""
-    data, output = Dataset(spark, data_dir), scratch_path(spark, "daily")
+    data, output = Dataset(session_for_state(spark), data_dir), scratch_path(spark, "daily")
     replay_feed(data.rating_feed, partial(totals.start_daily_genres, data.movies, data.genres, output=output))
     return totals.daily_genres(spark, output)
 
@@ -60,7 +60,7 @@ WHERE epoch_us(arrived_at) <= (rated_at::HUGEINT + 604800) * 1000000 GROUP BY AL
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies with the most raters in each sliding seven-day period of the feed."""
-    data, output = Dataset(spark, data_dir), scratch_path(spark, "trending")
+    data, output = Dataset(session_for_state(spark), data_dir), scratch_path(spark, "trending")
     replay_feed(data.rating_feed, partial(totals.start_trending, data.movies, output=output))
     return totals.trending(spark, output)
 
@@ -110,8 +110,8 @@ FROM {latest_of('rating_feed')} GROUP BY user_id
 
 def stream_unique_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every valid rating of the feed."""
-    output = scratch_path(spark, "unique")
-    replay_feed(Dataset(spark, data_dir).rating_feed, partial(events.start_unique_ratings, spark, output=output))
+    data, output = Dataset(session_for_state(spark), data_dir), scratch_path(spark, "unique")
+    replay_feed(data.rating_feed, partial(events.start_unique_ratings, data.spark, output=output))
     return events.unique_ratings(spark, output)
 
 

@@ -22,6 +22,8 @@ def fit_biases(votes: DataFrame, iterations: int = 5, damping: int = 10) -> Data
     Movie and user biases are set in turn to the mean of what the other leaves unexplained, with
     ``damping`` extra ratings at zero to hold back those with little evidence.
     """
+    if iterations < 1:
+        raise ValueError("iterations must be positive")
     joins, (mean,) = concurrently(votes.sparkSession, lambda: RatingJoins(votes), votes.select(F.avg("rating")).first)
     overall = F.lit(mean).cast("double")
 

@@ -1,8 +1,8 @@
 """Fitting a model by alternating least squares.
 
-Spark ML's ALS is the faster way, but it needs 32-bit ids, holds all ratings of a movie or user in
-one task and fails on a rating of absurd size. The training set is measured first; where it breaks
-one of these limits, the same objective is fitted with joins and partial sums instead.
+Spark ML's ALS is the faster way, once wide ids have 32-bit stand-ins. But it holds all ratings of a
+movie or user in one task and fails on a rating of absurd size. So the training set is measured first;
+where it breaks these limits, the same objective is fitted with joins and partial sums instead.
 """
 
 import logging

@@ -62,6 +62,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides shuffled work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

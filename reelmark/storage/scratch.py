@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmark.session import is_local
 from reelmark.storage.files import list_names, locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 

@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.operators.skew import bucket_of
+from reelmark.session import is_local, shuffle_partitions
 from reelmark.storage.files import make_folder, move_folder
 from reelmark.storage.scratch import scratch_path, split_into_folders
 
 StartJob = Callable[[str], Sequence[StreamingQuery]]
 
 
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """The session itself or, if it has more partitions than its one machine has cores, a copy with fewer.
+
+    Each partition of state writes files in every micro-batch, and Spark never merges small ones.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if not is_local(spark) or shuffle_partitions(spark) <= cores:
+        return spark
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(cores)}).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def replay_feed(feed: DataFrame, start: StartJob) -> None:
     """Run the job that ``start(landing)`` begins over an archived feed, one ``batch_no`` at a time."""
     numbered = feed.withColumn("delivery", F.col("batch_no"))

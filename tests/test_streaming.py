@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from reelmark.plans import streams
-from reelmark.session import CLUSTER_SETTINGS
+from reelmark.session import CLUSTER_SETTINGS, shuffle_partitions
 from reelmark.sources.dataset import FEED_SCHEMA
 from reelmark.streaming import events, totals, users
+from reelmark.streaming.replay import session_for_state
 from tests import awkward_data
 from tests.brute_force import grouped, rmse, vectors_of
 from tests.comparing import ask, assert_matches_sql
@@ -52,6 +53,16 @@ def side_output_ids(spark, run: Run, name: str) -> list[tuple]:
     return sorted(spark.read.parquet(f"{run.output}/{name}").select("feed_id").collect())
 
 
+def test_a_local_replay_uses_one_state_partition_per_core_and_leaves_the_session_alone(spark):
+    assert session_for_state(spark) is spark
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "200")
+    wide.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    narrow = session_for_state(wide)
+    assert (shuffle_partitions(wide), shuffle_partitions(narrow)) == (200, spark.sparkContext.defaultParallelism)
+    assert narrow.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_histogram_is_published_after_each_batch(spark, run):
     start = partial(totals.start_histogram, spark)
     # The lines that are not ratings are damaged on purpose.
