@@ -7,6 +7,7 @@ from reelmark.functions.text import null_if_empty
 from reelmark.operators.catalog import with_titles
 from reelmark.operators.ranking import top_n_per_group
 from reelmark.operators.ratings import (
+    PAIR,
     count_and_sum,
     latest_ratings,
     mean_rating,
@@ -33,14 +34,23 @@ def rating_profiles(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataF
     crowd = materialize(movie_totals(ratings).select("movie_id", "avg_rating"))
 
     def totals(rows: DataFrame) -> DataFrame:
-        return rows.join(crowd, "movie_id").groupBy("user_id").agg(
+        pairs = rows.groupBy(*PAIR).agg(
             *count_and_sum(),
-            F.count_distinct("movie_id").alias("n_movies"),
             F.expr("sum(rating * rating) AS square_sum"),
-            F.avg("avg_rating").alias("crowd_avg"),
             F.min("rated_at").alias("first_rated_at"),
             F.max("rated_at").alias("last_rated_at"),
         )
+        return (
+            pairs.join(crowd, "movie_id")
+            .groupBy("user_id")
+            .agg(
+                *summed("n_ratings", "rating_sum", "square_sum"),
+                F.count("*").alias("n_movies"),
+                F.expr("sum(avg_rating * n_ratings) / sum(n_ratings) AS crowd_avg"),
+                F.min("first_rated_at").alias("first_rated_at"),
+                F.max("last_rated_at").alias("last_rated_at"),
+            )
+        )
 
     variance = "(double(square_sum) * n_ratings - pow(rating_sum, 2)) / pow(n_ratings, 2)"
     return per_key(valid_ratings(ratings), ["user_id"], totals).select(

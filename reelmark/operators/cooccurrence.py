@@ -108,7 +108,7 @@ def _tile_products(ratings: DataFrame, common_more_than: int, workload: _Workloa
     """Per tile, ``n_common`` and ``product`` of the pairs that may have enough raters in common."""
     n_tasks = shuffle_partitions(ratings.sparkSession)
     n_tiles = max(n_tasks, math.ceil(workload.n_products / TILE_PRODUCTS))
-    n_shares = F.ceil(F.col("n_ratings") * (workload.n_products / workload.n_ratings / TILE_PRODUCTS))
+    n_shares = F.ceil(F.col("n_ratings") * (n_tiles / workload.n_ratings))
     tile = bucket_of(["movie_id", bucket_of(["user_id"], n_shares)], n_tiles)
     # A share of a movie's raters cannot tell which pairs will reach the threshold, so it keeps all.
     keep_above = F.when(n_shares > 1, 0).otherwise(common_more_than).alias("keep_above")
