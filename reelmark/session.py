@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,5 +76,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks idle no cores."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -6,6 +6,9 @@ size, so that Spark broadcasts it only when it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +21,9 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"reelmark-{uuid.uuid4().hex}"
 
+# The folder of the innermost open ``temporary_tables`` block.
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate data.
@@ -33,13 +39,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a folder of this process alone, which goes away when the application ends."""
+    """An unused path that goes away with the enclosing :func:`temporary_tables` block, or else the application."""
     folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
     file_system, own_folder = locate(spark, folder)
     if not file_system.exists(own_folder):
         file_system.mkdirs(own_folder)
         file_system.deleteOnExit(own_folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_BLOCK_FOLDER.get() or folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all scratch tables that were made inside it."""
+    own_folder = scratch_path(spark, "block")
+    outer = _BLOCK_FOLDER.set(own_folder)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDER.reset(outer)
+        file_system, located = locate(spark, own_folder)
+        file_system.delete(located, True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -66,6 +85,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return write_measured(rows, scratch_path(rows.sparkSession, "table"), **measures)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with temporary_tables(spark):
+        return write_table(compute(), path)
+
+
 def split_into_folders(rows: DataFrame, number: str, file_format: str = "parquet") -> dict[int, str]:
     """Write the other columns, in one pass, to a scratch folder per value of ``number``, lowest first."""
     path, prefix = scratch_path(rows.sparkSession, "parts"), f"{number}="
