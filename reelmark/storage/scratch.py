@@ -87,9 +87,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
-    path = scratch_path(spark, "table")
-    with temporary_tables(spark):
-        return write_table(compute(), path)
+    return LoopTable().replace_by_result(spark, compute)
 
 
 def split_into_folders(rows: DataFrame, number: str, file_format: str = "parquet") -> dict[int, str]:
@@ -114,8 +112,19 @@ class LoopTable:
         """Like :meth:`replace`, but also return ``n_rows`` and other aggregates from the same pass."""
         path = scratch_path(rows.sparkSession, "loop")
         written = write_measured(rows, path, **measures)
+        self._advance(rows.sparkSession, path)
+        return written
+
+    def replace_by_result(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`replace` with what ``compute`` returns, whose own scratch tables are removed too."""
+        path = scratch_path(spark, "loop")
+        with temporary_tables(spark):
+            written = write_table(compute(), path)
+        self._advance(spark, path)
+        return written
+
+    def _advance(self, spark: SparkSession, own_path: str) -> None:
         if self._own_path:
-            file_system, outdated = locate(rows.sparkSession, self._own_path)
+            file_system, outdated = locate(spark, self._own_path)
             file_system.delete(outdated, True)
-        self._own_path = path
-        return written
+        self._own_path = own_path
