@@ -1,7 +1,7 @@
 """Tokenising each distinct word of a task once.
 
 A byte-level tokenizer splits a text by a pattern and never merges across those splits. Some of them
-can be told from two neighbouring bytes alone. Texts are cut there into chunks, mostly single words,
+can be told from the neighbouring bytes alone. Texts are cut there into chunks, mostly single words,
 and only chunks that the task has not met yet are tokenised. The ids are those of the whole text.
 """
 
@@ -28,10 +28,10 @@ REMEMBERED_BYTES = 24 << 20
 
 _WHITE_SPACE = string.whitespace.encode()
 
-# The first bytes of all white space beyond ASCII, in UTF-8.
-_MAYBE_WHITE_SPACE = b"\xc2\xe1\xe2\xe3"
+# In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+_MAYBE_WHITE_SPACE = b"\x80\x81\x9a\xc2"
 
-# A piece always begins at white space before something else, and at these marks after a letter.
+# A piece always begins at white space after something else, and at these marks after a letter.
 _MARKS = b".,;:!?"
 
 
@@ -86,8 +86,8 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     def among(members: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
 
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = among(_WHITE_SPACE)[:-1] & ~among(_WHITE_SPACE + _MAYBE_WHITE_SPACE)[1:]
+    is_cut, is_space = np.zeros(len(data) + 1, bool), among(_WHITE_SPACE)
+    is_cut[2:-1] = is_space[2:] & ~is_space[1:-1] & ~among(_MAYBE_WHITE_SPACE)[:-2]
     is_cut[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_MARKS)[1:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
