@@ -43,6 +43,25 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     yield from unfinished
 
 
+def totalled(counts: Iterable[pa.RecordBatch], max_rows: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Add up the last column over equal values of the others, among about ``max_rows`` rows at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in counts:
+        waiting.append(batch)
+        if sum(map(len, waiting)) > max_rows and sum(map(len, waiting := _sums(waiting))) > 3 * max_rows // 4:
+            yield from waiting
+            waiting = []
+    if waiting:
+        yield from _sums(waiting)
+
+
+def _sums(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(counts)
+    *key, count = table.column_names
+    sums = table.group_by(key, use_threads=False).aggregate([(count, "sum")])
+    return sums.rename_columns(table.column_names).to_batches()
+
+
 def flatten(values: pa.Array, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """String or binary values end to end as one array of ``dtype``, and their bounds in it. Null is empty."""
     filled = values.cast(pa.large_binary()).fill_null(b"")

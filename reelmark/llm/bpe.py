@@ -18,7 +18,7 @@ from tokenizers import pre_tokenizers
 
 from reelmark.llm.arrays import flatten, joined, small_batches, unflatten
 from reelmark.llm.chunks import ID_TYPE, PORTION_BYTES, ChunkEncoder, read_tokenizer
-from reelmark.llm.corpus import doc_id
+from reelmark.llm.corpus import Shared, doc_id
 from reelmark.llm.merge_tree import NO_SYMBOL, Merges
 
 # In a vocabulary file these bytes stand for themselves, and the others for the characters from 256 up.
@@ -142,6 +142,5 @@ def _encoded(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _with_codec(rows: DataFrame, work: Callable, new_columns: str, tokenizer_path: str | None) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(Vocabulary.load(tokenizer_path)))
-    schema = f"doc_id BIGINT, {new_columns}"
-    return rows.mapInArrow(lambda batches: work(Codec(Vocabulary(*shared.value)), batches), schema)
+    shared = Shared(rows.sparkSession, Vocabulary.load(tokenizer_path))
+    return rows.mapInArrow(lambda batches: work(Codec(shared.load()), batches), f"doc_id BIGINT, {new_columns}")

@@ -1,7 +1,9 @@
 """The tables of a corpus, and the steps on whole rows that several operators share."""
 
+import pickle
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,21 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/embeddings.parquet")
 
 
+class Shared[T]:
+    """A broadcast of a bounded model that carries its classes along, so executors need no copy of this package."""
+
+    def __init__(self, spark: SparkSession, model: T) -> None:
+        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+    def load(self) -> T:
+        """The model; call this once per task."""
+        return pickle.loads(self._broadcast.value)
+
+    def release(self) -> None:
+        """Free the copies, when no table that is still to be computed needs them."""
+        self._broadcast.destroy()
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -46,6 +63,14 @@ def variant() -> Column:
     return F.xxhash64("text").alias("variant")
 
 
+def merged(table: DataFrame) -> DataFrame:
+    """Marks a table that grows with the corpus, to be joined by sorting and merging at every size.
+
+    Such a join can spill, and Spark splits its hot keys as long as both sides come straight from storage.
+    """
+    return table.hint("merge")
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``group`` of duplicates.
 
@@ -58,5 +83,5 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     )
     rows = docs.select(doc_id(), variant(), F.struct("*").alias("row"))
     is_winner = rows["doc_id"].eqNullSafe(winners["doc_id"]) & (rows["variant"] == winners["variant"])
-    kept = rows.join(winners, is_winner, "left_semi")
+    kept = rows.join(merged(winners), is_winner, "left_semi")
     return (kept.dropDuplicates(["doc_id", "variant"]) if measured["n_tied"] else kept).select("row.*")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.llm.corpus import doc_id
+from reelmark.llm.corpus import doc_id, merged
 from reelmark.llm.words import WORD_PATTERN
 from reelmark.operators.ranking import number_rows
 from reelmark.storage.scratch import materialize, materialize_measured, materialize_result
@@ -94,7 +94,8 @@ def _with_copies(
         raise ValueError("the share may not be negative, and one copy must be allowed")
     sources = _targets(sized, weighting, share, max_copies)
     rounded_up = materialize_result(rows.sparkSession, lambda: _round_fractions(sized, sources))
-    decided = _look_up(_look_up(rows, rounded_up.withColumn("extra", F.lit(1)), "source", "lot"), sources, "source")
+    extras = merged(rounded_up.withColumn("extra", F.lit(1)))
+    decided = _look_up(_look_up(rows, extras, "source", "lot"), sources, "source")
     copies = F.when(has_words, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0)
     return decided.withColumn("copies", copies.cast("int"))
 

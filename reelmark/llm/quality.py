@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import SLICE_BYTES, bounded_ranges, byte_lengths, flatten, unflatten
-from reelmark.llm.corpus import doc_id
+from reelmark.llm.corpus import Shared, doc_id
 from reelmark.llm.words import Words
 
 # The labelled documents that are learned from. Each takes 4 KB while fitting and 200 bytes in the model.
@@ -141,12 +141,13 @@ def drop_poor_documents(docs: DataFrame, model: QualityModel, accept_from: float
 
 
 def _score(spark: SparkSession, model: QualityModel) -> Column:
-    shared = spark.sparkContext.broadcast(tuple(model))
+    shared = Shared(spark, model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        voters = QualityModel(*shared.value)
-        return pa.array(np.concatenate([[], *(voters.scores(texts[rows]) for rows in _portions(texts))]))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        voters = shared.load()
+        for texts in batches:
+            yield pa.array(np.concatenate([[], *(voters.scores(texts[rows]) for rows in _portions(texts))]))
 
     return score("text")
 

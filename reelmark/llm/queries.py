@@ -6,8 +6,20 @@ Where SQL can state a result, its DuckDB equivalent stands beside the query.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmark.llm import bpe, exact_dedup, mixing, quality, simhash
+from reelmark.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    mixing,
+    passages,
+    quality,
+    simhash,
+    token_files,
+)
 from reelmark.llm.corpus import Corpus, in_fold
+from reelmark.storage.scratch import scratch_path
 
 # The weights that the sources take in turn, in order of their names.
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -17,6 +29,9 @@ HELD_OUT_FOLD = 2
 CLASSIFIER_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 
+# The id that closes each document in the token files.
+END_ID = 2
+
 
 def _held_out(n_folds: int) -> Column:
     return in_fold(HELD_OUT_FOLD, n_folds).alias("held_out")
@@ -69,3 +84,33 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from every document."""
     return mixing.plan_mix(Corpus(spark, data_dir).documents, mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under word counts and under a maximum-entropy model of the corpus."""
+    return lm_scoring.score_documents(Corpus(spark, data_dir).documents, _held_out(LANGUAGE_MODEL_FOLDS))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back every document's place, length and checksum."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(Corpus(spark, data_dir).documents, path, END_ID)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with the number of those that point nearly the same way, and their group."""
+    return embedding_dedup.embedding_duplicates(Corpus(spark, data_dir).embeddings)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's closest language, and whether it is too unlike that language to be believed."""
+    docs, held_out = Corpus(spark, data_dir).documents, _held_out(CLASSIFIER_FOLDS)
+    found = language_id.identify_languages(docs, language_id.fit_language_models(docs.where(~held_out)))
+    return found.select("doc_id", held_out, F.col("closest").alias("lang_pred"), "score", "cross_entropy", "rejected")
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the passages that it repeats from earlier ones, and its text without them."""
+    return passages.remove_repeated_passages(Corpus(spark, data_dir).documents)
