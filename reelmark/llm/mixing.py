@@ -31,16 +31,24 @@ Weighting = Callable[[DataFrame], DataFrame]
 def named_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Weighting:
     """Weights by the name of the source; unnamed sources and the null source weigh ``otherwise``."""
     _refuse_negative([*weights.values(), otherwise])
-    table = F.create_map(*(F.lit(part) for name, weight in weights.items() for part in (name, float(weight))))
-    weight = F.coalesce(F.try_element_at(table.cast("map<string, double>"), "source"), F.lit(float(otherwise)))
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        table = F.create_map(*(F.lit(part) for name, weight in weights.items() for part in (name, float(weight))))
+        named = F.try_element_at(table.cast("map<string, double>"), "source")
+        return sources.withColumn("weight", F.coalesce(named, F.lit(float(otherwise))))
+
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     """Weights that repeat along the sources in code point order, with the null source last."""
     _refuse_negative(cycle)
-    weight = F.lit([float(weight) for weight in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
-    return lambda sources: number_rows(sources, [F.asc_nulls_last("source")]).withColumn("weight", weight).drop("place")
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        weight = F.lit([float(weight) for weight in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
+        return number_rows(sources, [F.asc_nulls_last("source")]).withColumn("weight", weight).drop("place")
+
+    return weigh
 
 
 def plan_mix(

@@ -86,11 +86,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(Corpus(spark, data_dir).documents, mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE))
 
 
+SOURCE_TARGETS_SQL = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (3 * sum(source_size) OVER not_full - 2 * sum(source_size) OVER ()) / sum(weight) OVER not_full AS level
+    FROM sources WINDOW not_full AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under word counts and under a maximum-entropy model of the corpus."""
     return lm_scoring.score_documents(Corpus(spark, data_dir).documents, _held_out(LANGUAGE_MODEL_FOLDS))
 
 
+WORD_COUNT_SCORES_SQL = r"""
+WITH checksums AS (
+    SELECT doc_id, text, xor(4294967295, list_reduce(
+        flatten([[ascii(digit), 0, 0, 0, 0, 0, 0, 0]::BIGINT[] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+        lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295)) AS crc32
+    FROM documents
+), tokens AS (
+    SELECT doc_id, crc32 % 7 = 2 AS held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM checksums
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+       sum(log10((coalesce(n, 0) + 1) / (train_tokens + n_distinct + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""
+
+
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back every document's place, length and checksum."""
     path = scratch_path(spark, "token-files")
