@@ -73,6 +73,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored_partitions(spark: SparkSession) -> int:
+    """The number of partitions for data that is kept as a file per partition: on one machine, one per core at most."""
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks idle no cores."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -7,27 +7,31 @@ restarted job which batches are done. One writer at a time is assumed.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmark.storage.buckets import read_buckets, write_buckets
 from reelmark.storage.files import list_names, publishing
-from reelmark.storage.scratch import write_table
+from reelmark.storage.scratch import temporary_tables, write_table
 
 _PREFIX = "commit="
 
 
-@dataclass(frozen=True)
+@dataclass
 class Store:
     """A folder of commits."""
 
     spark: SparkSession
     path: str
+    _before_open_commit: list[str] | None = field(default=None, init=False, repr=False)
 
     def commits(self) -> list[str]:
-        """The folders of the finished commits, oldest first."""
+        """The folders of the finished commits, oldest first. They are listed only once for an open commit."""
+        if self._before_open_commit is not None:
+            return self._before_open_commit
         names = list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith(_PREFIX)]
 
@@ -37,9 +41,17 @@ class Store:
 
     @contextmanager
     def commit(self, label: str) -> Iterator[str]:
-        """Yield the folder for a batch's tables, which readers see once the block succeeds."""
-        with publishing(self.spark, f"{self.path}/{_PREFIX}{len(self.commits()):09d}-{label}") as draft:
-            yield draft
+        """Yield the folder for a batch's tables, which readers see once the block succeeds.
+
+        Scratch tables that are made inside the block are removed at its end.
+        """
+        self._before_open_commit = self.commits()
+        folder = f"{self.path}/{_PREFIX}{len(self._before_open_commit):09d}-{label}"
+        try:
+            with publishing(self.spark, folder) as draft, temporary_tables(self.spark):
+                yield draft
+        finally:
+            self._before_open_commit = None
 
     def appended(self, table: str, schema: str) -> DataFrame:
         """A table to which every commit adds rows."""
@@ -64,49 +76,60 @@ class KeyedTable:
 
     A batch writes only the keys that it touches. Every ``snapshot_every`` commits a snapshot of the
     whole table is written beside them, so that a reader never has to combine more folders than that.
+    Snapshots are bucketed by the key, so merging a batch never shuffles them.
     """
 
     store: Store
     name: str
     schema: str
     key: tuple[str, ...]
-    snapshot_every: int = 32
+    snapshot_every: int = 16
 
     def read(self) -> DataFrame:
         """The current rows. Only the keys written since the last snapshot are compared by age."""
         snapshot, changes = self._snapshot_and_changes()
-        return self._overlay(snapshot.drop("commit"), self._newest(changes))
+        return self._overlay(snapshot, self._newest(changes))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in ``wanted``."""
-        snapshot, changes = self._snapshot_and_changes()
         keys = wanted.select(*self.key).distinct()
-        return self._newest(snapshot.unionByName(changes).join(keys, list(self.key), "left_semi"))
+        snapshot, changes = (rows.join(keys, list(self.key), "left_semi") for rows in self._snapshot_and_changes())
+        return self._newest(changes.unionByName(snapshot, allowMissingColumns=True)).select(*self._columns())
+
+    def added(self, amounts: DataFrame) -> DataFrame:
+        """The key and the other columns of ``amounts``, summed up and with the current row's values added."""
+        sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.key)
+        return self.lookup(amounts).select(*amounts.columns).unionByName(amounts).groupBy(*self.key).agg(*sums)
 
     def read_with(self, changed: DataFrame) -> DataFrame:
         """The rows as they will be once ``changed`` is committed."""
-        return self._overlay(self.read(), changed)
+        snapshot, changes = self._snapshot_and_changes()
+        return self._overlay(snapshot, self._overlay(self._newest(changes), changed))
 
     def upsert(self, changed: DataFrame, commit: str) -> DataFrame:
         """Write the changed rows into an open commit. Every commit of the store must call this.
 
         Returns them as written; they can be read until the commit closes.
         """
-        written = write_table(changed.select(*StructType.fromDDL(self.schema).names), f"{commit}/{self.name}")
-        number = len(self.store.commits())
-        if number and number % self.snapshot_every == 0:
-            self.read_with(written).write.parquet(f"{commit}/{self.name}_snapshot")
+        rows, path, number = changed.select(*self._columns()), f"{commit}/{self.name}", len(self.store.commits())
+        if not number:
+            return write_buckets(rows, path, self.key)
+        written = write_table(rows, path)
+        if number % self.snapshot_every == 0:
+            write_buckets(self.read_with(written), f"{path}_snapshot", self.key)
         return written
 
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame]:
         """The newest snapshot and all rows written after it. The first commit is its own snapshot."""
         commits = self.store.commits()
         number = max(len(commits) - 1, 0) // self.snapshot_every * self.snapshot_every
-        snapshot = f"{self.name}_snapshot" if number else self.name
-        return (
-            self.store.read(snapshot, self.schema, commits[number : number + 1]),
-            self.store.read(self.name, self.schema, commits[number + 1 :]),
-        )
+        changes = self.store.read(self.name, self.schema, commits[number + 1 :])
+        if not commits:
+            return changes.drop("commit"), changes
+        return read_buckets(self.store.spark, f"{commits[number]}/{self.name}{'_snapshot' * bool(number)}"), changes
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))

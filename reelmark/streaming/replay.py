@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.operators.skew import bucket_of
-from reelmark.session import is_local, shuffle_partitions
+from reelmark.session import shuffle_partitions, stored_partitions
 from reelmark.storage.files import make_folder, move_folder
 from reelmark.storage.scratch import scratch_path, split_into_folders
 
@@ -19,11 +19,11 @@ def session_for_state(spark: SparkSession) -> SparkSession:
 
     Each partition of state writes files in every micro-batch, and Spark never merges small ones.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if not is_local(spark) or shuffle_partitions(spark) <= cores:
+    n_partitions = stored_partitions(spark)
+    if n_partitions == shuffle_partitions(spark):
         return spark
     session = spark.newSession()
-    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(cores)}).items():
+    for name, value in (spark.conf.getAll | {"spark.sql.shuffle.partitions": str(n_partitions)}).items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
     return session

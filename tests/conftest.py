@@ -15,9 +15,10 @@ from tests.tables import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -27,16 +28,22 @@ def spark():
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data sets sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample(spark) -> Dataset:
     """The smallest of the realistic data sets."""
-    return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"))
+    return Dataset(spark, sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def larger_sample(spark) -> Dataset:
     """A data set with enough users and movies for estimates to differ from exact answers."""
-    return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+    return Dataset(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from reelmark.session import concurrently
 from reelmark.storage import scratch
 from reelmark.storage.commits import KeyedTable, Store
 from reelmark.storage.files import publishing, read_note, write_note
@@ -55,6 +56,31 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots_and_stops(spark, tm
     assert sorted(table.lookup(spark.sql("VALUES (1), (2), (2), (9) AS wanted(id)")).collect()) == [(1, None), (2, 5)]
 
 
+def test_forty_batches_read_few_folders_each_and_leave_no_scratch_tables(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    table = KeyedTable(store, "totals", "id BIGINT, n BIGINT", ("id",))
+    scratch_folder = Path(scratch.scratch_path(spark, "unused")).parent
+    before, n_folders = set(scratch_folder.iterdir()), []
+    for number in range(40):
+        with store.commit(f"batch-{number}") as commit:
+            added = table.added(scratch.materialize(spark.sql(f"SELECT {number % 4}L AS id, 1L AS n")))
+            n_folders.append(len({file.rsplit("/", 1)[0] for file in added.inputFiles() if "/store/" in file}))
+            table.upsert(added, commit)
+    assert sorted(table.read().collect()) == [(key, 10) for key in range(4)]
+    assert max(n_folders) == table.snapshot_every and set(scratch_folder.iterdir()) == before
+
+
+def test_only_the_result_outlives_its_computation(spark):
+    steps = []
+
+    def compute():
+        steps.extend(concurrently(spark, lambda: scratch.materialize(spark.range(3))))
+        return steps[0].where("id > 0")
+
+    result = scratch.materialize_result(spark, compute)
+    assert result.count() == 2 and not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_loop_keeps_only_its_newest_table(spark):
     table = scratch.LoopTable()
     first = table.replace(spark.range(3))
