@@ -20,11 +20,11 @@ from reelmark.recommender.training import train
 from reelmark.session import concurrently
 from reelmark.sources.catalog_lines import parse_titles, title_lookup
 from reelmark.sources.lines import accepted, quarantine, read_lines, rejected, stored_rows
-from reelmark.sources.rating_lines import parse_spaced, parse_strict
+from reelmark.sources.rating_lines import parse_spaced_valid, parse_strict
 from reelmark.storage.files import publishing, write_summary
 from reelmark.storage.scratch import materialize, materialize_measured
 from reelmark.storage.text import write_lines, write_top_report
-from reelmark.thresholds import CANDIDATE_ABOVE, LARGEST_PLAUSIBLE_RATING, NEUTRAL_RATING
+from reelmark.thresholds import CANDIDATE_ABOVE
 
 
 def recommend_popular_movies(
@@ -35,33 +35,26 @@ def recommend_popular_movies(
     user: int = 0,
     n: int = 20,
     candidate_above: int = CANDIDATE_ABOVE,
-    largest_rating: float = LARGEST_PLAUSIBLE_RATING,
     strict: bool = False,
 ) -> DataFrame:
     """Rank the much-rated movies for a user and report the best ``n``, with ASCII-only titles.
 
     Reads white-space-separated files, where a line that lacks its rating seems to have its time as one.
-    A few such lines would swamp the model, so a rating beyond ``largest_rating`` is counted like any
-    other but trained as the middle of the scale; ``summary.json`` says how many there were.
+    So a rating off the scale rejects its line; all others are fitted as they stand.
 
     With ``strict`` the job also fails if the catalogue does not name a reported movie. Returns all
     candidates, or none if the user has no rating.
     """
-    is_implausible = F.abs("rating") > largest_rating
     with publishing(spark, output) as draft:
         catalog = read_lines(spark, catalog_path)
         rows, titles = concurrently(
             spark,
-            lambda: stored_rows(parse_spaced(read_lines(spark, ratings_path), with_user=True), *PAIR, "rating"),
+            lambda: stored_rows(parse_spaced_valid(read_lines(spark, ratings_path)), *PAIR, "rating"),
             lambda: materialize(title_lookup(catalog).selectExpr("movie_id", "ascii_title AS title")),
         )
         ratings = _set_bad_lines_aside(rows, catalog, draft, strict)
-        training = ratings.withColumn("rating", F.when(is_implausible, NEUTRAL_RATING).otherwise(F.col("rating")))
-        model, history, _ = concurrently(
-            spark,
-            lambda: train(training, f"{draft}/model"),
-            lambda: _write_history(ratings, titles, user, draft),
-            lambda: write_summary(spark, draft, n_implausible_ratings=ratings.where(is_implausible).count()),
+        model, history = concurrently(
+            spark, lambda: train(ratings, f"{draft}/model"), lambda: _write_history(ratings, titles, user, draft)
         )
 
         own = history.groupBy("movie_id").agg(F.avg("rating").alias("own_rating"))

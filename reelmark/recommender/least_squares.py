@@ -1,14 +1,10 @@
 """The best vectors for one side of a model while the other side's are held fixed.
 
-A vector's normal equations are sums over its ratings. Spark adds them up in every task before the
-shuffle, so no task needs all ratings of a movie or a user, however many there are.
-
-Throughout, ``pairs`` has one row per user and movie with ``n_ratings`` and ``rating_sum``. The key of
-``hot``, ``user_id`` or ``movie_id``, names the side to solve. ``fixed`` is a stored table with the other
-id and its ``factors``; pairs whose other id it lacks are not used.
+A vector's normal equations are sums over its ratings, so any task can add up a part of them. They are
+kept as one row of numbers: the count of ratings, the targets, and the upper triangle of the matrix.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,84 +13,75 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import from_matrix, to_matrix
 from reelmark.operators.ratings import OTHER_ID
-from reelmark.operators.skew import HotKeys, can_broadcast
+from reelmark.operators.skew import HotKeys
 from reelmark.recommender.model import Settings
-from reelmark.storage.scratch import materialize
 
 
-def solve_vectors(pairs: DataFrame, fixed: DataFrame, hot: HotKeys, settings: Settings) -> DataFrame:
-    """``n_ratings`` and ``factors`` for each id of the side to solve."""
-    key, other = _ids(hot)
-    # Bringing a key's ratings together first makes its wide row of sums cross the network only once.
-    paired = hot.gather(pairs.join(fixed.select(other, "factors"), other), spread_by=other)
-    return _solve(paired, key, fixed, settings)
+def equation_sums(
+    owners: np.ndarray, fixed: np.ndarray, n_ratings: np.ndarray, rating_sums: np.ndarray, settings: Settings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``owners`` of some pairs, which must be sorted by them, and each one's equations.
 
+    ``fixed`` has a row per axis and a column per pair.
+    """
+    distinct, firsts = np.unique(owners, return_index=True)
+    weights, targets = (rating_sums, n_ratings + rating_sums) if settings.implicit else (n_ratings, rating_sums)
 
-def repeated_solver(
-    pairs: DataFrame, n_fixed: int, hot: HotKeys, settings: Settings
-) -> Callable[[DataFrame], DataFrame]:
-    """:func:`solve_vectors` as a function of ``fixed`` alone, for solving again and again.
+    def terms() -> Iterator[np.ndarray]:
+        yield n_ratings
+        yield from (axis * targets for axis in fixed)
+        for row, axis in enumerate(fixed):
+            weighted = axis * weights
+            yield from (weighted * other for other in fixed[row:])
+
+    return distinct, np.stack([np.add.reduceat(term, firsts) for term in terms()], axis=1)
 
-    Where the ``n_fixed`` vectors can be broadcast, the pairs are stored by key once and never move again.
-    """
-    if not can_broadcast(n_fixed, settings.rank):
-        return lambda fixed: solve_vectors(pairs, fixed, hot, settings)
-    key, other = _ids(hot)
-    by_key = materialize(hot.gather(pairs, spread_by=other).sortWithinPartitions(key))
-    return lambda fixed: _solve(by_key.join(F.broadcast(fixed.select(other, "factors")), other), key, fixed, settings)
 
+def solved(equations: np.ndarray, background: np.ndarray | float, settings: Settings) -> np.ndarray:
+    """The vector for each row of equations. ``background`` is added to every triangle."""
+    rank = settings.rank
+    n_ratings, targets, triangles = np.split(equations, [1, 1 + rank], axis=1)
+    position = np.empty((rank, rank), dtype=int)
+    rows, columns = np.triu_indices(rank)
+    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
+    matrices = (triangles + background).take(position, axis=1)
+    # Beside the entries that an absurd rating causes, the penalty would be lost and the matrix singular.
+    penalties = np.maximum(settings.regularization * n_ratings, 1e-14 * np.trace(matrices, axis1=1, axis2=2)[:, None])
+    matrices[:, range(rank), range(rank)] += penalties
+    return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].astype(np.float32)
 
-def _ids(hot: HotKeys) -> tuple[str, str]:
-    (key,) = hot.key
-    return key, OTHER_ID[key]
 
+def solve_vectors(pairs: DataFrame, fixed: DataFrame, hot: HotKeys, settings: Settings) -> DataFrame:
+    """``n_ratings`` and ``factors`` for each id of one side, in a single step and without laying out blocks.
 
-def _solve(paired: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:
-    """Add up and solve the equations of each ``key``, from pairs that carry the other side's ``factors``."""
-    rank, regularization = settings.rank, settings.regularization
+    ``pairs`` has one row per user and movie with ``n_ratings`` and ``rating_sum``. The key of ``hot``,
+    ``user_id`` or ``movie_id``, names the side to solve. ``fixed`` is a stored table with the other id and
+    its ``factors``; pairs whose other id it lacks are not used.
+    """
+    (key,), rank = hot.key, settings.rank
+    other = OTHER_ID[key]
     # Columns that cannot be null halve the time of the aggregate, compared with elements of an array.
     axes = [f"coalesce(double(get(factors, {axis})), 0D) AS x{axis}" for axis in range(rank)]
     products = [f"x{row} * x{column}" for row, column in zip(*np.triu_indices(rank))]
-    weight, target, background = "n_ratings", "rating_sum", np.zeros(len(products))
+    weight, target, background = "n_ratings", "rating_sum", 0.0
     if settings.implicit:
         # Hu, Koren and Volinsky (2008): the unrated pairs add the same matrix to every vector's equations.
         weight, target = "rating_sum", "n_ratings + rating_sum"
         totals = fixed.selectExpr(*axes).selectExpr(*(f"coalesce(sum({product}), 0)" for product in products))
         background = np.array(totals.first())
-
-    equations = (
-        paired.selectExpr(
-            key,
-            "n_ratings",
-            f"coalesce(double({weight}), 0D) AS weight",
-            f"coalesce(double({target}), 0D) AS target",
-            *axes,
-        )
-        .groupBy(key)
-        .agg(
-            F.sum("n_ratings").alias("n_ratings"),
-            F.expr(f"array({', '.join(f'sum({product} * weight)' for product in products)}) AS triangle"),
-            F.expr(f"array({', '.join(f'sum(x{axis} * target)' for axis in range(rank))}) AS targets"),
-        )
-    )
+    terms = ["n_ratings", *(f"x{axis} * target" for axis in range(rank)), *(f"{each} * weight" for each in products)]
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            penalties = regularization * batch["n_ratings"].to_numpy()
-            vectors = _ridge(to_matrix(batch["triangle"]) + background, to_matrix(batch["targets"]), penalties)
+            vectors = solved(to_matrix(batch["equations"]), background, settings)
             yield batch.select([key, "n_ratings"]).append_column("factors", from_matrix(vectors))
 
-    return equations.mapInArrow(solve, f"{key} BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>")
-
-
-def _ridge(triangles: np.ndarray, targets: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Solve one system per row, given as the upper triangle of its symmetric matrix."""
-    rank = targets.shape[1]
-    position = np.empty((rank, rank), dtype=int)
-    rows, columns = np.triu_indices(rank)
-    position[rows, columns] = position[columns, rows] = np.arange(len(rows))
-    matrices = triangles.take(position, axis=1)
-    # Beside the entries that an absurd rating causes, the penalty would be lost and the matrix singular.
-    penalties = np.maximum(penalties, 1e-14 * np.trace(matrices, axis1=1, axis2=2))
-    matrices[:, range(rank), range(rank)] += penalties[:, None]
-    return np.linalg.solve(matrices, targets[:, :, None])[:, :, 0].astype(np.float32)
+    # Bringing a key's ratings together first makes its wide row of sums cross the network only once.
+    paired = hot.gather(pairs.join(fixed.select(other, "factors"), other), spread_by=other)
+    values = f"coalesce(double({weight}), 0D) AS weight", f"coalesce(double({target}), 0D) AS target"
+    return (
+        paired.selectExpr(key, "n_ratings", *values, *axes)
+        .groupBy(key)
+        .agg(F.sum("n_ratings").alias("n_ratings"), F.expr(f"array(sum({'), sum('.join(terms)})) AS equations"))
+        .mapInArrow(solve, f"{key} BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>")
+    )

@@ -1,149 +1,132 @@
-"""Fitting a model by alternating least squares.
+"""Fitting a model by alternating least squares, in the same way at every size.
 
-Spark ML's ALS is the faster way, once wide ids have 32-bit stand-ins. But it holds all ratings of a
-movie or user in one task and fails on a rating of absurd size. So the training set is measured first;
-where it breaks these limits, the same objective is fitted with joins and partial sums instead.
+The pairs are laid out once per side, in the :mod:`blocks` of their users and of their movies. A half round
+is one stage, in which every block of one side meets its mail; only vectors are shuffled anew. The number of
+blocks and the choice of hot ids decide where sums are added up, so they change only the rounding.
 """
 
-import logging
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import ENTITY, PAIR, both_sides, one_side, pair_totals, per_user_and_movie
-from reelmark.operators.skew import HotKeys, bucket_of, can_broadcast
-from reelmark.recommender.least_squares import repeated_solver
-from reelmark.recommender.model import Model, Settings
-from reelmark.session import concurrently
-from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path
-from reelmark.thresholds import LARGEST_PLAUSIBLE_RATING
+from reelmark.functions.arrow import to_matrix
+from reelmark.operators.ratings import OTHER_ID, PAIR, pair_totals
+from reelmark.operators.skew import HotKeys, bucket_of
+from reelmark.recommender.blocks import BACKGROUND, MAIL_SCHEMA, Block
+from reelmark.recommender.model import VECTORS_SCHEMA, Model, Settings
+from reelmark.session import concurrently, shuffle_partitions
+from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path, temporary_tables
 
-log = logging.getLogger(__name__)
+# A block holds about this many pairs at most, and more blocks than the second allows gain nothing.
+LARGEST_BLOCK = 1_000_000
+SMALLEST_BLOCK = 60_000
 
-# The ratings that one block of Spark ML's ALS is sized for.
-BLOCK_RATINGS = 5_000_000
-
-# Every task keeps a buffer for each pair of blocks, which limits their number.
-MAX_BLOCKS = 1_000
-
-# The joins take about twice the work. They win once one id holds the ratings of this many average blocks.
-_MAX_BLOCKS_PER_ID = 3
-
-# Below this many ratings per block, more blocks cost more than they gain.
-_SMALLEST_BLOCK = 100_000
-
-# Ids beyond this, and negative ones, are renumbered, in so many hash buckets at once.
-_LARGEST_INT = 2**31 - 1
-_RENUMBERING_BUCKETS = 4_096
+# The mail is stored after this many rounds, which bounds both the plan and what a lost executor costs.
+_ROUNDS_PER_PLAN = 5
 
 
 class TrainingSet:
-    """Ratings, counted and measured once for any number of fits.
+    """Ratings, totalled per pair once for any number of fits.
 
-    Every row is an observation, repeats included; no value may be null. The rows are read several
-    times, so they should come from a stored table.
+    Every row is an observation, repeats included, and is fitted as it stands; no value may be null.
     """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self.ratings = ratings.select(*PAIR, F.col("rating").cast("double"))
-        largest = F.max(F.abs("rating")).alias("largest")
-        counts = per_user_and_movie(self.ratings, F.count("*").alias("n_ratings"), largest)
-        self.entities, self._sizes = materialize_measured(
-            counts.withColumn("stand_in", _stand_in()),
-            n_ratings=F.expr("coalesce(sum(n_ratings) div 2, 0)"),
-            n_users=F.expr("count_if(side = 'user')"),
-            n_movies=F.expr("count_if(side = 'movie')"),
-            busiest=F.max("n_ratings"),
-            largest=F.max("largest"),
-            n_stand_ins=F.count("stand_in"),
-            last_stand_in=F.expr("coalesce(max(-stand_in), 0)"),
-        )
-
-    def fits_in_blocks(self) -> bool:
-        """Whether Spark ML's ALS can take these ratings and keep its tasks balanced."""
-        return (
-            0 < self._n_blocks() <= MAX_BLOCKS
-            and self._sizes["busiest"] <= _MAX_BLOCKS_PER_ID * self._sizes["n_ratings"] / self._n_blocks()
-            and self._sizes["largest"] <= LARGEST_PLAUSIBLE_RATING
-            and self._sizes["last_stand_in"] <= _LARGEST_INT
-        )
+        spark = ratings.sparkSession
+        pairs, measured = materialize_measured(pair_totals(ratings.select(*PAIR, F.col("rating").cast("double"))))
+        self._n_tasks = max(1, min(shuffle_partitions(spark), measured["n_rows"] // SMALLEST_BLOCK))
+        n_blocks = max(self._n_tasks, math.ceil(measured["n_rows"] / LARGEST_BLOCK))
+        hot = dict(zip(PAIR, concurrently(spark, *(partial(HotKeys.find, pairs, key) for key in PAIR))))
+        self._users, self._movies = (self._laid_out(pairs, key, hot, n_blocks) for key in PAIR)
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
-        if not self._sizes["n_ratings"]:
-            vectors = self.entities.withColumn("factors", F.array().cast("array<float>"))
-        elif self.fits_in_blocks():
-            vectors = self._fit_in_blocks(settings)
-        else:
-            log.info("fitting with joins, since blocks do not suit %s", self._sizes)
-            vectors = self._fit_with_joins(settings)
-        return Model(vectors.select(*ENTITY, "n_ratings", "factors"), settings)
-
-    def _n_blocks(self) -> int:
-        n_ratings, cores = self._sizes["n_ratings"], self.ratings.sparkSession.sparkContext.defaultParallelism
-        return max(math.ceil(n_ratings / BLOCK_RATINGS), min(cores, n_ratings // _SMALLEST_BLOCK, MAX_BLOCKS))
-
-    def _fit_in_blocks(self, settings: Settings) -> DataFrame:
-        slotted = self.ratings
-        for side in ("movie", "user"):
-            key = f"{side}_id"
-            stand_ins = one_side(self.entities, side).where("stand_in IS NOT NULL").select(key, "stand_in")
-            if can_broadcast(self._sizes["n_stand_ins"], len(stand_ins.columns)):
-                stand_ins = F.broadcast(stand_ins)
-            slotted = slotted.join(stand_ins, key, "left").withColumn(f"{side}_slot", _slot(key)).drop("stand_in")
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.implicit,
-            seed=settings.seed,
-            userCol="user_slot",
-            itemCol="movie_slot",
-            numUserBlocks=self._n_blocks(),
-            numItemBlocks=self._n_blocks(),
-        ).fit(slotted)
-        users, movies = fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("movie_id", "factors")
-        by_slot = both_sides(users, movies).withColumnRenamed("entity_id", "slot")
-        return self.entities.withColumn("slot", _slot("entity_id")).join(by_slot, ["side", "slot"])
-
-    def _fit_with_joins(self, settings: Settings) -> DataFrame:
-        pairs = materialize(pair_totals(self.ratings))
-        users_from, movies_from = concurrently(
-            pairs.sparkSession,
-            lambda: repeated_solver(pairs, self._sizes["n_movies"], HotKeys.find(pairs, "user_id"), settings),
-            lambda: repeated_solver(pairs, self._sizes["n_users"], HotKeys.find(pairs, "movie_id"), settings),
-        )
-        chance = ", ".join(f"float(hash({settings.seed}, {axis}, movie_id) / 2e9)" for axis in range(settings.rank))
-        movies = one_side(self.entities, "movie").withColumn("factors", F.expr(f"array({chance})"))
-        user_table, movie_table = LoopTable(), LoopTable()
+
+        def start(block: pa.Table) -> pa.Table:
+            movies = Block.unpacked(block["packed"][0])
+            return movies.mail(movies.first_vectors(settings), settings)
+
         # Starting from random movies lets an absurd rating inflate its user's vector, not the movie's.
-        users = user_table.replace(users_from(movies))
-        for _ in range(settings.iterations):
-            movies = movie_table.replace(movies_from(users))
-            users = user_table.replace(users_from(movies))
-        return both_sides(users, movies)
+        mail, table = self._by_block(self._movies).applyInArrow(start, MAIL_SCHEMA), LoopTable()
+        for half_round in range(1, 2 * settings.iterations):
+            if settings.implicit or half_round % (2 * _ROUNDS_PER_PLAN) == 0:
+                mail = table.replace(mail)
+            mail = self._answer(self._users if half_round % 2 else self._movies, mail, settings)
+        to_movies = table.replace(mail)
+        to_users = self._answer(self._movies, to_movies, settings)
+        users = self._vectors(self._users, "user", materialize(to_users) if settings.implicit else to_users, settings)
+        return Model(users.unionByName(self._vectors(self._movies, "movie", to_movies, settings)), settings)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self._n_tasks, "block").groupBy("block")
+
+    def _laid_out(self, pairs: DataFrame, key: str, hot: dict[str, HotKeys], n_blocks: int) -> DataFrame:
+        """One row per ``block`` of a side. Of a hot id's pairs it keeps only those with other hot ids."""
+        other = OTHER_ID[key]
+        is_hot, has_hot_partner = hot[key].matches(), hot[other].matches()
+        own = bucket_of([key], n_blocks).alias("block"), F.col(key).alias("id")
+        rows = pairs.where(has_hot_partner | ~is_hot).select(
+            *own,
+            F.col(other).alias("partner"),
+            bucket_of([other], n_blocks).cast("bigint").alias("partner_block"),
+            (has_hot_partner & ~is_hot).alias("is_lent"),
+            "n_ratings",
+            "rating_sum",
+        )
+        if hot[key]:
+            rows = rows.unionByName(pairs.where(is_hot).select(*own).distinct(), allowMissingColumns=True)
 
+        def pack(block: pa.Table) -> pa.Table:
+            return pa.table({"block": block["block"][:1], "packed": [Block.of(block, n_blocks).packed()]})
 
-def _stand_in() -> Column:
-    """A small negative number, unique on its side, for an id that is no 32-bit number from 0 up; else null.
+        return self._by_block(rows).applyInArrow(pack, "block INT, packed ARRAY<BINARY>")
 
-    The numbers may have gaps, so each bucket counts on its own.
-    """
-    needs_one, bucket = ~F.col("entity_id").between(0, _LARGEST_INT), bucket_of(["entity_id"], _RENUMBERING_BUCKETS)
-    in_bucket = F.row_number().over(Window.partitionBy("side", needs_one, bucket).orderBy("entity_id"))
-    return F.when(needs_one, -(in_bucket.cast("bigint") * _RENUMBERING_BUCKETS + bucket))
+    def _answer(self, blocks: DataFrame, mail: DataFrame, settings: Settings) -> DataFrame:
+        """The mail that a side sends once it is solved."""
+        background = _background(mail, settings)
 
+        def answer(stored: pa.Table, letters: pa.Table) -> pa.Table:
+            block = Block.unpacked(stored["packed"][0])
+            return block.mail(to_matrix(block.solve(letters, background, settings)["factors"]), settings)
 
-def _slot(key: str) -> Column:
-    """The number under which Spark ML knows an id.
+        return self._delivered(blocks, mail).applyInArrow(answer, MAIL_SCHEMA)
 
-    Spark's hash of one 32-bit integer is one-to-one, and keeps regularly spaced ids from sharing a block.
-    """
-    return F.hash(F.coalesce("stand_in", key).cast("int"))
+    def _vectors(self, blocks: DataFrame, side: str, mail: DataFrame, settings: Settings) -> DataFrame:
+        background = _background(mail, settings)
+
+        def solve(stored: pa.Table, letters: pa.Table) -> pa.Table:
+            vectors = Block.unpacked(stored["packed"][0]).solve(letters, background, settings)
+            return vectors.add_column(0, "side", pa.repeat(side, len(vectors)))
+
+        return self._delivered(blocks, mail).applyInArrow(solve, VECTORS_SCHEMA)
+
+    def _delivered(self, blocks: DataFrame, mail: DataFrame) -> PandasCogroupedOps:
+        # Fresh names keep Spark from confusing the many uses of the blocks in one plan, which share one shuffle.
+        anew = blocks.selectExpr("block AS block", "packed AS packed")
+        return self._by_block(anew).cogroup(self._by_block(mail.where(F.col("block") != BACKGROUND)))
+
+
+def _background(mail: DataFrame, settings: Settings) -> np.ndarray | float:
+    """What the unrated pairs add to every vector's equations in an implicit model (Hu, Koren and Volinsky, 2008)."""
+    if not settings.implicit:
+        return 0.0
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            triangle = sum(map(np.frombuffer, batch["numbers"].to_pylist()))
+            yield pa.record_batch({"entry": np.arange(len(triangle)), "share": triangle})
+
+    shares = mail.where(F.col("block") == BACKGROUND).mapInArrow(entries, "entry BIGINT, share DOUBLE")
+    return np.array([total for _, total in sorted(shares.groupBy("entry").sum("share").collect())])
 
 
 def train(ratings: DataFrame, path: str | None = None, settings: Settings = Settings()) -> Model:
     """Fit a model on the rows as they are and save it at ``path``, or in scratch space without one."""
-    return TrainingSet(ratings).fit(settings).save(path or scratch_path(ratings.sparkSession, "model"))
+    path = path or scratch_path(ratings.sparkSession, "model")
+    with temporary_tables(ratings.sparkSession):
+        return TrainingSet(ratings).fit(settings).save(path)

@@ -6,7 +6,7 @@ They differ in what they forgive, so jobs that use different readings count diff
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.functions.text import parse_decimal, parse_integer
+from reelmark.functions.text import parse_decimal, parse_integer, whole_part
 from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.sources.lines import field, first_reason, with_fields
 from reelmark.thresholds import HIGHEST_RATING, LOWEST_RATING
@@ -48,14 +48,22 @@ def parse_loose(lines: DataFrame) -> DataFrame:
     return _parse(lines, tab_fields(), F.size("fields") <= RATING, numbers)
 
 
-def parse_spaced(lines: DataFrame, with_user: bool = False) -> DataFrame:
-    """Accept white-space-separated lines with an integer ``movie_id`` and a decimal ``rating``.
+def parse_spaced(lines: DataFrame) -> DataFrame:
+    """Accept white-space-separated lines with an integer ``movie_id`` and a decimal ``rating``."""
+    return _parse_spaced(lines)
 
-    With ``with_user`` the line must also begin with an integer ``user_id``.
-    """
-    numbers = {"movie_id": parse_integer(field(MOVIE)), "rating": parse_decimal(field(RATING))}
-    if with_user:
-        numbers["user_id"] = parse_integer(field(USER))
+
+def parse_spaced_valid(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_spaced`, but an integer ``user_id`` must come first and the rating be on the scale."""
+    # The digits decide, because a double would round a hair beyond either end onto the scale.
+    whole, has_fraction = whole_part(field(RATING)), field(RATING).rlike(r"\.0*[1-9]")
+    off_scale = ~whole.between(LOWEST_RATING, HIGHEST_RATING - has_fraction.cast("int"))
+    parsed = _parse_spaced(lines, user_id=parse_integer(field(USER)))
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(off_scale, "out_of_range")))
+
+
+def _parse_spaced(lines: DataFrame, **more: Column) -> DataFrame:
+    numbers = {"movie_id": parse_integer(field(MOVIE)), "rating": parse_decimal(field(RATING)), **more}
     return _parse(lines, spaced_fields(), F.size("fields") <= RATING, numbers, "not_number")
 
 

@@ -5,9 +5,6 @@ HIGHEST_RATING = 5
 RATING_LEVELS = tuple(range(LOWEST_RATING, HIGHEST_RATING + 1))
 NEUTRAL_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
 
-# A larger number is no rating on any scale, but a time that a missing field shifted into its place.
-LARGEST_PLAUSIBLE_RATING = 1_000.0
-
 # A rating from this level upwards means that the user likes the movie.
 LIKED_FROM = 4
 

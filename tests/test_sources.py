@@ -32,6 +32,13 @@ def test_each_reading_forgives_its_own_faults(spark, tmp_path, parse):
     assert dict(parsed.select("line", "reason").collect()) == expected
 
 
+def test_a_valid_spaced_rating_is_judged_by_its_digits(spark, tmp_path):
+    on_scale, off_scale = ["1", "+05.000", "4.99"], ["0.99999999999999999999", "5.00000000000000000001", "-1", "6"]
+    lines = read_lines(spark, write_text(tmp_path / "r.txt", [f"1 2 {text}" for text in on_scale + off_scale]))
+    reasons = [row.reason for row in rating_lines.parse_spaced_valid(lines).collect()]
+    assert reasons == [None] * 3 + ["out_of_range"] * 4
+
+
 def test_folders_may_hold_compressed_files_and_odd_names(spark, tmp_path):
     write_text(tmp_path / "a 1+é%20.txt", ["first"])
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("sécond\r\n".encode()))

@@ -139,20 +139,11 @@ def shifted(tmp_path) -> str:
     return write_text(tmp_path / "shifted.txt", ["0 10 5", "0 20 1", "99\t10\t\t1672531200", *crowd])
 
 
-def test_a_time_read_as_a_rating_is_counted_but_not_learned(spark, shifted, catalog, out):
-    ranked = recommend.recommend_popular_movies(spark, shifted, catalog, str(out), user=99, candidate_above=2)
-    movie = ranked.where("movie_id = 10").first()
-    assert (movie.n_ratings, movie.own_rating, movie.prediction) == (61, 1672531200, pytest.approx(3, abs=0.5))
-    assert json.loads((out / "summary.json").read_text()) == {"n_implausible_ratings": 1}
-
-
-def test_learning_such_a_time_does_not_spoil_other_users(spark, shifted, catalog, out):
-    ranked = recommend.recommend_popular_movies(
-        spark, shifted, catalog, str(out), candidate_above=2, largest_rating=np.inf
-    )
-    predictions = dict(ranked.select("movie_id", "prediction").collect())
-    assert np.isfinite(list(predictions.values())).all()
-    assert [predictions[10], predictions[20]] == pytest.approx([5, 1], abs=1)
+def test_a_time_read_as_a_rating_rejects_its_line(spark, shifted, catalog, out):
+    ranked = recommend.recommend_popular_movies(spark, shifted, catalog, str(out), candidate_above=2)
+    own = sorted(ranked.where("own_rating IS NOT NULL").select("own_rating", "n_ratings", "prediction").collect())
+    assert own == [(1, 60, pytest.approx(1, abs=1)), (5, 60, pytest.approx(5, abs=1))]
+    assert read_rows(out / "rejected") == [("shifted.txt", "99\t10\t\t1672531200", "out_of_range", 1)]
 
 
 def test_recommendations_from_all_movies_come_as_lists_and_as_lines(spark, ratings, catalog, out):

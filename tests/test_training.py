@@ -1,24 +1,33 @@
-"""Fitting models in each of the three ways, against least squares in NumPy and held-out accuracy."""
+"""Fitting models in one block and in many, against least squares in NumPy and held-out accuracy."""
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelmark.operators import skew
 from reelmark.operators.ratings import valid_ratings
-from reelmark.recommender import training
+from reelmark.recommender import blocks, training
 from reelmark.recommender.model import Model, Settings
-from reelmark.recommender.training import TrainingSet, train
+from reelmark.recommender.training import train
 from tests.brute_force import assert_close_vectors, best_user_vector, grouped, rmse, valid_rows, vectors_of
+from tests.comparing import plan_of
 from tests.stops import stopped
 
 
-@pytest.fixture(params=["blocks", "broadcast joins", "salted joins"])
-def each_way(request, monkeypatch):
-    if request.param != "blocks":
-        monkeypatch.setattr(training, "MAX_BLOCKS", 0)
-    if request.param == "salted joins":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture
+def many_blocks(as_if_large, monkeypatch):
+    monkeypatch.setattr(training, "SMALLEST_BLOCK", 100)
+    monkeypatch.setattr(training, "LARGEST_BLOCK", 400)
+    monkeypatch.setattr(blocks, "_IDS_AT_ONCE", 7)
+
+
+@pytest.fixture(params=["one block", "many blocks and hot ids"])
+def each_way(request):
+    if request.param != "one block":
+        request.getfixturevalue("many_blocks")
 
 
 @pytest.mark.parametrize("implicit", [False, True])
@@ -48,15 +57,39 @@ def test_planted_tastes_are_recovered_on_unseen_pairs(spark, each_way):
     assert rmse((row.prediction for row in tested), (row.rating for row in tested)) < 0.1
 
 
-@pytest.mark.parametrize(
-    "movie, rating, fits",
-    [("id % 500", "3", True), ("if(id % 3 = 0, 7, id % 500)", "3", False), ("id % 500", "if(id = 0, 1e9, 3)", False)],
-    ids=["balanced", "hit movie", "absurd rating"],
-)
-def test_blocks_are_used_only_where_they_stay_balanced_and_solvable(spark, monkeypatch, movie, rating, fits):
-    monkeypatch.setattr(training, "BLOCK_RATINGS", 1_000)
-    ratings = spark.range(10_000).selectExpr("id div 7 AS user_id", f"{movie} AS movie_id", f"{rating} AS rating")
-    assert TrainingSet(ratings).fits_in_blocks() == fits
+def test_the_model_does_not_depend_on_the_layout(awkward, request):
+    def fitted() -> np.ndarray:
+        model = train(valid_ratings(awkward.ratings), settings=Settings(rank=3, iterations=6))
+        return np.array([row.factors for row in sorted(model.vectors.collect())])
+
+    in_one_block = fitted()
+    request.getfixturevalue("many_blocks")
+    assert np.allclose(fitted(), in_one_block, atol=1e-4)
+
+
+def test_a_hit_movie_swells_no_block_and_the_pairs_are_shuffled_once_per_side(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 200)
+    monkeypatch.setattr(training, "LARGEST_BLOCK", 1_000)
+    ratings = spark.range(12_000).selectExpr("id div 3 AS user_id", "if(id % 3 = 0, 7, id % 499) movie_id", "3 rating")
+    laid_out, plans = training.TrainingSet(ratings), []
+    packed = pa.concat_tables([laid_out._users.toArrow(), laid_out._movies.toArrow()])["packed"]
+    assert max(len(blocks.Block.unpacked(block).owner) for block in packed) < 1_300
+
+    def run_and_keep_plan(table, mail):
+        mail.collect()
+        plans.append(plan_of(mail).split("Initial Plan")[0])
+        return mail
+
+    monkeypatch.setattr(training.LoopTable, "replace", run_and_keep_plan)
+    laid_out.fit(Settings(iterations=3))
+    assert plans[0].count("FlatMapGroupsInArrow") == 3 and plans[0].count("ReusedExchange") == 4
+
+
+def test_an_absurd_rating_is_fitted_as_it_stands_and_spoils_no_other_user(spark):
+    crowd = spark.range(300).selectExpr("id div 5 AS user_id", "id % 5 AS movie_id", "1 + (id + id div 5) % 5 rating")
+    absurd = spark.sql("SELECT 99L AS user_id, 0L AS movie_id, 1672531200L AS rating")
+    scored = train(crowd.union(absurd)).score(crowd.where("user_id = 0").union(absurd)).collect()
+    assert [row.prediction for row in scored] == pytest.approx([row.rating for row in scored], rel=0.05, abs=1)
 
 
 def test_no_two_ids_share_a_vector_even_where_random_32_bit_numbers_would_collide(spark):
