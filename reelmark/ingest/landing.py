@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import not_among, summed
 from reelmark.session import concurrently
 from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
-from reelmark.sources.lines import accepted, file_names, quarantine, read_lines, rejected, stored_rows
+from reelmark.sources.lines import accepted, file_names, quarantine, read_lines, rejected, root_folder, stored_rows
 from reelmark.sources.rating_lines import parse_valid
-from reelmark.storage.commits import Store
-from reelmark.storage.scratch import write_table
+from reelmark.storage.commits import KeyedTable, Store
+from reelmark.storage.scratch import materialize
 
 LEDGER_SCHEMA = (
     "file_name STRING, n_lines BIGINT, n_rejected BIGINT, n_repeated BIGINT, n_loaded BIGINT, table_rows BIGINT"
@@ -19,20 +18,29 @@ LEDGER_SCHEMA = (
 def load_new_files(spark: SparkSession, landing: str, store_path: str, files_per_commit: int = 1_000) -> DataFrame:
     """Load the files that the ledger does not list yet, in order of their names, and return the ledger.
 
-    A commit adds to the tables ``ratings``, ``rejected`` and ``ledger`` at once, so after a stop a file
-    is either finished or untouched. A rating that several files hold is credited to the first.
+    A file is named by its path below the landing folder, and the ledger also keeps that folder, so files
+    of one name in different places are each loaded. A commit adds to the tables ``ratings``, ``rejected``
+    and ``ledger`` at once, so after a stop a file is either finished or untouched. A rating that several
+    files hold is credited to the first.
     """
-    store = Store(spark, store_path)
+    store, root = Store(spark, store_path), root_folder(spark, landing)
     while True:
-        waiting = file_names(spark, landing).join(store.appended("ledger", LEDGER_SCHEMA), "file_name", "left_anti")
-        names = [row.file_name for row in waiting.orderBy("file_name").take(files_per_commit)]
+        ledger = store.appended("ledger", f"{LEDGER_SCHEMA}, root STRING")
+        finished = ledger.select(F.concat_ws("/", "root", "file_name").alias("path"))
+        landed = file_names(spark, landing).withColumn("path", F.concat_ws("/", F.lit(root), "file_name"))
+        waiting = landed.join(finished, "path", "left_anti").orderBy("file_name")
+        names = [row.file_name for row in waiting.take(files_per_commit)]
         if names:
-            _commit_files(store, names, read_lines(spark, landing).drop("line_id"))
+            with store.commit("files") as commit:
+                added = _load_files(store, names, read_lines(spark, landing).drop("line_id"), commit)
+                added.withColumn("root", F.lit(root)).write.parquet(f"{commit}/ledger")
         if len(names) < files_per_commit:
             return store.appended("ledger", LEDGER_SCHEMA)
 
 
-def _commit_files(store: Store, names: list[str], lines: DataFrame) -> None:
+def _load_files(store: Store, names: list[str], lines: DataFrame, commit: str) -> DataFrame:
+    """Write the new ratings and the rejected lines of some files, and return their rows of the ledger."""
+    table = KeyedTable(store, "ratings", RATINGS_SCHEMA, RATING_COLUMNS)
     rows = stored_rows(parse_valid(lines.where(F.col("file_name").isin(names))), *RATING_COLUMNS)
     # A file's number in place of its name keeps the large aggregate in a hash table.
     files = store.spark.range(1).select(F.posexplode(F.lit(names)).alias("file_no", "file_name"))
@@ -42,19 +50,15 @@ def _commit_files(store: Store, names: list[str], lines: DataFrame) -> None:
         .groupBy(*RATING_COLUMNS)
         .agg(F.get(F.lit(names), F.min("file_no")).alias("file_name"))
     )
-    with store.commit("files") as commit:
-        loaded, _ = concurrently(
-            store.spark,
-            lambda: write_table(not_among(first_seen, store.appended("ratings", RATINGS_SCHEMA)), f"{commit}/ratings"),
-            lambda: quarantine(rejected(rows), commit),
-        )
-        _ledger_rows(files, rows, loaded, store.appended("ledger", LEDGER_SCHEMA)).write.parquet(f"{commit}/ledger")
+    loaded = materialize(first_seen.join(table.lookup(first_seen), list(RATING_COLUMNS), "left_anti"))
+    concurrently(store.spark, lambda: table.upsert(loaded, commit), lambda: quarantine(rejected(rows), commit))
+    return _ledger_rows(files, rows, loaded, store.newest("ledger", LEDGER_SCHEMA))
 
 
 def _ledger_rows(files: DataFrame, rows: DataFrame, loaded: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row for each file of a commit, even one without lines. The window holds just these."""
     read = rows.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_rejected"))
-    rows_before = ledger.select(*summed("n_loaded")).scalar()
+    rows_before = ledger.selectExpr("coalesce(max(table_rows), 0)").scalar()
     return (
         files.join(read, "file_name", "left")
         .join(loaded.groupBy("file_name").agg(F.count("*").alias("n_loaded")), "file_name", "left")

@@ -4,18 +4,22 @@ A load commits its table and its ``rejected`` lines together, as a new version i
 get the last complete version, so a failed load changes nothing and a repeated one changes no row.
 """
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmark.errors import DataError
 from reelmark.functions.dates import parse_catalog_date
 from reelmark.functions.text import has_content
 from reelmark.operators.catalog import genre_names
 from reelmark.session import concurrently
 from reelmark.sources.catalog_lines import delivered_movies, parse_genres, parse_movies
-from reelmark.sources.dataset import RATING_COLUMNS, Dataset
+from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA, Dataset
 from reelmark.sources.lines import REJECTED_SCHEMA, accepted, quarantine, read_lines, rejected, stored_rows
 from reelmark.sources.rater_lines import PROFILE_FIELDS, delivered_raters, parse_raters
 from reelmark.sources.rating_lines import parse_valid
+from reelmark.sources.rating_records import parse_csv, parse_json
 from reelmark.storage.commits import Store
 from reelmark.storage.files import publishing, write_summary
 from reelmark.storage.scratch import write_measured
@@ -42,6 +46,35 @@ def load_ratings(spark: SparkSession, ratings_path: str, store_path: str, strict
     return rows.selectExpr("line_id", "coalesce(reason, 'ok') AS status", "n_fields", *RATING_COLUMNS)
 
 
+def load_rating_records(
+    spark: SparkSession, store_path: str, csv: str = "", json: str = "", strict: bool = False
+) -> DataFrame:
+    """Load the CSV files at one path and the JSON files at another into the table ``ratings``.
+
+    Rejected records keep those of their values that could be read. Returns every record as it was
+    stored, with its ``file_format`` and ``status``: ``ok`` or why not.
+    """
+    deliveries = [("csv", csv, parse_csv), ("json", json, parse_json)]
+    if not (csv or json):
+        raise DataError("a path of CSV or of JSON files is needed")
+    store, columns = Store(spark, store_path), ["file_format", *RATING_COLUMNS]
+    with store.commit("load") as commit:
+        parsed = (
+            stored_rows(parse(read_lines(spark, path)), F.lit(name).alias("file_format"), *RATING_COLUMNS)
+            for name, path, parse in deliveries
+            if path
+        )
+        rows = functools.reduce(DataFrame.unionByName, parsed)
+        concurrently(
+            spark,
+            lambda: quarantine(rejected(rows, *columns), commit, strict),
+            lambda: accepted(rows).select(*columns).write.parquet(f"{commit}/ratings"),
+        )
+    schema = f"file_format STRING, {RATINGS_SCHEMA}, reason STRING"
+    stored = store.newest("ratings", schema).unionByName(store.newest("rejected", schema))
+    return stored.selectExpr(*columns, "coalesce(reason, 'ok') AS status")
+
+
 def load_catalog(
     spark: SparkSession, catalog_path: str, genres: DataFrame, store_path: str, strict: bool = False
 ) -> DataFrame:

@@ -4,10 +4,14 @@ Every parser keeps its input rows and adds the parsed fields and a ``reason``, w
 accepted line and otherwise says what is wrong with it.
 """
 
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.errors import RejectedLinesError
+from reelmark.storage.files import locate, qualified
 from reelmark.storage.scratch import materialize
 
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line STRING"
@@ -17,8 +21,9 @@ REJECTED_SCHEMA = "file_name STRING, line STRING, reason STRING, n_lines BIGINT"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines at a local or cluster path, as ``line_id``, ``file_name`` and ``line``.
 
-    A path ending in ``.parquet`` is an archived delivery with these columns. Any other path is a
-    UTF-8 text file, a folder of them or a pattern. Either way ``line_id`` ascends down each file.
+    A path ending in ``.parquet`` is an archived delivery with these columns. Any other path is a UTF-8 text
+    file, a tree of them or a pattern, and a file's name is its path below :func:`root_folder`. Either way
+    ``line_id`` ascends down each file.
     """
     if _is_archive(path):
         archive = spark.read.schema(LINES_SCHEMA).parquet(path)
@@ -27,23 +32,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     position = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
     )
-    return spark.read.text(path).select(position.alias("line_id"), *text_file_columns())
+    files = spark.read.text(path, recursiveFileLookup=True)
+    return files.select(position.alias("line_id"), *text_file_columns(spark, path))
 
 
 def file_names(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file_name`` that :func:`read_lines` gives. Text files are only listed, not read."""
     if _is_archive(path):
         return read_lines(spark, path).select("file_name").distinct()
-    return spark.read.format("binaryFile").load(path).select(text_file_columns()[0]).distinct()
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select(text_file_columns(spark, path)[0]).distinct()
+
+
+def root_folder(spark: SparkSession, path: str) -> str:
+    """The deepest folder that holds all files which a path or pattern can ever name."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    file_system, located = locate(spark, fixed)
+    return qualified(spark, posixpath.join(fixed, "..") if file_system.isFile(located) else fixed).rstrip("/")
 
 
 def _is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def text_file_columns() -> tuple[Column, Column]:
-    """``file_name`` and ``line`` of a batch or streaming scan of text files."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+def text_file_columns(spark: SparkSession, path: str) -> tuple[Column, Column]:
+    """``file_name`` and ``line`` of a batch or streaming scan of the text files at ``path``."""
+    depth = len(re.split("/+", root_folder(spark, path)))
+    below_root = F.regexp_replace("_metadata.file_path", rf"\A([^/]*/+){{{depth}}}", "")
+    encoded_name = F.replace(below_root, F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("line")
 
 
@@ -73,9 +89,9 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame, *columns: str) -> DataFrame:
     """The unreadable lines, unchanged, with their file, the reason and how many lines a row stands for."""
-    return parsed.where("reason IS NOT NULL").selectExpr("file_name", "line", "reason", "1L AS n_lines")
+    return parsed.where("reason IS NOT NULL").selectExpr("file_name", "line", "reason", "1L AS n_lines", *columns)
 
 
 def last_line_per_id(parsed: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -23,7 +23,7 @@ def read_feed(spark: SparkSession, landing: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, landing: str, line_end: str = "") -> DataFrame:
     """``file_name`` and ``line`` of text files as they land. Without ``line_end``, any usual one counts."""
     files = spark.readStream.text(landing, lineSep=line_end or None, recursiveFileLookup=True)
-    return files.select(*text_file_columns())
+    return files.select(*text_file_columns(spark, landing))
 
 
 def commit_each_batch(

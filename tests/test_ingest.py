@@ -92,6 +92,43 @@ def test_landed_files_are_loaded_once_across_stops(spark, tmp_path, store, after
     assert store.appended("rejected", REJECTED_SCHEMA).collect() == [("a.txt", "x", "field_count", 1)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*", "/day?/part-*"])
+def test_files_of_one_name_in_different_folders_are_each_loaded_once(spark, tmp_path, store, pattern):
+    folder = tmp_path / "landing zone"
+    for day in (1, 2):
+        write_text(folder / f"day{day}" / "part-0.txt", [f"{day}\t1\t1\t1"])
+    with stopped(skip=1):
+        landing.load_new_files(spark, f"{folder}{pattern}", store.path, files_per_commit=1)
+    write_text(folder / "day3" / "part-0.txt", ["3\t1\t1\t1"])
+    ledger = landing.load_new_files(spark, f"{folder}{pattern}", store.path)
+    assert sorted(ledger.collect()) == [(f"day{day}/part-0.txt", 1, 0, 0, 1, day) for day in (1, 2, 3)]
+
+    write_text(folder / "day4" / "part-0.txt", ["4\t1\t1\t1"])
+    for day in (3, 4):
+        ledger = landing.load_new_files(spark, str(folder / f"day{day}"), store.path)
+    assert sorted(row.table_rows for row in ledger.collect()) == [1, 2, 3, 4]
+
+
+def test_records_are_loaded_by_the_names_of_their_fields(spark, tmp_path, store):
+    good, header = f"{2**63 - 1},2,3,4", "user_id,movie_id,rating,rated_at"
+    bad_csv = {"1,,3,4": "missing_value", "1,2,9,4": "out_of_range", "1,2,3.5,4": "not_integer", "": "blank"}
+    bad_csv |= {"1,2,3": "field_count", '1,2,3,"4': "malformed", f"1,2,{2**40},4": "out_of_range"}
+    bad_json = {'{"rating": 1}': "missing_value", '{"rating": 1.5}': "not_integer", "{": "malformed", "7": "malformed"}
+    write_text(tmp_path / "csv" / "a.csv", [header, good, *bad_csv, good])
+    write_text(tmp_path / "csv" / "b.csv", ['\ufeffRating,note,"rated_at",movie_id,user_id', '5,"a, ""b""",6,"7",8'])
+    write_text(tmp_path / "r.json", ['{"rated_at": 1, "x": [], "rating": 2, "movie_id": 3, "user_id": 4}', *bad_json])
+    paths = {"csv": str(tmp_path / "csv"), "json": str(tmp_path / "r.json")}
+
+    with pytest.raises(RejectedLinesError):
+        loads.load_rating_records(spark, store.path, **paths, strict=True)
+    assert not store.commits()
+    records = loads.load_rating_records(spark, store.path, **paths).collect()
+    loaded = [(4, 3, 2, 1), (8, 7, 5, 6), *[(2**63 - 1, 2, 3, 4)] * 2]
+    assert sorted(store.newest("ratings", RATINGS_SCHEMA).collect()) == loaded
+    assert dict(store.newest("rejected", REJECTED_SCHEMA).select("line", "reason").collect()) == bad_csv | bad_json
+    assert len(records) == 15 and ("csv", 1, None, 3, 4, "missing_value") in records
+
+
 def test_a_landed_archive_without_lines_is_finished_too(spark, tmp_path, store):
     (tmp_path / "none.txt.gz").write_bytes(gzip.compress(b""))
     ledger = landing.load_new_files(spark, str(tmp_path / "*.gz"), store.path, files_per_commit=1)
