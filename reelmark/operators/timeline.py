@@ -125,6 +125,12 @@ def activity_slots(ratings: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def merged_slots(activity: DataFrame) -> DataFrame:
+    """The :func:`activity_slots` of several batches, with one row per user, movie and slot again."""
+    times = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    return activity.groupBy(*PAIR, "slot").agg(*summed("n_ratings", "rating_sum"), *times)
+
+
 def sittings(activity: DataFrame, gap_seconds: int) -> DataFrame:
     """Group :func:`activity_slots` into sittings, which a pause of over ``gap_seconds`` ends.
 

@@ -1,10 +1,13 @@
-"""Live totals, kept in Spark's state store and published after each micro-batch.
+"""Live totals, published after each micro-batch.
+
+Totals with many keys are keyed tables of the job's store. A batch is totalled on its own and added to just
+the rows that it touches, so it shuffles nothing that it did not bring or change.
 
 None of them uses a watermark. A rating counts however late it comes, and a single row dated in the
 future would move a watermark past rows that are on time.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,19 +15,25 @@ from reelmark.analytics.movies import worst_rated
 from reelmark.functions.dates import SECONDS_PER_DAY, period_number, utc_day
 from reelmark.operators.catalog import movie_genres, with_titles
 from reelmark.operators.ranking import top_n_per_group
-from reelmark.operators.ratings import count_and_sum, dated_ratings, mean_rating, movie_totals, summed
+from reelmark.operators.ratings import PAIR, count_and_sum, dated_ratings, mean_rating, movie_totals
+from reelmark.session import concurrently
 from reelmark.sources.lines import accepted, rejected
 from reelmark.sources.rating_lines import parse_valid
+from reelmark.storage.buckets import write_buckets
 from reelmark.storage.commits import KeyedTable, Store
-from reelmark.storage.scratch import materialize, write_table
+from reelmark.storage.scratch import materialize, scratch_path
 from reelmark.streaming.runtime import commit_each_batch, read_feed, read_landing_lines, side_output
 from reelmark.thresholds import POPULAR_ABOVE
 
 HISTOGRAM_SCHEMA = "rating INT, n_ratings BIGINT, rating_share DOUBLE"
 WORST_SCHEMA = "place INT, movie_id BIGINT, title STRING, n_ratings BIGINT, avg_rating DOUBLE"
-DAILY_GENRES_SCHEMA = "rated_day DATE, genre STRING, n_ratings BIGINT, avg_rating DOUBLE"
 TRENDING_SCHEMA = "last_day DATE, place INT, movie_id BIGINT, title STRING, n_raters BIGINT"
 
+_MOVIE_TOTALS_SCHEMA = "movie_id BIGINT, n_ratings BIGINT, rating_sum BIGINT"
+_DAILY_GENRES_SCHEMA = "rated_day DATE, genre STRING, n_ratings BIGINT, rating_sum BIGINT"
+_RATED_DAYS_SCHEMA = "user_id BIGINT, movie_id BIGINT, days ARRAY<DATE>"
+_PERIOD_RATERS_SCHEMA = "last_day DATE, movie_id BIGINT, n_raters BIGINT"
+
 
 def start_histogram(
     spark: SparkSession, landing: str, output: str, line_end: str = "", once: bool = False
@@ -59,24 +68,21 @@ def start_worst_movies(
 ) -> list[StreamingQuery]:
     """Keep the list of the lowest-rated popular movies current, over the stored ratings and the feed.
 
-    The totals of ``ratings`` are stored at the first start. The state holds one row per fed movie.
+    The totals of ``ratings`` are stored at the first start. Any movie can enter the list when a listed one
+    improves, so the list comes from a scan of all totals, in which each task keeps only its lowest.
     """
     store = Store(ratings.sparkSession, output)
+    totals = KeyedTable(store, "totals", _MOVIE_TOTALS_SCHEMA, ("movie_id",))
 
-    def publish(totals: DataFrame, commit: str) -> None:
-        worst_rated(totals, movies, n, popular_above).write.parquet(f"{commit}/worst")
+    def add(batch: DataFrame, commit: str) -> None:
+        changed = totals.upsert(totals.added(movie_totals(batch).drop("avg_rating")), commit)
+        current = totals.read_with(changed).withColumn("avg_rating", mean_rating())
+        worst_rated(current, movies, n, popular_above).write.parquet(f"{commit}/worst")
 
     if not store.commits():
         with store.commit("start") as first:
-            publish(write_table(movie_totals(ratings), f"{first}/totals"), first)
-    fed = movie_totals(read_feed(store.spark, landing))
-    stored = store.spark.read.schema(fed.schema).parquet(f"{store.commits()[0]}/totals")
-
-    def publish_with_stored(totals: DataFrame, commit: str) -> None:
-        both = totals.unionByName(stored).groupBy("movie_id").agg(*summed("n_ratings", "rating_sum"))
-        publish(both.withColumn("avg_rating", mean_rating()), commit)
-
-    return [commit_each_batch(fed, store, publish_with_stored, once, "complete")]
+            add(ratings, first)
+    return [commit_each_batch(read_feed(store.spark, landing), store, add, once)]
 
 
 def worst_movies(spark: SparkSession, output: str) -> DataFrame:
@@ -94,33 +100,35 @@ def start_daily_genres(
 ) -> list[StreamingQuery]:
     """Keep count and mean per UTC day and genre; ratings that arrive too late go to ``late``.
 
-    Lateness is judged from each row's own times, so batching cannot change it. The state holds one
-    row per day and genre.
+    Lateness is judged from each row's own times, so batching cannot change it. A batch is totalled by movie
+    and day before it meets the catalogue, which is bucketed once, so a hit movie is only a few rows there.
     """
-    table = _daily_genres(movies.sparkSession, output)
-    fed = dated_ratings(read_feed(movies.sparkSession, landing))
+    spark = movies.sparkSession
+    table = _daily_genres(spark, output)
+    listed = movie_genres(movies, genres).select("movie_id", "genre")
+    catalog = write_buckets(listed, scratch_path(spark, "genres"), ["movie_id"])
+
+    def add(batch: DataFrame, commit: str) -> None:
+        per_movie = batch.groupBy("movie_id", utc_day(F.col("rated_at")).alias("rated_day")).agg(*count_and_sum())
+        per_genre = per_movie.dropna(subset="rated_day").join(catalog, "movie_id").drop("movie_id")
+        table.upsert(table.added(per_genre), commit)
+
+    fed = dated_ratings(read_feed(spark, landing))
     last_second_before_arrival = period_number(F.unix_micros("arrived_at") - 1, 1_000_000)
     is_late = F.col("rated_at") <= last_second_before_arrival - max_delay_seconds
-    days = (
-        fed.where(~is_late)
-        .join(materialize(movie_genres(movies, genres).select("movie_id", "genre")), "movie_id")
-        .groupBy(utc_day(F.col("rated_at")).alias("rated_day"), "genre")
-        .agg(*count_and_sum())
-        .withColumn("avg_rating", mean_rating())
-    )
     return [
-        commit_each_batch(days, table.store, table.upsert, once, "update"),
+        commit_each_batch(fed.where(~is_late), table.store, add, once),
         side_output(fed.where(is_late), output, "late", once),
     ]
 
 
 def daily_genres(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`start_daily_genres` keeps."""
-    return _daily_genres(spark, output).read()
+    return _daily_genres(spark, output).read().withColumn("avg_rating", mean_rating()).drop("rating_sum")
 
 
 def _daily_genres(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(Store(spark, output), "days", DAILY_GENRES_SCHEMA, ("rated_day", "genre"))
+    return KeyedTable(Store(spark, output), "days", _DAILY_GENRES_SCHEMA, ("rated_day", "genre"))
 
 
 def start_trending(
@@ -128,22 +136,32 @@ def start_trending(
 ) -> list[StreamingQuery]:
     """Keep the ``n`` movies with the most distinct raters for every sliding period of UTC days.
 
-    The state remembers each user, movie and period, keyed by all three, so a hit movie is spread over
-    all partitions. Counts only grow, so a period's new list is found among its old list and the
-    counts that a batch raised; only lists that change are written.
+    One row per user and movie remembers its days, so a hit movie is spread over all buckets. A batch adds
+    a rater to the periods that those days did not reach before. Counts only grow, so a period's new list
+    is found among its old list and the counts that the batch raised; only lists that change are written.
     """
-    table = _trending(movies.sparkSession, output)
-    raters = (
-        dated_ratings(read_feed(movies.sparkSession, landing))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(period_days - 1))))
-        .select(F.date_add(utc_day(F.col("rated_at")), "days_later").alias("last_day"), "movie_id", "user_id")
-        .dropDuplicates()
-        .groupBy("last_day", "movie_id")
-        .agg(F.count("*").alias("n_raters"))
-    )
+    spark = movies.sparkSession
+    catalog = write_buckets(movies.select("movie_id", "title"), scratch_path(spark, "titles"), ["movie_id"])
+    lists = _trending(spark, output)
+    pairs = KeyedTable(lists.store, "days", _RATED_DAYS_SCHEMA, tuple(PAIR))
+    raters = KeyedTable(lists.store, "raters", _PERIOD_RATERS_SCHEMA, ("last_day", "movie_id"))
+
+    def periods(days: str) -> Column:
+        return F.flatten(F.transform(days, lambda day: F.array(*(day + later for later in range(period_days)))))
+
+    def add(batch: DataFrame, commit: str) -> None:
+        fed = batch.groupBy(*PAIR).agg(F.collect_set(utc_day(F.col("rated_at"))).alias("fed_days"))
+        both = materialize(fed.join(pairs.lookup(fed), PAIR, "left").withColumn("days", F.coalesce("days", F.array())))
+        reached = F.explode(F.array_except(periods("fed_days"), periods("days"))).alias("last_day")
+        newcomers = both.select(reached, "movie_id", F.lit(1).alias("n_raters"))
+        concurrently(
+            spark,
+            lambda: pairs.upsert(both.withColumn("days", F.array_union("days", "fed_days")), commit),
+            lambda: publish(raters.upsert(raters.added(newcomers), commit), commit),
+        )
 
     def publish(raised: DataFrame, commit: str) -> None:
-        listed = table.read().select(*raised.columns, F.lit(False).alias("is_raised"))
+        listed = lists.lookup(raised).select(*raised.columns, F.lit(False).alias("is_raised"))
         contenders = (
             raised.withColumn("is_raised", F.lit(True))
             .unionByName(listed)
@@ -152,9 +170,9 @@ def start_trending(
         )
         top = top_n_per_group(contenders, ["last_day"], n, [F.desc("n_raters"), "movie_id"])
         changed = top.withColumn("has_changed", F.max("is_raised").over(Window.partitionBy("last_day")))
-        table.upsert(with_titles(changed.where("has_changed"), movies), commit)
+        lists.upsert(with_titles(changed.where("has_changed"), catalog), commit)
 
-    return [commit_each_batch(raters, table.store, publish, once, "update")]
+    return [commit_each_batch(dated_ratings(read_feed(spark, landing)), lists.store, add, once)]
 
 
 def trending(spark: SparkSession, output: str) -> DataFrame:

@@ -1,56 +1,67 @@
 """Live tables about users: their sittings and their profiles.
 
-Any earlier row of a user can matter again when a late one arrives. So each batch is added, in
-reduced form, to a stored log, and the users that it touches are worked out anew from their part of
-that log. Unlike per-user state in an executor, this stays spread out for a robot account.
+A late row can change what earlier rows meant, so those are kept in reduced form, in keyed tables. Their keys
+are finer than a user, which keeps a robot account spread out, and a batch fetches only the keys that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmark.functions.dates import period_number
+from reelmark.ingest.merges import current_ratings, merged_pairs
 from reelmark.operators.ranking import top_n_per_group
-from reelmark.operators.ratings import dated_ratings, latest_ratings, valid_ratings
-from reelmark.operators.skew import reshuffled
-from reelmark.operators.timeline import activity_slots, sittings
-from reelmark.session import concurrently
-from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
+from reelmark.operators.ratings import PAIR, dated_ratings, mean_rating, summed
+from reelmark.operators.timeline import activity_slots, merged_slots, sittings
+from reelmark.sources.dataset import RATING_COLUMNS
 from reelmark.storage.commits import KeyedTable, Store
+from reelmark.storage.scratch import materialize
 from reelmark.streaming.runtime import commit_each_batch, read_feed
 from reelmark.thresholds import ACTIVE_FROM
 
 SESSIONS_SCHEMA = (
     "user_id BIGINT, started_at BIGINT, ended_at BIGINT, n_ratings BIGINT, n_movies BIGINT, avg_rating DOUBLE"
 )
-PROFILES_SCHEMA = "user_id BIGINT, n_movies BIGINT, avg_rating DOUBLE, is_active BOOLEAN, recent_movies ARRAY<BIGINT>"
 
+_PROFILES_SCHEMA = (
+    "user_id BIGINT, n_movies BIGINT, rating_sum BIGINT, is_active BOOLEAN, "
+    "recent ARRAY<STRUCT<movie_id: BIGINT, rated_at: BIGINT>>"
+)
 _ACTIVITY_SCHEMA = (
     "user_id BIGINT, movie_id BIGINT, slot BIGINT, n_ratings BIGINT, rating_sum BIGINT, first_at BIGINT, last_at BIGINT"
 )
 
 
-def _of_same_users(log: DataFrame, batch: DataFrame) -> DataFrame:
-    return log.join(reshuffled(batch.select("user_id").distinct()), "user_id", "left_semi")
-
-
 def start_sessions(
     spark: SparkSession, landing: str, output: str, gap_seconds: int = 1_800, once: bool = False
 ) -> list[StreamingQuery]:
     """Keep each user's sittings, which a pause of over ``gap_seconds`` ends. A late row can join two."""
     table = _sessions(spark, output)
+    activity = KeyedTable(table.store, "activity", _ACTIVITY_SCHEMA, ("user_id", "slot"))
 
     def update(batch: DataFrame, commit: str) -> None:
-        added = activity_slots(batch, gap_seconds)
-        earlier = _of_same_users(table.store.appended("activity", _ACTIVITY_SCHEMA), batch)
-        concurrently(
-            spark,
-            lambda: added.write.parquet(f"{commit}/activity"),
-            lambda: table.upsert(sittings(earlier.unionByName(added), gap_seconds), commit),
-        )
+        added = materialize(activity_slots(batch, gap_seconds))
+        known = materialize(_marked_if_near(table.lookup(added), added, gap_seconds))
+        reopened = known.where("is_near").select("user_id", _slots_of_sitting(gap_seconds))
+        earlier = activity.lookup(reopened.unionByName(added.select(*activity.key)))
+        together = activity.upsert(merged_slots(earlier.unionByName(added)), commit)
+        table.upsert(sittings(together, gap_seconds).unionByName(known.where("NOT is_near").drop("is_near")), commit)
 
     return [commit_each_batch(dated_ratings(read_feed(spark, landing)), table.store, update, once)]
 
 
+def _slots_of_sitting(gap_seconds: int, margin: int = 0) -> Column:
+    first, last = (period_number(F.col(time), gap_seconds) for time in ("started_at", "ended_at"))
+    return F.explode(F.sequence(first - margin, last + margin)).alias("slot")
+
+
+def _marked_if_near(stored: DataFrame, added: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sittings with ``is_near``: whether added activity lies in or beside their slots and so may join them."""
+    around = stored.select("user_id", "started_at", _slots_of_sitting(gap_seconds, margin=1))
+    near = around.join(added, ["user_id", "slot"], "left_semi").selectExpr("user_id", "started_at", "true AS is_near")
+    return stored.join(near.distinct(), ["user_id", "started_at"], "left").fillna({"is_near": False})
+
+
 def sessions(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`start_sessions` keeps, open sittings included."""
     return _sessions(spark, output).read()
@@ -68,35 +79,41 @@ def start_profiles(
     active_from: int = ACTIVE_FROM,
     once: bool = False,
 ) -> list[StreamingQuery]:
-    """Keep each user's number of movies, mean and newest movies, over their latest rating of each movie."""
+    """Keep each user's number of movies, mean and newest movies, over their latest rating of each movie.
+
+    A pair's time never goes back, so the newest movies are among those listed before and those of the batch.
+    """
     table = _profiles(spark, output)
+    votes = current_ratings(table.store)
 
     def update(batch: DataFrame, commit: str) -> None:
-        earlier = _of_same_users(table.store.appended("ratings", RATINGS_SCHEMA), batch)
-        latest = latest_ratings(earlier.unionByName(batch))
-        concurrently(
-            spark,
-            lambda: latest_ratings(batch).write.parquet(f"{commit}/ratings"),
-            lambda: table.upsert(_describe_users(latest, n_recent, active_from), commit),
-        )
+        changed = votes.upsert(merged_pairs(votes, batch), commit)
+        table.upsert(_updated_profiles(materialize(table.lookup(changed)), changed, n_recent, active_from), commit)
 
-    fed = valid_ratings(read_feed(spark, landing)).select(*RATING_COLUMNS)
-    return [commit_each_batch(fed, table.store, update, once)]
+    return [commit_each_batch(read_feed(spark, landing).select(*RATING_COLUMNS), table.store, update, once)]
 
 
-def _describe_users(latest: DataFrame, n_recent: int, active_from: int) -> DataFrame:
-    newest = top_n_per_group(latest, ["user_id"], n_recent, [F.desc("rated_at"), "movie_id"])
+def _updated_profiles(before: DataFrame, changed: DataFrame, n_recent: int, active_from: int) -> DataFrame:
+    differences = changed.selectExpr(
+        "user_id", "int(old_rating IS NULL) AS n_movies", "rating - coalesce(old_rating, 0) AS rating_sum"
+    )
+    both = before.select(*differences.columns).unionByName(differences)
+    totals = both.groupBy("user_id").agg(*summed("n_movies", "rating_sum"))
+
+    listed = before.select("user_id", F.inline("recent")).unionByName(changed.select(*PAIR, "rated_at"))
+    contenders = listed.groupBy(*PAIR).agg(F.max("rated_at").alias("rated_at"))
+    newest = top_n_per_group(contenders, ["user_id"], n_recent, [F.desc("rated_at"), "movie_id"])
     recent = newest.groupBy("user_id").agg(
-        F.expr("sort_array(collect_list(struct(place, movie_id))).movie_id AS recent_movies")
+        F.expr("sort_array(collect_list(struct(place, struct(movie_id, rated_at) AS entry))).entry AS recent")
     )
-    totals = latest.groupBy("user_id").agg(F.count("*").alias("n_movies"), F.avg("rating").alias("avg_rating"))
     return totals.join(recent, "user_id").withColumn("is_active", F.col("n_movies") >= active_from)
 
 
 def profiles(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`start_profiles` keeps."""
-    return _profiles(spark, output).read()
+    mean, recent = mean_rating(count="n_movies").alias("avg_rating"), F.col("recent.movie_id").alias("recent_movies")
+    return _profiles(spark, output).read().select("user_id", "n_movies", mean, "is_active", recent)
 
 
 def _profiles(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(Store(spark, output), "profiles", PROFILES_SCHEMA, ("user_id",))
+    return KeyedTable(Store(spark, output), "profiles", _PROFILES_SCHEMA, ("user_id",))
