@@ -6,6 +6,7 @@ scores an account by how unlikely its own counts are at those rates. The signs a
 ``repeats``     votes for one movie beyond those that changes of mind explain;
 ``hasty``       votes for another movie within the same second;
 ``pushes``      votes that go along with a campaign: a rush of raters that moves a movie's mean;
+``teamed``      movies on which it voted together with another member of a team;
 ``copies``      movies shared with a near-identical account that has a lower id;
 ``anonymous``   having no profile.
 """
@@ -14,19 +15,20 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.analytics.movies import damped_mean
 from reelmark.analytics.trends import burst_days
 from reelmark.functions.dates import utc_day
+from reelmark.operators.coordination import coordinated_links, surprise
 from reelmark.operators.graph import component_labels
 from reelmark.operators.ranking import number_rows, to_decimals
 from reelmark.operators.ratings import latest_ratings, mean_rating, movie_totals
 from reelmark.operators.set_similarity import copied_accounts
 from reelmark.operators.skew import stored_by_user
 from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize, materialize_measured
+from reelmark.storage.scratch import materialize, materialize_measured, materialize_result
 from reelmark.thresholds import POPULAR_ABOVE
 
 # A first opinion, a change of mind and a doubled delivery are all innocent.
@@ -41,12 +43,14 @@ class Evidence:
 
     ``votes`` has each account's latest rating of a movie, with the count and sum of all that it
     submitted for that movie, and whether it ``is_push``. ``copies`` names each copied account's
-    ``original``. ``n_bystanders`` is how many raters the campaigns' days would have had anyway.
+    ``original``, and ``teams`` links the accounts that vote together.
+    ``n_bystanders`` is how many raters the campaigns' days would have had anyway.
     """
 
     votes: DataFrame
     campaigns: DataFrame
     copies: DataFrame
+    teams: DataFrame
     n_bystanders: float
 
     @classmethod
@@ -54,14 +58,15 @@ class Evidence:
         """Gather the evidence from the ratings as they were submitted."""
         with_totals = partial(latest_ratings, n_submitted=F.count("*"), submitted_sum=F.sum("rating"))
         latest = stored_by_user(ratings, with_totals).withColumn("rated_day", utc_day(F.col("rated_at")))
-        (campaigns, measured), copies = concurrently(
+        (campaigns, measured), copies, teams = concurrently(
             ratings.sparkSession,
             lambda: materialize_measured(find_campaigns(latest), n_before=F.expr("coalesce(sum(prior_ratings), 0)")),
             lambda: materialize(copied_accounts(latest)),
+            lambda: materialize_result(ratings.sparkSession, partial(coordinated_links, ratings)),
         )
         goes_along = F.expr("coalesce((rating - usual_avg) / (avg_rating - usual_avg) >= 0.5, false) AS is_push")
         votes = latest.join(campaigns, ["movie_id", "rated_day"], "left").select(*latest.columns, goes_along)
-        return cls(votes, campaigns, copies, measured["n_before"] / _LOOK_BACK_DAYS)
+        return cls(votes, campaigns, copies, teams, measured["n_before"] / _LOOK_BACK_DAYS)
 
 
 def find_campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
@@ -101,16 +106,18 @@ def score_accounts(evidence: Evidence, raters: DataFrame, false_alarm_rate: floa
         "hasty": learned["hasty"],
         # Half of those who would have rated on a campaign's day anyway lean its way by chance.
         "pushes": evidence.n_bystanders / 2 * rarest,
+        "teamed": rarest,
         "copies": rarest,
     }
-    suspicion = _surprise(F.col("anonymous"), F.lit(learned["anonymous"] or rarest))
+    suspicion = surprise(F.col("anonymous"), F.lit(learned["anonymous"] or rarest))
     for sign, rate in per_movie.items():
-        suspicion += _surprise(F.col(sign), F.col("n_movies") * max(rate or 0, rarest))
+        suspicion += surprise(F.col(sign), F.col("n_movies") * max(rate or 0, rarest))
     scored = accounts.withColumn("suspicion", suspicion)
     return scored.withColumn("is_suspect", F.col("suspicion") > -math.log(false_alarm_rate))
 
 
 def _count_signs(evidence: Evidence, raters: DataFrame) -> DataFrame:
+    members = evidence.teams.select(F.explode(F.array("user_id", "partner")).alias("user_id"), "n_together")
     return (
         evidence.votes.groupBy("user_id")
         .agg(
@@ -119,6 +126,7 @@ def _count_signs(evidence: Evidence, raters: DataFrame) -> DataFrame:
             F.expr("count(rated_at) - count(DISTINCT rated_at) AS hasty"),
             F.count_if("is_push").alias("pushes"),
         )
+        .join(members.groupBy("user_id").agg(F.max("n_together").alias("n_together")), "user_id", "left")
         .join(evidence.copies, "user_id", "left")
         .join(raters.selectExpr("user_id", "true AS has_profile"), "user_id", "left")
         .selectExpr(
@@ -127,34 +135,23 @@ def _count_signs(evidence: Evidence, raters: DataFrame) -> DataFrame:
             "repeats",
             "hasty",
             "pushes",
+            "coalesce(n_together, 0) AS teamed",
             "coalesce(n_common, 0) AS copies",
             "if(has_profile, 0, 1) AS anonymous",
         )
     )
 
 
-def _surprise(seen: Column, expected: Column) -> Column:
-    """The log-likelihood ratio of a Poisson count that exceeds its expectation, else 0."""
-    return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)
+def find_rings(evidence: Evidence) -> DataFrame:
+    """The accounts that act together, each with its ring's lowest account as ``ring_id`` and ``n_accounts``.
 
-
-def find_rings(evidence: Evidence, accounts: DataFrame) -> DataFrame:
-    """The suspects who act together, each with its ring's lowest account as ``ring_id`` and ``n_accounts``.
-
-    Two suspects are linked if they pushed or stuffed the same movie on the same day, or if they
-    copy each other or the same account. A day's suspects are all linked to its lowest account, not
-    to each other, so the links grow only with the votes.
+    Accounts are linked if they vote as a team, or if one copies the other. A crowd on one day is no ring,
+    and teams that vote against each other are two.
     """
-    suspects = materialize(accounts.where("is_suspect").select("user_id"))
-    is_stuffed = F.col("is_push") | (F.col("n_submitted") > _INNOCENT_VOTES_PER_MOVIE)
-    stuffed = evidence.votes.where(is_stuffed).join(suspects, "user_id", "left_semi")
-    lowest = materialize(stuffed.groupBy("movie_id", "rated_day").agg(F.min("user_id").alias("neighbor")))
-    by_timing = stuffed.join(lowest, ["movie_id", "rated_day"]).selectExpr("user_id AS node", "neighbor")
-    by_overlap = evidence.copies.selectExpr("user_id AS node", "original AS neighbor")
-    labels = component_labels(by_timing.unionByName(by_overlap)).withColumnRenamed("node", "user_id")
-    members = materialize(suspects.join(labels, "user_id"))
+    links = evidence.teams.select("user_id", "partner").union(evidence.copies.select("user_id", "original"))
+    members = materialize(component_labels(links.toDF("node", "neighbor")).withColumnRenamed("node", "user_id"))
     rings = members.groupBy("leader").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("n_accounts"))
-    return members.join(materialize(rings.where("n_accounts > 1")), "leader").drop("leader")
+    return members.join(materialize(rings), "leader").drop("leader")
 
 
 def rank_without_suspects(evidence: Evidence, accounts: DataFrame, damping: int = POPULAR_ABOVE) -> DataFrame:

@@ -14,7 +14,7 @@ def detect_vote_stuffing(
 ) -> DataFrame:
     """Find the accounts that push movies up or down, and rank all movies without their votes.
 
-    Writes the scores of all ``accounts``, the ``rings`` of suspects who act together, the ``campaigns``
+    Writes the scores of all ``accounts``, the ``rings`` of those who act together, the ``campaigns``
     and the ``ranking``, which it returns.
     """
     spark = all_ratings.sparkSession
@@ -26,7 +26,7 @@ def detect_vote_stuffing(
         ranking, *_ = concurrently(
             spark,
             lambda: write_table(rank_without_suspects(evidence, accounts), f"{draft}/ranking"),
-            lambda: find_rings(evidence, accounts).write.parquet(f"{draft}/rings"),
+            lambda: find_rings(evidence).write.parquet(f"{draft}/rings"),
             lambda: evidence.campaigns.write.parquet(f"{draft}/campaigns"),
         )
         write_summary(spark, draft, n_accounts=counted["n_rows"], n_suspects=counted["n_suspects"])

@@ -1,48 +1,28 @@
-"""Exact cosine similarity between movies, as a sparse matrix product cut into tiles.
+"""Exact cosine similarity between movies, from the pairs within each user's list.
 
-Joining ratings to themselves by user would shuffle a row for every two movies of every user.
-Instead, a tile takes some movies, its anchors, together with the rating lists of their raters, and
-adds up the products in memory. Only pairs that can have enough raters in common leave the task.
-
-Three measures bound a tile: a hit movie's raters are dealt out to several tiles, long rating lists
-are cut into shards, and the few users whose lists would dominate the whole product stay out of it
-and are added to the surviving pairs afterwards.
+Each two movies of a list are paired once, inside the JVM, and every task adds up its pairs before the
+shuffle. A long list is cut into blocks whose meetings are dealt out to all tasks, so any number of robots
+is spread out. The few users whose lists would dominate the whole product stay out of it and are added to
+the surviving pairs afterwards.
 """
 
 import math
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.functions.arrow import elements
-from reelmark.operators.ratings import rated_above, summed
-from reelmark.operators.skew import bucket_of
+from reelmark.operators.ratings import rated_above
+from reelmark.operators.skew import bucket_of, every_bucket
 from reelmark.session import shuffle_partitions
-from reelmark.storage.scratch import materialize
-
-# The products, and so at most the list entries, that one tile is sized for.
-TILE_PRODUCTS = 4_000_000
+from reelmark.storage.scratch import materialize, materialize_measured
 
-# Rating lists are cut into shards of about this length.
-SHARD_MOVIES = 50_000
+# A list is cut into blocks of about this many movies, two of which make a million pairs.
+BLOCK_MOVIES = 1_000
 
 # A user is kept out of the product with more movies than this, and this share of all products.
 HEAVY_USER_MOVIES = 2_000
 _HEAVY_USER_SHARE = 0.05
 
-_PARTIAL_SCHEMA = "movie_id BIGINT, similar_movie_id BIGINT, n_common BIGINT, product BIGINT"
-
-
-class _Workload(NamedTuple):
-    """What some users' rating lists amount to."""
-
-    n_products: float
-    n_ratings: int
-    longest_list: int
-
 
 def movie_cosines(latest: DataFrame, rated_more_than: int, common_more_than: int) -> DataFrame:
     """``n_common`` and ``similarity`` of every two much-rated movies with enough raters in common.
@@ -53,13 +33,19 @@ def movie_cosines(latest: DataFrame, rated_more_than: int, common_more_than: int
     norm = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm")
     sizes = latest.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), norm)
     movies = materialize(rated_above(sizes, rated_more_than))
-    ratings = latest.join(movies.drop("norm"), "movie_id")
+    ratings = latest.join(movies, "movie_id", "left_semi")
+    lists, measured = materialize_measured(
+        ratings.groupBy("user_id").agg(F.count("*").alias("length")),
+        n_products=F.expr("coalesce(sum(pow(length, 2)), 0)"),
+    )
 
     # So few heavy users cannot by themselves give two movies enough raters in common.
-    heavy, workload = _set_heavy_users_aside(ratings, at_most=common_more_than)
-    ordinary = ratings.where(~F.col("user_id").isin(heavy))
-    per_tile = _tile_products(ordinary, common_more_than - len(heavy), workload)
-    pairs = per_tile.groupBy("movie_id", "similar_movie_id").agg(*summed("n_common", "product"))
+    is_heavy = F.col("length") > max(HEAVY_USER_MOVIES, math.sqrt(measured["n_products"] * _HEAVY_USER_SHARE))
+    heavy = [row.user_id for row in lists.where(is_heavy).orderBy(F.desc("length"), "user_id").take(common_more_than)]
+    one_way = _pair_totals(block_meetings(ratings.where(~F.col("user_id").isin(heavy)), lists))
+    pairs = one_way.where(F.col("n_common") > common_more_than - len(heavy)).selectExpr(
+        "stack(2, low, high, high, low) AS (movie_id, similar_movie_id)", "n_common", "product"
+    )
 
     movies = _with_votes_of(heavy, movies, ratings)
     others = movies.toDF(*(f"similar_{name}" for name in movies.columns))
@@ -77,23 +63,6 @@ def movie_cosines(latest: DataFrame, rated_more_than: int, common_more_than: int
     )
 
 
-def _set_heavy_users_aside(ratings: DataFrame, at_most: int) -> tuple[list[int], _Workload]:
-    """The users who each cause a large share of all products, and the workload of the others."""
-    lists = ratings.groupBy("user_id").agg(F.count("*").alias("length"))
-    whole = _workload_of(lists)
-    heavy_above = max(HEAVY_USER_MOVIES, math.sqrt(whole.n_products * _HEAVY_USER_SHARE))
-    if whole.longest_list <= heavy_above:
-        return [], whole
-    longest_first = lists.where(F.col("length") > heavy_above).orderBy(F.desc("length"), "user_id")
-    heavy = [row.user_id for row in longest_first.take(at_most)]
-    return heavy, _workload_of(lists.where(~F.col("user_id").isin(heavy)))
-
-
-def _workload_of(lists: DataFrame) -> _Workload:
-    totals = F.sum(F.pow("length", 2)), F.sum("length"), F.max("length")
-    return _Workload(*(total or 1 for total in lists.select(*totals).first()))
-
-
 def _with_votes_of(users: list[int], movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``votes``: each of the users' rating of the movie, or 0."""
     if not users:
@@ -104,53 +73,33 @@ def _with_votes_of(users: list[int], movies: DataFrame, ratings: DataFrame) -> D
     return materialize(joined.withColumn("votes", F.coalesce("votes", F.lit([0] * len(users)))))
 
 
-def _tile_products(ratings: DataFrame, common_more_than: int, workload: _Workload) -> DataFrame:
-    """Per tile, ``n_common`` and ``product`` of the pairs that may have enough raters in common."""
-    n_tasks = shuffle_partitions(ratings.sparkSession)
-    n_tiles = max(n_tasks, math.ceil(workload.n_products / TILE_PRODUCTS))
-    n_shares = F.ceil(F.col("n_ratings") * (n_tiles / workload.n_ratings))
-    tile = bucket_of(["movie_id", bucket_of(["user_id"], n_shares)], n_tiles)
-    # A share of a movie's raters cannot tell which pairs will reach the threshold, so it keeps all.
-    keep_above = F.when(n_shares > 1, 0).otherwise(common_more_than).alias("keep_above")
-    shard = bucket_of([F.lit("shard"), "movie_id"], math.ceil(workload.longest_list / SHARD_MOVIES))
+def block_meetings(ratings: DataFrame, lists: DataFrame) -> DataFrame:
+    """For every two blocks of a user's list, the ``hosts`` and ``guests``; a block that meets itself has no guests.
 
-    anchors = ratings.groupBy("user_id", tile.alias("tile")).agg(
-        F.collect_list(F.struct("movie_id", "rating", keep_above)).alias("anchors")
-    )
-    lists = ratings.groupBy("user_id", shard.alias("shard")).agg(
-        F.collect_list(F.struct("movie_id", "rating")).alias("rated")
-    )
+    ``lists`` is a stored table of each user's ``length``. An ordinary list is one block and moves once.
+    """
+    long_lists = lists.where(F.col("length") > BLOCK_MOVIES)
+    n_blocks = F.coalesce(F.ceil(F.col("length") / BLOCK_MOVIES), F.lit(1))
+    is_host, vote = F.col("block") == F.col("host"), F.struct("movie_id", "rating")
+    hosts, guests = F.collect_list(F.when(is_host, vote)), F.collect_list(F.when(~is_host, vote))
     return (
-        anchors.join(lists.hint("merge"), "user_id")
-        .selectExpr(
-            "tile",
-            "shard",
-            "anchors.movie_id AS anchors",
-            "anchors.rating AS anchor_ratings",
-            "anchors.keep_above",
-            "rated.movie_id AS movies",
-            "rated.rating AS ratings",
-        )
-        .repartitionById(n_tasks, "tile")
-        .groupBy("tile", "shard")
-        .applyInArrow(_add_products, _PARTIAL_SCHEMA)
+        ratings.join(materialize(long_lists), "user_id", "left")
+        .select("*", bucket_of(["movie_id"], n_blocks).alias("block"), every_bucket(n_blocks).alias("other"))
+        .withColumns({"host": F.least("block", "other"), "guest": F.greatest("block", "other")})
+        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "host", "guest")
+        .groupBy("user_id", "host", "guest")
+        .agg(hosts.alias("hosts"), guests.alias("guests"))
     )
 
 
-def _add_products(tile: pa.Table) -> pa.Table:
-    """For each anchor of a tile, its common raters and summed rating products with every other movie."""
-    movies, ratings = tile["movies"].combine_chunks(), tile["ratings"].combine_chunks()
-    users, anchors = elements(tile["anchors"])
-    anchor_ratings, keep_above = elements(tile["anchor_ratings"])[1], elements(tile["keep_above"])[1]
-    by_anchor = np.argsort(anchors, kind="stable")
-    found = []
-    for votes in np.split(by_anchor, np.flatnonzero(np.diff(anchors[by_anchor])) + 1):
-        anchor, raters = anchors[votes[0]], pa.array(users[votes])
-        partners = movies.take(raters).flatten().dictionary_encode()
-        ids, positions = partners.dictionary.to_numpy(), partners.indices.to_numpy()
-        rater, partner_ratings = elements(ratings.take(raters))
-        n_common = np.bincount(positions)
-        product = np.bincount(positions, anchor_ratings[votes][rater] * partner_ratings).astype(np.int64)
-        keep = (n_common > keep_above[votes[0]]) & (ids != anchor)
-        found.append(np.stack([np.full(keep.sum(), anchor), ids[keep], n_common[keep], product[keep]]))
-    return pa.table(list(np.hstack(found)), names=["movie_id", "similar_movie_id", "n_common", "product"])
+def _pair_totals(meetings: DataFrame) -> DataFrame:
+    """``n_common`` and the summed ``product`` of the ratings of each two movies ``low`` and ``high``."""
+    return (
+        meetings.selectExpr("*", "posexplode(hosts) AS (place, first)")
+        .selectExpr("first", "explode(if(host = guest, slice(hosts, 1, place), guests)) AS second")
+        .groupBy(
+            F.least("first.movie_id", "second.movie_id").alias("low"),
+            F.greatest("first.movie_id", "second.movie_id").alias("high"),
+        )
+        .agg(F.count("*").alias("n_common"), F.expr("sum(first.rating * second.rating) AS product"))
+    )

@@ -119,10 +119,9 @@ def account_suspicion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_stuffing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suspect accounts that act together, by ring."""
+    """The accounts that vote as a team or copy one another, by ring, over stored, fed and poll ratings."""
     data = Dataset(spark, data_dir)
-    evidence = vote_stuffing.Evidence.of(data.all_ratings)
-    return vote_stuffing.find_rings(evidence, vote_stuffing.score_accounts(evidence, data.raters))
+    return vote_stuffing.find_rings(vote_stuffing.Evidence.of(data.all_ratings.unionByName(data.poll_ratings)))
 
 
 def vote_stuffing_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ class Dataset:
         """Newly delivered ratings, with the time and the batch of their arrival."""
         return self._read("rating_feed", FEED_SCHEMA)
 
+    @property
+    def poll_ratings(self) -> DataFrame:
+        """The ratings given in open polls, by stored users and by visitors."""
+        return self._read("poll_ratings", RATINGS_SCHEMA)
+
     @property
     def all_ratings(self) -> DataFrame:
         """The stored and the newly delivered ratings together."""

@@ -15,6 +15,7 @@ from reelmark.sources.lines import LINES_SCHEMA
 SCHEMAS = {
     "ratings": dataset.RATINGS_SCHEMA,
     "rating_feed": dataset.FEED_SCHEMA,
+    "poll_ratings": dataset.RATINGS_SCHEMA,
     "movies": dataset.MOVIES_SCHEMA,
     "raters": dataset.RATERS_SCHEMA,
     "genres": dataset.GENRES_SCHEMA,

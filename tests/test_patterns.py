@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from reelmark.analytics import tastes
+from reelmark.analytics import tastes, vote_stuffing
 from reelmark.jobs.integrity import detect_vote_stuffing
 from reelmark.operators import cooccurrence, graph, set_similarity
 from reelmark.operators.ratings import latest_ratings, rated_pairs
@@ -17,10 +17,10 @@ from tests.brute_force import grouped, latest_rows
 from tests.comparing import assert_same_rows
 from tests.tables import read_rows
 
-SMALL_TILES = {"TILE_PRODUCTS": 300, "SHARD_MOVIES": 5, "HEAVY_USER_MOVIES": 20}
+SMALL_BLOCKS = {"BLOCK_MOVIES": 3, "HEAVY_USER_MOVIES": 20}
 
 
-@pytest.mark.parametrize("limits", [{}, SMALL_TILES], ids=["one tile per task", "shares, shards and a heavy user"])
+@pytest.mark.parametrize("limits", [{}, SMALL_BLOCKS], ids=["whole lists", "blocks and a heavy user"])
 def test_movie_cosines_equal_those_of_every_two_movies(dataset_of, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(cooccurrence, name, value)
@@ -40,6 +40,19 @@ def test_movie_cosines_equal_those_of_every_two_movies(dataset_of, monkeypatch,
     assert_same_rows(cooccurrence.movie_cosines(materialize(latest_ratings(ratings)), 8, 2).collect(), expected)
 
 
+def test_many_equal_robots_are_spread_evenly_and_move_the_same_over_any_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "BLOCK_MOVIES", 20)
+    session = spark.newSession()
+    ratings = session.range(25 * 400).selectExpr("id % 25 AS user_id", "id div 25 AS movie_id", "3 AS rating")
+    lists = session.range(25).selectExpr("id AS user_id", "400 AS length")
+    for n_tasks in (4, 32):
+        session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        meetings = cooccurrence.block_meetings(ratings, lists)
+        sizes = meetings.selectExpr("spark_partition_id() AS task", "size(hosts) + size(guests) AS n")
+        entries = [total for _, total in sizes.groupBy("task").sum("n").collect()]
+        assert sum(entries) == 25 * 400 * 20 and max(entries) < 1.3 * sum(entries) / n_tasks
+
+
 def test_dropping_one_user_can_unravel_a_whole_chain(dataset_of):
     ring = [(user, movie, 3, None) for user in (100, 101) for movie in (100, 101)]
     chain = [(link, link + end, 3, 1) for link in range(4) for end in (0, 1)] + [(100, 4, 3, 1)]
@@ -117,7 +130,28 @@ def test_planted_cheats_are_caught_and_lose_their_votes(dataset_of, tmp_path):
 
     assert {row[0] for row in accounts if row[-1]} == {*range(1_000, 1_200), 2_000, 2_001, 2_002}
     by_timing = [(user, 1_000, 200) for user in range(1_000, 1_200)]
-    assert sorted(rings) == [*by_timing, (2_001, 2_001, 2), (2_002, 2_001, 2)]
+    assert sorted(rings) == [(5, 5, 3), *by_timing, (2_001, 5, 3), (2_002, 5, 3)]
     assert sorted(row[0] for row in campaigns) == [flop, 2]
     assert [ranking[0].movie_id, ranking[-1].movie_id] == [classic, flop]
     assert ranking[-1].avg_rating > 4 and ranking[-1].n_honest_raters == sum(row[1] == flop for row in honest)
+
+
+def test_teams_and_mirrors_form_rings_but_crowds_and_opponents_do_not(dataset_of):
+    chance = random.Random(9)
+
+    def campaign(users: range, movies: range, rating: int, seconds: int, turnout: float = 1.0) -> list[tuple]:
+        pairs = [pair for pair in itertools.product(users, movies) if chance.random() < turnout]
+        return [(user, movie, rating, movie * (DAY + 5_000) + chance.randrange(seconds)) for user, movie in pairs]
+
+    ordinary = [(n % 900, chance.randrange(900), chance.randint(1, 5), chance.randrange(10**8)) for n in range(3_600)]
+    fans = [(user, 7, chance.choice([1, 5]), chance.randrange(50 * DAY)) for user in [*range(300)] * 5]
+    crowds = campaign(range(900), range(10, 14), 5, DAY, turnout=0.2)
+    praise, blame, couple = range(1_000, 1_040), range(2_000, 2_012), range(3_000, 3_002)
+    teams = campaign(praise, range(20, 30), 5, 9_000, 0.85) + campaign(blame, range(20, 30), 1, 9_000, 0.85)
+    teams += campaign(couple, range(40, 45), 1, 9_000)
+    mirrored = [(user, movie, 3, None) for user in (4_000, 4_001) for movie in range(25)]
+
+    evidence = vote_stuffing.Evidence.of(dataset_of(ratings=ordinary + fans + crowds + teams + mirrored).ratings)
+    rings = (praise, blame, couple, range(4_000, 4_002))
+    expected = [(user, ring[0], len(ring)) for ring in rings for user in ring]
+    assert sorted(vote_stuffing.find_rings(evidence).collect()) == expected
