@@ -41,10 +41,13 @@ def audience_sketches(ratings: DataFrame, movies: DataFrame, genres: DataFrame)
     return (
         dated_ratings(ratings)
         .join(flags.of(movies), "movie_id")
-        .groupBy(utc_month(F.col("rated_at")).alias("month"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy(utc_month(F.col("rated_at")).alias("month"), "merge_group")
         .agg(F.array(*per_genre).cast("array<struct<genre: string, n_ratings: bigint, users: binary>>").alias("genres"))
         .select(month_label(F.col("month")).alias("rated_month"), F.inline("genres"))
         .where("n_ratings > 0")
+        .groupBy("rated_month", "genre")
+        .agg(*summed("n_ratings"), F.hll_union_agg("users").alias("users"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.analytics.movies import RANKING_COLUMNS
-from reelmark.operators.catalog import genre_names, movie_genres, set_flags
+from reelmark.operators.catalog import broadcast_genres, genre_names, movie_genres, set_flags
 from reelmark.operators.ranking import top_n_per_group
 from reelmark.operators.ratings import (
     count_and_sum,
@@ -67,15 +67,14 @@ def favorite_genres(ratings: DataFrame, movies: DataFrame, genres: DataFrame, n:
 
     def favorites(rows: DataFrame) -> DataFrame:
         per_genre = (
-            latest_ratings(rows)
-            .join(flags, "movie_id", "left")
+            latest_ratings(rows, "flags")
             .select("user_id", "rating", F.explode(F.coalesce("flags", any_genre)).alias("flag_index"))
             .groupBy("user_id", "flag_index")
             .agg(F.count("*").alias("n_movies"), F.avg("rating").alias("avg_rating"))
             .withColumn("movie_share", share)
-            .join(genres, "flag_index")
+            .join(broadcast_genres(genres), "flag_index")
         )
         return top_n_per_group(per_genre, ["user_id"], n, [F.desc("n_movies"), F.desc("avg_rating"), "flag_index"])
 
-    top = per_key(ratings, ["user_id"], favorites)
+    top = per_key(ratings, ["user_id"], favorites, about_movies=flags)
     return top.select("user_id", "place", "genre", "n_movies", "avg_rating", "movie_share")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.vectors import euclidean_distance
 from reelmark.operators.catalog import GenreColumns
-from reelmark.operators.ratings import PAIR, latest_ratings, rated_pairs
+from reelmark.operators.ratings import PAIR, latest_ratings, valid_ratings
 from reelmark.operators.skew import per_key, stored_by_user
 from reelmark.session import shuffle_partitions
 from reelmark.storage.scratch import materialize, materialize_measured
@@ -79,11 +79,11 @@ def taste_segments(
     shares = F.array(*(F.count_if(flag) / F.count("*") for flag in flags.genres)).cast("array<double>")
 
     def genre_mixes(rows: DataFrame) -> DataFrame:
-        flagged = rated_pairs(rows).join(flags.of(movies), "movie_id", "left")
+        flagged = valid_ratings(rows).select(*PAIR, *flags.genres).distinct()
         mixes = flagged.groupBy("user_id").agg(F.count("*").alias("n_movies"), shares.alias("genre_shares"))
         return mixes.where(F.col("n_movies") >= active_from)
 
-    users, measured = materialize_measured(per_key(ratings, ["user_id"], genre_mixes))
+    users, measured = materialize_measured(per_key(ratings, ["user_id"], genre_mixes, about_movies=flags.of(movies)))
     if measured["n_rows"] and n_genres:
         points = users.withColumn("features", array_to_vector("genre_shares"))
         learner = KMeans(k=n_segments, seed=seed, predictionCol="segment", maxIter=50, tol=2e-3)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmark.functions.dates import LAST_SECOND_OF_9999, month_label, utc_month
 from reelmark.functions.text import null_if_empty
 from reelmark.operators.catalog import with_titles
 from reelmark.operators.ranking import top_n_per_group
@@ -37,23 +38,20 @@ def rating_profiles(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataF
         pairs = rows.groupBy(*PAIR).agg(
             *count_and_sum(),
             F.expr("sum(rating * rating) AS square_sum"),
+            F.sum("avg_rating").alias("crowd_sum"),
             F.min("rated_at").alias("first_rated_at"),
             F.max("rated_at").alias("last_rated_at"),
         )
-        return (
-            pairs.join(crowd, "movie_id")
-            .groupBy("user_id")
-            .agg(
-                *summed("n_ratings", "rating_sum", "square_sum"),
-                F.count("*").alias("n_movies"),
-                F.expr("sum(avg_rating * n_ratings) / sum(n_ratings) AS crowd_avg"),
-                F.min("first_rated_at").alias("first_rated_at"),
-                F.max("last_rated_at").alias("last_rated_at"),
-            )
+        return pairs.groupBy("user_id").agg(
+            *summed("n_ratings", "rating_sum", "square_sum"),
+            F.count("*").alias("n_movies"),
+            F.expr("sum(crowd_sum) / sum(n_ratings) AS crowd_avg"),
+            F.min("first_rated_at").alias("first_rated_at"),
+            F.max("last_rated_at").alias("last_rated_at"),
         )
 
     variance = "(double(square_sum) * n_ratings - pow(rating_sum, 2)) / pow(n_ratings, 2)"
-    return per_key(valid_ratings(ratings), ["user_id"], totals).select(
+    return per_key(valid_ratings(ratings), ["user_id"], totals, about_movies=crowd).select(
         "user_id",
         "n_ratings",
         "n_movies",
@@ -66,6 +64,34 @@ def rating_profiles(ratings: DataFrame, active_from: int = ACTIVE_FROM) -> DataF
     )
 
 
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Users grouped by the UTC month of their first rating, and how many of them rate in each later month.
+
+    Only valid ratings with a plausible time count. The windows hold one row per month of a user or a cohort.
+    """
+    timely = valid_ratings(ratings).where(F.col("rated_at").between(1, LAST_SECOND_OF_9999))
+
+    def months_of_users(rows: DataFrame) -> DataFrame:
+        month = utc_month(F.col("rated_at")).alias("month")
+        months = rows.groupBy("user_id", month).agg(F.count("*").alias("n_ratings"))
+        return months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+
+    n_cohort = F.first("n_active").over(Window.partitionBy("cohort").orderBy("month"))
+    return (
+        per_key(timely, ["user_id"], months_of_users)
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("n_active"), *summed("n_ratings"))
+        .select(
+            month_label(F.col("cohort")).alias("cohort_month"),
+            F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS months_since"),
+            n_cohort.alias("n_cohort"),
+            "n_active",
+            "n_ratings",
+            (F.col("n_active") / n_cohort).alias("retention"),
+        )
+    )
+
+
 def profile_labels(raters: DataFrame, occupations: DataFrame) -> DataFrame:
     """Each profile's decade of age, gender and listed occupation; null where the value is unusable."""
     decade = F.when(F.col("age").between(YOUNGEST_AGE, OLDEST_AGE), F.expr("concat(age div 10 * 10, 's')"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+LAST_SECOND_OF_9999 = 253_402_300_799
 
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 _CATALOG_DATE = r"\A[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}\z"

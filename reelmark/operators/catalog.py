@@ -60,6 +60,12 @@ def genre_names(genres: DataFrame) -> Column:
     return F.array_compact(F.array(*names).cast("array<string>"))
 
 
+def broadcast_genres(genres: DataFrame) -> DataFrame:
+    """The genre list, checked to be short and marked for broadcast."""
+    _genres_in_order(genres)
+    return F.broadcast(genres)
+
+
 class GenreColumns:
     """One boolean column per genre, for aggregates that treat all genres side by side."""
 

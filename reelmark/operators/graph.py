@@ -29,18 +29,24 @@ def dense_core(ratings: DataFrame, active_from: int = ACTIVE_FROM, popular_above
     """The largest set of latest ratings within which every user is active and every movie popular.
 
     Dropping a thin user can make a movie thin and the other way about, so both are dropped until
-    nothing changes. Only their counts are rewritten on the way: a step scans the ratings for the
-    partners of those that it drops. Each row carries its user's and its movie's count within the core.
+    nothing changes. A step rewrites only their counts, and scans the ratings for the partners of those
+    that it drops. The ratings are rewritten whenever a quarter of them has gone, so the scans shrink with
+    the core. Each row carries its user's and its movie's count within the core.
     """
     latest = stored_by_user(ratings, latest_ratings)
     is_thin = F.col("n_ratings") < F.when(F.col("side") == "user", active_from).otherwise(popular_above + 1)
-    table = LoopTable()
+    count_table, rating_table, n_stored = LoopTable(), LoopTable(), 0
     counts = per_user_and_movie(latest, F.count("*").alias("n_ratings"))
     while True:
-        counts, measured = table.replace_measured(counts, n_thin=F.count_if(is_thin))
+        counts, measured = count_table.replace_measured(counts, n_thin=F.count_if(is_thin), n_left=F.sum("n_ratings"))
         log.info("%(n_thin)d of %(n_rows)d users and movies are thin", measured)
         if not measured["n_thin"]:
             break
+        n_stored = n_stored or measured["n_left"]
+        if measured["n_left"] <= 0.75 * n_stored:
+            for side in ("user", "movie"):
+                latest = latest.join(one_side(counts, side), f"{side}_id", "left_semi")
+            latest, n_stored = rating_table.replace(latest), measured["n_left"]
         partners = _partners_of(counts.where(is_thin), measured["n_thin"], latest)
         counts = _less_one_each(counts.where(~is_thin), partners)
     return (

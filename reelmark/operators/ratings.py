@@ -33,22 +33,23 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return valid_ratings(ratings).select(*PAIR).distinct()
 
 
-def latest_ratings(ratings: DataFrame, **per_pair: Column) -> DataFrame:
+def latest_ratings(ratings: DataFrame, *carried: str, **per_pair: Column) -> DataFrame:
     """Each user's latest valid rating of a movie. No time is oldest; ties go to the higher rating.
 
     The aggregate keeps the latest time of each level instead of the greatest (time, rating) struct.
     Plain numbers let Spark combine rows in a hash table, where a struct would make it sort them.
-    ``per_pair`` names further aggregates over all valid ratings of the user and movie.
+    ``carried`` names columns that are the same on all rows of a pair, and ``per_pair`` further aggregates
+    over all its valid ratings.
     """
     times = {level: f"latest_{level}" for level in reversed(RATING_LEVELS)}
     per_level = [F.expr(f"max(if(rating = {level}, rated_at, NULL)) AS {at}") for level, at in times.items()]
     winner = " ".join(f"WHEN {at} THEN {level}" for level, at in times.items())
     return (
         valid_ratings(ratings)
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, *carried)
         .agg(F.max("rating").alias("highest"), *per_level, *(value.alias(name) for name, value in per_pair.items()))
         .withColumn("rated_at", F.greatest(*times.values()))
-        .selectExpr(*PAIR, f"CASE rated_at {winner} ELSE highest END AS rating", "rated_at", *per_pair)
+        .selectExpr(*PAIR, f"CASE rated_at {winner} ELSE highest END AS rating", "rated_at", *carried, *per_pair)
     )
 
 

@@ -93,14 +93,23 @@ class HotKeys:
         return salted.join(copies, [*self.key, "_salt"]).drop("_salt")
 
 
-def per_key(rows: DataFrame, key: Sequence[str], transform: Transform, if_hot: Transform | None = None) -> DataFrame:
+def per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    transform: Transform,
+    if_hot: Transform | None = None,
+    about_movies: DataFrame | None = None,
+) -> DataFrame:
     """Apply a transformation that treats each key on its own, with a single shuffle for ordinary keys.
 
     Their rows are partitioned by the key once, which serves every grouping and window that includes it.
     The rows of hot keys stay spread out and go through ``if_hot`` or, without it, through ``transform``,
-    which must then combine them before each shuffle.
+    which must then combine them before each shuffle. The columns of ``about_movies`` are joined on first,
+    because a join afterwards could undo the partitioning.
     """
     hot = HotKeys.find(rows, *key)
+    if about_movies is not None:
+        rows = rows.join(about_movies, "movie_id", "left")
     ordinary = transform(rows.where(~hot.matches()).repartition(*key))
     return ordinary.unionByName((if_hot or transform)(rows.where(hot.matches()))) if hot else ordinary
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.analytics import genres, users
-from reelmark.plans.sql_parts import LATEST, MOVIE_GENRES, TOTALS, VALID
+from reelmark.plans.sql_parts import LATEST, MOVIE_GENRES, RATED_DAY, TOTALS, VALID
 from reelmark.sources.dataset import Dataset
 
 
@@ -132,3 +132,19 @@ SELECT occupation, (row_number() OVER (PARTITION BY occupation ORDER BY avg_rati
        movie_id, title, n_raters, avg_rating, overall_avg
 FROM cells JOIN overall USING (movie_id) LEFT JOIN movies USING (movie_id) QUALIFY place <= 10
 """
+
+
+def rater_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by the month of their first rating, and how many of each group rate in each later month."""
+    return users.cohort_retention(Dataset(spark, data_dir).ratings)
+
+
+RATER_COHORT_RETENTION_SQL = f"""
+WITH {VALID}, months AS (
+    SELECT user_id, date_trunc('month', {RATED_DAY}) AS month FROM valid WHERE rated_at BETWEEN 1 AND 253402300799),
+cohorts AS (
+    SELECT user_id, min(month) AS cohort, count(*) OVER (PARTITION BY cohort) AS n_cohort FROM months GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, month)::INT AS months_since, n_cohort,
+       count(DISTINCT user_id) AS n_active, count(*) AS n_ratings, count(DISTINCT user_id) / n_cohort AS retention
+FROM months JOIN cohorts USING (user_id) GROUP BY cohort, month, n_cohort
+"""

@@ -38,8 +38,7 @@ def recommend_by_movies(latest: DataFrame, neighbors: DataFrame, n: int = 10) ->
 
     def best_offers(ratings: DataFrame) -> DataFrame:
         scores = (
-            ratings.join(offers, "movie_id", "left")
-            .select(*PAIR, F.inline(offered))
+            ratings.select(*PAIR, F.inline(offered))
             .groupBy("user_id", "similar_movie_id")
             .agg(F.sum("similarity").alias("score"), F.min_by("movie_id", "precedence").alias("because_movie_id"))
             .where("because_movie_id <> similar_movie_id")
@@ -47,7 +46,8 @@ def recommend_by_movies(latest: DataFrame, neighbors: DataFrame, n: int = 10) ->
         )
         return top_n_per_group(scores, ["user_id"], n, [to_decimals("score").desc(), "movie_id"])
 
-    return per_key(latest, ["user_id"], best_offers).select("user_id", "place", "movie_id", "score", "because_movie_id")
+    best = per_key(latest, ["user_id"], best_offers, about_movies=offers)
+    return best.select("user_id", "place", "movie_id", "score", "because_movie_id")
 
 
 def user_neighbors(latest: DataFrame, users: DataFrame, n: int = 30, min_shared: int = 5) -> DataFrame:

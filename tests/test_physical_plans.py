@@ -1,11 +1,16 @@
 """The properties of Spark's plans that the library counts on for large data."""
 
-from reelmark.analytics import movies
+import re
+
+from reelmark.analytics import genres, movies, users
+from reelmark.ingest import merges
+from reelmark.operators import skew
 from reelmark.operators.ranking import top_n, top_n_per_group
 from reelmark.operators.ratings import latest_ratings, movie_totals
 from reelmark.operators.skew import HotKeys
 from reelmark.sources.lines import accepted, read_lines
 from reelmark.sources.rating_lines import parse_valid
+from reelmark.storage.commits import Store
 from tests.comparing import plan_of
 
 
@@ -30,6 +35,24 @@ def test_each_task_cuts_a_group_down_before_the_shuffle(sample):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_merge_does_not_shuffle_the_stored_table(spark, sample, as_if_large, tmp_path):
+    table = merges.current_ratings(Store(spark, str(tmp_path / "it's a store")))
+    with table.store.commit(merges.START) as commit:
+        table.upsert(merges.starting_ratings(sample.ratings), commit)
+    merged = merges.merged_pairs(table, sample.rating_feed)
+    for plan in (plan_of(merged), plan_of(table.read_with(merged))):
+        *before_scans, _ = re.split(r"FileScan parquet spark_catalog", plan)
+        assert before_scans and not any("Exchange" in part.rsplit("Join", 1)[1] for part in before_scans)
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_reports_per_user_shuffle_by_user_only_once(sample, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 10**6)
+    favorites = genres.favorite_genres(sample.ratings, sample.movies, sample.genres)
+    for report in (favorites, users.rating_profiles(sample.ratings), users.cohort_retention(sample.ratings)):
+        assert plan_of(report).count("hashpartitioning(user_id") == 1
+
+
 def test_a_line_is_split_only_once(spark, sample):
     assert plan_of(accepted(parse_valid(read_lines(spark, sample.path("rating_lines"))))).count("split(") == 1
 
