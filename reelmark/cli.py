@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmark.analytics.estimates import store_audiences
 from reelmark.errors import DataError
 from reelmark.ingest import archive, landing, loads, merges
-from reelmark.jobs import counts, export, integrity, models, rankings, recommend, releases
+from reelmark.jobs import counts, erasure, export, integrity, models, rankings, recommend, releases
 from reelmark.plans.registry import named_queries
 from reelmark.recommender import evaluation, serving
 from reelmark.recommender.model import Model, Settings
@@ -47,6 +47,7 @@ COMMANDS: dict[str, Callable] = {
     "recommend-all": recommend.recommend_all_movies,
     "import": loads.import_dataset,
     "load-ratings": loads.load_ratings,
+    "load-records": loads.load_rating_records,
     "load-catalog": loads.load_catalog,
     "load-profiles": loads.load_profiles,
     "load-new-files": landing.load_new_files,
@@ -55,6 +56,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh-totals": merges.refresh_movie_totals,
     "archive": archive.archive_ratings,
     "history": archive.write_revision_history,
+    "erase": erasure.erase_users,
     "release": releases.build_release,
     "folds": releases.write_folds,
     "holdout": releases.write_holdout_splits,
@@ -63,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "audiences": store_audiences,
     "vote-stuffing": integrity.detect_vote_stuffing,
     "train": models.train_model,
+    "ask": models.ask_model,
     "cross-validate": evaluation.cross_validate,
     "evaluate": models.evaluate_rankings,
     "publish": serving.publish_recommendations,

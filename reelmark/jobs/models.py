@@ -1,22 +1,86 @@
-"""Jobs that train and measure the recommender on stored ratings."""
+"""Jobs that train the recommender on stored ratings, ask a saved one, and measure it."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmark.operators.ratings import valid_ratings
+from reelmark.errors import RejectedLinesError
+from reelmark.functions.text import parse_integer
+from reelmark.functions.vectors import dot
+from reelmark.operators.catalog import with_titles
+from reelmark.operators.ratings import PAIR, valid_ratings
+from reelmark.operators.skew import reshuffled
 from reelmark.recommender.evaluation import Holdout
-from reelmark.recommender.model import Settings
+from reelmark.recommender.lists import recommend_from_all
+from reelmark.recommender.model import Model, Settings
 from reelmark.recommender.training import train
+from reelmark.session import concurrently
+from reelmark.sources.catalog_lines import title_lookup
+from reelmark.sources.lines import field, read_lines, with_fields
+from reelmark.sources.rating_lines import spaced_fields
 from reelmark.storage.files import publishing, write_summary
-from reelmark.storage.scratch import write_measured
+from reelmark.storage.scratch import materialize, write_measured
 from reelmark.thresholds import CANDIDATE_ABOVE
 
+ANSWERS_SCHEMA = (
+    "request STRING, user_id BIGINT, movie_id BIGINT, place INT, title STRING, prediction FLOAT, "
+    "user_factors ARRAY<FLOAT>, movie_factors ARRAY<FLOAT>"
+)
+
 
 def train_model(ratings: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
     """Train on all valid ratings and save the model for later jobs. Returns the saved vectors."""
     return train(valid_ratings(ratings), output, settings).vectors
 
 
+def answer_requests(
+    model: Model, users: DataFrame, pairs: DataFrame, movies: DataFrame, output: str, n: int = 20
+) -> DataFrame:
+    """Score the requested ``pairs`` and list the best ``n`` of all movies for the requested ``users``.
+
+    Needs no ratings and only reads the model. Users and movies that it lacks get no answer. Writes
+    ``pair_scores`` and ``lists``, with titles and the vectors behind each score, and returns both.
+    """
+    spark = model.vectors.sparkSession
+    requests = {
+        "pair_scores": pairs.select(*PAIR).distinct().selectExpr("'pair' AS request", *PAIR, "int(NULL) AS place"),
+        "lists": recommend_from_all(model, users, n).selectExpr("'list' AS request", *PAIR, "place", "prediction"),
+    }
+
+    def answered(asked: DataFrame) -> DataFrame:
+        score = dot("user_factors", "movie_factors", model.settings.rank).cast("float").alias("prediction")
+        prediction = "prediction" if "prediction" in asked.columns else score
+        titled = with_titles(model.movies.selectExpr("movie_id", "factors AS movie_factors"), movies)
+        return (
+            asked.join(model.users.selectExpr("user_id", "factors AS user_factors"), "user_id")
+            .join(reshuffled(titled), "movie_id")
+            .select("request", *PAIR, "place", "title", prediction, "user_factors", "movie_factors")
+        )
+
+    with publishing(spark, output) as draft:
+        writes = (partial(answered(asked).write.parquet, f"{draft}/{name}") for name, asked in requests.items())
+        concurrently(spark, *writes)
+    return spark.read.schema(ANSWERS_SCHEMA).parquet(*(f"{output}/{name}" for name in requests))
+
+
+def ask_model(
+    spark: SparkSession, model: Model, requests_path: str, output: str, catalog_path: str = "", n: int = 20
+) -> DataFrame:
+    """Answer the requests in a text file from a saved model, without training again.
+
+    A line with a user asks for their best ``n`` movies, and a line with a user and a movie for that pair's
+    score. Any other line that is not blank fails the job. Titles come from the catalogue file, if one is given.
+    """
+    numbers = {name: parse_integer(field(index)) for index, name in enumerate(PAIR)}
+    asked = materialize(with_fields(read_lines(spark, requests_path), fields=spaced_fields()).withColumns(numbers))
+    if bad := asked.where("size(fields) <> int(user_id IS NOT NULL) + int(movie_id IS NOT NULL)").first():
+        raise RejectedLinesError(f"{bad.file_name}: not a request: {bad.line!r}")
+    untitled = spark.createDataFrame([], "movie_id BIGINT, title STRING").limit(0)
+    titles = title_lookup(read_lines(spark, catalog_path)) if catalog_path else untitled
+    return answer_requests(model, asked.where("size(fields) = 1"), asked.where("size(fields) = 2"), titles, output, n)
+
+
 def evaluate_rankings(
     ratings: DataFrame,
     output: str,

@@ -1,8 +1,9 @@
-"""Queries that run the loads and merges, each into a new store."""
+"""Queries that run the loads, merges and erasures, each into a new store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.ingest import archive, landing, loads, merges
+from reelmark.jobs.erasure import LINE_TABLES, TYPED_TABLES, erase_users
 from reelmark.plans.sql_parts import (
     DELIVERED,
     EVERYTHING,
@@ -167,3 +168,22 @@ SELECT user_id, movie_id, (row_number() OVER pair)::INT AS version_no, rating,
        rated_at AS valid_from, lead(rated_at) OVER pair AS valid_to
 FROM changes WINDOW pair AS (PARTITION BY user_id, movie_id ORDER BY rated_at)
 """
+
+
+def user_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt for erasing the requested users from copies of all ratings, profiles and raw lines."""
+    return erase_users(spark, data_dir, Dataset(spark, data_dir).path("target_users"), scratch_path(spark, "erased"))
+
+
+_OWNERS = dict.fromkeys(TYPED_TABLES, "user_id") | dict.fromkeys(
+    LINE_TABLES, integer(r"regexp_extract(line, '^ *([^\t ,|]*)', 1)")
+)
+USER_ERASURE_JOB_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, user_id, count(owner) AS n_removed,
+           ((SELECT count(*) FROM {table}) - sum(count(owner)) OVER ())::BIGINT AS n_rows_left
+    FROM (SELECT DISTINCT user_id FROM target_users) LEFT JOIN (SELECT {owner} AS owner FROM {table}) ON owner = user_id
+    GROUP BY user_id
+    """
+    for table, owner in _OWNERS.items()
+)

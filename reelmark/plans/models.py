@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmark.jobs.models import evaluate_rankings, train_model
+from reelmark.jobs.models import answer_requests, evaluate_rankings, train_model
 from reelmark.operators.catalog import with_titles
 from reelmark.operators.ratings import PAIR, valid_ratings
 from reelmark.recommender import lists, serving
@@ -47,6 +47,14 @@ def als_recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("user_id", "place", "movie_id", "title", "prediction")
 
 
+def saved_model_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for the feed's pairs and lists for the requested users, all from one model as it was saved."""
+    data, path = Dataset(spark, data_dir), scratch_path(spark, "model")
+    train_model(data.ratings, path)
+    model = Model.load(spark, path)
+    return answer_requests(model, data.target_users, data.rating_feed, data.movies, scratch_path(spark, "answers"))
+
+
 def als_all_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 20 best-scoring much-rated movies that they have not rated, as published."""
     data = Dataset(spark, data_dir)

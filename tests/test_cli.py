@@ -6,6 +6,7 @@ from reelmark.cli import COMMANDS, main
 from reelmark.plans.registry import named_queries
 from reelmark.recommender.model import Model, Settings
 from reelmark.streaming import totals
+from tests.brute_force import assert_best_lists, vectors_of
 from tests.tables import read_rows, read_text, write_text
 
 
@@ -50,6 +51,20 @@ def test_a_trained_model_is_passed_on_by_its_path(spark, awkward, tmp_path, caps
     assert "prediction" in capsys.readouterr().out
 
 
+def test_a_saved_model_answers_requests_without_any_ratings(model, model_path, tmp_path, capsys):
+    catalog = write_text(tmp_path / "catalog.txt", ["7|Seventh (1997)"])
+    requests = write_text(tmp_path / "requests.txt", ["1", "1", "424242", "", "2\t7", "2 7", "2 424242"])
+    assert main(["ask", model_path, requests, str(tmp_path / "out"), "--catalog-path", catalog, "--n", "3"]) == 0
+    users, movies = vectors_of(model.users), vectors_of(model.movies)
+    ((_, *pair, _, title, prediction, _, _),) = read_rows(tmp_path / "out" / "pair_scores")
+    assert (pair, title, prediction) == ([2, 7], "Seventh (1997)", pytest.approx(users[2] @ movies[7]))
+    listed = [(row[1], row[3], row[2], row[5]) for row in read_rows(tmp_path / "out" / "lists")]
+    assert_best_lists(listed, {1: users[1]}, movies, n=3)
+
+    assert main(["ask", model_path, write_text(tmp_path / "bad.txt", ["1 x"]), str(tmp_path / "none")]) == 1
+    assert "not a request" in capsys.readouterr().err
+
+
 def test_a_stream_can_process_what_has_landed_and_end(spark, tmp_path):
     write_text(tmp_path / "landing" / "r.txt", ["1\t2\t3\t4"])
     assert main(["stream-histogram", str(tmp_path / "landing"), str(tmp_path / "out"), "--once"]) == 0
