@@ -31,7 +31,8 @@ def close_pairs(
         query += rows.start
         block += firsts[query] // BITS
         low, high = (np.clip(edge[query] - block * BITS, 0, BITS) for edge in (firsts, stops))
-        meeting, lanes = _lanes_within(planes, fingerprints[query], block, _LANES_BELOW[high] ^ _LANES_BELOW[low], radius)
+        in_range = _LANES_BELOW[high] ^ _LANES_BELOW[low]
+        meeting, lanes = _lanes_within(planes, fingerprints[query], block, in_range, radius)
         hit, lane = np.nonzero(_bits(lanes))
         yield query[meeting][hit], block[meeting][hit] * BITS + lane
 

@@ -27,9 +27,12 @@ from reelmark.storage.scratch import materialize, materialize_result
 
 MIN_COSINE = 0.98
 MIN_RECALL = 0.995
-SHARD_VECTORS = 16_384
 FIRST_BEAM = 16
 
+# A shard holds about this many vectors at most, and fewer if they are so long as to exceed the values.
+SHARD_VECTORS = 16_384
+_SHARD_VALUES = 1 << 22
+
 # An allowance for the single precision in which graphs are searched.
 _SLACK = 1e-4
 
@@ -89,9 +92,10 @@ def _groups(rows: DataFrame, min_cosine: float, min_recall: float, shard_vectors
 
 
 def _per_group(rows: DataFrame, key: list[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The work per row is far greater than its size suggests, so the number of tasks is fixed."""
+    """Apply ``work`` to each group in the order of the lots. It is heavy for so few bytes, so tasks are not merged."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
-    return spread.groupBy(*key).applyInArrow(lambda group: work(group.sort_by([("lot", "ascending"), ("node", "ascending")])), schema)
+    by_lot = [("lot", "ascending"), ("node", "ascending")]
+    return spread.groupBy(*key).applyInArrow(lambda group: work(group.sort_by(by_lot)), schema)
 
 
 def _directions(rows: pa.Table) -> np.ndarray:
@@ -111,7 +115,8 @@ def _build_graphs(nodes: DataFrame, min_cosine: float, shard_vectors: int) -> Da
         return shard.append_column("hub", pa.array(graph.hubs)).append_column("links", packed)
 
     drawn = nodes.drop("first_id").withColumn("lot", F.xxhash64("embedding"))
-    sharded = in_shards(drawn, _SHARD[:-1], "lot", shard_vectors)
+    room = F.least(F.lit(shard_vectors), _SHARD_VALUES / F.col("n_components"))
+    sharded = in_shards(drawn, _SHARD[:-1], "lot", room)
     return _per_group(sharded, _SHARD, build, f"{sharded.schema.toNullable().toDDL()}, hub BIGINT, links BINARY")
 
 
@@ -134,7 +139,9 @@ class RangeSearch:
         widest = math.acos(min(1.0, np.einsum("ij,ij->i", directions, directions[graph.hubs]).min()))
         self._floor = math.cos(math.acos(min_cosine) + widest) - _SLACK
 
-    def links(self, queries: np.ndarray, beam: int, own_hubs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def links(
+        self, queries: np.ndarray, beam: int, own_hubs: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The verified links, as numbers of queries and of vectors. The graph's own vectors know their hubs."""
         is_near = self._graph.nodes_near(queries.astype(np.float32), self._floor, beam)
         if own_hubs is not None:

@@ -9,14 +9,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelmark.llm.arrays import bounds_of, scrambled
+from reelmark.functions.hashing import scrambled
+from reelmark.llm.arrays import bounds_of
 
 ORDER = 4
 CHARACTER_BITS = 16
 DISCOUNT = 0.75
 
 # Two noncharacters, which mark what precedes a text and its end.
-_BEFORE, _END = "￾" * (ORDER - 1), "￿"
+_BEFORE, _END = "\ufffe" * (ORDER - 1), "\uffff"
 
 
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,8 @@ def probabilities(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     interpolated = np.full(len(grams), 2.0**-CHARACTER_BITS)
     for order, level in enumerate(levels, 1):
         suffixes = grams.view(np.uint64) >> CHARACTER_BITS * (ORDER - order)
-        interpolated = level.shares.get(suffixes, 0.0) + level.left_over.get(_contexts(suffixes, order), 1.0) * interpolated
+        interpolated *= level.left_over.get(_contexts(suffixes, order), 1.0)
+        interpolated += level.shares.get(suffixes, 0.0)
     return interpolated
 
 

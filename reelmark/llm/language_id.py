@@ -163,9 +163,10 @@ def _counts_of_all_orders(longest: DataFrame) -> DataFrame:
         .groupBy(*model, "order", F.shiftrightunsigned("extended", CHARACTER_BITS).alias("gram"))
         .agg(F.count("*").alias("n"))
     )
+    grams = longest.withColumn("order", F.lit(ORDER)).unionByName(shorter)
+    context = F.expr(f"gram & (shiftleft(1L, {CHARACTER_BITS} * (order - 1)) - 1)")
     # No context has more followers than there are characters.
-    same_context = Window.partitionBy(*model, "order", F.expr(f"gram & (shiftleft(1L, {CHARACTER_BITS} * (order - 1)) - 1)"))
-    return longest.withColumn("order", F.lit(ORDER)).unionByName(shorter).withColumn("total", F.sum("n").over(same_context))
+    return grams.withColumn("total", F.sum("n").over(Window.partitionBy(*model, "order", context)))
 
 
 def _collect_models(counts: DataFrame, n_languages: int, max_grams: int) -> list[list[Level]]:
@@ -176,7 +177,8 @@ def _collect_models(counts: DataFrame, n_languages: int, max_grams: int) -> list
     affordable = F.broadcast(sizes.where(F.col("n_grams") * n_languages <= max_grams))
     kept = counts.join(affordable, ["lang", "magnitude"], "left_semi")
     table = kept.selectExpr(f"lang * {ORDER} + order - 1 AS level", "gram", "n", "total").toArrow()
-    levels, *columns = (column.to_numpy() for column in table.sort_by([("level", "ascending"), ("gram", "ascending")]).columns)
+    in_order = table.sort_by([("level", "ascending"), ("gram", "ascending")])
+    levels, *columns = (column.to_numpy() for column in in_order.columns)
     bounds = bounds_of(np.bincount(levels, minlength=n_languages * ORDER))
 
     def level(number: int) -> Level:
@@ -197,6 +199,7 @@ def _entropy_tails(docs: DataFrame, models: list[list[Level]]) -> np.ndarray:
                 yield _with_key(key, step=_steps(entropies))
 
     counted = docs.mapInArrow(measure, "lang BIGINT, step BIGINT").groupBy("lang", "step").count().toArrow()
+    shared.release()
     histograms = np.zeros((len(models), _N_STEPS))
     histograms[counted["lang"].to_numpy(), counted["step"].to_numpy()] = counted["count"].to_numpy()
     at_least = 1 + histograms[:, ::-1].cumsum(axis=1)[:, ::-1]

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.llm.arrays import bounds_of, flatten, scrambled, small_batches, sums_between, totalled, unflatten
+from reelmark.functions.hashing import scrambled
+from reelmark.llm.arrays import bounds_of, flatten, small_batches, sums_between, totalled, unflatten
 from reelmark.llm.corpus import Shared, doc_id
 from reelmark.llm.maxent import N_ROWS, N_SYMBOLS, WIDTH, MaxEnt, ascent
 from reelmark.llm.words import Words
@@ -128,12 +129,17 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 def _head_and_masses(vocabulary: DataFrame, head_words: int) -> tuple[_Head, np.ndarray]:
     """The head, and for each symbol the add-one counts of its words; a shared symbol keeps 1 for an unknown word."""
-    frequent = vocabulary.where(F.length("word") <= _HEAD_WORD_BYTES).orderBy(F.desc("n"), "word").limit(head_words)
-    table = frequent.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    # Words below the magnitude that fills the head are filtered out first, so the final merge sees few.
+    magnitude = F.when(F.length("word") <= _HEAD_WORD_BYTES, 1 + F.floor(8 * F.log2("n"))).otherwise(0)
+    totals = vocabulary.groupBy("symbol", magnitude).agg(F.count("*"), F.sum(F.col("n") + 1)).toArrow()
+    symbols, magnitudes, n_words, mass = (column.to_numpy() for column in totals.columns)
+    from_magnitude = np.bincount(magnitudes, n_words)[::-1].cumsum()
+    frequent = vocabulary.where(magnitude >= max(1, int(np.count_nonzero(from_magnitude >= head_words)) - 1))
+    table = frequent.orderBy(F.desc("n"), "word").limit(head_words).toArrow()
     head = _Head(table["word"].combine_chunks(), table["n"].to_numpy())
-    totals = vocabulary.groupBy("symbol").agg(F.sum(F.col("n") + 1).alias("mass")).toArrow()
+
     masses, own = np.ones(N_SYMBOLS, np.int64), head.counts[:_OWN_SYMBOLS] + 1
-    masses[totals["symbol"].to_numpy()] += totals["mass"].to_numpy()
+    np.add.at(masses, symbols, mass)
     np.subtract.at(masses, table["symbol"].to_numpy()[:_OWN_SYMBOLS], own)
     masses[: len(own)] = own
     return head, masses
@@ -179,8 +185,8 @@ def _ascent(encoded: DataFrame, model: MaxEnt) -> np.ndarray:
             current.add_gradient(tally, *flatten(batch["symbols"], _SYMBOL_TYPE), batch["seed"].to_numpy())
         for block, counts in enumerate(np.split(tally, _GRADIENT_BLOCKS, axis=1)):
             if len(touched := np.flatnonzero(counts[0] | counts[1])):
-                packed = {"touched": touched.astype(np.uint16), "counts": counts.take(touched, axis=1)}
-                yield pa.record_batch({"block": [block]} | {name: [values.tobytes()] for name, values in packed.items()})
+                packed = touched.astype(np.uint16).tobytes(), counts.take(touched, axis=1).tobytes()
+                yield pa.record_batch([[value] for value in (block, *packed)], names=["block", "touched", "counts"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros((2, _BLOCK_WEIGHTS), np.int64))

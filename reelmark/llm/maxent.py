@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reelmark.llm.arrays import expand, scrambled
+from reelmark.functions.hashing import scrambled
+from reelmark.llm.arrays import expand
 
 WIDTH = 32
 N_SYMBOLS = WIDTH * WIDTH

@@ -7,7 +7,8 @@ although only about two in ``window + 1`` k-mers are kept.
 
 import numpy as np
 
-from reelmark.llm.arrays import begins_run, expand, scrambled
+from reelmark.functions.hashing import scrambled
+from reelmark.llm.arrays import begins_run, expand
 
 
 def minimizers(hashes: np.ndarray, bounds: np.ndarray, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +35,7 @@ def minimizers(hashes: np.ndarray, bounds: np.ndarray, seed_words: int, window:
 def numbered_repeats(
     places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray, window: int, within: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Tell apart the repeats of a seed that follow each other ``within`` so many words, by their distance from the first.
+    """Number the repeats of a seed that follow each other ``within`` so many words, by their distance from the first.
 
     Otherwise every period of a stuttering text would match the first period of its copy, and no two
     matches would be collinear. Of repeats less than a window apart, one is enough.

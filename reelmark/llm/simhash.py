@@ -78,7 +78,8 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             hashes, n_shingles = _shingle_hashes(Words(pc.ascii_lower(batch["text"])), shingle_words)
             yield batch.drop_columns("text").append_column("node", pa.array(_majority_bits(hashes, n_shingles)))
 
-    return docs.select(doc_id(), variant(), "text").mapInArrow(fingerprint, "doc_id BIGINT, variant BIGINT, node BIGINT")
+    texts = docs.select(doc_id(), variant(), "text")
+    return texts.mapInArrow(fingerprint, "doc_id BIGINT, variant BIGINT, node BIGINT")
 
 
 def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,13 @@
 """Cutting a group that is too large for one task into shards, and letting every two shards meet once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.skew import bucket_of, every_bucket
 from reelmark.storage.scratch import materialize
 
 
-def in_shards(rows: DataFrame, group: list[str], spread_by: str, shard_rows: int) -> DataFrame:
+def in_shards(rows: DataFrame, group: list[str], spread_by: str, shard_rows: Column | int) -> DataFrame:
     """Add ``n_shards`` and ``shard``, so that a shard of a group holds about ``shard_rows`` rows at most.
 
     The column ``spread_by`` must differ between the rows of a group. The rows are read twice.

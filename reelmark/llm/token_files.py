@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reelmark.llm.arrays import bounds_of, flatten, small_batches, unflatten
-from reelmark.llm.chunks import ID_TYPE, PORTION_BYTES, ChunkEncoder, read_tokenizer
+from reelmark.llm.chunks import PORTION_BYTES, ChunkEncoder, read_tokenizer
 from reelmark.llm.corpus import doc_id
 from reelmark.llm.rans import Coder, quantized
 from reelmark.storage.files import publishing, read_note, write_note
-from reelmark.storage.scratch import scratch_path, temporary_tables, write_table
+from reelmark.storage.scratch import scratch_path, temporary_tables
 
 FORMAT = "rans-token-blocks-1"
 
@@ -37,6 +37,9 @@ _BLOCKS_SCHEMA = (
     "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, block BINARY"
 )
 
+# A reader holds a whole row group, and Parquet would not look at its size before the hundredth row.
+_FEW_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 # The library's results are large objects, so it gets only this many chunks per call.
 _CHUNKS_PER_CALL = 8_192
 
@@ -58,8 +61,9 @@ def write_token_files(
         _tokenized(docs, tokenizer, end_id, narrow).write.parquet(staged, compression="zstd")
         tokens = spark.read.parquet(staged)
         frequencies = quantized(_token_counts(tokens, n_symbols, narrow))
-        blocks = write_table(_encoded_blocks(tokens, frequencies, narrow, block_tokens), f"{draft}/blocks")
-        shards = dict(blocks.groupBy("shard").sum("n_tokens").collect())
+        blocks = _encoded_blocks(tokens, frequencies, narrow, block_tokens)
+        blocks.write.options(**_FEW_LARGE_ROWS).parquet(f"{draft}/blocks")
+        shards = dict(_read_blocks(spark, draft).groupBy("shard").sum("n_tokens").collect())
         starts = bounds_of([shards.get(shard, 0) for shard in range(max(shards, default=-1) + 1)])
         manifest = {"format": FORMAT, "end_id": end_id, "shard_starts": starts, "frequencies": frequencies}
         write_note(spark, f"{draft}/manifest.json", json.dumps(manifest, default=np.ndarray.tolist))
@@ -83,12 +87,16 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
             for row in batch.to_pylist():
                 yield _documents_of(row, coder, shard_starts[row["shard"]], between)
 
-    blocks = spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{path}/blocks")
+    blocks = _read_blocks(spark, path)
     if between:
         blocks = blocks.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
     return blocks.mapInArrow(decode, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
+def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_BLOCKS_SCHEMA).parquet(f"{path}/blocks")
+
+
 def _documents_of(row: dict, coder: Coder, shard_start: int, between: tuple[int, int] | None) -> pa.RecordBatch:
     """The documents of one block, or those of them within a range of ids."""
     ids = row["doc_ids"]

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmark.llm.arrays import bounds_of, expand, flatten, scrambled
+from reelmark.functions.hashing import scrambled
+from reelmark.llm.arrays import bounds_of, expand, flatten
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 

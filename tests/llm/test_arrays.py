@@ -32,7 +32,8 @@ def test_a_slice_of_binary_values_survives_flattening():
 
 
 def test_an_item_beyond_the_limit_gets_a_range_of_its_own():
-    assert list(bounded_ranges(np.array([2, 0, 3, 9, 1, 4, 1]), 5)) == [slice(0, 3), slice(3, 4), slice(4, 6), slice(6, 7)]
+    sizes = np.array([2, 0, 3, 9, 1, 4, 1])
+    assert list(bounded_ranges(sizes, 5)) == [slice(0, 3), slice(3, 4), slice(4, 6), slice(6, 7)]
 
 
 def test_groups_are_never_parted():

@@ -19,8 +19,8 @@ from tests.tables import table_of
 
 # Pieces of text around which the split pattern is easy to get wrong.
 TRICKY = [
-    *" \n\t\r\x0b\x0c\x1c\x85\xa0        　​",
-    *"aZé1٣.,!'中\0́—\U0001f600",
+    *" \n\t\r\x0b\x0c\x1c\x85\xa0        \u3000\u200b",
+    *"aZé1٣.,!'中\0\u0301—\U0001f600",
     *["  ", "'s", "'ll", "'T", " the", "aaaaaaaa", "<|", "<|endoftext|>"],
 ]
 

@@ -70,7 +70,8 @@ def test_a_model_pruned_to_its_bound_still_adds_up_to_one(spark):
 def test_texts_without_a_letter_are_undetermined(spark, languages):
     found = identify_languages(documents(spark, odd_rows()), languages).collect()
     has_letter = [any(map(str.isalpha, row[1] or "")) for row in odd_rows()]
-    assert [(row.doc_id, row.closest != "und") for row in found] == list(zip((row[0] for row in odd_rows()), has_letter))
+    assert [row.doc_id for row in found] == [row[0] for row in odd_rows()]
+    assert [row.closest != "und" for row in found] == has_letter
     assert [0 < row.score <= 1 for row in found] == has_letter and found[4].closest == "aa"
 
 

@@ -18,7 +18,8 @@ from tests.llm.corpora import documents, lower_words, odd_rows, prose
 @pytest.fixture(scope="module")
 def random_model() -> MaxEnt:
     chance = np.random.default_rng(1)
-    return MaxEnt.untrained(chance.integers(1, 99, N_SYMBOLS)).moved(chance.normal(0, 0.5, (N_ROWS, WIDTH)).astype("f4"))
+    weights = chance.normal(0, 0.5, (N_ROWS, WIDTH)).astype(np.float32)
+    return MaxEnt.untrained(chance.integers(1, 99, N_SYMBOLS)).moved(weights)
 
 
 def test_probabilities_add_up_to_one_after_any_context(random_model):
@@ -39,7 +40,8 @@ def test_the_sampled_gradient_is_the_slope_of_the_likelihood(random_model):
     tally = np.zeros((2, N_ROWS * WIDTH), np.int64)
     random_model.add_gradient(tally, np.tile(text, n_copies), np.arange(n_copies + 1) * 3, np.arange(n_copies) << 20)
     gradient = (tally[0] - tally[1]) / n_copies
-    up, down = (random_model.moved(gradient * h).log10_probabilities(text, np.array([0, 3])).sum() for h in (0.01, -0.01))
+    nudged = (random_model.moved(gradient * step) for step in (0.01, -0.01))
+    up, down = (model.log10_probabilities(text, np.array([0, 3])).sum() for model in nudged)
     assert (up - down) / 0.02 * math.log(10) == pytest.approx(gradient @ gradient, rel=0.02)
 
 
