@@ -4,6 +4,7 @@ A written table outlives any executor, cuts the lineage of what follows, and tel
 size, so that Spark broadcasts it only when it really is small.
 """
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -61,6 +62,12 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         file_system.delete(located, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now; on its own it may wait half an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
