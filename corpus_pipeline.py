@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from reelmark.llm.corpus import Corpus
-from reelmark.storage.scratch import LoopTable
+from reelmark.storage.scratch import LoopTable, free_shuffles
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,4 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, table = Corpus(spark, sf_dir).documents, LoopTable()
     for _, stage in STAGES:
         docs = table.replace_by_result(spark, functools.partial(stage, spark, docs, sf_dir))
+        free_shuffles(spark)
     return docs
