@@ -4,6 +4,9 @@
    the smallest id, its source, so a passage in a million documents makes a million matches, not all pairs.
 2. The matches of a document with one source are chained.
 3. Each chain is aligned word by word, on excerpts of the two documents, and extended at both ends.
+4. One source per seed can hide a passage whose seeds all occur even earlier, in scattered fragments. So
+   wherever all seeds of a stretch matched and no exact alignment explains that, every run of words as long
+   as the shortest passage becomes a seed, and the steps are repeated on those few.
 
 Sources are found with partial aggregates and joined as stored tables, which Spark splits at hot keys.
 Every list that is gathered belongs to a single document and is bounded by its length.
@@ -11,8 +14,10 @@ Every list that is gathered belongs to a single document and is bounded by its l
 
 import itertools
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +28,9 @@ from reelmark.functions.arrow import elements
 from reelmark.llm.arrays import begins_run, bounds_of, flatten, small_batches, unflatten, whole_groups
 from reelmark.llm.chaining import Alignment, Match, align, chains
 from reelmark.llm.corpus import doc_id, merged, variant
-from reelmark.llm.seeds import minimizers, numbered_repeats
+from reelmark.llm.seeds import in_any_range, is_first_in_text, minimizers, numbered_repeats
 from reelmark.llm.words import Words
-from reelmark.storage.scratch import materialize, materialize_result
+from reelmark.storage.scratch import free_shuffles, materialize, materialize_result
 
 # Words are aligned by short hashes. One edit in 65,536 goes unseen, and only beside a 64-bit seed.
 _WORD_TYPE = np.dtype("<u2")
@@ -34,12 +39,19 @@ _WORD_TYPE = np.dtype("<u2")
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
-_PAIR = ["doc_id", "variant", "source_id", "source_variant"]
+_DOCUMENT = ["doc_id", "variant"]
+_PAIR = [*_DOCUMENT, "source_id", "source_variant"]
+
+# A seed can serve as a source if it is the first of its kind in its document, and seeks one if it is open.
+_SKETCH_SCHEMA = (
+    "doc_id BIGINT, variant BIGINT, words BINARY, "
+    "seeds ARRAY<STRUCT<seed: BIGINT, place: INT, is_first: BOOLEAN, is_open: BOOLEAN>>"
+)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Passages count from ``min_words`` words. They are found by ``seed_words + window - 1`` unchanged ones in a row."""
+    """A passage has at least ``min_words`` words; ``seed_words + window - 1`` unchanged ones in a row give a seed."""
 
     min_words: int = 50
     seed_words: int = 8
@@ -50,6 +62,14 @@ class Settings:
             raise ValueError("a seed and its window must be positive and fit into the shortest passage")
 
 
+class _Seeds(NamedTuple):
+    """The seeds of a batch, with places that count through the words of all its texts."""
+
+    places: np.ndarray
+    hashes: np.ndarray
+    is_open: np.ndarray
+
+
 def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per passage that a document shares with one of a smaller id, its source.
 
@@ -62,10 +82,14 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     """
 
     def search() -> DataFrame:
-        sketches = materialize(_sketches(docs, settings))
-        found = materialize_result(docs.sparkSession, lambda: _chains(_anchors(sketches), settings))
-        return _alignments(found, sketches, settings)
-
+        sketches = materialize(_sketches(texts, partial(_sparse_seeds, settings)))
+        found = _finished(_chains(_anchors(sketches), settings))
+        aligned = _finished(_alignments(found, sketches, settings))
+        doubts = _finished(_sketches(_with_findings(texts, found, aligned), partial(_doubtful_runs, settings)))
+        whole = Settings(settings.min_words, seed_words=settings.min_words, window=1)
+        return aligned.unionByName(_alignments(materialize(_chains(_anchors(doubts), whole)), doubts, whole))
+
+    texts = docs.where("doc_id IS NOT NULL").select(doc_id(), _variant(), "text")
     return materialize_result(docs.sparkSession, search)
 
 
@@ -76,9 +100,9 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     ``passages`` and the ``text`` that is left. A text without any, or a null one, is unchanged.
     """
     fields = F.struct("start", "end", "source_id", "source_start", "source_end", "n_edits")
-    found = repeated_passages(docs, settings).groupBy("doc_id", "variant")
+    found = repeated_passages(docs, settings).groupBy(*_DOCUMENT)
     lists = materialize(found.agg(F.sort_array(F.collect_set(fields)).alias("passages")))
-    rows = docs.select(doc_id(), _variant(), "text").join(merged(lists), ["doc_id", "variant"], "left")
+    rows = docs.select(doc_id(), _variant(), "text").join(merged(lists), _DOCUMENT, "left")
     rows = rows.select("doc_id", F.coalesce("passages", F.array()).alias("passages"), "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,46 +116,84 @@ def _variant() -> Column:
     return F.shiftright(variant(), _PLACE_BITS).alias("variant")
 
 
-def _sketches(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per document, the packed hashes of its ``words``, and its ``seeds`` with their ``places``."""
+def _finished(step: DataFrame) -> DataFrame:
+    """Store a step and free its shuffles, which are as large as the corpus."""
+    stored = materialize(step)
+    free_shuffles(step.sparkSession)
+    return stored
+
+
+def _sketches(texts: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], _Seeds]) -> DataFrame:
+    """Per document, the packed hashes of its ``words``, and the ``seeds`` from ``choose(rows, hashes, bounds)``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = Words(batch["text"])
             hashes = words.hashes()
-            places, seeds = minimizers(hashes, words.bounds, settings.seed_words, settings.window)
-            places, seeds = numbered_repeats(places, seeds, words.bounds, settings.window, settings.min_words)
+            places, seeds, is_open = choose(batch, hashes, words.bounds)
             bounds = np.searchsorted(places, words.bounds)
-            places -= np.repeat(words.bounds[:-1], np.diff(bounds))
+            fields = {
+                "seed": seeds.view(np.int64),
+                "place": (places - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32),
+                "is_first": is_first_in_text(places, seeds, words.bounds),
+                "is_open": is_open,
+            }
             sketched = {
                 "words": unflatten((hashes >> 48).astype(_WORD_TYPE), words.bounds),
-                "seeds": pa.ListArray.from_arrays(bounds, seeds.view(np.int64)),
-                "places": pa.ListArray.from_arrays(bounds, places.astype(np.int32)),
+                "seeds": pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array()),
             }
-            yield pa.record_batch({"doc_id": batch["doc_id"], "variant": batch["variant"]} | sketched)
+            yield pa.record_batch({name: batch[name] for name in _DOCUMENT} | sketched).filter(np.diff(bounds) > 0)
 
-    schema = "doc_id BIGINT, variant BIGINT, words BINARY, seeds ARRAY<BIGINT>, places ARRAY<INT>"
-    return docs.where("doc_id IS NOT NULL").select(doc_id(), _variant(), "text").mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, _SKETCH_SCHEMA)
+
+
+def _sparse_seeds(settings: Settings, rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> _Seeds:
+    places, seeds = minimizers(hashes, bounds, settings.seed_words, settings.window)
+    places, seeds = numbered_repeats(places, seeds, bounds, settings.window, settings.min_words)
+    return _Seeds(places, seeds, np.ones(len(seeds), bool))
+
+
+def _with_findings(texts: DataFrame, found: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The texts with chains, their ``matched`` places, and the ``start``, ``end`` and ``n_edits`` of passages."""
+    matches = found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("matched"))
+    passages = aligned.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end", "n_edits")).alias("passages"))
+    findings = texts.join(merged(materialize(matches.join(passages, _DOCUMENT, "left"))), _DOCUMENT)
+    return findings.select(*texts.columns, "matched", "passages.start", "passages.end", "passages.n_edits")
+
+
+def _doubtful_runs(settings: Settings, rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> _Seeds:
+    """Runs of ``min_words`` words with a match in every window but no exact alignment; open unless in a passage."""
+    listed = (elements(rows[name]) for name in ("matched", "start", "end"))
+    matched, starts, ends = (bounds[row] + place for row, place in listed)
+    last_starts, is_exact = ends - settings.min_words, elements(rows["n_edits"])[1] == 0
+    places, seeds = minimizers(hashes, bounds, settings.min_words, 1)
+    n_windows = settings.min_words - (settings.seed_words + settings.window - 1) + 1
+    n_unmatched = bounds_of(~in_any_range(matched - settings.window + 1, matched, len(hashes)))
+    is_explained = in_any_range(starts[is_exact], last_starts[is_exact], len(hashes))
+    is_doubtful = (n_unmatched[places + n_windows] == n_unmatched[places]) & ~is_explained[places]
+    places, seeds = places[is_doubtful], seeds[is_doubtful]
+    return _Seeds(places, seeds, ~in_any_range(starts, last_starts, len(hashes))[places])
 
 
 def _anchors(sketches: DataFrame) -> DataFrame:
     """Per document and source, the ``anchors``: a shared seed's diagonal in the high bits and its place in the low."""
-    seeds = sketches.selectExpr("doc_id", "variant", "places", "posexplode(seeds) AS (number, seed)").selectExpr(
-        "seed", "doc_id", f"shiftleft(variant, {_PLACE_BITS}) | places[number] AS spot"
-    )
+    spot = F.shiftleft("variant", _PLACE_BITS) + F.col("place")
+    seeds = sketches.select("doc_id", "variant", F.inline("seeds")).withColumn("spot", spot)
     sources = materialize(
         seeds.groupBy("seed")
         .agg(
             F.min("doc_id").alias("source_id"),
-            F.min_by("spot", "doc_id").alias("source_spot"),
+            F.min_by("spot", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_spot"),
             F.max("doc_id").alias("last_id"),
         )
         .where("source_id < last_id")
         .drop("last_id")
     )
-    place, source_place = (F.col(spot).bitwiseAND(_PLACE_MASK) for spot in ("spot", "source_spot"))
+    place, source_place = (F.col(name).bitwiseAND(_PLACE_MASK) for name in ("spot", "source_spot"))
     return (
-        seeds.join(sources.hint("shuffle_hash"), "seed")
+        seeds.where("is_open")
+        .select("seed", "doc_id", "spot")
+        .join(merged(sources), "seed")
         .where("source_id < doc_id")
         .withColumns({f"{side}variant": F.shiftright(f"{side}spot", _PLACE_BITS) for side in ("", "source_")})
         .groupBy(*_PAIR)
@@ -188,7 +250,7 @@ def _alignments(found: DataFrame, sketches: DataFrame, settings: Settings) -> Da
             yield pa.record_batch(list(passages.reshape(-1, len(names)).T.copy()), names=names)
 
     return (
-        sides.join(merged(sketches.select("doc_id", "variant", "words")), ["doc_id", "variant"])
+        sides.join(merged(sketches.drop("seeds")), _DOCUMENT)
         .withColumn("words", excerpt)
         .repartition("chain")
         .sortWithinPartitions("chain", "is_source")

@@ -50,3 +50,15 @@ def numbered_repeats(
     kept = np.flatnonzero(begins_run(series, phases))
     kept = kept[np.argsort(places[kept])]
     return places[kept], seeds[kept] + scrambled(phases[kept])
+
+
+def is_first_in_text(places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each seed, in order of places, has not occurred before in its text."""
+    _, firsts = np.unique(seeds ^ scrambled(np.searchsorted(bounds, places, side="right")), return_index=True)
+    return np.bincount(firsts, minlength=len(seeds)) > 0
+
+
+def in_any_range(firsts: np.ndarray, lasts: np.ndarray, n_places: int) -> np.ndarray:
+    """For each place, whether it lies in one of the ranges, both ends included."""
+    opened, closed = (np.bincount(edges, minlength=n_places + 1) for edges in (np.maximum(firsts, 0), lasts + 1))
+    return np.cumsum(opened - closed)[:n_places] > 0

@@ -44,7 +44,7 @@ def test_an_alignment_spans_small_edits_and_resumes_after_a_large_one():
 @pytest.fixture(scope="module")
 def planted(spark) -> tuple[dict, list]:
     chance = random.Random(1)
-    shared, longer, short, refrain = (words(chance, n_words, "bb") for n_words in (50, 300, 49, 7))
+    shared, longer, short, refrain, scattered = (words(chance, n_words, "bb") for n_words in (50, 300, 49, 7, 50))
     edited = [word if place % 30 != 29 else "edited" for place, word in enumerate(longer[:-1])]
 
     def own() -> list[str]:
@@ -58,6 +58,9 @@ def planted(spark) -> tuple[dict, list]:
         5: [*longer[200:], *own(), *longer[:100]],
         6: [*own(), *refrain * 40, *["echo"] * 500],
         7: [*refrain * 40, *own(), *["echo"] * 500],
+        8: [*scattered[:49], *own(), *scattered[1:]],
+        9: [*own(), *scattered],
+        10: [*scattered, *own()],
         **{number: [*own(), *shared, *own()] for number in range(100, 400)},
     }
     rows = [*((number, (" ", "\n\t")[number % 2].join(text)) for number, text in texts.items()), *odd_rows()]
@@ -75,6 +78,9 @@ def test_passages_stay_only_in_their_first_document(planted):
         5: [(0, 100, 1), (140, 240, 1)],
         6: [],
         7: [(0, 280, 6), (320, 820, 6)],
+        8: [],
+        9: [],
+        10: [(0, 50, 9)],
         **dict.fromkeys(range(100, 400), [(40, 90, 1)]),
     }
     for row in (row for row in rows if row.doc_id in texts):
