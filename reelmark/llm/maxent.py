@@ -30,7 +30,7 @@ _START = N_SYMBOLS
 _TOKENS_AT_ONCE = 2_048
 
 # A weight moves as if it had already been right this many times, so that rare features stay small.
-_PRIOR_COUNT = 8.0
+_PRIOR_COUNT = 4.0
 
 # No weight grows beyond this, so that single precision never overflows.
 _LARGEST_WEIGHT = 8.0
