@@ -21,7 +21,7 @@ from reelmark.storage.scratch import scratch_path
 
 def ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line with its typed values, or with the reason why it was quarantined."""
-    return loads.load_ratings(spark, Dataset(spark, data_dir).path("rating_lines"), scratch_path(spark, "ratings"))
+    return loads.load_ratings(spark, Dataset(spark, data_dir).lines("rating_lines"), scratch_path(spark, "ratings"))
 
 
 RATINGS_LOAD_SQL = f"""
@@ -36,7 +36,7 @@ FROM checked
 def movie_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue file as a typed table with real dates and lists of genre names."""
     data = Dataset(spark, data_dir)
-    return loads.load_catalog(spark, data.path("movie_lines"), data.genres, scratch_path(spark, "catalog"))
+    return loads.load_catalog(spark, data.lines("movie_lines"), data.genres, scratch_path(spark, "catalog"))
 
 
 MOVIE_CATALOG_LOAD_SQL = f"""
@@ -51,7 +51,7 @@ FROM delivered
 def rater_profile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user file as typed profiles, marked where the occupation is listed and nothing is missing."""
     data = Dataset(spark, data_dir)
-    return loads.load_profiles(spark, data.path("rater_lines"), data.occupations, scratch_path(spark, "profiles"))
+    return loads.load_profiles(spark, data.lines("rater_lines"), data.occupations, scratch_path(spark, "profiles"))
 
 
 RATER_PROFILE_LOAD_SQL = f"""
@@ -70,7 +70,7 @@ FROM profiles
 
 def rating_files_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of loading all rating files: per file, the lines rejected, repeated and loaded."""
-    return landing.load_new_files(spark, Dataset(spark, data_dir).path("rating_lines"), scratch_path(spark, "landed"))
+    return landing.load_new_files(spark, Dataset(spark, data_dir).lines("rating_lines"), scratch_path(spark, "landed"))
 
 
 RATING_FILES_INCREMENTAL_LOAD_SQL = f"""
@@ -106,7 +106,7 @@ FROM merged LEFT JOIN latest USING (user_id, movie_id)
 def movie_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after merging the catalogue file, with what happened to each movie."""
     data = Dataset(spark, data_dir)
-    return merges.merge_catalog(spark, data.path("movie_lines"), data.movies, scratch_path(spark, "catalog"))
+    return merges.merge_catalog(spark, data.lines("movie_lines"), data.movies, scratch_path(spark, "catalog"))
 
 
 MOVIE_CATALOG_UPSERT_SQL = f"""

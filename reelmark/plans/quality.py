@@ -69,7 +69,7 @@ WHERE problem IS NOT NULL
 
 def rating_parse_mode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rating file, how many lines each reading accepts, which explains why jobs disagree."""
-    return quality.compare_readings(read_lines(spark, Dataset(spark, data_dir).path("rating_lines")))
+    return quality.compare_readings(read_lines(spark, Dataset(spark, data_dir).lines("rating_lines")))
 
 
 RATING_PARSE_MODE_AUDIT_SQL = f"""

@@ -15,7 +15,7 @@ from reelmark.streaming.replay import replay_feed, replay_lines, session_for_sta
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating histogram once all rating files have landed."""
-    lines, output = read_lines(spark, Dataset(spark, data_dir).path("rating_lines")), scratch_path(spark, "histogram")
+    lines, output = read_lines(spark, Dataset(spark, data_dir).lines("rating_lines")), scratch_path(spark, "histogram")
     replay_lines(lines, partial(totals.start_histogram, session_for_state(spark), output=output, line_end="\n"))
     return totals.histogram(spark, output)
 

@@ -17,11 +17,11 @@ _LOOSE_TOTALS = f"""{TABBED}, totals AS (
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> str:
-    return Dataset(spark, data_dir).path("rating_lines")
+    return Dataset(spark, data_dir).lines("rating_lines")
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> str:
-    return Dataset(spark, data_dir).path("movie_lines")
+    return Dataset(spark, data_dir).lines("movie_lines")
 
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmark.storage.files import exists
+
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
 
 RATINGS_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating INT, rated_at BIGINT"
@@ -29,6 +31,11 @@ class Dataset:
         """Where a table lies; a single file and a folder of files are both fine."""
         return f"{self.folder}/{table}.parquet"
 
+    def lines(self, table: str) -> str:
+        """Where a delivery of text lies: in a folder of text files with the table's name, or else archived."""
+        folder = f"{self.folder}/{table}"
+        return folder if exists(self.spark, folder) else self.path(table)
+
     @property
     def ratings(self) -> DataFrame:
         """The stored ratings, with repeats, revisions and invalid values."""

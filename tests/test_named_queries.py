@@ -1,12 +1,16 @@
 """Every named query against its SQL on realistic and on awkward data, and on no data at all."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from reelmark.plans.registry import equivalent_sql, named_queries
 from reelmark.session import concurrently
-from tests.comparing import assert_matches_sql, plan_of
+from reelmark.sources.lines import read_lines
+from tests.brute_force import grouped
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tests.tables import write_text
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
@@ -29,6 +33,22 @@ SIZE_DEPENDENT = [
     "user_rating_profiles",
 ]
 
+READING_TEXT = [
+    "movie_catalog_load",
+    "movie_catalog_upsert",
+    "movie_popularity_job",
+    "movie_rating_reports_job",
+    "rater_profile_load",
+    "rating_breakdown_json_job",
+    "rating_files_incremental_load",
+    "rating_histogram_job",
+    "ratings_load",
+    "recommend_all_movies_job",
+    "recommend_popular_movies_job",
+    "worst_hundred_report_job",
+    "worst_ten_movies_job",
+]
+
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -52,3 +72,25 @@ def test_result_is_the_same_on_the_way_for_large_data(spark, awkward, as_if_larg
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_runs_on_empty_tables(spark, empty, name):
     assert len(QUERIES[name](spark, empty.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def as_text_files(sample, tmp_path_factory) -> str:
+    """The realistic data set with its archived lines, dirt and all, turned back into text files."""
+    folder = tmp_path_factory.mktemp("text")
+    for table in Path(sample.folder).glob("*.parquet"):
+        if table.stem.endswith("_lines"):
+            lines = sorted(read_lines(sample.spark, str(table)).collect())
+            for name, rows in grouped(lines, position=1).items():
+                write_text(folder / table.stem / name, (row.line for row in rows))
+        else:
+            (folder / table.name).symlink_to(table)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", READING_TEXT)
+def test_text_files_give_the_same_result_as_their_archive(spark, sample, as_text_files, name):
+    def rows_of(folder: str) -> list:
+        return QUERIES[name](spark, folder).drop("line_id").collect()
+
+    assert_same_rows(*concurrently(spark, partial(rows_of, as_text_files), partial(rows_of, sample.folder)))
