@@ -7,7 +7,6 @@ job takes as DataFrames come from one data set folder, the first argument.
 import argparse
 import inspect
 import logging
-import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -23,7 +22,7 @@ from reelmark.jobs import counts, erasure, export, integrity, models, rankings,
 from reelmark.plans.registry import named_queries
 from reelmark.recommender import evaluation, serving
 from reelmark.recommender.model import Model, Settings
-from reelmark.session import cluster_session, local_session
+from reelmark.session import command_session
 from reelmark.sources.dataset import Dataset
 from reelmark.storage.scratch import write_table
 from reelmark.streaming import events, totals, users
@@ -96,7 +95,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.verbose:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("reelmark").setLevel(logging.INFO)
-    job, spark = COMMANDS[options.command], _session(options.command)
+    job, spark = COMMANDS[options.command], command_session(options.command)
     try:
         result = job(**{parameter.name: _value(parameter, options, spark) for parameter in _parameters(job)})
     except (DataError, FileExistsError, AnalysisException) as refusal:
@@ -161,17 +160,6 @@ def _value(parameter: inspect.Parameter, options: argparse.Namespace, spark: Spa
     return Model.load(spark, given) if parameter.annotation is Model else given
 
 
-def _session(command: str) -> SparkSession:
-    """The running session, else the one that ``spark-submit`` prepared, else one on this machine."""
-    if running := SparkSession.getActiveSession():
-        return running
-    if "PYSPARK_GATEWAY_PORT" in os.environ:
-        return cluster_session(f"reelmark {command}")
-    spark = local_session(os.cpu_count() or 1)
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
-
-
 def _preview(result: DataFrame, n_rows: int) -> None:
     if "place" in result.columns[:2]:
         result = result.orderBy(*result.columns[:2])

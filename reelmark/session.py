@@ -1,5 +1,6 @@
 """Spark sessions tuned for this library. Results do not depend on these settings; speed does."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -63,6 +64,17 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
+def command_session(command: str) -> SparkSession:
+    """The running session, else the one that ``spark-submit`` prepared, else one on this machine."""
+    if running := SparkSession.getActiveSession():
+        return running
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return cluster_session(f"reelmark {command}")
+    spark = local_session(os.cpu_count() or 1)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
