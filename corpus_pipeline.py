@@ -4,12 +4,15 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the c
 return rows of ``docs`` unchanged, with any extra columns whatever their names. An empty table stays empty.
 """
 
+import argparse
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from reelmark.llm.corpus import Corpus
+from reelmark.session import command_session
+from reelmark.storage.files import publishing
 from reelmark.storage.scratch import LoopTable, free_shuffles
 
 
@@ -54,3 +57,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = table.replace_by_result(spark, functools.partial(stage, spark, docs, sf_dir))
         free_shuffles(spark)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the corpus's Parquet tables")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options, spark = parser.parse_args(), command_session("corpus pipeline")
+    with publishing(spark, options.output) as draft:
+        run(spark, options.corpus).write.mode("append").parquet(draft)
+
+
+if __name__ == "__main__":
+    main()
