@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.llm.corpus import doc_id, kept_rows, variant
+from reelmark.llm.corpus import doc_id, kept_rows, merged, variant
 from reelmark.storage.scratch import materialize, materialize_measured, materialize_result
 
 FIRST_DIGIT_BYTES = 64
@@ -71,7 +71,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
         .where("group_size > 1")
         .withColumn("subgroup", F.monotonically_increasing_id())
     )
-    return rows.join(shared, ["group", "digit"], "left").selectExpr(
+    return rows.join(merged(shared), ["group", "digit"], "left").selectExpr(
         "doc_id",
         "variant",
         "text_sha256",
