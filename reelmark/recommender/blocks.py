@@ -16,6 +16,7 @@ from reelmark.recommender.least_squares import equation_sums, solved
 from reelmark.recommender.model import Settings
 
 MAIL_SCHEMA = "block INT, has_equations BOOLEAN, ids BINARY, numbers BINARY"
+SOLVED_SCHEMA = "entity_id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 
 # The address of the mail with a block's share of what every implicit vector has in its equations.
 BACKGROUND = -1
@@ -23,6 +24,9 @@ BACKGROUND = -1
 # Equations are formed and solved for this many ids at a time.
 _IDS_AT_ONCE = 16_384
 
+# The types of a block's arrays when packed.
+_STORED_TYPES = ("i8", "i8", "i4", "i4", "i4", "f8", "f8", "i4", "i4", "i4")
+
 
 class Block(NamedTuple):
     """The ``ids`` of a block, the ``partners`` whose vectors it needs, its pairs, and where its vectors go.
@@ -111,9 +115,6 @@ class Block(NamedTuple):
         return equation_sums(by[pairs], fixed, self.n_ratings[pairs], self.rating_sum[pairs], settings)
 
 
-_STORED_TYPES = ("i8", "i8", "i4", "i4", "i4", "f8", "f8", "i4", "i4", "i4")
-
-
 def _letters(addresses: np.ndarray, has_equations: bool, ids: np.ndarray, numbers: np.ndarray) -> list[tuple]:
     """One row of mail for each of the sorted addresses."""
     blocks, firsts = np.unique(addresses, return_index=True)

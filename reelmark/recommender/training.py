@@ -6,23 +6,30 @@ blocks and the choice of hot ids decide where sums are added up, so they change
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import to_matrix
 from reelmark.operators.ratings import OTHER_ID, PAIR, pair_totals
 from reelmark.operators.skew import HotKeys, bucket_of
-from reelmark.recommender.blocks import BACKGROUND, MAIL_SCHEMA, Block
-from reelmark.recommender.model import VECTORS_SCHEMA, Model, Settings
+from reelmark.recommender.blocks import BACKGROUND, MAIL_SCHEMA, SOLVED_SCHEMA, Block
+from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently, shuffle_partitions
-from reelmark.storage.scratch import LoopTable, materialize, materialize_measured, scratch_path, temporary_tables
-
-# A block holds about this many pairs at most, and more blocks than the second allows gain nothing.
+from reelmark.storage.scratch import (
+    LARGE_ROWS,
+    LoopTable,
+    materialize,
+    materialize_measured,
+    scratch_path,
+    temporary_tables,
+)
+
+# The pairs that a block is sized for; below the second number, more blocks cost more than they gain.
 LARGEST_BLOCK = 1_000_000
 SMALLEST_BLOCK = 60_000
 
@@ -31,7 +38,7 @@ _ROUNDS_PER_PLAN = 5
 
 
 class TrainingSet:
-    """Ratings, totalled per pair once for any number of fits.
+    """Ratings, totalled per pair and stored in blocks, once for any number of fits.
 
     Every row is an observation, repeats included, and is fitted as it stands; no value may be null.
     """
@@ -42,7 +49,8 @@ class TrainingSet:
         self._n_tasks = max(1, min(shuffle_partitions(spark), measured["n_rows"] // SMALLEST_BLOCK))
         n_blocks = max(self._n_tasks, math.ceil(measured["n_rows"] / LARGEST_BLOCK))
         hot = dict(zip(PAIR, concurrently(spark, *(partial(HotKeys.find, pairs, key) for key in PAIR))))
-        self._users, self._movies = (self._laid_out(pairs, key, hot, n_blocks) for key in PAIR)
+        sides = (partial(materialize, self._laid_out(pairs, key, hot, n_blocks), **LARGE_ROWS) for key in PAIR)
+        self._users, self._movies = concurrently(spark, *sides)
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
@@ -88,27 +96,30 @@ class TrainingSet:
 
     def _answer(self, blocks: DataFrame, mail: DataFrame, settings: Settings) -> DataFrame:
         """The mail that a side sends once it is solved."""
-        background = _background(mail, settings)
 
-        def answer(stored: pa.Table, letters: pa.Table) -> pa.Table:
-            block = Block.unpacked(stored["packed"][0])
-            return block.mail(to_matrix(block.solve(letters, background, settings)["factors"]), settings)
+        def answer(block: Block, vectors: pa.Table) -> pa.Table:
+            return block.mail(to_matrix(vectors["factors"]), settings)
 
-        return self._delivered(blocks, mail).applyInArrow(answer, MAIL_SCHEMA)
+        return self._solve(blocks, mail, settings, answer, MAIL_SCHEMA)
 
     def _vectors(self, blocks: DataFrame, side: str, mail: DataFrame, settings: Settings) -> DataFrame:
+        vectors = self._solve(blocks, mail, settings, lambda _, solved: solved, SOLVED_SCHEMA)
+        return vectors.select(F.lit(side).alias("side"), "*")
+
+    def _solve(self, blocks: DataFrame, mail: DataFrame, settings: Settings, then: Callable, schema: str) -> DataFrame:
+        """Deliver the mail, solve each block, and give the rows of ``then(block, vectors)``."""
         background = _background(mail, settings)
 
         def solve(stored: pa.Table, letters: pa.Table) -> pa.Table:
-            vectors = Block.unpacked(stored["packed"][0]).solve(letters, background, settings)
-            return vectors.add_column(0, "side", pa.repeat(side, len(vectors)))
-
-        return self._delivered(blocks, mail).applyInArrow(solve, VECTORS_SCHEMA)
+            # A hot id's vector is also sent to the numbers that have no block.
+            if not len(stored):
+                return pa.table({})
+            block = Block.unpacked(stored["packed"][0])
+            return then(block, block.solve(letters, background, settings))
 
-    def _delivered(self, blocks: DataFrame, mail: DataFrame) -> PandasCogroupedOps:
         # Fresh names keep Spark from confusing the many uses of the blocks in one plan, which share one shuffle.
-        anew = blocks.selectExpr("block AS block", "packed AS packed")
-        return self._by_block(anew).cogroup(self._by_block(mail.where(F.col("block") != BACKGROUND)))
+        anew = self._by_block(blocks.selectExpr("block AS block", "packed AS packed"))
+        return anew.cogroup(self._by_block(mail.where(F.col("block") != BACKGROUND))).applyInArrow(solve, schema)
 
 
 def _background(mail: DataFrame, settings: Settings) -> np.ndarray | float:

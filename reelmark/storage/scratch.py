@@ -20,6 +20,9 @@ from reelmark.storage.files import list_names, locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Options for rows of megabytes. A reader holds a whole row group, whose size Parquet first checks at 100 rows.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _OWN_FOLDER = f"reelmark-{uuid.uuid4().hex}"
 
 # The folder of the innermost open ``temporary_tables`` block.
@@ -68,9 +71,9 @@ def free_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -82,9 +85,9 @@ def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[Data
     return table, observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str | int) -> DataFrame:
     """Compute the rows once, into a scratch table."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    return write_table(rows, scratch_path(rows.sparkSession, "table"), **options)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

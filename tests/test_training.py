@@ -82,7 +82,12 @@ def test_a_hit_movie_swells_no_block_and_the_pairs_are_shuffled_once_per_side(sp
 
     monkeypatch.setattr(training.LoopTable, "replace", run_and_keep_plan)
     laid_out.fit(Settings(iterations=3))
-    assert plans[0].count("FlatMapGroupsInArrow") == 3 and plans[0].count("ReusedExchange") == 4
+    assert plans[0].count("FileScan") == 2 and plans[0].count("ReusedExchange") == 4
+
+
+def test_a_side_may_have_fewer_ids_than_blocks(spark, many_blocks):
+    ratings = spark.range(3_000).selectExpr("id div 3 AS user_id", "id % 3 AS movie_id", "3 AS rating")
+    assert train(ratings, settings=Settings(iterations=1)).vectors.count() == 1_003
 
 
 def test_an_absurd_rating_is_fitted_as_it_stands_and_spoils_no_other_user(spark):
