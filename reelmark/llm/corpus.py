@@ -75,7 +75,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``group`` of duplicates.
 
     ``verdicts`` has ``doc_id``, ``variant``, ``kept`` and ``group`` for every row. Where several rows of
-    a group are kept because they share its smallest id, one of them stays.
+    a group are kept because they share its smallest id, a hash of their values picks the one that stays.
     """
     winners, measured = materialize_measured(
         verdicts.where("kept").groupBy("doc_id", group).agg(F.min("variant").alias("variant"), F.count("*").alias("n")),
@@ -84,4 +84,6 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     rows = docs.select(doc_id(), variant(), F.struct("*").alias("row"))
     is_winner = rows["doc_id"].eqNullSafe(winners["doc_id"]) & (rows["variant"] == winners["variant"])
     kept = rows.join(merged(winners), is_winner, "left_semi")
-    return (kept.dropDuplicates(["doc_id", "variant"]) if measured["n_tied"] else kept).select("row.*")
+    if measured["n_tied"]:
+        kept = kept.groupBy("doc_id", "variant").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return kept.select("row.*")

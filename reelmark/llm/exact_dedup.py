@@ -19,7 +19,7 @@ from reelmark.storage.scratch import materialize, materialize_measured, material
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 16
-WIDEST_DIGIT_BYTES = 1 << 18
+WIDEST_DIGIT_BYTES = 1 << 22
 
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"

@@ -97,7 +97,8 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     """Cut the :func:`repeated_passages` out of every row, so that each stays only in its first document.
 
     Every row comes back, repeated ones too, with ``doc_id``, ``n_words``, ``n_removed_words``, its
-    ``passages`` and the ``text`` that is left. A text without any, or a null one, is unchanged.
+    ``passages``, their ``source_ids`` and the ``text`` that is left. A text without any, or a null one,
+    is unchanged.
     """
     fields = F.struct("start", "end", "source_id", "source_start", "source_end", "n_edits")
     found = repeated_passages(docs, settings).groupBy(*_DOCUMENT)
@@ -109,7 +110,7 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
         return map(_without_passages, small_batches(batches, "text"))
 
     schema = f"doc_id BIGINT, n_words BIGINT, n_removed_words BIGINT, {rows.drop('doc_id').schema.toNullable().toDDL()}"
-    return rows.mapInArrow(remove, schema)
+    return rows.mapInArrow(remove, schema).withColumn("source_ids", F.array_distinct("passages.source_id"))
 
 
 def _variant() -> Column:
@@ -253,13 +254,14 @@ def _alignments(found: DataFrame, sketches: DataFrame, settings: Settings) -> Da
         sides.join(merged(sketches.drop("seeds")), _DOCUMENT)
         .withColumn("words", excerpt)
         .repartition("chain")
+        .dropDuplicates(["chain", "is_source"])
         .sortWithinPartitions("chain", "is_source")
         .mapInArrow(align_chains, ", ".join(f"{name} BIGINT" for name in names))
     )
 
 
 def _aligned_passages(excerpts: pa.RecordBatch, min_words: int) -> Iterator[tuple[int, ...]]:
-    """The long alignments of each chain, whose first row is the document's excerpt and whose last the source's."""
+    """The long alignments of each chain, from its two rows: the document's excerpt, then the source's."""
     ids, variants, firsts = (excerpts[name].to_pylist() for name in ("doc_id", "variant", "first"))
     words, word_bounds = flatten(excerpts["words"], _WORD_TYPE)
     owners, places = elements(excerpts["places"])
@@ -269,13 +271,12 @@ def _aligned_passages(excerpts: pa.RecordBatch, min_words: int) -> Iterator[tupl
         anchors = places[place_bounds[row] : place_bounds[row + 1]] - firsts[row]
         return words[word_bounds[row] : word_bounds[row + 1]].tolist(), anchors.tolist()
 
-    chain_bounds = [*np.flatnonzero(begins_run(excerpts["chain"].to_numpy())).tolist(), len(excerpts)]
-    for own, stop in itertools.pairwise(chain_bounds):
-        (text, anchors), (source, source_anchors) = side(own), side(stop - 1)
-        shifts = firsts[own], firsts[own], firsts[stop - 1], firsts[stop - 1], 0
+    for own, other in itertools.batched(range(len(excerpts)), 2):
+        (text, anchors), (source, source_anchors) = side(own), side(other)
+        shifts = firsts[own], firsts[own], firsts[other], firsts[other], 0
         for found in align(text, source, zip(anchors, source_anchors)):
             if found.end - found.start >= min_words:
-                yield ids[own], variants[own], ids[stop - 1], *map(operator.add, found, shifts)
+                yield ids[own], variants[own], ids[other], *map(operator.add, found, shifts)
 
 
 def _without_passages(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -64,11 +64,12 @@ def planted(spark) -> tuple[dict, list]:
         **{number: [*own(), *shared, *own()] for number in range(100, 400)},
     }
     rows = [*((number, (" ", "\n\t")[number % 2].join(text)) for number, text in texts.items()), *odd_rows()]
-    return texts, remove_repeated_passages(documents(spark, rows)).collect()
+    return texts, remove_repeated_passages(documents(spark, [*rows[:2], *rows])).collect()
 
 
 def test_passages_stay_only_in_their_first_document(planted):
     texts, rows = planted
+    assert len(rows) == len(texts) + len(odd_rows()) + 2
     spans = {row.doc_id: [passage[:3] for passage in row.passages] for row in rows if row.doc_id in texts}
     assert spans == {
         1: [],
@@ -91,7 +92,7 @@ def test_passages_stay_only_in_their_first_document(planted):
 
 def test_odd_rows_come_back_unchanged(planted):
     texts, rows = planted
-    expected = [(row[0], len(split(row[1])), 0, [], row[1]) for row in odd_rows()]
+    expected = [(row[0], len(split(row[1])), 0, [], row[1], []) for row in odd_rows()]
     assert_same_rows([row for row in rows if row.doc_id not in texts], expected)
 
 
