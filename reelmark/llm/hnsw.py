@@ -109,26 +109,30 @@ class Graph(NamedTuple):
 
     def _insert(self, new: np.ndarray, top: int, satellite_from: float) -> None:
         """Add vectors that belong to the layers up to ``top``. They are candidates for each other too."""
-        vectors = self.vectors[new]
-        found = [(self._descend(vectors, top), None)]
+        vectors, beams = self.vectors[new], {}
+        nodes = self._descend(vectors, top)
         for layer in range(top, -1, -1):
-            found.append(self._walk(layer, vectors, found[-1][0], BUILD_BEAM))
+            nodes, similarities = beams[layer] = self._walk(layer, vectors, nodes, BUILD_BEAM)
         mutual = vectors @ vectors.T
         np.fill_diagonal(mutual, _NO_SIMILARITY)
 
-        nearest, cosines = (values[:, 0] for values in found[-1])
-        self.hubs[new] = np.where(cosines >= satellite_from, nearest, new)
-        for row in np.flatnonzero((mutual >= satellite_from).any(axis=1)):
-            if self.hubs[new[row]] == new[row]:
-                self.hubs[new[(mutual[row] >= satellite_from) & (self.hubs[new] == new) & (new > new[row])]] = new[row]
-        is_node = self.hubs[new] == new
+        self.hubs[new] = np.where(similarities[:, 0] >= satellite_from, nodes[:, 0], new)
+        self._gather_satellites(new, mutual >= satellite_from)
+        if not (is_node := self.hubs[new] == new).any():
+            return
         new, mutual = new[is_node], mutual[is_node][:, is_node]
         mates = np.where(mutual > _NO_SIMILARITY, new, NO_NODE)
-
-        for links, (nodes, similarities) in zip(self.layers, found[:0:-1] if len(new) else []):
+        for layer, (nodes, similarities) in beams.items():
             candidates, closeness = np.hstack([nodes[is_node], mates]), np.hstack([similarities[is_node], mutual])
-            links[new, :NEIGHBORS] = self._diverse(candidates, closeness, NEIGHBORS)
-            self._link_back(links, new)
+            self.layers[layer][new, :NEIGHBORS] = self._diverse(candidates, closeness, NEIGHBORS)
+            self._link_back(self.layers[layer], new)
+
+    def _gather_satellites(self, new: np.ndarray, is_close: np.ndarray) -> None:
+        """Of new vectors that are close to each other and to no older node, the first becomes the others' hub."""
+        for row in np.flatnonzero(is_close.any(axis=1)):
+            is_node = self.hubs[new] == new
+            if is_node[row]:
+                self.hubs[new[is_close[row] & is_node & (new > new[row])]] = new[row]
 
     def _link_back(self, links: np.ndarray, new: np.ndarray) -> None:
         """Offer each new node to the neighbours that it chose; one with too many chooses again."""

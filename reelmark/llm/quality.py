@@ -60,9 +60,10 @@ class QualityModel(NamedTuple):
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text, the mean label of its nearest examples, each weighted by its similarity."""
         terms = _term_weights(texts)
-        scores = np.full(len(texts), self.labels.mean() if len(self.labels) else 1.0)
-        vectors = _unit_rows(terms @ self.projection)
-        for start in range(0, len(texts) if len(self.labels) else 0, _BLOCK_ROWS):
+        if not len(self.labels):
+            return terms.any(axis=1).astype(float)
+        vectors, scores = _unit_rows(terms @ self.projection), np.full(len(texts), self.labels.mean())
+        for start in range(0, len(texts), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
             nearest, cosines = self._nearest(vectors[block])
             # The odds of the cosine let a few close examples outvote many distant ones.
