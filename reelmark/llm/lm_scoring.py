@@ -9,6 +9,7 @@ is one pass in synchronous rounds: tasks count the gradient of a share of the do
 their counts, and the next round gets the moved weights.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.hashing import scrambled
 from reelmark.llm.arrays import bounds_of, flatten, small_batches, sums_between, totalled, unflatten
-from reelmark.llm.corpus import Shared, doc_id
+from reelmark.llm.corpus import Shared, doc_id, merged
 from reelmark.llm.maxent import N_ROWS, N_SYMBOLS, WIDTH, MaxEnt, ascent
 from reelmark.llm.words import Words
 from reelmark.operators.skew import bucket_of
@@ -38,6 +39,9 @@ _SHARED_SYMBOLS = N_SYMBOLS // 4
 _OWN_SYMBOLS = N_SYMBOLS - _SHARED_SYMBOLS
 _SYMBOL_TYPE = np.dtype("<u2")
 
+# A task's gradient is about as large as the model however little it reads, so it reads this many tokens.
+_TOKENS_PER_GRADIENT = 1 << 25
+
 # The weights are added up in this many blocks, each by one task.
 _GRADIENT_BLOCKS = 64
 _BLOCK_WEIGHTS = N_ROWS * WIDTH // _GRADIENT_BLOCKS
@@ -74,14 +78,15 @@ def _learn_and_score(docs: DataFrame, rounds: int, head_words: int) -> DataFrame
     head, masses = _head_and_masses(vocabulary, head_words)
     encoded = materialize(_encoded(docs, head).withColumn("row", F.monotonically_increasing_id()))
 
-    model = MaxEnt.untrained(masses)
+    model, cores = MaxEnt.untrained(masses), docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(sizes["n"] / rounds / _TOKENS_PER_GRADIENT))
     for number in range(rounds):
-        share = encoded.where(~F.col("held_out") & (bucket_of(["seed"], rounds) == number))
+        share = encoded.where(~F.col("held_out") & (bucket_of(["seed"], rounds) == number)).coalesce(n_tasks)
         model = model.moved(LEARNING_RATE / (1 + number) ** 0.5 * _ascent(share, model))
 
     rare = (
         encoded.select("row", F.explode("rare_words").alias("word"))
-        .join(vocabulary.select("word", "n").hint("shuffle_hash"), "word")
+        .join(merged(vocabulary.select("word", "n")), "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
     )
@@ -107,8 +112,8 @@ def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 def _shared_symbols(words: pa.Array) -> np.ndarray:
     """The symbol that each word has unless it is frequent, by its last three bytes."""
     data, bounds = flatten(words)
-    padded, lengths = np.concatenate([np.zeros(3, np.int64), data]), np.diff(bounds)
-    endings = sum(padded[bounds[1:] + 2 - back] * (back < lengths) << 8 * back for back in range(3))
+    padded, lengths = np.concatenate([np.zeros(3, np.uint8), data]), np.diff(bounds)
+    endings = sum(padded[bounds[1:] + 2 - back] * np.where(back < lengths, 256**back, 0) for back in range(3))
     return _OWN_SYMBOLS + (scrambled(endings) % _SHARED_SYMBOLS).astype(np.int64)
 
 
