@@ -63,7 +63,7 @@ def fit_language_models(docs: DataFrame, max_grams: int = MAX_GRAMS) -> Language
 def identify_languages(
     docs: DataFrame, languages: LanguageModels, false_rejections: float = FALSE_REJECTIONS
 ) -> DataFrame:
-    """For every row, ``doc_id``, the ``closest`` language, its ``cross_entropy`` per character, and a verdict.
+    """For every row, ``doc_id``, the ``closest`` language, its ``cross_entropy`` per character, and its ``lang``.
 
     A text is ``rejected`` if fewer than ``false_rejections`` of that language's own texts fit it as
     badly; ``lang`` is then ``und``. ``score`` grows from 0 to 1 with the lead over the other languages and

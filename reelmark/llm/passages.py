@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import elements
-from reelmark.llm.arrays import begins_run, bounds_of, flatten, small_batches, unflatten, whole_groups
+from reelmark.llm.arrays import begins_run, bounded_ranges, bounds_of, flatten, small_batches, unflatten, whole_groups
 from reelmark.llm.chaining import Alignment, Match, align, chains
 from reelmark.llm.corpus import doc_id, merged, variant
 from reelmark.llm.seeds import in_any_range, is_first_in_text, minimizers, numbered_repeats
@@ -39,6 +39,8 @@ _WORD_TYPE = np.dtype("<u2")
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
+_ANCHORS_AT_ONCE = 1 << 18
+
 _DOCUMENT = ["doc_id", "variant"]
 _PAIR = [*_DOCUMENT, "source_id", "source_variant"]
 
@@ -77,8 +79,8 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     ``source_end``, and ``n_edits``. Places count words from 0, ends excluded. Passages may overlap.
 
     Words must agree in case and punctuation, not in the white space between them. Texts of any length
-    are searched whole; null ones have no words. Rows that share an id are not compared with each other,
-    and a row without an id with nothing. Other columns are ignored, and no rows give no rows.
+    are searched whole; null ones have no words. A text is not compared with itself or with others of its id,
+    and one without an id with nothing. Other columns are ignored, and no rows give no rows.
     """
 
     def search() -> DataFrame:
@@ -207,7 +209,9 @@ def _chains(anchors: DataFrame, settings: Settings) -> DataFrame:
     schema = f"{', '.join(f'{name} BIGINT' for name in _PAIR)}, places ARRAY<BIGINT>, source_places ARRAY<BIGINT>"
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chain_pairs(batch, settings) for batch in batches if len(batch))
+        for batch in batches:
+            for rows in bounded_ranges(batch["anchors"].value_lengths().to_numpy(), _ANCHORS_AT_ONCE):
+                yield _chain_pairs(batch[rows], settings)
 
     return anchors.mapInArrow(chain, schema).withColumn("chain", F.monotonically_increasing_id())
 
