@@ -11,22 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from reelmark.llm.arrays import flatten, joined, small_batches, unflatten
-from reelmark.llm.chunks import ID_TYPE, PORTION_BYTES, ChunkEncoder, read_tokenizer
+from reelmark.llm.chunks import BYTE_CHARACTERS, ID_TYPE, PORTION_BYTES, ChunkEncoder, is_plain_word, read_tokenizer
 from reelmark.llm.corpus import Shared, doc_id
 from reelmark.llm.merge_tree import NO_SYMBOL, Merges
 
-# In a vocabulary file these bytes stand for themselves, and the others for the characters from 256 up.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-# A chunk of this form is a single piece.
-_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
-
 
 class Vocabulary(NamedTuple):
     """The id of each byte, the merge rules by rank, the bytes of each id, and the ids of added tokens."""
@@ -41,13 +34,12 @@ class Vocabulary(NamedTuple):
         """Read the file that :func:`read_tokenizer` finds."""
         settings = json.loads(read_tokenizer(tokenizer_path))
         ids, added = settings["model"]["vocab"], {token["content"]: token["id"] for token in settings["added_tokens"]}
-        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
-        byte_of |= {chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))}
+        byte_of = {character: byte for byte, character in enumerate(BYTE_CHARACTERS)}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
         spelled = {number: bytes(map(byte_of.get, token)) for token, number in ids.items() if token not in added}
         spelled |= {number: token.encode() for token, number in added.items()}
         return cls(
-            np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)]),
+            np.array([ids[character] for character in BYTE_CHARACTERS]),
             np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int64).reshape(-1, 3),
             pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary()),
             added,
@@ -67,7 +59,7 @@ class Codec:
         """The packed ids of each string."""
         data, offsets = flatten(chunks)
         symbols, cuts = self._vocabulary.byte_ids[data], []
-        compound = np.flatnonzero(pc.invert(pc.match_substring_regex(chunks, _PLAIN_WORD)))
+        compound = np.flatnonzero(~is_plain_word(chunks))
         for start, chunk in zip(offsets[compound].tolist(), chunks.take(compound).to_pylist()):
             for n_bytes, added_id in self._pieces(chunk):
                 if added_id is not None:

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelmark.llm.arrays import flatten, joined, unflatten
 
@@ -26,13 +27,18 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PORTION_BYTES = 4 << 20
 REMEMBERED_BYTES = 24 << 20
 
+# How a vocabulary spells each byte: as itself, but these as the characters from 256 up.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_CHARACTERS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 _WHITE_SPACE = string.whitespace.encode()
 
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
 _MAYBE_WHITE_SPACE = b"\x80\x81\x9a\xc2"
 
 # A piece always begins at white space after something else, and at these marks after a letter.
-_MARKS = b".,;:!?"
+# The marks that are common inside added tokens are left out.
+_MARKS = string.punctuation.encode().translate(None, b"<>[]|_-/")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,16 +53,22 @@ def read_tokenizer(path: str | None = None) -> str:
         (model["type"], splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
         and not (settings["normalizer"] or splitter["add_prefix_space"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        and not any(_could_be_cut(token) for token in settings["added_tokens"])
+        and not any(_could_be_missed(token) for token in settings["added_tokens"])
     )
     if not is_plain:
         raise ValueError("only byte-level BPE without normalising, prefix space, affixes or dropout is supported")
     return text
 
 
-def _could_be_cut(token: dict) -> bool:
-    has_cut = re.search(rb"[\s%s]" % _MARKS, token["content"].encode())
-    return bool(has_cut or token["lstrip"] or token["rstrip"] or token["single_word"])
+def _could_be_missed(token: dict) -> bool:
+    has_cut = re.search(rb"\s|[A-Za-z][%s]" % re.escape(_MARKS), token["content"].encode())
+    hides_in_words = is_plain_word(pa.array([token["content"]]))[0]
+    return bool(has_cut or hides_in_words or token["lstrip"] or token["rstrip"] or token["single_word"])
+
+
+def is_plain_word(chunks: pa.StringArray) -> np.ndarray:
+    """Whether each chunk is Latin letters after at most a space, and so a single piece that needs no splitting."""
+    return pc.match_substring_regex(chunks, r"^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$").to_numpy(zero_copy_only=False)
 
 
 class ChunkEncoder:

@@ -6,8 +6,9 @@ share and the position at which each shard of blocks starts. Any block decodes w
 """
 
 import bisect
+import codecs
+import itertools
 import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reelmark.llm.arrays import bounds_of, flatten, small_batches, unflatten
-from reelmark.llm.chunks import PORTION_BYTES, ChunkEncoder, read_tokenizer
+from reelmark.llm.chunks import BYTE_CHARACTERS, PORTION_BYTES, ChunkEncoder, is_plain_word, read_tokenizer
 from reelmark.llm.corpus import doc_id
 from reelmark.llm.rans import Coder, quantized
 from reelmark.storage.files import publishing, read_note, write_note
@@ -40,9 +41,6 @@ _BLOCKS_SCHEMA = (
 # A reader holds a whole row group, and Parquet would not look at its size before the hundredth row.
 _FEW_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
-# The library's results are large objects, so it gets only this many chunks per call.
-_CHUNKS_PER_CALL = 8_192
-
 
 def write_token_files(
     docs: DataFrame, path: str, end_id: int, tokenizer_path: str | None = None, block_tokens: int = BLOCK_TOKENS
@@ -120,7 +118,6 @@ def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, narrow: np.dty
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_padding()
         tokenizer.no_truncation()
@@ -134,12 +131,16 @@ def _tokenized(docs: DataFrame, tokenizer_json: str, end_id: int, narrow: np.dty
 
 
 def _encode_chunks(tokenizer: Tokenizer, chunks: pa.StringArray, narrow: np.dtype) -> pa.BinaryArray:
+    """A plain word goes straight to the library's model, at a third of the cost of its whole pipeline."""
+    data, offsets = flatten(chunks)
+    spelled, merge = codecs.charmap_decode(data, "strict", BYTE_CHARACTERS)[0], tokenizer.model.tokenize
     ids, bounds = [], [0]
-    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            ids += encoding.ids
-            bounds.append(len(ids))
+    for (start, end), is_plain in zip(itertools.pairwise(offsets.tolist()), is_plain_word(chunks).tolist()):
+        if is_plain:
+            ids += [token.id for token in merge(spelled[start:end])]
+        else:
+            ids += tokenizer.encode(str(data[start:end], "utf-8"), add_special_tokens=False).ids
+        bounds.append(len(ids))
     return unflatten(np.array(ids, narrow), np.array(bounds))
 
 
