@@ -26,7 +26,7 @@ from reelmark.llm.chunks import BYTE_CHARACTERS, PORTION_BYTES, ChunkEncoder, is
 from reelmark.llm.corpus import doc_id
 from reelmark.llm.rans import Coder, quantized
 from reelmark.storage.files import publishing, read_note, write_note
-from reelmark.storage.scratch import scratch_path, temporary_tables
+from reelmark.storage.scratch import LARGE_ROWS, scratch_path, temporary_tables
 
 FORMAT = "rans-token-blocks-1"
 
@@ -38,9 +38,6 @@ _BLOCKS_SCHEMA = (
     "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, block BINARY"
 )
 
-# A reader holds a whole row group, and Parquet would not look at its size before the hundredth row.
-_FEW_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-
 
 def write_token_files(
     docs: DataFrame, path: str, end_id: int, tokenizer_path: str | None = None, block_tokens: int = BLOCK_TOKENS
@@ -60,7 +57,7 @@ def write_token_files(
         tokens = spark.read.parquet(staged)
         frequencies = quantized(_token_counts(tokens, n_symbols, narrow))
         blocks = _encoded_blocks(tokens, frequencies, narrow, block_tokens)
-        blocks.write.options(**_FEW_LARGE_ROWS).parquet(f"{draft}/blocks")
+        blocks.write.options(**LARGE_ROWS).parquet(f"{draft}/blocks")
         shards = dict(_read_blocks(spark, draft).groupBy("shard").sum("n_tokens").collect())
         starts = bounds_of([shards.get(shard, 0) for shard in range(max(shards, default=-1) + 1)])
         manifest = {"format": FORMAT, "end_id": end_id, "shard_starts": starts, "frequencies": frequencies}
