@@ -27,6 +27,8 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, whole, in batches with about ``limit`` bytes in ``column`` at most."""
     for batch in batches:
+        # A worker outlives its tasks, and Arrow would keep their memory where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
         yield from (batch[rows] for rows in bounded_ranges(byte_lengths(batch[column]), limit))
 
 

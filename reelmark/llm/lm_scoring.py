@@ -46,7 +46,9 @@ _TOKENS_PER_GRADIENT = 1 << 25
 _GRADIENT_BLOCKS = 64
 _BLOCK_WEIGHTS = N_ROWS * WIDTH // _GRADIENT_BLOCKS
 
+# The bytes of text, and of symbols, that a task handles at a time.
 _PORTION_BYTES = 2 << 20
+_SYMBOL_BYTES = 1 << 18
 
 
 class _Head(NamedTuple):
@@ -186,24 +188,20 @@ def _ascent(encoded: DataFrame, model: MaxEnt) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, tally = shared.load(), np.zeros((2, N_ROWS * WIDTH), np.uint32)
-        for batch in small_batches(batches, "symbols"):
+        for batch in small_batches(batches, "symbols", _SYMBOL_BYTES):
             current.add_gradient(tally, *flatten(batch["symbols"], _SYMBOL_TYPE), batch["seed"].to_numpy())
         for block, counts in enumerate(np.split(tally, _GRADIENT_BLOCKS, axis=1)):
-            if len(touched := np.flatnonzero(counts[0] | counts[1])):
-                packed = touched.astype(np.uint16).tobytes(), counts.take(touched, axis=1).tobytes()
-                yield pa.record_batch([[value] for value in (block, *packed)], names=["block", "touched", "counts"])
+            yield pa.record_batch({"block": [block], "counts": [_compressed(counts)]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros((2, _BLOCK_WEIGHTS), np.int64))
         for batch in small_batches(batches, "counts"):
             for row in batch.to_pylist():
-                touched = np.frombuffer(row["touched"], np.uint16).astype(np.intp)
-                for total, counts in zip(totals[row["block"]], np.frombuffer(row["counts"], np.uint32).reshape(2, -1)):
-                    total[touched] += counts
+                totals[row["block"]] += _decompressed(row["counts"])
         for block, total in totals.items():
             yield pa.record_batch({"block": [block], "step": [ascent(*total).tobytes()]})
 
-    counted = encoded.select("seed", "symbols").mapInArrow(count, "block BIGINT, touched BINARY, counts BINARY")
+    counted = encoded.select("seed", "symbols").mapInArrow(count, "block BIGINT, counts BINARY")
     step = np.zeros((_GRADIENT_BLOCKS, _BLOCK_WEIGHTS), np.float32)
     for row in counted.repartition("block").mapInArrow(add_up, "block BIGINT, step BINARY").collect():
         step[row.block] = np.frombuffer(row.step, np.float32)
@@ -211,13 +209,23 @@ def _ascent(encoded: DataFrame, model: MaxEnt) -> np.ndarray:
     return step
 
 
+def _compressed(counts: np.ndarray) -> bytes:
+    """Most counts are small, so their bytes shrink best when those of each significance stand together."""
+    return pa.compress(counts.flatten().view(np.uint8).reshape(-1, 4).T.copy(), "zstd", asbytes=True)
+
+
+def _decompressed(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 2 * 4 * _BLOCK_WEIGHTS, "zstd"), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view(np.uint32).reshape(2, -1)
+
+
 def _symbol_scores(encoded: DataFrame, model: MaxEnt, masses: np.ndarray) -> DataFrame:
     """Replace the symbols by ``symbol_score``: the log10 of their probabilities, each divided by its mass."""
     shared, log_masses = Shared(encoded.sparkSession, model), np.log10(masses)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = shared.load()
-        for batch in small_batches(batches, "symbols"):
+        for batch in small_batches(batches, "symbols", _SYMBOL_BYTES):
             symbols, bounds = flatten(batch["symbols"], _SYMBOL_TYPE)
             scores = sums_between(trained.log10_probabilities(symbols, bounds) - log_masses[symbols], bounds)
             yield batch.drop_columns("symbols").append_column("symbol_score", pa.array(scores))
