@@ -67,6 +67,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of finished steps now; on its own it may wait half an hour."""
+    # Spark holds on to its last query, and so to that one's shuffles, until another has run.
+    spark.range(1).collect()
     gc.collect()
     spark._jvm.System.gc()
 
