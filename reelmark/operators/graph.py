@@ -2,6 +2,7 @@
 
 import itertools
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,21 +104,25 @@ def component_labels(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour,
     or itself, that comes first in some order, until no links are left.
     """
-    table = LoopTable()
-    steps = []
+    return contracted(links, lambda remaining, _, step: _first_neighbors(remaining, step))
+
+
+def contracted(links: DataFrame, merge: Callable[[DataFrame, int, int], DataFrame], final_up_to: int = 0) -> DataFrame:
+    """Merge nodes and rename the links step by step, and give each linked ``node`` with its last ``leader``.
+
+    ``merge(links, n_links, step)`` names a ``leader`` for every ``node`` of the distinct links that are left.
+    Given at most ``final_up_to`` links, it must name one leader per component.
+    """
+    table, steps = LoopTable(), []
     for step in itertools.count():
         ends = ("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
         links, measured = table.replace_measured(links.where("node <> neighbor").selectExpr(*ends).distinct())
-        log.info("%d links are left to merge", measured["n_rows"])
-        if steps and not measured["n_rows"]:
+        n_links = measured["n_rows"]
+        log.info("%d links are left to merge", n_links)
+        if n_links or not steps:
+            steps.append(materialize(merge(links, n_links, step)))
+        if n_links <= final_up_to:
             break
-        node_is_first = _merge_order("node", step) < _merge_order("neighbor", step)
-        offers = links.select(
-            F.explode(F.array("node", "neighbor")).alias("node"),
-            F.when(node_is_first, F.col("node")).otherwise(F.col("neighbor")).alias("offer"),
-        )
-        leader = F.min_by("offer", _merge_order("offer", step)).alias("leader")
-        steps.append(materialize(offers.groupBy("node").agg(leader)))
         links = _renamed(_renamed(links, "node", steps[-1]), "neighbor", steps[-1])
     leaders = steps.pop()
     for earlier in reversed(steps):
@@ -125,6 +130,15 @@ def component_labels(links: DataFrame) -> DataFrame:
     return leaders
 
 
+def _first_neighbors(links: DataFrame, step: int) -> DataFrame:
+    node_is_first = _merge_order("node", step) < _merge_order("neighbor", step)
+    offers = links.select(
+        F.explode(F.array("node", "neighbor")).alias("node"),
+        F.when(node_is_first, F.col("node")).otherwise(F.col("neighbor")).alias("offer"),
+    )
+    return offers.groupBy("node").agg(F.min_by("offer", _merge_order("offer", step)).alias("leader"))
+
+
 def _merge_order(node: str, step: int) -> Column:
     """The order of ids at first, then a new random order for each step.
 
