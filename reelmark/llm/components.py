@@ -1,6 +1,5 @@
 """Connected components of duplicate links: union-find inside tasks, contraction between them."""
 
-import itertools
 import math
 
 import numpy as np
@@ -9,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.hashing import scrambled
+from reelmark.operators.graph import contracted
 from reelmark.operators.skew import bucket_of
-from reelmark.storage.scratch import LoopTable, materialize
+from reelmark.storage.scratch import materialize
 
 # The links that one task is sized for. It gets them in both directions.
 LINKS_PER_TASK = 500_000
@@ -37,37 +37,19 @@ def smallest_linked_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` is a stored table of ``node`` and ``first_id``; ``links`` has ``node`` and ``neighbor``. The
     result is stored too, so that Spark can split a hot node when it is joined.
     """
-    members = materialize(_leaders(links).join(nodes.select("node", "first_id"), "node"))
+    leaders = contracted(links, _merge_in_tasks, final_up_to=LINKS_PER_TASK)
+    members = materialize(leaders.join(nodes.select("node", "first_id"), "node"))
     smallest = materialize(members.groupBy("leader").agg(F.min("first_id").alias("component_id")))
     return materialize(members.join(smallest, "leader").drop("first_id"))
 
 
-def _leaders(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with one ``leader`` per component.
-
-    A step merges every node with at least one neighbour and renames the links. Leaders are drawn at
-    random, so a constant share of the nodes goes in each step (Bögeholz, Brand and Todor, 2020).
-    """
-    table, steps = LoopTable(), []
-    for step in itertools.count():
-        ends = ("least(node, neighbor) AS node", "greatest(node, neighbor) AS neighbor")
-        links, measured = table.replace_measured(links.where("node <> neighbor").selectExpr(*ends).distinct())
-        n_tasks = max(1, math.ceil(measured["n_rows"] / LINKS_PER_TASK))
-        steps.append(materialize(_merge_in_tasks(links, n_tasks, step)))
-        if n_tasks == 1:
-            break
-        links = _renamed(_renamed(links, "node", steps[-1]), "neighbor", steps[-1])
-    leaders = steps.pop()
-    for earlier in reversed(steps):
-        leaders = _renamed(earlier, "leader", leaders)
-    return leaders
-
-
-def _merge_in_tasks(links: DataFrame, n_tasks: int, step: int) -> DataFrame:
+def _merge_in_tasks(links: DataFrame, n_links: int, step: int) -> DataFrame:
     """Deal the nodes out to tasks, each of which names a ``leader`` for its own from the links that it sees.
 
-    A hub brings at most ``LINKS_PER_TASK`` links to its task; its others stay for the next step.
+    Leaders are drawn at random, so a constant share of the nodes goes in each step. A hub brings at most
+    ``LINKS_PER_TASK`` links to its task; its others stay for the next step.
     """
+    n_tasks = max(1, math.ceil(n_links / LINKS_PER_TASK))
     directed = links.unionByName(links.selectExpr("neighbor AS node", "node AS neighbor"))
     if n_tasks > 1:
         slot = bucket_of([F.lit(step), "neighbor"], LINKS_PER_TASK).alias("slot")
@@ -83,8 +65,3 @@ def _merge_in_tasks(links: DataFrame, n_tasks: int, step: int) -> DataFrame:
 
     dealt = directed.withColumn("task", bucket_of([F.lit(step), "node"], n_tasks))
     return dealt.groupBy("task").applyInArrow(merge, "node BIGINT, leader BIGINT")
-
-
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.select(F.col("node").alias(column), F.col("leader").alias("new_name"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
