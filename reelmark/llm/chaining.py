@@ -1,6 +1,7 @@
 """Collinear chaining of the seeds that two texts share, and word alignment along a chain."""
 
 import bisect
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -88,6 +89,47 @@ def chains(matches: Sequence[Match], seed_words: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def covering(matches: Iterable[Match]) -> list[Match]:
+    """The fewest of the matches that together hold the same words of the text as all of them."""
+    kept: list[Match] = []
+    covered = covered_before_last = -1
+    for match in sorted(matches):
+        if match.start + match.length > covered:
+            if kept and match.start <= max(covered_before_last, kept[-1].start):
+                kept.pop()
+            else:
+                covered_before_last = covered
+            kept.append(match)
+            covered = match.start + match.length
+    return kept
+
+
+def long_alignments(
+    words: list[int], source: list[int], anchors: Sequence[tuple[int, int]], min_words: int
+) -> list[Alignment]:
+    """The alignments along a chain that have ``min_words`` words. They hold every exact run so long with an anchor."""
+    found: list[Alignment] = []
+    for new in itertools.chain(align(words, source, anchors), _exact_runs(words, source, anchors)):
+        if new.end - new.start >= min_words and not any(old.start <= new.start and new.end <= old.end for old in found):
+            found.append(new)
+    return found
+
+
+def _exact_runs(words: list[int], source: list[int], anchors: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
+    """The longest stretch without edits around each anchor, which the best alignment may leave or cut short."""
+    end, last_shift = 0, None
+    for place, source_place in anchors:
+        shift = source_place - place
+        if place >= end or shift != last_shift:
+            start = end = place
+            first, stop, last_shift = max(0, -shift), min(len(words), len(source) - shift), shift
+            while start > first and words[start - 1] == source[start - 1 + shift]:
+                start -= 1
+            while end < stop and words[end] == source[end + shift]:
+                end += 1
+            yield Alignment(start, end, start + shift, end + shift, 0)
+
+
 def align(words: list[int], source: list[int], anchors: Iterable[tuple[int, int]]) -> Iterator[Alignment]:
     """Align two texts along the anchors of a chain. Where an alignment breaks off, the next anchor starts another."""
     covered = 0

@@ -4,9 +4,10 @@
    the smallest id, its source, so a passage in a million documents makes a million matches, not all pairs.
 2. The matches of a document with one source are chained.
 3. Each chain is aligned word by word, on excerpts of the two documents, and extended at both ends.
-4. One source per seed can hide a passage whose seeds all occur even earlier, in scattered fragments. So
-   wherever all seeds of a stretch matched and no exact alignment explains that, every run of words as long
-   as the shortest passage becomes a seed, and the steps are repeated on those few.
+4. One source per seed can hide a passage whose seeds all occur even earlier, in scattered fragments, or are
+   ambiguous because some text has them twice. So wherever a stretch has only such seeds and no exact alignment
+   explains it, every run of words as long as the shortest passage becomes a seed, and the steps are repeated
+   on those few. Any other exact repeat has a seed that leads straight to its first occurrence, so none is lost.
 
 Sources are found with partial aggregates and joined as stored tables, which Spark splits at hot keys.
 Every list that is gathered belongs to a single document and is bounded by its length.
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import elements
 from reelmark.llm.arrays import begins_run, bounded_ranges, bounds_of, flatten, small_batches, unflatten, whole_groups
-from reelmark.llm.chaining import Alignment, Match, align, chains
+from reelmark.llm.chaining import Alignment, Match, chains, covering, long_alignments
 from reelmark.llm.corpus import doc_id, merged, variant
-from reelmark.llm.seeds import in_any_range, is_first_in_text, minimizers, numbered_repeats
+from reelmark.llm.seeds import first_equals, in_any_range, minimizers, numbered_repeats
 from reelmark.llm.words import Words
 from reelmark.storage.scratch import free_shuffles, materialize, materialize_result
 
@@ -47,7 +48,7 @@ _PAIR = [*_DOCUMENT, "source_id", "source_variant"]
 # A seed can serve as a source if it is the first of its kind in its document, and seeks one if it is open.
 _SKETCH_SCHEMA = (
     "doc_id BIGINT, variant BIGINT, words BINARY, "
-    "seeds ARRAY<STRUCT<seed: BIGINT, place: INT, is_first: BOOLEAN, is_open: BOOLEAN>>"
+    "seeds ARRAY<STRUCT<seed: BIGINT, place: INT, is_first: BOOLEAN, is_open: BOOLEAN, recurs: BOOLEAN>>"
 )
 
 
@@ -65,18 +66,20 @@ class Settings:
 
 
 class _Seeds(NamedTuple):
-    """The seeds of a batch, with places that count through the words of all its texts."""
+    """The seeds of a batch, with places that count through all its texts, and whether each recurs in its own."""
 
     places: np.ndarray
     hashes: np.ndarray
     is_open: np.ndarray
+    recurs: np.ndarray
 
 
 def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per passage that a document shares with one of a smaller id, its source.
 
     The columns are ``doc_id``, ``variant``, ``start`` and ``end``, then ``source_id``, ``source_start`` and
-    ``source_end``, and ``n_edits``. Places count words from 0, ends excluded. Passages may overlap.
+    ``source_end``, and ``n_edits``. Places count words from 0, ends excluded. Passages may overlap; together they
+    hold every run of ``min_words`` words that a document with a smaller id has too.
 
     Words must agree in case and punctuation, not in the white space between them. Texts of any length
     are searched whole; null ones have no words. A text is not compared with itself or with others of its id,
@@ -85,11 +88,14 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
 
     def search() -> DataFrame:
         sketches = materialize(_sketches(texts, partial(_sparse_seeds, settings)))
-        found = _finished(_chains(_anchors(sketches), settings))
+        sources = _sources(sketches)
+        found = _finished(_chains(_anchors(sketches, sources), settings))
         aligned = _finished(_alignments(found, sketches, settings))
-        doubts = _finished(_sketches(_with_findings(texts, found, aligned), partial(_doubtful_runs, settings)))
+        findings = _with_findings(texts, _unsure_places(found, sources), aligned)
+        doubts = _finished(_sketches(findings, partial(_doubtful_runs, settings)))
         whole = Settings(settings.min_words, seed_words=settings.min_words, window=1)
-        return aligned.unionByName(_alignments(materialize(_chains(_anchors(doubts), whole)), doubts, whole))
+        hidden = materialize(_chains(_anchors(doubts, _sources(doubts)), whole))
+        return aligned.unionByName(_alignments(hidden, doubts, whole))
 
     texts = docs.where("doc_id IS NOT NULL").select(doc_id(), _variant(), "text")
     return materialize_result(docs.sparkSession, search)
@@ -133,13 +139,14 @@ def _sketches(texts: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray, np
         for batch in small_batches(batches, "text"):
             words = Words(batch["text"])
             hashes = words.hashes()
-            places, seeds, is_open = choose(batch, hashes, words.bounds)
+            places, seeds, is_open, recurs = choose(batch, hashes, words.bounds)
             bounds = np.searchsorted(places, words.bounds)
             fields = {
                 "seed": seeds.view(np.int64),
                 "place": (places - np.repeat(words.bounds[:-1], np.diff(bounds))).astype(np.int32),
-                "is_first": is_first_in_text(places, seeds, words.bounds),
+                "is_first": first_equals(places, seeds, words.bounds) == np.arange(len(seeds)),
                 "is_open": is_open,
+                "recurs": recurs,
             }
             sketched = {
                 "words": unflatten((hashes >> 48).astype(_WORD_TYPE), words.bounds),
@@ -152,49 +159,77 @@ def _sketches(texts: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray, np
 
 def _sparse_seeds(settings: Settings, rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> _Seeds:
     places, seeds = minimizers(hashes, bounds, settings.seed_words, settings.window)
-    places, seeds = numbered_repeats(places, seeds, bounds, settings.window, settings.min_words)
-    return _Seeds(places, seeds, np.ones(len(seeds), bool))
+    firsts = first_equals(places, seeds, bounds)
+    recurs = np.bincount(firsts)[firsts] > 1
+    kept, numbered = numbered_repeats(places, seeds, bounds, settings.window, settings.min_words)
+    return _Seeds(kept, numbered, np.ones(len(kept), bool), recurs[np.searchsorted(places, kept)])
+
+
+def _unsure_places(found: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per document, the places of its ``unsure`` seeds: those that an earlier one has, and the ambiguous ones."""
+    ambiguous = sources.where("is_ambiguous").select(
+        F.col("source_id").alias("doc_id"),
+        F.shiftright("source_spot", _PLACE_BITS).alias("variant"),
+        F.array(F.col("source_spot").bitwiseAND(_PLACE_MASK)).alias("places"),
+    )
+    both = found.select(*ambiguous.columns).unionByName(ambiguous)
+    return both.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("unsure"))
 
 
-def _with_findings(texts: DataFrame, found: DataFrame, aligned: DataFrame) -> DataFrame:
-    """The texts with chains, their ``matched`` places, and the ``start``, ``end`` and ``n_edits`` of passages."""
-    matches = found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("matched"))
+def _with_findings(texts: DataFrame, unsure: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The texts that have ``unsure`` seeds, with the ``start``, ``end`` and ``n_edits`` of their passages."""
     passages = aligned.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end", "n_edits")).alias("passages"))
-    findings = texts.join(merged(materialize(matches.join(passages, _DOCUMENT, "left"))), _DOCUMENT)
-    return findings.select(*texts.columns, "matched", "passages.start", "passages.end", "passages.n_edits")
+    findings = texts.join(merged(materialize(unsure.join(passages, _DOCUMENT, "left"))), _DOCUMENT)
+    return findings.select(*texts.columns, "unsure", "passages.start", "passages.end", "passages.n_edits")
 
 
 def _doubtful_runs(settings: Settings, rows: pa.RecordBatch, hashes: np.ndarray, bounds: np.ndarray) -> _Seeds:
-    """Runs of ``min_words`` words with a match in every window but no exact alignment; open unless in a passage."""
-    listed = (elements(rows[name]) for name in ("matched", "start", "end"))
-    matched, starts, ends = (bounds[row] + place for row, place in listed)
-    last_starts, is_exact = ends - settings.min_words, elements(rows["n_edits"])[1] == 0
-    places, seeds = minimizers(hashes, bounds, settings.min_words, 1)
+    """Runs of ``min_words`` words with an unsure seed in every window and no exact alignment; open until covered."""
+    listed = (elements(rows[name]) for name in ("unsure", "start", "end"))
+    unsure, starts, ends = (bounds[row] + place for row, place in listed)
+    seed_places, seeds = minimizers(hashes, bounds, settings.seed_words, settings.window)
+    unsure = seed_places[np.isin(seed_places, unsure)[first_equals(seed_places, seeds, bounds)]]
+
+    places, runs = minimizers(hashes, bounds, settings.min_words, 1)
     n_windows = settings.min_words - (settings.seed_words + settings.window - 1) + 1
-    n_unmatched = bounds_of(~in_any_range(matched - settings.window + 1, matched, len(hashes)))
-    is_explained = in_any_range(starts[is_exact], last_starts[is_exact], len(hashes))
-    is_doubtful = (n_unmatched[places + n_windows] == n_unmatched[places]) & ~is_explained[places]
-    places, seeds = places[is_doubtful], seeds[is_doubtful]
-    return _Seeds(places, seeds, ~in_any_range(starts, last_starts, len(hashes))[places])
+    n_sure = bounds_of(~in_any_range(unsure - settings.window + 1, unsure, len(hashes)))
+    is_exact = elements(rows["n_edits"])[1] == 0
+    is_explained = in_any_range(starts[is_exact], ends[is_exact] - settings.min_words, len(hashes))
+    is_doubtful = (n_sure[places + n_windows] == n_sure[places]) & ~is_explained[places]
+    places, runs = places[is_doubtful], runs[is_doubtful]
 
+    n_uncovered = bounds_of(~in_any_range(starts, ends - 1, len(hashes)))
+    is_open = n_uncovered[places + settings.min_words] > n_uncovered[places]
+    return _Seeds(places, runs, is_open, np.zeros(len(runs), bool))
 
-def _anchors(sketches: DataFrame) -> DataFrame:
-    """Per document and source, the ``anchors``: a shared seed's diagonal in the high bits and its place in the low."""
+
+def _seed_rows(sketches: DataFrame) -> DataFrame:
     spot = F.shiftleft("variant", _PLACE_BITS) + F.col("place")
-    seeds = sketches.select("doc_id", "variant", F.inline("seeds")).withColumn("spot", spot)
-    sources = materialize(
-        seeds.groupBy("seed")
+    return sketches.select("doc_id", "variant", F.inline("seeds")).withColumn("spot", spot)
+
+
+def _sources(sketches: DataFrame) -> DataFrame:
+    """Each seed of several documents with its first spot, and whether it ``is_ambiguous`` by recurring in one."""
+    return materialize(
+        _seed_rows(sketches)
+        .groupBy("seed")
         .agg(
             F.min("doc_id").alias("source_id"),
             F.min_by("spot", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_spot"),
             F.max("doc_id").alias("last_id"),
+            F.bool_or("recurs").alias("is_ambiguous"),
         )
         .where("source_id < last_id")
         .drop("last_id")
     )
+
+
+def _anchors(sketches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per document and source, the ``anchors``: a shared seed's diagonal in the high bits and its place in the low."""
     place, source_place = (F.col(name).bitwiseAND(_PLACE_MASK) for name in ("spot", "source_spot"))
     return (
-        seeds.where("is_open")
+        _seed_rows(sketches)
+        .where("is_open")
         .select("seed", "doc_id", "spot")
         .join(merged(sources), "seed")
         .where("source_id < doc_id")
@@ -230,7 +265,9 @@ def _chain_pairs(pairs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
     members = []
     for _, of_pair in itertools.groupby(described, key=lambda entry: entry[0]):
         anchors_of = {match: own for _, match, own in of_pair}
-        for chain in chains(list(anchors_of), settings.seed_words):
+        # A seed as long as a passage is one, and a stutter would bring another for each of its words.
+        needed = covering(anchors_of) if settings.seed_words == settings.min_words else list(anchors_of)
+        for chain in chains(needed, settings.seed_words):
             members.append([anchor for match in chain for anchor in anchors_of[match]])
     order, bounds = np.concatenate(members), bounds_of([len(chain) for chain in members])
     rows = pairs.select(_PAIR).take(pair[order[bounds[:-1]]])
@@ -278,9 +315,8 @@ def _aligned_passages(excerpts: pa.RecordBatch, min_words: int) -> Iterator[tupl
     for own, other in itertools.batched(range(len(excerpts)), 2):
         (text, anchors), (source, source_anchors) = side(own), side(other)
         shifts = firsts[own], firsts[own], firsts[other], firsts[other], 0
-        for found in align(text, source, zip(anchors, source_anchors)):
-            if found.end - found.start >= min_words:
-                yield ids[own], variants[own], ids[other], *map(operator.add, found, shifts)
+        for found in long_alignments(text, source, list(zip(anchors, source_anchors)), min_words):
+            yield ids[own], variants[own], ids[other], *map(operator.add, found, shifts)
 
 
 def _without_passages(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -52,10 +52,11 @@ def numbered_repeats(
     return places[kept], seeds[kept] + scrambled(phases[kept])
 
 
-def is_first_in_text(places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each seed, in order of places, has not occurred before in its text."""
-    _, firsts = np.unique(seeds ^ scrambled(np.searchsorted(bounds, places, side="right")), return_index=True)
-    return np.bincount(firsts, minlength=len(seeds)) > 0
+def first_equals(places: np.ndarray, seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each seed, in order of places, the number of the first one in its text that equals it."""
+    in_text = seeds ^ scrambled(np.searchsorted(bounds, places, side="right"))
+    _, firsts, kinds = np.unique(in_text, return_index=True, return_inverse=True)
+    return firsts[kinds]
 
 
 def in_any_range(firsts: np.ndarray, lasts: np.ndarray, n_places: int) -> np.ndarray:

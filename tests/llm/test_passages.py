@@ -1,11 +1,13 @@
 """Repeated passages against comparing all runs of words, and chaining against trying every predecessor."""
 
 import random
+from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import Row
 
 from reelmark.llm import queries
-from reelmark.llm.chaining import GAP_COST, Alignment, Match, align, chains
+from reelmark.llm.chaining import GAP_COST, Alignment, Match, align, chains, covering, long_alignments
 from reelmark.llm.passages import Settings, remove_repeated_passages
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, split, words
@@ -41,6 +43,26 @@ def test_an_alignment_spans_small_edits_and_resumes_after_a_large_one():
     ]
 
 
+def test_an_exact_run_is_whole_where_the_alignment_before_it_takes_its_start():
+    source = [*range(100), *range(-50, 0), *range(70, 130)]
+    assert long_alignments(list(range(130)), source, [(10, 10), (110, 190)], 50) == [
+        Alignment(0, 100, 0, 100, 0),
+        Alignment(70, 130, 150, 210, 0),
+    ]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_covering_holds_every_word_and_can_spare_no_match(seed):
+    def held(some: list[Match]) -> set[int]:
+        return {match.start + step for match in some for step in range(match.length)}
+
+    chance = random.Random(seed)
+    matches = [Match(chance.randrange(300), number, chance.randint(8, 30)) for number in range(60)]
+    kept = covering(matches)
+    assert held(kept) == held(matches)
+    assert all(held([match for match in kept if match != spared]) < held(kept) for spared in kept)
+
+
 @pytest.fixture(scope="module")
 def planted(spark) -> tuple[dict, list]:
     chance = random.Random(1)
@@ -101,10 +123,10 @@ def test_a_seed_must_fit_into_a_passage():
         Settings(min_words=10)
 
 
-def test_the_query_removes_every_run_of_fifty_words_that_an_earlier_text_has(spark, larger_corpus):
-    texts = {row.doc_id: split(row.text) for row in larger_corpus.documents.collect()}
+def assert_removes_every_earlier_run(texts: dict[int, list[str]], rows: list[Row]) -> None:
+    """All runs of fifty words that an earlier text has are in passages, and each passage resembles its source."""
     earlier, n_repeated = set(), 0
-    for row in sorted(queries.texts_without_repeated_passages(spark, larger_corpus.folder).collect()):
+    for row in sorted(rows):
         own = texts[row.doc_id]
         runs = [hash(tuple(own[start : start + 50])) for start in range(len(own) - 49)]
         repeated = {start + step for start, run in enumerate(runs) if run in earlier for step in range(50)}
@@ -116,3 +138,39 @@ def test_the_query_removes_every_run_of_fifty_words_that_an_earlier_text_has(spa
         earlier.update(runs)
         n_repeated += len(repeated)
     assert n_repeated > 1_000
+
+
+def test_the_query_removes_every_run_of_fifty_words_that_an_earlier_text_has(spark, larger_corpus):
+    texts = {row.doc_id: split(row.text) for row in larger_corpus.documents.collect()}
+    rows = queries.texts_without_repeated_passages(spark, larger_corpus.folder).collect()
+    assert_removes_every_earlier_run(texts, rows)
+
+
+def tangled_texts(chance: random.Random) -> Iterator[list[str]]:
+    """Overlapping cuttings of one text that has new words throughout, very few words, a refrain, or few lines."""
+
+    def own(n_words: int) -> list[str]:
+        return [f"w{chance.getrandbits(40)}" for _ in range(n_words)]
+
+    lines = [own(chance.randint(4, 14)) for _ in range(chance.choice([3, 6, 20]))]
+    few_words = chance.choices(own(chance.choice([2, 3, 5])), k=400)
+    refrain = own(chance.choice([1, 2, 7, 13, 33, 49])) * 400
+    for whole in (own(400), few_words, refrain, sum(chance.choices(lines, k=100), [])):
+        for _ in range(10):
+            starts = chance.choices(range(280), k=chance.randint(1, 4))
+            cuttings = [whole[start : start + chance.randint(10, 120)] for start in starts]
+            yield [word for cutting in cuttings for word in cutting + own(chance.randrange(3))]
+
+
+def test_no_run_is_lost_among_fragments_refrains_and_repeated_lines(spark):
+    texts = dict(enumerate(text for seed in range(30) for text in tangled_texts(random.Random(seed))))
+    docs = documents(spark, [(number, " ".join(text)) for number, text in texts.items()])
+    assert_removes_every_earlier_run(texts, remove_repeated_passages(docs).collect())
+
+
+def test_a_stutter_longer_than_its_source_goes_in_few_passages(spark):
+    rows = remove_repeated_passages(documents(spark, [(1, "echo " * 60), (2, "echo " * 20_000)])).collect()
+    source, stutter = sorted(rows)
+    assert (source.n_removed_words, stutter.n_removed_words) == (0, 20_000)
+    # One passage comes from the sparse seeds, the others from whole runs.
+    assert len(stutter.passages) <= 1 + 20_000 // 50
