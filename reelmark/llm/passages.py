@@ -8,6 +8,8 @@
    ambiguous because some text has them twice. So wherever a stretch has only such seeds and no exact alignment
    explains it, every run of words as long as the shortest passage becomes a seed, and the steps are repeated
    on those few. Any other exact repeat has a seed that leads straight to its first occurrence, so none is lost.
+5. A passage with edits can hide in the same way. So each seed near words that are still left is aligned with
+   every earlier document that holds it. They meet in tiles, whose number grows with the square of the holders.
 
 Sources are found with partial aggregates and joined as stored tables, which Spark splits at hot keys.
 Every list that is gathered belongs to a single document and is bounded by its length.
@@ -17,24 +19,22 @@ import itertools
 import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import elements
 from reelmark.llm.arrays import begins_run, bounded_ranges, bounds_of, flatten, small_batches, unflatten, whole_groups
 from reelmark.llm.chaining import Alignment, Match, chains, covering, long_alignments
 from reelmark.llm.corpus import doc_id, merged, variant
+from reelmark.llm.holders import WORD_TYPE, Excerpts
 from reelmark.llm.seeds import first_equals, in_any_range, minimizers, numbered_repeats
 from reelmark.llm.words import Words
-from reelmark.storage.scratch import free_shuffles, materialize, materialize_result
-
-# Words are aligned by short hashes. One edit in 65,536 goes unseen, and only beside a 64-bit seed.
-_WORD_TYPE = np.dtype("<u2")
+from reelmark.storage.scratch import free_shuffles, materialize, materialize_measured, materialize_result
 
 # A spot is a word's place in the low bits and its document's variant in the high ones.
 _PLACE_BITS = 32
@@ -42,8 +42,17 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
 _ANCHORS_AT_ONCE = 1 << 18
 
+# About this many holders of a seed meet as many that seek a source in one tile.
+TILE_EXCERPTS = 512
+
+# A portion of tiles has twice the words of the corpus, or this many if that is more.
+_LEAST_PORTION_WORDS = 1 << 25
+
 _DOCUMENT = ["doc_id", "variant"]
 _PAIR = [*_DOCUMENT, "source_id", "source_variant"]
+_SPOT = ["place", "first", "known_start", "known_end", "seeks"]
+_PASSAGE = [*_DOCUMENT, "source_id", *Alignment._fields]
+_PASSAGE_SCHEMA = ", ".join(f"{name} BIGINT" for name in _PASSAGE)
 
 # A seed can serve as a source if it is the first of its kind in its document, and seeks one if it is open.
 _SKETCH_SCHEMA = (
@@ -64,6 +73,11 @@ class Settings:
         if min(self.seed_words, self.window) < 1 or self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("a seed and its window must be positive and fit into the shortest passage")
 
+    @property
+    def margin(self) -> int:
+        """How many words an alignment may reach beyond its outermost seeds."""
+        return 2 * self.min_words
+
 
 class _Seeds(NamedTuple):
     """The seeds of a batch, with places that count through all its texts, and whether each recurs in its own."""
@@ -95,7 +109,9 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
         doubts = _finished(_sketches(findings, partial(_doubtful_runs, settings)))
         whole = Settings(settings.min_words, seed_words=settings.min_words, window=1)
         hidden = materialize(_chains(_anchors(doubts, _sources(doubts)), whole))
-        return aligned.unionByName(_alignments(hidden, doubts, whole))
+        known = aligned.unionByName(_finished(_alignments(hidden, doubts, whole)))
+        spots = _finished(_contested_spots(sketches, sources, known, settings))
+        return known.unionByName(_alignments_with_all_holders(spots, sketches, settings))
 
     texts = docs.where("doc_id IS NOT NULL").select(doc_id(), _variant(), "text")
     return materialize_result(docs.sparkSession, search)
@@ -149,7 +165,7 @@ def _sketches(texts: DataFrame, choose: Callable[[pa.RecordBatch, np.ndarray, np
                 "recurs": recurs,
             }
             sketched = {
-                "words": unflatten((hashes >> 48).astype(_WORD_TYPE), words.bounds),
+                "words": unflatten((hashes >> 32).astype(WORD_TYPE), words.bounds),
                 "seeds": pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array()),
             }
             yield pa.record_batch({name: batch[name] for name in _DOCUMENT} | sketched).filter(np.diff(bounds) > 0)
@@ -209,7 +225,7 @@ def _seed_rows(sketches: DataFrame) -> DataFrame:
 
 
 def _sources(sketches: DataFrame) -> DataFrame:
-    """Each seed of several documents with its first spot, and whether it ``is_ambiguous`` by recurring in one."""
+    """Each seed of several documents with the first of its ``n_spots``; it ``is_ambiguous`` if it recurs in one."""
     return materialize(
         _seed_rows(sketches)
         .groupBy("seed")
@@ -217,6 +233,7 @@ def _sources(sketches: DataFrame) -> DataFrame:
             F.min("doc_id").alias("source_id"),
             F.min_by("spot", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_spot"),
             F.max("doc_id").alias("last_id"),
+            F.count("*").alias("n_spots"),
             F.bool_or("recurs").alias("is_ambiguous"),
         )
         .where("source_id < last_id")
@@ -277,19 +294,17 @@ def _chain_pairs(pairs: pa.RecordBatch, settings: Settings) -> pa.RecordBatch:
 
 def _alignments(found: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
     """Fetch the words around each chain from both documents in one join, and align them."""
-    margin, width = 2 * settings.min_words, _WORD_TYPE.itemsize
+    margin, width = settings.margin, WORD_TYPE.itemsize
     sides = found.selectExpr(
         "chain",
         "stack(2, false, doc_id, variant, places, true, source_id, source_variant, source_places) "
         "AS (is_source, doc_id, variant, places)",
     ).withColumn("first", F.expr(f"greatest(places[0] - {margin}, 0)"))
     excerpt = F.expr(f"substring(words, first * {width} + 1, (array_max(places) + {margin} - first) * {width})")
-    names = ["doc_id", "variant", "source_id", *Alignment._fields]
 
     def align_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "chain"):
-            passages = np.array(list(_aligned_passages(batch, settings.min_words)), np.int64)
-            yield pa.record_batch(list(passages.reshape(-1, len(names)).T.copy()), names=names)
+            yield _passage_rows(_aligned_passages(batch, settings.min_words))
 
     return (
         sides.join(merged(sketches.drop("seeds")), _DOCUMENT)
@@ -297,14 +312,19 @@ def _alignments(found: DataFrame, sketches: DataFrame, settings: Settings) -> Da
         .repartition("chain")
         .dropDuplicates(["chain", "is_source"])
         .sortWithinPartitions("chain", "is_source")
-        .mapInArrow(align_chains, ", ".join(f"{name} BIGINT" for name in names))
+        .mapInArrow(align_chains, _PASSAGE_SCHEMA)
     )
 
 
+def _passage_rows(passages: Iterator[tuple[int, ...]]) -> pa.RecordBatch:
+    table = np.array(list(passages), np.int64).reshape(-1, len(_PASSAGE))
+    return pa.record_batch(list(table.T.copy()), names=_PASSAGE)
+
+
 def _aligned_passages(excerpts: pa.RecordBatch, min_words: int) -> Iterator[tuple[int, ...]]:
     """The long alignments of each chain, from its two rows: the document's excerpt, then the source's."""
     ids, variants, firsts = (excerpts[name].to_pylist() for name in ("doc_id", "variant", "first"))
-    words, word_bounds = flatten(excerpts["words"], _WORD_TYPE)
+    words, word_bounds = flatten(excerpts["words"], WORD_TYPE)
     owners, places = elements(excerpts["places"])
     place_bounds = np.searchsorted(owners, np.arange(len(excerpts) + 1))
 
@@ -319,6 +339,92 @@ def _aligned_passages(excerpts: pa.RecordBatch, min_words: int) -> Iterator[tupl
             yield ids[own], variants[own], ids[other], *map(operator.add, found, shifts)
 
 
+def _removed_stretches(passages: DataFrame) -> DataFrame:
+    """Per document, the ``stretches`` into which its overlapping or adjoining passages merge."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .groupBy(*_DOCUMENT, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+    )
+
+
+def _contested_spots(sketches: DataFrame, sources: DataFrame, known: DataFrame, settings: Settings) -> DataFrame:
+    """The places of each seed with several possible sources. One ``seeks`` a source while words near it are left."""
+    contested = sources.where("n_spots > 2").select("seed", "source_id")
+    spots = _finished(
+        sketches.selectExpr(*_DOCUMENT, f"length(words) div {WORD_TYPE.itemsize} AS n_words", "inline(seeds)")
+        .join(merged(contested), "seed")
+        .select("seed", *_DOCUMENT, "place", "n_words", "source_id")
+    )
+    is_left = F.expr(f"first < known_start OR known_end < least(place + {settings.margin}, n_words)")
+    return (
+        spots.join(merged(_removed_stretches(known)), _DOCUMENT, "left")
+        .withColumn("first", F.expr(f"greatest(place - {settings.margin}, 0)"))
+        .withColumn("known", F.expr("get(filter(stretches, own -> own.start <= place AND place < own.end), 0)"))
+        .withColumns({f"known_{edge}": F.coalesce(f"known.{edge}", "place") for edge in ("start", "end")})
+        .withColumn("seeks", F.expr("source_id < doc_id") & is_left)
+        .select("seed", *_DOCUMENT, *_SPOT)
+        .distinct()
+    )
+
+
+def _alignments_with_all_holders(spots: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
+    """Let every spot that seeks a source meet all others of its seed, and keep the passages that this adds.
+
+    The tiles can be many times larger than the corpus, so they are shuffled and aligned a portion at a time.
+    """
+    sizes, tiled = materialize_measured(
+        spots.groupBy("seed")
+        .agg(F.count("*").alias("n_holders"), F.count_if("seeks").alias("n_seekers"))
+        .where("n_seekers > 0")
+        .withColumn("n_columns", F.ceil(F.col("n_holders") / TILE_EXCERPTS))
+        .withColumn("n_rows", F.ceil(F.col("n_seekers") / TILE_EXCERPTS)),
+        n_excerpts=F.expr("coalesce(sum(n_holders * n_rows + n_seekers * n_columns), 0)"),
+    )
+    own = F.collect_list(F.struct("seed", "n_rows", "n_columns", *_SPOT)).alias("spots")
+    lists = materialize(spots.join(merged(sizes), "seed").groupBy(*_DOCUMENT).agg(own))
+    holders = _finished(sketches.drop("seeds").join(merged(lists), _DOCUMENT).dropDuplicates(_DOCUMENT))
+    n_words = (sketches.select(F.sum(F.length("words"))).first()[0] or 0) // WORD_TYPE.itemsize
+    n_portions = 1 + tiled["n_excerpts"] * 2 * settings.margin // max(2 * n_words, _LEAST_PORTION_WORDS)
+
+    def align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            tiles = Excerpts(batch, settings.margin, settings.min_words, settings.seed_words)
+            yield _passage_rows(tiles.new_passages())
+
+    portions = (_tiles(holders, portion, n_portions, settings.margin) for portion in range(n_portions))
+    found = [_finished(tiles.mapInArrow(align_tiles, _PASSAGE_SCHEMA)) for tiles in portions]
+    return reduce(DataFrame.unionByName, found).groupBy(*_DOCUMENT).applyInArrow(_fewest_passages, _PASSAGE_SCHEMA)
+
+
+def _tiles(holders: DataFrame, portion: int, n_portions: int, margin: int) -> DataFrame:
+    """The excerpts of a portion's tiles. Of its seed's grid, a spot fills a column, and a row if it seeks a source."""
+    width = WORD_TYPE.itemsize
+    excerpt = F.expr(f"substring(words, first * {width} + 1, (place + {margin} - first) * {width}) AS words")
+    return (
+        holders.select(*_DOCUMENT, "words", F.inline("spots"))
+        .withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "seeks"))))
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id, variant, place), if(seeks, n_rows, n_columns))"))
+        .withColumn("other", F.explode(F.expr("sequence(0, if(seeks, n_columns, n_rows) - 1)")))
+        .withColumn("tile", F.expr("if(seeks, xxhash64(seed, own, other), xxhash64(seed, other, own))"))
+        .where(F.pmod("tile", F.lit(n_portions)) == portion)
+        .select("tile", *_DOCUMENT, *_SPOT, excerpt)
+        .repartition("tile")
+        .sortWithinPartitions("tile", "seeks", *_DOCUMENT, "place")
+    )
+
+
+def _fewest_passages(passages: pa.Table) -> pa.Table:
+    passages = passages.sort_by([(name, "ascending") for name in _PASSAGE])
+    spans = enumerate(zip(passages["start"].to_pylist(), passages["end"].to_pylist()))
+    return passages.take([row for _, row, _ in covering(Match(start, row, end - start) for row, (start, end) in spans)])
+
+
 def _without_passages(rows: pa.RecordBatch) -> pa.RecordBatch:
     words, texts = Words(rows["text"]), rows["text"].to_pylist()
     n_removed, passages = np.zeros(len(rows), np.int64), rows["passages"].to_pylist()

@@ -3,12 +3,15 @@
 import random
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
-from reelmark.llm import queries
+from reelmark.llm import passages, queries
 from reelmark.llm.chaining import GAP_COST, Alignment, Match, align, chains, covering, long_alignments
 from reelmark.llm.passages import Settings, remove_repeated_passages
+from reelmark.llm.seeds import minimizers, numbered_repeats
+from reelmark.llm.words import Words
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, split, words
 
@@ -168,6 +171,48 @@ def test_no_run_is_lost_among_fragments_refrains_and_repeated_lines(spark):
     assert_removes_every_earlier_run(texts, remove_repeated_passages(docs).collect())
 
 
+def test_an_edited_copy_is_found_behind_earlier_fragments(spark):
+    # The passage and its edit are made up for the test.
+    scattered = [f"w{place}" for place in range(60)]
+    texts = [*[scattered[:45], scattered[15:]] * 5, scattered, [*scattered[:30], "edited", *scattered[31:]]]
+    docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    *earlier, copy = sorted(remove_repeated_passages(docs).collect())
+    assert copy.passages == [(0, 60, 10, 0, 60, 1)] and not any(row.passages for row in earlier)
+
+
+def test_tiles_and_filters_lose_nothing_that_aligning_all_holders_of_a_seed_finds(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TILE_EXCERPTS", 8)
+    monkeypatch.setattr(passages, "_LEAST_PORTION_WORDS", 1 << 19)
+    chance = random.Random(5)
+    # The texts and their edits are made up for the test.
+    edits = [[], ["changed"], ["two", "added"]]
+    texts = [
+        " ".join(new for word in text for new in (chance.choice(edits) if chance.random() < 0.04 else [word]))
+        for seed in range(4)
+        for text in tangled_texts(random.Random(seed))
+    ]
+    holders = {}
+    for number, text in enumerate(texts):
+        own = Words(pa.array([text]))
+        hashes = own.hashes().tolist()
+        places, seeds = numbered_repeats(*minimizers(own.hashes(), own.bounds, 8, 14), own.bounds, 14, 50)
+        for place, seed in zip(places.tolist(), seeds.tolist()):
+            first = max(place - 100, 0)
+            holders.setdefault(seed, []).append((number, first, hashes[first : place + 100], place - first))
+    expected = {
+        (number, first + place)
+        for spots in holders.values()
+        for number, first, text, anchor in spots
+        for source_id, _, source, source_anchor in spots
+        if source_id < number
+        for found in long_alignments(text, source, [(anchor, source_anchor)], 50)
+        for place in range(found.start, found.end)
+    }
+    rows = remove_repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    assert expected <= {(row.doc_id, place) for row in rows for found in row.passages for place in range(*found[:2])}
+    assert_removes_every_earlier_run(dict(enumerate(map(split, texts))), rows)
+
+
 def test_a_stutter_longer_than_its_source_goes_in_few_passages(spark):
     rows = remove_repeated_passages(documents(spark, [(1, "echo " * 60), (2, "echo " * 20_000)])).collect()
     source, stutter = sorted(rows)
