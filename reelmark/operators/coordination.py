@@ -1,9 +1,10 @@
 """Finding accounts that cast the same extreme votes at the same times, more often than chance explains.
 
-One shared vote proves nothing: a crowd of strangers praises or pans a movie on one day. So accounts are
-grouped by every two *occasions* on which they voted in close succession, an occasion being a movie, a
-direction and half a day. Within such a group each account is tried only against the lowest and the
-highest, so the work grows with the votes even where a crowd holds a third of them.
+One shared vote proves nothing: a crowd of strangers praises or pans a movie on one day. Accounts meet on
+*occasions*, an occasion being a movie, a direction and half a day. Two accounts of a team meet on several,
+so it is enough to find them on the least crowded one. Each account therefore skips its largest crowds and
+is tried against everybody who is left on its other occasions, which loses no pair (prefix filtering;
+Chaudhuri, Ganti and Kaushik, 2006). The work grows with the square of those left, such as a team's members.
 """
 
 import math
@@ -25,9 +26,6 @@ TEAM_MOVIES = 4
 # Two occasions are enough for a bloc of this many accounts that casts most of the votes on both.
 BLOC_ACCOUNTS = 10
 
-# An occasion is paired with this many of the account's next ones, since members miss some votes.
-_FOLLOWING = 3
-
 
 def surprise(seen: Column, expected: Column) -> Column:
     """The log-likelihood ratio of a Poisson count that exceeds its expectation, else 0.
@@ -46,15 +44,15 @@ def coordinated_links(ratings: DataFrame, false_alarm_rate: float = 0.001) -> Da
     extreme = ratings.where(F.col("rating").isin(LOWEST_RATING, HIGHEST_RATING) & (F.col("rated_at") > 0))
     votes, measured = materialize_measured(extreme.groupBy(*PAIR, "rating").agg(F.min("rated_at").alias("rated_at")))
     attended = materialize(_shared_occasions(votes))
-    candidates = materialize(_candidates(attended))
-    tried = _count_together(candidates.where("NOT in_bloc"), votes).where(F.col("n_together") >= TEAM_MOVIES)
+    together = _count_together(materialize(_candidates(attended)), votes).where(F.col("n_together") >= TEAM_MOVIES)
+    tried = together.selectExpr("stack(2, user_id, partner, partner, user_id) AS (user_id, partner)", "n_together")
 
     # A vote drawn at random from all meets one of an account's as often as those have company.
     company = attended.groupBy("user_id").agg((F.sum(F.col("n_voters") - 1) / 2 / measured["n_rows"]).alias("chance"))
     draws = votes.groupBy(F.col("user_id").alias("partner")).agg(F.count("*").alias("n_draws"))
     unlikely = surprise(F.col("n_together"), F.col("chance") * F.col("n_draws")) > -math.log(false_alarm_rate)
     teams = materialize(tried).join(materialize(company), "user_id").join(materialize(draws), "partner").where(unlikely)
-    blocs = candidates.where("in_bloc").selectExpr("user_id", "partner", "2L AS n_together")
+    blocs = _blocs(attended).selectExpr("user_id", "partner", "2L AS n_together")
     return teams.select(*blocs.columns).unionByName(blocs)
 
 
@@ -62,38 +60,49 @@ def _shared_occasions(votes: DataFrame) -> DataFrame:
     """Each vote's ``occasion`` on two grids of half days, offset so that votes cast together share at least one."""
     slot = period_number(period_number(F.col("rated_at"), TOGETHER_SECONDS) + F.col("grid"), 2)
     placed = votes.withColumn("grid", F.explode(F.lit([0, 1]))).select(
-        "user_id", "grid", slot.alias("slot"), F.xxhash64("movie_id", "rating", "grid", slot).alias("occasion")
+        *PAIR, "rating", F.xxhash64("movie_id", "rating", "grid", slot).alias("occasion")
     )
     shared = placed.groupBy("occasion").agg(F.count("*").alias("n_voters")).where("n_voters > 1")
     return placed.join(materialize(shared), "occasion")
 
 
 def _candidates(attended: DataFrame) -> DataFrame:
-    """Accounts with a ``partner`` who shares two of their occasions, and whether they are ``in_bloc`` there.
+    """Accounts with a higher ``partner``, among them every two that cast ``TEAM_MOVIES`` votes together.
 
-    The window holds an account's shared occasions, which are at most two per movie.
+    The least crowded occasion that those two share is outranked, in both, by occasions of their other votes
+    together. The window holds an account's shared votes, which are at most two per movie.
     """
-    following = Window.partitionBy("user_id", "grid").orderBy("slot", "occasion").rowsBetween(1, _FOLLOWING)
+    crowd = F.struct("n_voters", "occasion")
+    by_crowd = Window.partitionBy("user_id").orderBy(F.desc("largest"))
+    quieter = materialize(
+        attended.groupBy(*PAIR, "rating")
+        .agg(F.max(crowd).alias("largest"), F.collect_list(crowd).alias("crowds"))
+        .withColumn("nearby", F.collect_list("largest").over(by_crowd.rowsBetween(1 - TEAM_MOVIES, TEAM_MOVIES - 1)))
+        .withColumn("crowd", F.explode("crowds"))
+        .where(f"size(filter(nearby, other -> other <> largest AND other > crowd)) >= {TEAM_MOVIES - 1}")
+        .select("user_id", "crowd.occasion")
+    )
+    met = quieter.join(quieter.withColumnRenamed("user_id", "partner"), "occasion")
+    return met.where("user_id < partner").select("user_id", "partner").distinct()
+
+
+def _blocs(attended: DataFrame) -> DataFrame:
+    """The accounts of each bloc, on any two of their occasions, with its lowest one as ``partner``."""
+    vote = F.struct("movie_id", "rating").alias("vote")
+    large = attended.where(F.col("n_voters") >= BLOC_ACCOUNTS).select("user_id", F.struct(vote, "occasion", "n_voters"))
     members = materialize(
-        attended.withColumn("later", F.collect_list(F.struct("occasion", "n_voters")).over(following))
-        .withColumn("later", F.explode("later"))
-        .select(
-            "user_id",
-            F.xxhash64("occasion", "later.occasion").alias("both"),
-            F.greatest("n_voters", "later.n_voters").alias("most"),
-        )
+        large.toDF("user_id", "one")
+        .join(large.toDF("user_id", "other"), "user_id")
+        .withColumn("most", F.greatest("one.n_voters", "other.n_voters"))
+        .where("one.vote < other.vote AND 2 * least(one.n_voters, other.n_voters) > most")
+        .select("user_id", F.xxhash64("one.occasion", "other.occasion").alias("both"), "most")
     )
     groups = members.groupBy("both").agg(
-        F.array(F.min("user_id"), F.max("user_id")).alias("ends"),
+        F.min("user_id").alias("partner"),
         F.expr(f"count(*) >= {BLOC_ACCOUNTS} AND 2 * count(*) > max(most) AS in_bloc"),
     )
-    return (
-        members.join(materialize(groups.where("ends[0] < ends[1]")), "both")
-        .withColumn("partner", F.explode("ends"))
-        .where("user_id <> partner")
-        .groupBy("user_id", "partner")
-        .agg(F.max("in_bloc").alias("in_bloc"))
-    )
+    linked = members.join(materialize(groups.where("in_bloc")), "both")
+    return linked.where("user_id <> partner").select("user_id", "partner").distinct()
 
 
 def _count_together(candidates: DataFrame, votes: DataFrame) -> DataFrame:
