@@ -21,7 +21,7 @@ from reelmark.storage.scratch import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
-# All models together keep this many n-grams at most, in up to 64 MB; the rarest yield to shorter ones.
+# All models together keep this many n-grams at most, in up to 64 MB; the longest yield to shorter ones.
 MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1_024
 
@@ -170,12 +170,17 @@ def _counts_of_all_orders(longest: DataFrame) -> DataFrame:
 
 
 def _collect_models(counts: DataFrame, n_languages: int, max_grams: int) -> list[list[Level]]:
-    """Each language's model from as many of its most frequent n-grams as its share of ``max_grams`` allows."""
+    """Each language's model from as many n-grams as its share of ``max_grams`` allows.
+
+    Shorter ones come first, since all that is left out falls back on them; within an order, the most frequent.
+    Counts of different orders cannot be compared: only the longest count occurrences.
+    """
     counts = counts.withColumn("magnitude", F.floor(F.log2("n")))
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    sizes = counts.groupBy("lang", "magnitude").count().withColumn("n_grams", as_frequent)
+    band = ["lang", "order", "magnitude"]
+    as_needed = F.sum("count").over(Window.partitionBy("lang").orderBy("order", F.desc("magnitude")))
+    sizes = counts.groupBy(*band).count().withColumn("n_grams", as_needed)
     affordable = F.broadcast(sizes.where(F.col("n_grams") * n_languages <= max_grams))
-    kept = counts.join(affordable, ["lang", "magnitude"], "left_semi")
+    kept = counts.join(affordable, band, "left_semi")
     table = kept.selectExpr(f"lang * {ORDER} + order - 1 AS level", "gram", "n", "total").toArrow()
     in_order = table.sort_by([("level", "ascending"), ("gram", "ascending")])
     levels, *columns = (column.to_numpy() for column in in_order.columns)

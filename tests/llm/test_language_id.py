@@ -67,6 +67,17 @@ def test_a_model_pruned_to_its_bound_still_adds_up_to_one(spark):
         assert probabilities(model, context | np.arange(2**16) << 48).sum() == pytest.approx(1)
 
 
+def test_pruning_takes_the_longest_grams_and_leaves_the_back_off_levels_whole(spark, languages):
+    def sizes(known: LanguageModels) -> np.ndarray:
+        return np.array([[len(level.shares.hashes) for level in model] for model in known.models])
+
+    whole = sizes(languages)
+    max_grams = len(whole) * int(whole[:, :-1].sum(axis=1).max())
+    pruned = sizes(fit_language_models(documents(spark, labelled(1_200)), max_grams))
+    assert pruned.sum() <= max_grams < whole.sum()
+    assert pruned[:, :-1].tolist() == whole[:, :-1].tolist()
+
+
 def test_texts_without_a_letter_are_undetermined(spark, languages):
     found = identify_languages(documents(spark, odd_rows()), languages).collect()
     has_letter = [any(map(str.isalpha, row[1] or "")) for row in odd_rows()]
