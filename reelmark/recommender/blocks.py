@@ -1,7 +1,7 @@
 """What one task of the trainer does with its block of users or of movies.
 
 A block keeps the pairs of its own ids. It gets mail from the blocks of the other side, solves its
-vectors, and sends each of those blocks just the vectors that it needs. The pairs of a hit movie or a
+vectors, and sends each of those blocks just the vectors that it needs. The pairs of a much-rated movie or a
 robot stay with its many partners, whose blocks send it their part of its equations instead of vectors.
 """
 
@@ -12,84 +12,88 @@ import pyarrow as pa
 
 from reelmark.functions.arrow import from_matrix
 from reelmark.functions.hashing import scrambled
-from reelmark.recommender.least_squares import equation_sums, solved
+from reelmark.functions.packing import compressed, decompressed, narrowed, ranked, ranked_by_block, unpack
+from reelmark.recommender.least_squares import equation_sums, equation_width, solved
 from reelmark.recommender.model import Settings
 
-MAIL_SCHEMA = "block INT, has_equations BOOLEAN, ids BINARY, numbers BINARY"
+MAIL_SCHEMA = "block INT, sender BIGINT, subject STRING, ids BINARY, numbers BINARY"
 SOLVED_SCHEMA = "entity_id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 
-# The address of the mail with a block's share of what every implicit vector has in its equations.
-BACKGROUND = -1
-
 # Equations are formed and solved for this many ids at a time.
 _IDS_AT_ONCE = 16_384
 
-# The types of a block's arrays when packed.
-_STORED_TYPES = ("i8", "i8", "i4", "i4", "i4", "f8", "f8", "i4", "i4", "i4")
-
 
 class Block(NamedTuple):
     """The ``ids`` of a block, the ``partners`` whose vectors it needs, its pairs, and where its vectors go.
 
-    Pair ``i`` is that of ``ids[owner[i]]`` and ``partners[partner[i]]``, in order of owners. ``lent`` lists the
-    pairs that a hot partner does not keep itself, in order of partners. The vector of ``ids[sent[j]]`` goes
-    to the block ``sent_to[j]``.
+    Partners are in order of their blocks and then of their ids. Their vectors arrive in that order, without ids.
+    Pair ``i`` is that of ``ids[owner[i]]`` and ``partners[partner[i]]``, in order of owners, who have ``n_pairs``
+    each. It ``is_lent`` if a hot partner does not keep it itself. The vector of ``ids[sent[j]]`` goes to the block
+    ``sent_to[j]``.
     """
 
     ids: np.ndarray
     partners: np.ndarray
     partner_blocks: np.ndarray
-    owner: np.ndarray
+    n_pairs: np.ndarray
     partner: np.ndarray
     n_ratings: np.ndarray
     rating_sum: np.ndarray
-    lent: np.ndarray
+    is_lent: np.ndarray
     sent: np.ndarray
     sent_to: np.ndarray
 
     @classmethod
-    def of(cls, pairs: pa.Table, n_blocks: int) -> "Block":
-        """Index the rows of a block. A row without a partner stands for a hot id, which every block may need."""
-        ids = np.unique(pairs["id"])
-        hot = np.searchsorted(ids, pairs["id"].filter(pairs["partner"].is_null()))
-        kept = pairs.drop_null().sort_by([("id", "ascending"), ("partner", "ascending")])
-        column = {name: kept[name].to_numpy() for name in kept.column_names}
-        owner, is_lent = np.searchsorted(ids, column["id"]), column["is_lent"]
-        partners, first, partner = np.unique(column["partner"], return_index=True, return_inverse=True)
-        lent = np.flatnonzero(is_lent)[np.argsort(partner[is_lent], kind="stable")]
-        everywhere = np.add.outer(np.arange(n_blocks) * len(ids), hot)
-        to_partners = (column["partner_block"] * len(ids) + owner)[~is_lent]
-        sent_to, sent = np.divmod(np.union1d(to_partners, everywhere), len(ids))
-        totals = column["n_ratings"], column["rating_sum"]
-        return cls(ids, partners, column["partner_block"][first], owner, partner, *totals, lent, sent, sent_to)
-
-    def packed(self) -> list[bytes]:
-        """The arrays as plain bytes, which Spark moves as one row."""
-        return [values.astype(kind).tobytes() for values, kind in zip(self, _STORED_TYPES)]
+    def of(cls, column: dict[str, np.ndarray]) -> "Block":
+        """Index the rows of a block and total those of each pair.
+
+        A row of no ratings stands for the pairs of a hot id that the block ``partner_block`` keeps.
+        """
+        ids, owner = ranked(column.pop("id"))
+        routes = (column["partner_block"].astype(np.int64) * len(ids) + owner)[~column["is_lent"]]
+        sent_to, sent = np.divmod(np.sort(pa.array(routes).unique()), len(ids))
+        del routes
+
+        is_kept = column["n_ratings"] > 0
+        owner, column = owner[is_kept], {name: values[is_kept] for name, values in column.items()}
+        partners, partner_blocks, partner = ranked_by_block(column.pop("partner"), column["partner_block"])
+
+        order = np.argsort(owner.astype(np.int64) * len(partners) + partner)
+        owner, partner = owner[order], partner[order]
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = (owner[1:] != owner[:-1]) | (partner[1:] != partner[:-1])
+        totals = (
+            narrowed(np.add.reduceat(column[name][order], np.flatnonzero(is_first), dtype=np.float64))
+            for name in ("n_ratings", "rating_sum")
+        )
+        n_pairs, is_lent = np.bincount(owner[is_first], minlength=len(ids)), column["is_lent"][order][is_first]
+        others = partner_blocks, n_pairs, partner[is_first], *totals, is_lent, sent, sent_to
+        return cls(ids, partners, *map(narrowed, others))
+
+    @property
+    def owner(self) -> np.ndarray:
+        """For each pair, the place of its own id in ``ids``."""
+        return np.repeat(np.arange(len(self.ids), dtype=np.int32), self.n_pairs)
 
     @classmethod
     def unpacked(cls, packed: pa.ListScalar) -> "Block":
-        """The inverse of :meth:`packed`."""
-        return cls(*(np.frombuffer(values.as_buffer(), kind) for values, kind in zip(packed, _STORED_TYPES)))
-
-    def first_vectors(self, settings: Settings) -> np.ndarray:
-        """Values from -1 to 1 that depend only on the id, the axis and the seed."""
-        hashes = scrambled(scrambled(self.ids)[:, None] + scrambled(np.arange(settings.rank) + (settings.seed << 16)))
-        return (hashes.view(np.int64) / 2.0**63).astype(np.float32)
-
-    def solve(self, mail: pa.Table, background: np.ndarray | float, settings: Settings) -> pa.Table:
-        """``entity_id``, ``n_ratings`` and the best ``factors`` of the block's ids, given its mail."""
-        senders, vectors = _opened(mail, False, np.float32, settings.rank)
-        by_id = np.argsort(senders)
-        fixed = vectors[by_id[np.searchsorted(senders, self.partners, sorter=by_id)]].T.astype(np.float64, order="C")
-        width = (settings.rank + 1) * (settings.rank + 2) // 2
-        hot_ids, borrowed = _opened(mail, True, np.float64, width)
+        """The block whose arrays were packed."""
+        return cls(*unpack(packed))
+
+    def solve(self, mail: pa.Table, settings: Settings, is_first: bool) -> pa.Table:
+        """``entity_id``, ``n_ratings`` and the best ``factors`` of the block's ids, given its mail.
+
+        The first half round needs no vectors in the mail, since they follow from the ids.
+        """
+        rank, width = settings.rank, equation_width(settings)
+        fixed = first_vectors(self.partners, settings) if is_first else _opened(mail, "vectors", np.float32, rank)[1]
+        background = _opened(mail, "background", np.float64, width - rank - 1)[1].sum(axis=0)
+        hot_ids, borrowed = _opened(mail, "equations", np.float64, width)
+        bounds = np.append(0, np.cumsum(self.n_pairs, dtype=np.int64))
         borrowers, counts, factors = np.searchsorted(self.ids, hot_ids), [], []
         for start in range(0, len(self.ids), _IDS_AT_ONCE):
-            equations = np.zeros((min(_IDS_AT_ONCE, len(self.ids) - start), width))
-            own = slice(*np.searchsorted(self.owner, [start, start + _IDS_AT_ONCE]))
-            owners, sums = self._sums(own, self.owner, fixed.take(self.partner[own], axis=1), settings)
-            equations[owners - start] = sums
+            own = bounds[start : start + _IDS_AT_ONCE + 1]
+            equations = equation_sums(own, self.partner, fixed, self.n_ratings, self.rating_sum, settings)
             is_here = borrowers // _IDS_AT_ONCE == start // _IDS_AT_ONCE
             np.add.at(equations, borrowers[is_here] - start, borrowed[is_here])
             counts.append(equations[:, 0].astype(np.int64))
@@ -97,33 +101,48 @@ class Block(NamedTuple):
         columns = [self.ids, np.hstack(counts), from_matrix(np.vstack(factors))]
         return pa.table(columns, names=["entity_id", "n_ratings", "factors"])
 
-    def mail(self, vectors: np.ndarray, settings: Settings) -> pa.Table:
-        """What the other side needs to know of the block's ``vectors``."""
-        letters = _letters(self.sent_to, False, self.ids[self.sent], vectors[self.sent])
-        axes = vectors.T.astype(np.float64)
-        hot, sums = self._sums(self.lent, self.partner, axes.take(self.owner[self.lent], axis=1), settings)
-        in_order = np.argsort(self.partner_blocks[hot], kind="stable")
-        letters += _letters(self.partner_blocks[hot[in_order]], True, self.partners[hot[in_order]], sums[in_order])
+    def mail(self, vectors: np.ndarray, settings: Settings, sender: int, n_blocks: int) -> pa.Table:
+        """What the other side needs to know of the ``vectors`` of this block, whose number is ``sender``."""
+        letters = _letters(self.sent_to, "vectors", self.ids[:0], vectors.take(self.sent, axis=0))
+        hot, sums = self._lent_equations(vectors, settings)
+        letters += _letters(self.partner_blocks[hot], "equations", self.partners[hot], sums)
         if settings.implicit:
-            letters.append((BACKGROUND, True, b"", (axes @ axes.T)[np.triu_indices(settings.rank)].tobytes()))
+            # The unrated pairs add the same matrix to every vector's equations (Hu, Koren and Volinsky, 2008).
+            axes = vectors.T.astype(np.float64)
+            share = compressed((axes @ axes.T)[np.triu_indices(settings.rank)])
+            letters += [(block, "background", b"", share) for block in range(n_blocks)]
         blocks, *contents = zip(*letters)
-        return pa.table([pa.array(blocks, pa.int32()), *contents], names=["block", "has_equations", "ids", "numbers"])
+        columns = [pa.array(blocks, pa.int32()), [sender] * len(blocks), *contents]
+        return pa.table(columns, names=["block", "sender", "subject", "ids", "numbers"])
+
+    def _lent_equations(self, vectors: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``partners`` of those that have lent pairs, and this block's part of their equations."""
+        lent = np.sort(self.partner[self.is_lent].astype(np.int64) << 32 | np.flatnonzero(self.is_lent)) & 0xFFFFFFFF
+        n_lent = np.bincount(self.partner[lent])
+        hot = np.flatnonzero(n_lent)
+        bounds, totals = np.append(0, np.cumsum(n_lent[hot])), (self.n_ratings[lent], self.rating_sum[lent])
+        return hot, equation_sums(bounds, self.owner[lent], vectors, *totals, settings)
+
 
-    def _sums(
-        self, pairs: slice | np.ndarray, by: np.ndarray, fixed: np.ndarray, settings: Settings
-    ) -> tuple[np.ndarray, np.ndarray]:
-        return equation_sums(by[pairs], fixed, self.n_ratings[pairs], self.rating_sum[pairs], settings)
+def first_vectors(ids: np.ndarray, settings: Settings) -> np.ndarray:
+    """Values from -1 to 1 that depend only on the id, the axis and the seed."""
+    id_hashes, vectors = scrambled(ids), np.empty((len(ids), settings.rank), np.float32)
+    for axis, axis_hash in enumerate(scrambled(np.arange(settings.rank) + (settings.seed << 16))):
+        vectors[:, axis] = scrambled(id_hashes + axis_hash).view(np.int64) / 2.0**63
+    return vectors
 
 
-def _letters(addresses: np.ndarray, has_equations: bool, ids: np.ndarray, numbers: np.ndarray) -> list[tuple]:
+def _letters(addresses: np.ndarray, subject: str, ids: np.ndarray, numbers: np.ndarray) -> list[tuple]:
     """One row of mail for each of the sorted addresses."""
     blocks, firsts = np.unique(addresses, return_index=True)
     parts = zip(blocks.tolist(), np.split(ids, firsts[1:]), np.split(numbers, firsts[1:]))
-    return [(block, has_equations, own_ids.tobytes(), own_numbers.tobytes()) for block, own_ids, own_numbers in parts]
+    return [(block, subject, own_ids.tobytes(), compressed(own_numbers)) for block, own_ids, own_numbers in parts]
 
 
-def _opened(mail: pa.Table, has_equations: bool, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in one sort of mail, and a row of numbers for each."""
-    letters = mail.filter(mail["has_equations"].to_numpy() == has_equations)
-    ids, numbers = (b"".join(letters[name].to_pylist()) for name in ("ids", "numbers"))
-    return np.frombuffer(ids, np.int64), np.frombuffer(numbers, kind).reshape(-1, width)
+def _opened(mail: pa.Table, subject: str, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the rows of numbers in one sort of mail, in order of senders."""
+    chosen = np.flatnonzero(mail["subject"].to_numpy() == subject)
+    letters = chosen[np.argsort(mail["sender"].to_numpy()[chosen])].tolist()
+    ids = np.frombuffer(b"".join(mail["ids"][row].as_py() for row in letters), np.int64)
+    numbers = np.concatenate([np.empty(0, kind), *(decompressed(mail["numbers"][row]) for row in letters)])
+    return ids, numbers.reshape(-1, width)

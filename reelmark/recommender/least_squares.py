@@ -16,25 +16,43 @@ from reelmark.operators.ratings import OTHER_ID
 from reelmark.operators.skew import HotKeys
 from reelmark.recommender.model import Settings
 
+# The vectors of about this many pairs are multiplied at a time, so that they fit a processor's cache.
+_PAIRS_AT_ONCE = 8_192
 
-def equation_sums(
-    owners: np.ndarray, fixed: np.ndarray, n_ratings: np.ndarray, rating_sums: np.ndarray, settings: Settings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``owners`` of some pairs, which must be sorted by them, and each one's equations.
 
-    ``fixed`` has a row per axis and a column per pair.
-    """
-    distinct, firsts = np.unique(owners, return_index=True)
-    weights, targets = (rating_sums, n_ratings + rating_sums) if settings.implicit else (n_ratings, rating_sums)
+def equation_width(settings: Settings) -> int:
+    """How many numbers a row of equations has."""
+    return (settings.rank + 1) * (settings.rank + 2) // 2
 
-    def terms() -> Iterator[np.ndarray]:
-        yield n_ratings
-        yield from (axis * targets for axis in fixed)
-        for row, axis in enumerate(fixed):
-            weighted = axis * weights
-            yield from (weighted * other for other in fixed[row:])
 
-    return distinct, np.stack([np.add.reduceat(term, firsts) for term in terms()], axis=1)
+def equation_sums(
+    bounds: np.ndarray,
+    partners: np.ndarray,
+    fixed: np.ndarray,
+    n_ratings: np.ndarray,
+    rating_sums: np.ndarray,
+    settings: Settings,
+) -> np.ndarray:
+    """A row of equations for the pairs between each two ``bounds``. Pair ``i`` has the vector ``fixed[partners[i]]``.
+
+    Rows with equally many pairs are formed together, as a stack of matrix products.
+    """
+    rank, lengths = settings.rank, np.diff(bounds)
+    sums, by_length = np.zeros((len(lengths), equation_width(settings))), np.argsort(lengths, kind="stable")
+    triangle = np.ravel_multi_index(np.triu_indices(rank), (rank, rank))
+    distinct, firsts = np.unique(lengths[by_length], return_index=True)
+    for length, alike in zip(distinct.tolist(), np.split(by_length, firsts[1:])):
+        step = 1 + _PAIRS_AT_ONCE // (length + rank)
+        for rows in (alike[start : start + step] for start in range(0, len(alike), step)):
+            pairs = bounds[rows, None] + np.arange(length)
+            counts, totals = n_ratings[pairs].astype(np.float64), rating_sums[pairs].astype(np.float64)
+            weights, targets = (totals, counts + totals) if settings.implicit else (counts, totals)
+            vectors = fixed.take(partners[pairs], axis=0).astype(np.float64)
+            matrices = (vectors * weights[:, :, None]).transpose(0, 2, 1) @ vectors
+            sums[rows, 0] = counts.sum(axis=1)
+            sums[rows, 1 : 1 + rank] = (targets[:, None] @ vectors)[:, 0]
+            sums[rows, 1 + rank :] = matrices.reshape(len(rows), -1).take(triangle, axis=1)
+    return sums
 
 
 def solved(equations: np.ndarray, background: np.ndarray | float, settings: Settings) -> np.ndarray:

@@ -1,23 +1,23 @@
 """Fitting a model by alternating least squares, in the same way at every size.
 
 The pairs are laid out once per side, in the :mod:`blocks` of their users and of their movies. A half round
-is one stage, in which every block of one side meets its mail; only vectors are shuffled anew. The number of
+is one stage, in which every block of one side meets its mail; only that is shuffled anew. A vector is mailed
+once to each block that needs it, so blocks are as few as the cores and a task's memory allow. The number of
 blocks and the choice of hot ids decide where sums are added up, so they change only the rounding.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import to_matrix
+from reelmark.operators.blocking import block_count, by_block, no_rows, packed_blocks
 from reelmark.operators.ratings import OTHER_ID, PAIR, pair_totals
 from reelmark.operators.skew import HotKeys, bucket_of
-from reelmark.recommender.blocks import BACKGROUND, MAIL_SCHEMA, SOLVED_SCHEMA, Block
+from reelmark.recommender.blocks import MAIL_SCHEMA, SOLVED_SCHEMA, Block, first_vectors
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently, shuffle_partitions
 from reelmark.storage.scratch import (
@@ -29,10 +29,13 @@ from reelmark.storage.scratch import (
     temporary_tables,
 )
 
-# The pairs that a block is sized for; below the second number, more blocks cost more than they gain.
-LARGEST_BLOCK = 1_000_000
+# The ratings that a block is sized for; below the second number, more blocks cost more than they gain.
+LARGEST_BLOCK = 6_000_000
 SMALLEST_BLOCK = 60_000
 
+# A movie's row of equations takes the room of the vectors that about this many of its ratings put in the mail.
+_RATINGS_PER_EQUATION = 16
+
 # The mail is stored after this many rounds, which bounds both the plan and what a lost executor costs.
 _ROUNDS_PER_PLAN = 5
 
@@ -45,95 +48,92 @@ class TrainingSet:
 
     def __init__(self, ratings: DataFrame) -> None:
         spark = ratings.sparkSession
-        pairs, measured = materialize_measured(pair_totals(ratings.select(*PAIR, F.col("rating").cast("double"))))
-        self._n_tasks = max(1, min(shuffle_partitions(spark), measured["n_rows"] // SMALLEST_BLOCK))
-        n_blocks = max(self._n_tasks, math.ceil(measured["n_rows"] / LARGEST_BLOCK))
-        hot = dict(zip(PAIR, concurrently(spark, *(partial(HotKeys.find, pairs, key) for key in PAIR))))
-        sides = (partial(materialize, self._laid_out(pairs, key, hot, n_blocks), **LARGE_ROWS) for key in PAIR)
+        stored, measured = materialize_measured(ratings.select(*PAIR, F.col("rating").cast("double")))
+        self._n_blocks = block_count(spark, measured["n_rows"], SMALLEST_BLOCK, LARGEST_BLOCK)
+        self._robots, hits = concurrently(spark, partial(HotKeys.find, stored, "user_id"), partial(self._hits, stored))
+        pairs = _marked_pairs(stored, self._robots, hits)
+        sides = (partial(materialize, self._laid_out(pairs, key), **LARGE_ROWS) for key in PAIR)
         self._users, self._movies = concurrently(spark, *sides)
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
+        n_blocks = self._n_blocks
 
         def start(block: pa.Table) -> pa.Table:
             movies = Block.unpacked(block["packed"][0])
-            return movies.mail(movies.first_vectors(settings), settings)
+            letters = movies.mail(first_vectors(movies.ids, settings), settings, block["block"][0].as_py(), n_blocks)
+            return letters.filter(letters["subject"].to_numpy() != "vectors")
 
-        # Starting from random movies lets an absurd rating inflate its user's vector, not the movie's.
-        mail, table = self._by_block(self._movies).applyInArrow(start, MAIL_SCHEMA), LoopTable()
-        for half_round in range(1, 2 * settings.iterations):
-            if settings.implicit or half_round % (2 * _ROUNDS_PER_PLAN) == 0:
-                mail = table.replace(mail)
-            mail = self._answer(self._users if half_round % 2 else self._movies, mail, settings)
-        to_movies = table.replace(mail)
-        to_users = self._answer(self._movies, to_movies, settings)
-        users = self._vectors(self._users, "user", materialize(to_users) if settings.implicit else to_users, settings)
-        return Model(users.unionByName(self._vectors(self._movies, "movie", to_movies, settings)), settings)
+        def answer(number: int, block: Block, vectors: pa.Table) -> pa.Table:
+            return block.mail(to_matrix(vectors["factors"]), settings, number, n_blocks)
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._n_tasks, "block").groupBy("block")
+        def answer_and_keep(number: int, block: Block, vectors: pa.Table) -> pa.Table:
+            return pa.concat_tables([answer(number, block, vectors), vectors], promote_options="default")
 
-    def _laid_out(self, pairs: DataFrame, key: str, hot: dict[str, HotKeys], n_blocks: int) -> DataFrame:
+        # Starting from random movies lets an absurd rating inflate its user's vector, not the movie's.
+        mail, table = by_block(self._movies, n_blocks).applyInArrow(start, MAIL_SCHEMA), LoopTable()
+        if not (self._robots or settings.implicit):
+            mail = no_rows(mail.sparkSession, MAIL_SCHEMA)
+        mail = self._solve(self._users, mail, settings, answer, MAIL_SCHEMA, is_first=True)
+        # Only mail to users is ever stored: there are more users than movies, so it is the smaller.
+        for n_rounds in range(1, settings.iterations):
+            mail = self._solve(self._movies, mail, settings, answer, MAIL_SCHEMA)
+            if n_rounds % _ROUNDS_PER_PLAN == 0:
+                mail = table.replace(mail)
+            mail = self._solve(self._users, mail, settings, answer, MAIL_SCHEMA)
+        last = self._solve(self._movies, mail, settings, answer_and_keep, f"{MAIL_SCHEMA}, {SOLVED_SCHEMA}")
+        last = table.replace(last)
+        to_users = last.where("block IS NOT NULL").select(*mail.columns)
+        users = self._solve(self._users, to_users, settings, lambda number, block, vectors: vectors, SOLVED_SCHEMA)
+        movies = last.where("block IS NULL").selectExpr("'movie' AS side", *users.columns)
+        return Model(users.selectExpr("'user' AS side", "*").unionByName(movies), settings)
+
+    def _hits(self, ratings: DataFrame) -> DataFrame:
+        """The movies that get equations. The bar rises with the blocks, so they stay few enough to broadcast."""
+        counts = ratings.groupBy("movie_id").count()
+        return materialize(counts.where(F.col("count") > _RATINGS_PER_EQUATION * self._n_blocks).drop("count"))
+
+    def _laid_out(self, pairs: DataFrame, key: str) -> DataFrame:
         """One row per ``block`` of a side. Of a hot id's pairs it keeps only those with other hot ids."""
         other = OTHER_ID[key]
-        is_hot, has_hot_partner = hot[key].matches(), hot[other].matches()
-        own = bucket_of([key], n_blocks).alias("block"), F.col(key).alias("id")
-        rows = pairs.where(has_hot_partner | ~is_hot).select(
-            *own,
-            F.col(other).alias("partner"),
-            bucket_of([other], n_blocks).cast("bigint").alias("partner_block"),
+        is_hot, has_hot_partner = F.col(f"has_hot_{key}"), F.col(f"has_hot_{other}")
+        route = (
+            bucket_of([key], self._n_blocks).alias("block"),
+            F.col(key).alias("id"),
+            bucket_of([other], self._n_blocks).alias("partner_block"),
             (has_hot_partner & ~is_hot).alias("is_lent"),
-            "n_ratings",
-            "rating_sum",
         )
-        if hot[key]:
-            rows = rows.unionByName(pairs.where(is_hot).select(*own).distinct(), allowMissingColumns=True)
-
-        def pack(block: pa.Table) -> pa.Table:
-            return pa.table({"block": block["block"][:1], "packed": [Block.of(block, n_blocks).packed()]})
-
-        return self._by_block(rows).applyInArrow(pack, "block INT, packed ARRAY<BINARY>")
-
-    def _answer(self, blocks: DataFrame, mail: DataFrame, settings: Settings) -> DataFrame:
-        """The mail that a side sends once it is solved."""
+        is_kept = has_hot_partner | ~is_hot
+        kept = pairs.where(is_kept).select(*route, F.col(other).alias("partner"), "n_ratings", "rating_sum")
+        nothing = dict.fromkeys(["partner", "n_ratings", "rating_sum"], F.lit(0))
+        rows = kept.unionByName(pairs.where(~is_kept).select(*route).distinct().withColumns(nothing))
+        return packed_blocks(rows, self._n_blocks, Block.of)
 
-        def answer(block: Block, vectors: pa.Table) -> pa.Table:
-            return block.mail(to_matrix(vectors["factors"]), settings)
-
-        return self._solve(blocks, mail, settings, answer, MAIL_SCHEMA)
-
-    def _vectors(self, blocks: DataFrame, side: str, mail: DataFrame, settings: Settings) -> DataFrame:
-        vectors = self._solve(blocks, mail, settings, lambda _, solved: solved, SOLVED_SCHEMA)
-        return vectors.select(F.lit(side).alias("side"), "*")
-
-    def _solve(self, blocks: DataFrame, mail: DataFrame, settings: Settings, then: Callable, schema: str) -> DataFrame:
-        """Deliver the mail, solve each block, and give the rows of ``then(block, vectors)``."""
-        background = _background(mail, settings)
+    def _solve(
+        self, side: DataFrame, mail: DataFrame, settings: Settings, then: Callable, schema: str, is_first: bool = False
+    ) -> DataFrame:
+        """Deliver the mail, solve each block, and give the rows of ``then(number, block, vectors)``."""
 
         def solve(stored: pa.Table, letters: pa.Table) -> pa.Table:
-            # A hot id's vector is also sent to the numbers that have no block.
+            # The background of an implicit model is also sent to the numbers that have no block.
             if not len(stored):
                 return pa.table({})
             block = Block.unpacked(stored["packed"][0])
-            return then(block, block.solve(letters, background, settings))
+            return then(stored["block"][0].as_py(), block, block.solve(letters, settings, is_first))
 
         # Fresh names keep Spark from confusing the many uses of the blocks in one plan, which share one shuffle.
-        anew = self._by_block(blocks.selectExpr("block AS block", "packed AS packed"))
-        return anew.cogroup(self._by_block(mail.where(F.col("block") != BACKGROUND))).applyInArrow(solve, schema)
-
-
-def _background(mail: DataFrame, settings: Settings) -> np.ndarray | float:
-    """What the unrated pairs add to every vector's equations in an implicit model (Hu, Koren and Volinsky, 2008)."""
-    if not settings.implicit:
-        return 0.0
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            triangle = sum(map(np.frombuffer, batch["numbers"].to_pylist()))
-            yield pa.record_batch({"entry": np.arange(len(triangle)), "share": triangle})
-
-    shares = mail.where(F.col("block") == BACKGROUND).mapInArrow(entries, "entry BIGINT, share DOUBLE")
-    return np.array([total for _, total in sorted(shares.groupBy("entry").sum("share").collect())])
+        anew = by_block(side.selectExpr("block AS block", "packed AS packed"), self._n_blocks)
+        return anew.cogroup(by_block(mail, self._n_blocks)).applyInArrow(solve, schema)
+
+
+def _marked_pairs(ratings: DataFrame, robots: HotKeys, hits: DataFrame) -> DataFrame:
+    """Partial totals of the pairs, with ``has_hot_user_id`` and ``has_hot_movie_id``."""
+    pairs = ratings.where(~robots.matches()).selectExpr(*PAIR, "1L AS n_ratings", "rating AS rating_sum")
+    if robots:
+        # Only a robot can repeat one pair often enough to swell a block.
+        pairs = pairs.unionByName(materialize(pair_totals(ratings.where(robots.matches()))))
+    marked = pairs.join(F.broadcast(hits.withColumn("is_hit", F.lit(True))), "movie_id", "left")
+    return marked.withColumns({"has_hot_user_id": robots.matches(), "has_hot_movie_id": F.isnotnull("is_hit")})
 
 
 def train(ratings: DataFrame, path: str | None = None, settings: Settings = Settings()) -> Model:
