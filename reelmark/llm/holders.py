@@ -1,13 +1,15 @@
 """Aligning the words around a seed with those in every earlier text that holds it.
 
-Most holders of a frequent seed share only a line. Two filters spare them the alignment, and neither
+Most holders of a frequent seed share only a line. Three filters spare them the alignment, and none
 rules out one that would remove another word:
 
 - An alignment ends at its best score, so at either end it has more equal words in a row than an edit costs.
 - It reaches no further than it would if every word matched that the holder has at about the same distance.
+- It crosses no gap that costs more than breaking off. Many holders are tried for that at once.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,37 @@ WORD_TYPE = np.dtype("<u4")
 # An entry of the index is the hash of a run of words in the high bits and its holder's row in the low ones.
 _ROW_MASK = np.uint64((1 << 24) - 1)
 
+# A seeker that shares more runs than this meets its holders in growing groups, since the first often leave
+# nothing to gain. A smaller group than the first is aligned faster than it is tried for gaps.
+_FEW_RUNS = 1_024
+_FIRST_HOLDERS = 24
+
+
+class _SharedRuns(NamedTuple):
+    """``holders[i]`` has the run at ``places[i]`` of a seeker's row. Those from ``start`` to ``end`` are left out."""
+
+    holders: np.ndarray
+    places: np.ndarray
+    start: int
+    end: int
+
+
+def end_words(seed_words: int) -> int:
+    """How many equal words in a row an alignment through a seed has at either end."""
+    return min(EDIT_COST + 1, seed_words)
+
+
+def runs_beside_seeds(excerpts: pa.RecordBatch, run_words: int) -> pa.RecordBatch:
+    """The ``spot``, ``doc_id`` and ``start`` of every ``run`` of words, which is hashed together with its ``seed``."""
+    words, bounds = flatten(excerpts["words"], WORD_TYPE)
+    owners, steps = expand(np.maximum(np.diff(bounds) - run_words + 1, 0))
+    runs, places = excerpts["seed"].to_numpy().view(np.uint64)[owners], bounds[owners] + steps
+    for word, factor in enumerate(scrambled(np.arange(1, run_words + 1)) | 1):
+        runs += words[places + word] * factor
+    described = {name: excerpts[name].to_numpy()[owners] for name in ("spot", "doc_id")}
+    starts = excerpts["first"].to_numpy()[owners] + steps
+    return pa.record_batch(described | {"start": starts, "run": runs.view(np.int64)})
+
 
 class Excerpts:
     """Rows of ``words`` that begin at ``first`` and reach at most ``margin`` to either side of a seed's ``place``.
@@ -32,7 +65,7 @@ class Excerpts:
 
     def __init__(self, rows: pa.RecordBatch, margin: int, min_words: int, seed_words: int) -> None:
         self._rows = {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.schema.names if name != "words"}
-        self._margin, self._min_words, self._run_words = margin, min_words, min(EDIT_COST + 1, seed_words)
+        self._margin, self._min_words, self._run_words = margin, min_words, end_words(seed_words)
         self._origins = self._rows["place"] - margin
         words, bounds = flatten(rows["words"], WORD_TYPE)
         self._starts = self._rows["first"] - self._origins
@@ -50,53 +83,78 @@ class Excerpts:
         """The ``doc_id``, ``variant``, ``source_id`` and alignment of each passage that reaches beyond the known."""
         ids, variants = self._rows["doc_id"], self._rows["variant"]
         for tile in np.split(np.arange(len(ids)), np.flatnonzero(begins_run(self._rows["tile"]))[1:]):
-            seeks = self._rows["seeks"][tile]
-            for seeker, holders in self._sharing_a_run(tile[seeks], tile[~seeks]):
-                for holder, found in self._aligned(seeker, holders):
+            seekers, holders = (tile[self._rows["seeks"][tile] == seeks] for seeks in (True, False))
+            if not len(holders):
+                continue
+            index = np.sort(self._runs(holders) | holders.astype(np.uint64)[:, None], axis=None)
+            index = index[begins_run(index)]
+            stops = holders[0] + np.searchsorted(ids[holders], ids[seekers])
+            for seeker, runs, stop in zip(seekers, self._runs(seekers), stops):
+                for holder, found in self._aligned(seeker, runs, index, range(holders[0], stop)):
                     yield ids[seeker], variants[seeker], ids[holder], *found
 
     def _runs(self, rows: np.ndarray) -> np.ndarray:
         words, n_runs = self._words[rows].astype(np.uint64), 2 * self._margin - self._run_words + 1
         return sum(words[:, step : step + n_runs] * factor for step, factor in enumerate(self._factors)) & ~_ROW_MASK
 
-    def _sharing_a_run(self, seekers: np.ndarray, holders: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each seeker with the earlier holders that have one of the runs in which a new passage could end."""
-        index = np.sort(self._runs(holders) | holders.astype(np.uint64)[:, None], axis=None)
-        if not len(index):
-            return
-        index = index[begins_run(index)]
-        owners, ids = (index & _ROW_MASK).astype(np.intp), self._rows["doc_id"]
-        for seeker, runs in zip(seekers, self._runs(seekers)):
-            start, end = (self._rows[name][seeker] - self._origins[seeker] for name in ("known_start", "known_end"))
-            if start == end:
-                # No passage fits into fewer words, so the most widely shared stretch that short may be skipped.
-                n_shared = np.searchsorted(index, runs | _ROW_MASK) - np.searchsorted(index, runs)
-                start = np.convolve(n_shared, np.ones(max(self._min_words - self._run_words, 1)), "valid").argmax()
-                end = start + self._min_words - 1
-            outside = np.unique(np.append(runs[: max(start, 0)], runs[max(end - self._run_words + 1, 0) :]))
-            lows = np.searchsorted(index, outside)
-            run, step = expand(np.searchsorted(index, outside | _ROW_MASK) - lows)
-            sharing = owners[lows[run] + step]
-            sharing = sharing[ids[sharing] < ids[seeker]]
-            if len(sharing):
-                yield seeker, np.unique(sharing)
-
-    def _aligned(self, seeker: int, holders: np.ndarray) -> Iterator[tuple[int, Alignment]]:
+    def _aligned(
+        self, seeker: int, runs: np.ndarray, index: np.ndarray, earlier: range
+    ) -> Iterator[tuple[int, Alignment]]:
         """The long alignments that add words to the known ones and to those from still earlier holders."""
+        start, end = (int(self._rows[name][seeker]) for name in ("known_start", "known_end"))
+        origin, n_holders = self._origins[seeker], _FIRST_HOLDERS
+        while earlier:
+            shared, earlier = self._sharing_a_run(runs, index, earlier, n_holders, start - origin, end - origin)
+            n_holders *= 16
+            for holder, lowest, highest in self._hopeful(seeker, shared) if len(shared.holders) else ():
+                if lowest < start or highest > end:
+                    (text, first, anchor), (source, source_first, source_anchor) = map(self._text, (seeker, holder))
+                    for found in long_alignments(text, source, [(anchor, source_anchor)], self._min_words):
+                        found = Alignment(*np.add(found, (first, first, source_first, source_first, 0)).tolist())
+                        if found.start < start or found.end > end:
+                            start, end = min(start, found.start), max(end, found.end)
+                            yield holder, found
+
+    def _sharing_a_run(
+        self, runs: np.ndarray, index: np.ndarray, holders: range, n_holders: int, start: int, end: int
+    ) -> tuple[_SharedRuns, range]:
+        """The runs in which a new passage could end, among at least ``n_holders``; and the holders still to try."""
+        if start == end:
+            # No passage fits into fewer words, so the most widely shared stretch that short may be skipped.
+            n_shared = index.searchsorted(runs | _ROW_MASK) - index.searchsorted(runs)
+            start = np.convolve(n_shared, np.ones(max(self._min_words - self._run_words, 1)), "valid").argmax()
+            end = start + self._min_words - 1
+        places = np.arange(len(runs))
+        outside = places[(places < start) | (places + self._run_words > end)]
+        lows, highs = (index.searchsorted(runs[outside] | row) for row in (holders.start, holders.stop))
+        if (highs - lows).sum() > _FEW_RUNS:
+            highs = index.searchsorted(runs[outside] | holders[:n_holders].stop)
+        else:
+            n_holders = len(holders)
+        run, step = expand(highs - lows)
+        sharing = (index[lows[run] + step] & _ROW_MASK).astype(np.intp)
+        return _SharedRuns(sharing, outside[run], start, end), holders[n_holders:]
+
+    def _hopeful(self, seeker: int, shared: _SharedRuns) -> list[list[int]]:
+        """Each holder that could give a passage, with the lowest start and the highest end that this could have."""
+        first = shared.holders.min()
+        is_sharing = np.bincount(shared.holders - first) > 0
+        holders, holder = first + np.flatnonzero(is_sharing), (np.cumsum(is_sharing) - 1)[shared.holders - first]
         own, theirs = self._words[seeker], self._words[holders]
         sides = slice(self._margin - 1, None, -1), slice(self._margin, None)
         back, on = (self._furthest_reach(own[side], theirs[:, side]) for side in sides)
-        place, start, end = (int(self._rows[name][seeker]) for name in ("place", "known_start", "known_end"))
-        text, first, anchor = self._text(seeker)
-        hopeful = np.column_stack([holders, place - back, place + on])[back + on >= self._min_words]
-        for holder, lowest, highest in hopeful.tolist():
-            if lowest < start or highest > end:
-                source, source_first, source_anchor = self._text(holder)
-                for found in long_alignments(text, source, [(anchor, source_anchor)], self._min_words):
-                    found = Alignment(*np.add(found, (first, first, source_first, source_first, 0)).tolist())
-                    if found.start < start or found.end > end:
-                        start, end = min(start, found.start), max(end, found.end)
-                        yield holder, found
+        for side, reach, known in zip(sides, (back, on), (self._margin - shared.start, shared.end - self._margin)):
+            beyond = np.flatnonzero((reach > known) & (back + on >= self._min_words))
+            if len(beyond) > _FIRST_HOLDERS:
+                reach[beyond] = np.minimum(reach[beyond], _reach_across_gaps(own[side], theirs[beyond, side]))
+
+        starts, ends = self._margin - back, self._margin + on
+        in_reach = (starts[holder] <= shared.places) & (shared.places + self._run_words <= ends[holder])
+        lowest, highest = np.maximum(starts, shared.start), np.minimum(ends, shared.end)
+        np.minimum.at(lowest, holder[in_reach], shared.places[in_reach])
+        np.maximum.at(highest, holder[in_reach], shared.places[in_reach] + self._run_words)
+        bounds = np.column_stack([holders, self._origins[seeker] + lowest, self._origins[seeker] + highest])
+        return bounds[highest - lowest >= self._min_words].tolist()
 
     def _text(self, row: int) -> tuple[list[int], int, int]:
         first = int(self._rows["first"][row])
@@ -123,3 +181,28 @@ class Excerpts:
         np.cumsum(np.where(may_match, 1, -EDIT_COST), axis=1, out=scores[:, 1:])
         goes_on = np.logical_and.accumulate(scores >= np.maximum.accumulate(scores, axis=1) - BREAK_OFF, axis=1)
         return (scores * goes_on).argmax(axis=1)
+
+
+def _reach_across_gaps(own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each holder, the most ``own`` words at which some series of matches and edits sets a new best score.
+
+    ``slack`` has a row per diagonal, with how far the score may still fall there; below 0 it has broken off.
+    """
+    band = (len(own) + BREAK_OFF) // EDIT_COST
+    words = np.full((len(own) + 2 * band, len(theirs)), np.iinfo(theirs.dtype).max, theirs.dtype)
+    words[band:-band] = theirs.T
+    slack, reach = np.full((2 * band + 1, len(theirs)), -1, np.int8), np.zeros(len(theirs), np.intp)
+    slack[band] = BREAK_OFF
+    skips = [1 << bit for bit in range((BREAK_OFF // EDIT_COST).bit_length())]
+    for step, word in enumerate(own):
+        for skipped in skips:
+            np.maximum(slack[skipped:], slack[:-skipped] - skipped * EDIT_COST, out=slack[skipped:])
+        edited, matches = slack - EDIT_COST, (words[step : step + len(slack)] == word) & (slack >= 0)
+        slack = edited + matches.view(np.int8) * (EDIT_COST + 1)
+        np.maximum(slack[:-1], edited[1:], out=slack[:-1])
+        best = slack.max(axis=0)
+        if best.max() < 0:
+            break
+        reach[best > BREAK_OFF] = step + 1
+        slack.clip(np.int8(-1), np.int8(BREAK_OFF), out=slack)
+    return reach

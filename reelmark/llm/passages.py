@@ -10,6 +10,7 @@
    on those few. Any other exact repeat has a seed that leads straight to its first occurrence, so none is lost.
 5. A passage with edits can hide in the same way. So each seed near words that are still left is aligned with
    every earlier document that holds it. They meet in tiles, whose number grows with the square of the holders.
+   So those of a very frequent seed are first thinned, in linear time, to the few that share enough words beside it.
 
 Sources are found with partial aggregates and joined as stored tables, which Spark splits at hot keys.
 Every list that is gathered belongs to a single document and is bounded by its length.
@@ -29,9 +30,9 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import elements
 from reelmark.llm.arrays import begins_run, bounded_ranges, bounds_of, flatten, small_batches, unflatten, whole_groups
-from reelmark.llm.chaining import Alignment, Match, chains, covering, long_alignments
+from reelmark.llm.chaining import EDIT_COST, Alignment, Match, chains, covering, long_alignments
 from reelmark.llm.corpus import doc_id, merged, variant
-from reelmark.llm.holders import WORD_TYPE, Excerpts
+from reelmark.llm.holders import WORD_TYPE, Excerpts, end_words, runs_beside_seeds
 from reelmark.llm.seeds import first_equals, in_any_range, minimizers, numbered_repeats
 from reelmark.llm.words import Words
 from reelmark.storage.scratch import free_shuffles, materialize, materialize_measured, materialize_result
@@ -43,7 +44,13 @@ _PLACE_MASK = (1 << _PLACE_BITS) - 1
 _ANCHORS_AT_ONCE = 1 << 18
 
 # About this many holders of a seed meet as many that seek a source in one tile.
-TILE_EXCERPTS = 512
+TILE_EXCERPTS = 2_048
+
+# With more rows of tiles than this, thinning the holders of a seed costs less than copying them.
+_CROWDED_ROWS = 2
+
+# In the shuffles that thin them, a run takes the room of about this many words.
+_WORDS_PER_RUN = 8
 
 # A portion of tiles has twice the words of the corpus, or this many if that is more.
 _LEAST_PORTION_WORDS = 1 << 25
@@ -376,36 +383,105 @@ def _contested_spots(sketches: DataFrame, sources: DataFrame, known: DataFrame,
 def _alignments_with_all_holders(spots: DataFrame, sketches: DataFrame, settings: Settings) -> DataFrame:
     """Let every spot that seeks a source meet all others of its seed, and keep the passages that this adds.
 
-    The tiles can be many times larger than the corpus, so they are shuffled and aligned a portion at a time.
+    The excerpts can be many times larger than the corpus, so they are shuffled and aligned a portion at a time.
     """
+    n_words = (sketches.select(F.sum(F.length("words"))).first()[0] or 0) // WORD_TYPE.itemsize
+
+    def portions_for(n_excerpts: int) -> int:
+        return 1 + n_excerpts * 2 * settings.margin // max(2 * n_words, _LEAST_PORTION_WORDS)
+
+    holders, tiled = _holders(spots, sketches)
+    n_excerpts = tiled["n_excerpts"] - tiled["n_crowded_excerpts"]
+    if tiled["n_crowded_spots"]:
+        crowded, ordinary = (
+            holders.withColumn("spots", F.expr(f"filter(spots, spot -> spot.n_rows {compared} {_CROWDED_ROWS})"))
+            for compared in (">", "<=")
+        )
+        crowded = crowded.where("size(spots) > 0")
+        promising = _promising_spots(crowded, portions_for(tiled["n_crowded_spots"] * _WORDS_PER_RUN), settings)
+        thinned, tiled = _holders(promising, crowded)
+        holders, n_excerpts = ordinary.unionByName(thinned), n_excerpts + tiled["n_excerpts"]
+    n_portions = portions_for(n_excerpts)
+
+    def align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            tiles = Excerpts(batch, settings.margin, settings.min_words, settings.seed_words)
+            yield _passage_rows(tiles.new_passages())
+
+    portions = (_tiles(holders, portion, n_portions, settings.margin) for portion in range(n_portions))
+    found = [_finished(tiles.mapInArrow(align_tiles, _PASSAGE_SCHEMA)) for tiles in portions]
+    return reduce(DataFrame.unionByName, found).groupBy(*_DOCUMENT).applyInArrow(_fewest_passages, _PASSAGE_SCHEMA)
+
+
+def _holders(spots: DataFrame, sketches: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The ``words`` of each document with its ``spots``, which know their seed's grid of tiles; and the grids' size."""
+    n_excerpts, is_crowded = "n_holders * n_rows + n_seekers * n_columns", f"n_rows > {_CROWDED_ROWS}"
     sizes, tiled = materialize_measured(
         spots.groupBy("seed")
         .agg(F.count("*").alias("n_holders"), F.count_if("seeks").alias("n_seekers"))
         .where("n_seekers > 0")
         .withColumn("n_columns", F.ceil(F.col("n_holders") / TILE_EXCERPTS))
         .withColumn("n_rows", F.ceil(F.col("n_seekers") / TILE_EXCERPTS)),
-        n_excerpts=F.expr("coalesce(sum(n_holders * n_rows + n_seekers * n_columns), 0)"),
+        n_excerpts=F.expr(f"coalesce(sum({n_excerpts}), 0)"),
+        n_crowded_excerpts=F.expr(f"coalesce(sum(if({is_crowded}, {n_excerpts}, 0)), 0)"),
+        n_crowded_spots=F.expr(f"coalesce(sum(if({is_crowded}, n_holders, 0)), 0)"),
     )
     own = F.collect_list(F.struct("seed", "n_rows", "n_columns", *_SPOT)).alias("spots")
     lists = materialize(spots.join(merged(sizes), "seed").groupBy(*_DOCUMENT).agg(own))
-    holders = _finished(sketches.drop("seeds").join(merged(lists), _DOCUMENT).dropDuplicates(_DOCUMENT))
-    n_words = (sketches.select(F.sum(F.length("words"))).first()[0] or 0) // WORD_TYPE.itemsize
-    n_portions = 1 + tiled["n_excerpts"] * 2 * settings.margin // max(2 * n_words, _LEAST_PORTION_WORDS)
+    holders = sketches.select(*_DOCUMENT, "words").join(merged(lists), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    return _finished(holders), tiled
 
-    def align_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            tiles = Excerpts(batch, settings.margin, settings.min_words, settings.seed_words)
-            yield _passage_rows(tiles.new_passages())
 
-    portions = (_tiles(holders, portion, n_portions, settings.margin) for portion in range(n_portions))
-    found = [_finished(tiles.mapInArrow(align_tiles, _PASSAGE_SCHEMA)) for tiles in portions]
-    return reduce(DataFrame.unionByName, found).groupBy(*_DOCUMENT).applyInArrow(_fewest_passages, _PASSAGE_SCHEMA)
+def _promising_spots(holders: DataFrame, n_portions: int, settings: Settings) -> DataFrame:
+    """The spots that can be in a new passage, as the copy or as its source.
+
+    A passage begins and ends with a run of words that both texts have beside the seed. So it lies between the
+    outermost runs that the copy shares with any earlier holder, and that the source shares with any later one.
+    """
+    run_words, spot = end_words(settings.seed_words), F.xxhash64("seed", *_DOCUMENT, "place").alias("spot")
+    spots = holders.select(*_DOCUMENT, "words", F.inline("spots")).select("*", spot)
+    excerpts = spots.select("spot", "seed", "doc_id", "first", _excerpt(settings.margin))
+
+    def spans_in(portion: int) -> DataFrame:
+        def own_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "words"):
+                found = runs_beside_seeds(batch, run_words)
+                yield found.filter(found["run"].to_numpy() % n_portions == portion)
+
+        runs = excerpts.mapInArrow(own_runs, "spot BIGINT, doc_id BIGINT, start BIGINT, run BIGINT")
+        shared = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        return _finished(
+            runs.join(merged(_finished(shared.where("first_id < last_id"))), "run")
+            .groupBy("spot")
+            .agg(
+                F.expr("min(if(first_id < doc_id, start, NULL)) AS start"),
+                F.expr(f"max(if(first_id < doc_id, start, NULL)) + {run_words} AS end"),
+                F.expr("min(if(doc_id < last_id, start, NULL)) AS source_start"),
+                F.expr(f"max(if(doc_id < last_id, start, NULL)) + {run_words} AS source_end"),
+            )
+        )
+
+    edges = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
+    spans = reduce(DataFrame.unionByName, map(spans_in, range(n_portions)))
+    spans = spans.groupBy("spot").agg(*(outermost(edge).alias(edge) for edge, outermost in edges.items()))
+    may_gain = F.expr(f"end - start >= {settings.min_words} AND (start < known_start OR known_end < end)")
+    # The source has at least the matching words, which pay for all edits.
+    least_matches = settings.min_words * EDIT_COST // (EDIT_COST + 1)
+    return _finished(
+        spots.join(merged(spans), "spot")
+        .withColumn("seeks", F.col("seeks") & F.coalesce(may_gain, F.lit(False)))
+        .where(f"seeks OR source_end - source_start >= {least_matches}")
+        .select("seed", *_DOCUMENT, *_SPOT)
+    )
+
+
+def _excerpt(margin: int) -> Column:
+    width = WORD_TYPE.itemsize
+    return F.expr(f"substring(words, first * {width} + 1, (place + {margin} - first) * {width}) AS words")
 
 
 def _tiles(holders: DataFrame, portion: int, n_portions: int, margin: int) -> DataFrame:
     """The excerpts of a portion's tiles. Of its seed's grid, a spot fills a column, and a row if it seeks a source."""
-    width = WORD_TYPE.itemsize
-    excerpt = F.expr(f"substring(words, first * {width} + 1, (place + {margin} - first) * {width}) AS words")
     return (
         holders.select(*_DOCUMENT, "words", F.inline("spots"))
         .withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "seeks"))))
@@ -413,7 +489,7 @@ def _tiles(holders: DataFrame, portion: int, n_portions: int, margin: int) -> Da
         .withColumn("other", F.explode(F.expr("sequence(0, if(seeks, n_columns, n_rows) - 1)")))
         .withColumn("tile", F.expr("if(seeks, xxhash64(seed, own, other), xxhash64(seed, other, own))"))
         .where(F.pmod("tile", F.lit(n_portions)) == portion)
-        .select("tile", *_DOCUMENT, *_SPOT, excerpt)
+        .select("tile", *_DOCUMENT, *_SPOT, _excerpt(margin))
         .repartition("tile")
         .sortWithinPartitions("tile", "seeks", *_DOCUMENT, "place")
     )

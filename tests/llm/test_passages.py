@@ -3,10 +3,12 @@
 import random
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
+from reelmark.llm import holders as holder_search
 from reelmark.llm import passages, queries
 from reelmark.llm.chaining import GAP_COST, Alignment, Match, align, chains, covering, long_alignments
 from reelmark.llm.passages import Settings, remove_repeated_passages
@@ -219,3 +221,51 @@ def test_a_stutter_longer_than_its_source_goes_in_few_passages(spark):
     assert (source.n_removed_words, stutter.n_removed_words) == (0, 20_000)
     # One passage comes from the sparse seeds, the others from whole runs.
     assert len(stutter.passages) <= 1 + 20_000 // 50
+
+
+def removed_words(rows: list[Row]) -> set[tuple[int, int]]:
+    return {(row.doc_id, place) for row in rows for found in row.passages for place in range(*found[:2])}
+
+
+def test_texts_that_share_only_a_frequent_line_enter_no_tile(spark, monkeypatch):
+    # The texts and the edit are made up for the test.
+    passage, n_excerpts, tiles = [f"w{place}" for place in range(60)], [], passages._tiles
+    texts = [[f"before{number}", *passage[number % 2 * 30 :][:30], f"after{number}"] for number in range(400)]
+    texts += [passage, [*passage[:30], "edited", *passage[31:]]]
+
+    def counted_tiles(*arguments):
+        n_excerpts.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(passages, "TILE_EXCERPTS", 16)
+    monkeypatch.setattr(passages, "_tiles", counted_tiles)
+    rows = remove_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts))))).collect()
+    assert removed_words(rows) == {(401, place) for place in range(60)} and sum(n_excerpts) < 50
+
+
+def test_thinning_the_holders_changes_no_removed_word(spark, monkeypatch):
+    chance = random.Random(6)
+    # The texts and their edits are made up for the test.
+    edits = [[], ["changed"], ["two", "added"]]
+    texts = [
+        " ".join(new for word in text for new in (chance.choice(edits) if chance.random() < 0.06 else [word]))
+        for seed in range(6)
+        for text in tangled_texts(random.Random(seed))
+    ]
+    docs = documents(spark, list(enumerate(texts)))
+    unthinned = removed_words(remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "_CROWDED_ROWS", 0)
+    monkeypatch.setattr(passages, "_LEAST_PORTION_WORDS", 1 << 21)
+    assert removed_words(remove_repeated_passages(docs).collect()) == unthinned
+
+
+def test_the_reach_across_gaps_bounds_every_alignment_and_stops_at_a_long_gap():
+    chance, own = random.Random(7), list(range(100))
+    edited = [
+        [new for word in range(300) for new in chance.choices([[word], [], [999], [word, 999]], [25, 2, 2, 2])[0]][:100]
+        for _ in range(500)
+    ]
+    sources = [*edited, [*own[:60], *[999] * 6, *own[60:94]]]
+    reaches = holder_search._reach_across_gaps(np.array(own, np.uint32), np.array(sources, np.uint32))
+    assert all(reach >= next(align(own, source, [(0, 0)])).end for reach, source in zip(reaches, sources))
+    assert reaches[-1] == 60
