@@ -1,19 +1,35 @@
-"""Recommendations from a random walk with restart, which works even from a single rating."""
+"""Recommendations from a random walk with restart, which works even from a single rating.
+
+The links are laid out once, in the blocks of their users. One task takes the mass from the movies to a block's
+users and back, so only the mass on movies is shuffled: once per movie and block, never once per link.
+"""
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.operators.blocking import block_count, packed_blocks
 from reelmark.operators.ranking import number_rows, to_decimals, top_n_per_group
-from reelmark.operators.ratings import OTHER_ID, PAIR, rated_pairs
-from reelmark.operators.skew import RatingJoins, stored_by_user
-from reelmark.session import concurrently
-from reelmark.storage.scratch import materialize, materialize_measured
+from reelmark.operators.ratings import rated_pairs
+from reelmark.operators.skew import bucket_of, every_bucket, stored_by_user
+from reelmark.recommender import walk_blocks
+from reelmark.recommender.walk_blocks import MAIL_SCHEMA, SCORES_SCHEMA, Links
+from reelmark.session import concurrently, shuffle_partitions
+from reelmark.storage.scratch import LARGE_ROWS, materialize, materialize_measured
+
+# Up to this many walks share a task, so a block is read once per cohort of targets instead of once per target.
+COHORT_SIZE = 8
+
+# The links that a block is sized for; below the second number, more blocks cost more than they gain.
+LARGEST_BLOCK = 12_000_000
+SMALLEST_BLOCK = 60_000
 
-# Up to this many walks share a row, one column each, so a step passes over the links once per cohort
-# of targets instead of once per target.
-COHORT_SIZE = 32
+# Scores that agree to this many decimals are tied.
+_DECIMALS = 12
 
 
 def recommend_by_walk(
@@ -27,56 +43,66 @@ def recommend_by_walk(
     """
     if steps < 1 or steps % 2 == 0:
         raise ValueError("steps must be an odd number, so that the walk ends on a movie")
+    spark = ratings.sparkSession
     pairs = stored_by_user(ratings, rated_pairs)
-    joins = RatingJoins(pairs)
-    links, (targets, n_targets) = concurrently(
-        ratings.sparkSession, lambda: _with_degrees(pairs, joins), lambda: _targets(pairs, users)
-    )
-    masses = [f"mass_{walk}" for walk in range(min(max(n_targets, 1), COHORT_SIZE))]
-    n_cohorts = math.ceil(n_targets / COHORT_SIZE)
-
-    def on_targets(mass: float) -> DataFrame:
-        amounts = (f"if(walk = {walk}, {mass!r}D, 0D) AS {name}" for walk, name in enumerate(masses))
-        return targets.selectExpr("user_id", "cohort", *amounts)
-
-    def passed_on(holders: DataFrame, side: str) -> DataFrame:
-        linked = joins.join(links, holders, f"{side}_id", n_cohorts)
-        shared = linked.withColumn("share", F.expr(f"coalesce({1 - restart!r}D / {side}_degree, 0D)"))
-        return shared.selectExpr(OTHER_ID[f"{side}_id"], "cohort", *(f"{name} * share AS {name}" for name in masses))
-
-    # Masses that cannot be null spare the wide aggregates a check per column.
-    totals = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in masses]
-    on_users = on_targets(1.0)
-    for step in range(steps):
-        if step % 2 == 0:
-            on_movies = passed_on(on_users, "user").groupBy("movie_id", "cohort").agg(*totals)
-        else:
-            arriving = passed_on(on_movies, "movie").unionByName(on_targets(restart))
-            on_users = arriving.groupBy("user_id", "cohort").agg(*totals)
-
-    scores = (
-        on_movies.select("movie_id", "cohort", F.posexplode(F.array(*masses)).alias("walk", "score"))
-        .where("score > 0")
-        .join(targets, ["cohort", "walk"])
-        .join(links.join(targets, "user_id", "left_semi"), PAIR, "left_anti")
-    )
-    best = top_n_per_group(scores, ["user_id"], n, [to_decimals("score", 12).desc(), "movie_id"])
+    n_links, (targets, n_targets) = concurrently(spark, pairs.count, partial(_targets, pairs, users))
+    n_blocks = block_count(spark, n_links, SMALLEST_BLOCK, LARGEST_BLOCK)
+    n_cohorts = max(1, math.ceil(n_targets / COHORT_SIZE))
+    n_tasks = n_blocks * min(n_cohorts, shuffle_partitions(spark))
+    user_blocks, movie_blocks = _laid_out(pairs, n_blocks)
+
+    def delivered(blocks: DataFrame, mail: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        task = F.expr(f"int((cohort * {n_blocks}L + block) % {n_tasks})")
+        # Fresh names keep Spark from confusing the many uses of the blocks in one plan, which share one shuffle.
+        copies = blocks.selectExpr("block AS block", "packed AS packed").withColumn("cohort", every_bucket(n_cohorts))
+        hosts, letters = (
+            rows.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "block", "cohort")
+            for rows in (copies, mail)
+        )
+
+        def take_step(stored: pa.Table, arrived: pa.Table) -> pa.Table:
+            return step(Links.unpacked(stored["packed"][0]), arrived) if len(arrived) else pa.table({})
+
+        return hosts.cogroup(letters).applyInArrow(take_step, schema)
+
+    mail = spark.createDataFrame([], MAIL_SCHEMA).limit(0)
+    for step in range(1, steps + 1, 2):
+        homes = targets.select(bucket_of(["user_id"], n_blocks).alias("block"), "cohort", "walk", "user_id")
+        across_users = partial(walk_blocks.across_users, restart=restart, at_home=1.0 if step == 1 else restart)
+        mail = delivered(user_blocks, mail.unionByName(homes, allowMissingColumns=True), across_users, MAIL_SCHEMA)
+        if step < steps:
+            mail = delivered(movie_blocks, mail, partial(walk_blocks.across_movies, restart=restart), MAIL_SCHEMA)
+
+    seen = pairs.join(targets, "user_id").select(bucket_of(["movie_id"], n_blocks).alias("block"), "*").drop("user_id")
+    mail = mail.unionByName(seen, allowMissingColumns=True)
+    scores = delivered(movie_blocks, mail, partial(walk_blocks.best_unseen, n=n, decimals=_DECIMALS), SCORES_SCHEMA)
+    scores = scores.join(targets, ["cohort", "walk"])
+    best = top_n_per_group(scores, ["user_id"], n, [to_decimals("score", _DECIMALS).desc(), "movie_id"])
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _with_degrees(pairs: DataFrame, joins: RatingJoins) -> DataFrame:
-    """The pairs with the number of links at each of their ends."""
-    links = pairs
-    for side in ("movie", "user"):
-        degrees = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_degree"))
-        links = joins.join(links, degrees, f"{side}_id")
-    return materialize(links)
+def _laid_out(pairs: DataFrame, n_blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks that link users to movies, and those that link movies to the blocks of their users."""
+
+    def stored(links: DataFrame) -> DataFrame:
+        placed = links.withColumn("block", bucket_of(["id"], n_blocks))
+        return materialize(packed_blocks(placed, n_blocks, Links.of), **LARGE_ROWS)
+
+    def seen_from_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["packed"]):
+                yield Links.unpacked(packed).seen_from_partners(block)
+
+    links = pairs.selectExpr("user_id AS id", "movie_id AS partner", "1 AS n_links")
+    users = stored(links.withColumn("partner_block", bucket_of(["partner"], n_blocks)))
+    movies = users.mapInArrow(seen_from_movies, "id BIGINT, partner BIGINT, partner_block BIGINT, n_links BIGINT")
+    return users, stored(movies)
 
 
 def _targets(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, int]:
     """Each requested user who has a link, with a ``cohort`` and its ``walk`` in there; and their number."""
     linked = pairs.join(users, "user_id", "left_semi").select("user_id").distinct()
     numbered = number_rows(linked, ["user_id"], "number")
-    seats = (f"(number - 1) div {COHORT_SIZE} AS cohort", f"int((number - 1) % {COHORT_SIZE}) AS walk")
+    seats = (f"int((number - 1) div {COHORT_SIZE}) AS cohort", f"int((number - 1) % {COHORT_SIZE}) AS walk")
     targets, measured = materialize_measured(numbered.selectExpr("user_id", *seats))
     return targets, measured["n_rows"]
