@@ -7,6 +7,7 @@ module covers those cases.
 
 import functools
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import OTHER_ID
-from reelmark.session import shuffle_partitions
+from reelmark.session import concurrently, shuffle_partitions, stored_partitions
 from reelmark.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,9 @@ MAX_HOT_KEYS = 10_000
 # Cut into this many parts, even a third of all rows comes below that share.
 MAX_SALTS = 4_096
 
+# A task that groups and sorts the rows of its keys gets about this many at most, which take some 300 MB.
+TASK_ROWS = 500_000
+
 # A table of numbers is broadcast up to this many values, which take about 64 MB.
 MAX_BROADCAST_VALUES = 8_000_000
 
@@ -93,6 +97,14 @@ class HotKeys:
         return salted.join(copies, [*self.key, "_salt"]).drop("_salt")
 
 
+def in_bounded_tasks(rows: DataFrame, key: Sequence[Column | str], n_rows: int) -> DataFrame:
+    """Partition up to ``n_rows`` rows by a key, among more tasks as they grow.
+
+    Spark would size the tasks by compressed bytes, and narrow rows take thirty times those in a hash table.
+    """
+    return rows.repartition(max(stored_partitions(rows.sparkSession), math.ceil(n_rows / TASK_ROWS)), *key)
+
+
 def per_key(
     rows: DataFrame,
     key: Sequence[str],
@@ -107,10 +119,10 @@ def per_key(
     which must then combine them before each shuffle. The columns of ``about_movies`` are joined on first,
     because a join afterwards could undo the partitioning.
     """
-    hot = HotKeys.find(rows, *key)
+    hot, n_rows = concurrently(rows.sparkSession, functools.partial(HotKeys.find, rows, *key), rows.count)
     if about_movies is not None:
         rows = rows.join(about_movies, "movie_id", "left")
-    ordinary = transform(rows.where(~hot.matches()).repartition(*key))
+    ordinary = transform(in_bounded_tasks(rows.where(~hot.matches()), key, n_rows))
     return ordinary.unionByName((if_hot or transform)(rows.where(hot.matches()))) if hot else ordinary
 
 
