@@ -26,7 +26,7 @@ from reelmark.operators.graph import component_labels
 from reelmark.operators.ranking import number_rows, to_decimals
 from reelmark.operators.ratings import latest_ratings, mean_rating, movie_totals
 from reelmark.operators.set_similarity import copied_accounts
-from reelmark.operators.skew import stored_by_user
+from reelmark.operators.skew import bounded_tasks, stored_by_user
 from reelmark.session import concurrently
 from reelmark.storage.scratch import materialize, materialize_measured, materialize_result
 from reelmark.thresholds import POPULAR_ABOVE
@@ -44,7 +44,8 @@ class Evidence:
     ``votes`` has each account's latest rating of a movie, with the count and sum of all that it
     submitted for that movie, and whether it ``is_push``. ``copies`` names each copied account's
     ``original``, and ``teams`` links the accounts that vote together.
-    ``n_bystanders`` is how many raters the campaigns' days would have had anyway.
+    ``n_bystanders`` is how many raters the campaigns' days would have had anyway,
+    and ``n_ratings`` how many rows were submitted.
     """
 
     votes: DataFrame
@@ -52,21 +53,25 @@ class Evidence:
     copies: DataFrame
     teams: DataFrame
     n_bystanders: float
+    n_ratings: int
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "Evidence":
         """Gather the evidence from the ratings as they were submitted."""
+        spark, n_ratings = ratings.sparkSession, ratings.count()
+        n_before = F.expr("coalesce(sum(prior_ratings), 0)")
         with_totals = partial(latest_ratings, n_submitted=F.count("*"), submitted_sum=F.sum("rating"))
-        latest = stored_by_user(ratings, with_totals).withColumn("rated_day", utc_day(F.col("rated_at")))
-        (campaigns, measured), copies, teams = concurrently(
-            ratings.sparkSession,
-            lambda: materialize_measured(find_campaigns(latest), n_before=F.expr("coalesce(sum(prior_ratings), 0)")),
-            lambda: materialize(copied_accounts(latest)),
-            lambda: materialize_result(ratings.sparkSession, partial(coordinated_links, ratings)),
-        )
+        with bounded_tasks(spark, n_ratings):
+            latest = stored_by_user(ratings, with_totals).withColumn("rated_day", utc_day(F.col("rated_at")))
+            (campaigns, measured), copies, teams = concurrently(
+                spark,
+                lambda: materialize_measured(find_campaigns(latest), n_before=n_before),
+                lambda: materialize(copied_accounts(latest)),
+                lambda: materialize_result(spark, partial(coordinated_links, ratings)),
+            )
         goes_along = F.expr("coalesce((rating - usual_avg) / (avg_rating - usual_avg) >= 0.5, false) AS is_push")
         votes = latest.join(campaigns, ["movie_id", "rated_day"], "left").select(*latest.columns, goes_along)
-        return cls(votes, campaigns, copies, teams, measured["n_before"] / _LOOK_BACK_DAYS)
+        return cls(votes, campaigns, copies, teams, measured["n_before"] / _LOOK_BACK_DAYS, n_ratings)
 
 
 def find_campaigns(latest: DataFrame, min_shift: float = 0.75) -> DataFrame:
@@ -93,13 +98,14 @@ def score_accounts(evidence: Evidence, raters: DataFrame, false_alarm_rate: floa
     exceeds the value ``s`` with a probability under exp(-s).
     """
     # Every account has the same weight in a rate, so that one robot cannot make its habits look usual.
-    accounts, learned = materialize_measured(
-        _count_signs(evidence, raters),
-        n_votes=F.sum("n_movies"),
-        repeats=F.expr("avg(least(repeats / n_movies, 1))"),
-        hasty=F.expr("avg(try_divide(hasty, n_movies - 1))"),
-        anonymous=F.avg("anonymous"),
-    )
+    with bounded_tasks(raters.sparkSession, evidence.n_ratings):
+        accounts, learned = materialize_measured(
+            _count_signs(evidence, raters),
+            n_votes=F.sum("n_movies"),
+            repeats=F.expr("avg(least(repeats / n_movies, 1))"),
+            hasty=F.expr("avg(try_divide(hasty, n_movies - 1))"),
+            anonymous=F.avg("anonymous"),
+        )
     rarest = 1 / (1 + (learned["n_votes"] or 0))
     per_movie = {
         "repeats": learned["repeats"],
@@ -160,18 +166,19 @@ def rank_without_suspects(evidence: Evidence, accounts: DataFrame, damping: int
     ``n_ratings`` and ``avg_rating`` are the figures as submitted, and ``n_suspects`` counts the
     accounts whose votes were left out.
     """
-    totals, measured = materialize_measured(
-        evidence.votes.join(accounts.where("is_suspect").select("user_id", "is_suspect"), "user_id", "left")
-        .groupBy("movie_id")
-        .agg(
-            F.sum("n_submitted").alias("n_ratings"),
-            mean_rating(F.sum("submitted_sum"), F.sum("n_submitted")).alias("avg_rating"),
-            F.count("is_suspect").alias("n_suspects"),
-            F.expr("count_if(is_suspect IS NULL) AS n_honest_raters"),
-            F.expr("sum(if(is_suspect, 0, rating)) AS honest_sum"),
-        ),
-        overall=mean_rating(F.sum("honest_sum"), F.sum("n_honest_raters")),
-    )
+    with bounded_tasks(accounts.sparkSession, evidence.n_ratings):
+        totals, measured = materialize_measured(
+            evidence.votes.join(accounts.where("is_suspect").select("user_id", "is_suspect"), "user_id", "left")
+            .groupBy("movie_id")
+            .agg(
+                F.sum("n_submitted").alias("n_ratings"),
+                mean_rating(F.sum("submitted_sum"), F.sum("n_submitted")).alias("avg_rating"),
+                F.count("is_suspect").alias("n_suspects"),
+                F.expr("count_if(is_suspect IS NULL) AS n_honest_raters"),
+                F.expr("sum(if(is_suspect, 0, rating)) AS honest_sum"),
+            ),
+            overall=mean_rating(F.sum("honest_sum"), F.sum("n_honest_raters")),
+        )
     scored = totals.withColumns(
         {
             "honest_avg": mean_rating("honest_sum", "n_honest_raters"),

@@ -8,10 +8,11 @@ module covers those cases.
 import functools
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.operators.ratings import OTHER_ID
@@ -34,6 +35,9 @@ MAX_SALTS = 4_096
 # A task that groups and sorts the rows of its keys gets about this many at most, which take some 300 MB.
 TASK_ROWS = 500_000
 
+# About that many narrow rows fit into these bytes of a file or a shuffle.
+_TASK_BYTES = 8 << 20
+
 # A table of numbers is broadcast up to this many values, which take about 64 MB.
 MAX_BROADCAST_VALUES = 8_000_000
 
@@ -105,6 +109,29 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[Column | str], n_rows: int)
     return rows.repartition(max(stored_partitions(rows.sparkSession), math.ceil(n_rows / TASK_ROWS)), *key)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Like :func:`in_bounded_tasks`, for every scan and shuffle that the session runs inside the block."""
+    n_tasks = math.ceil(n_rows / TASK_ROWS)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(n_tasks, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_BYTES,
+        "spark.sql.files.maxPartitionBytes": _TASK_BYTES,
+    }
+    is_large = n_tasks > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    before = {name: spark.conf.get(name, None) for name in settings if is_large}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmark.analytics import vote_stuffing
 from reelmark.jobs import releases
 from reelmark.operators import skew
 from tests.costs import most_rows_per_task, recorded_stages
@@ -10,6 +11,7 @@ from tests.costs import most_rows_per_task, recorded_stages
 @pytest.fixture
 def ratings(spark, monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 2_000, raising=False)
+    monkeypatch.setattr(skew, "_TASK_BYTES", 16_384, raising=False)
     smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(smallest)
     spark.conf.set(smallest, "1k")
@@ -22,3 +24,17 @@ def test_holdout_splits_are_drawn_in_small_tasks(spark, ratings, tmp_path):
     with recorded_stages(spark) as stages:
         releases.write_holdout_splits(ratings, str(tmp_path / "splits"))
     assert most_rows_per_task(stages) <= 2_000
+
+
+def test_a_release_is_built_in_small_tasks(spark, ratings, awkward, tmp_path):
+    with recorded_stages(spark) as stages:
+        releases.build_release(ratings, awkward.raters, awkward.movies, str(tmp_path / "release"))
+    assert most_rows_per_task(stages) <= 2_000
+
+
+def test_vote_stuffing_is_sought_in_small_tasks_and_leaves_the_session_as_it_was(spark, ratings, awkward):
+    before = spark.conf.getAll
+    with recorded_stages(spark) as stages:
+        evidence = vote_stuffing.Evidence.of(ratings)
+        vote_stuffing.rank_without_suspects(evidence, vote_stuffing.score_accounts(evidence, awkward.raters))
+    assert most_rows_per_task(stages) < 8_000 and spark.conf.getAll == before
