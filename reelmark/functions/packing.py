@@ -27,11 +27,21 @@ def narrow_columns(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
     return {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value begins a run of equal ones."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return is_first
+
+
 def ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in ascending order, and the place of each given one among them."""
-    numbered = pa.array(ids).dictionary_encode()
-    distinct, places = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
-    return distinct.astype(np.int64), narrowed(places)[numbered.indices.to_numpy()]
+    order = np.argsort(ids)
+    is_first = run_starts(ids[order])
+    distinct, ranks = ids[order[is_first]], narrowed(np.cumsum(is_first, dtype=np.int32) - 1)
+    places = np.empty_like(ranks)
+    places[order] = ranks
+    return distinct.astype(np.int64, copy=False), places
 
 
 def ranked_by_block(ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,6 +70,15 @@ def decompressed(stored: pa.BinaryScalar) -> np.ndarray:
     return np.stack(planes.reshape(width, count), axis=1).ravel().view(kind)
 
 
+def concatenated(parts: Sequence[pa.BinaryScalar], kind: type) -> np.ndarray:
+    """The numbers of all :func:`compressed` parts in one array; only one part at a time is held beside it."""
+    bounds = np.cumsum([0, *(struct.unpack_from(_HEADER, part.as_buffer())[1] for part in parts)])
+    values = np.empty(bounds[-1], kind)
+    for part, start, end in zip(parts, bounds, bounds[1:]):
+        values[start:end] = decompressed(part)
+    return values
+
+
 def pack(arrays: Sequence[np.ndarray]) -> list[bytes]:
     """Flat arrays as a list that Spark moves in one row."""
     return [compressed(values) for values in arrays]

@@ -29,9 +29,11 @@ ANSWERS_SCHEMA = (
 )
 
 
-def train_model(ratings: DataFrame, output: str, settings: Settings = Settings()) -> DataFrame:
+def train_model(
+    ratings: DataFrame, output: str, settings: Settings = Settings(), is_stored: bool = False
+) -> DataFrame:
     """Train on all valid ratings and save the model for later jobs. Returns the saved vectors."""
-    return train(valid_ratings(ratings), output, settings).vectors
+    return train(valid_ratings(ratings), output, settings, is_stored).vectors
 
 
 def answer_requests(

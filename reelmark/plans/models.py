@@ -16,12 +16,12 @@ from reelmark.storage.scratch import scratch_path
 
 
 def _trained(data: Dataset) -> Model:
-    return train(valid_ratings(data.ratings))
+    return train(valid_ratings(data.ratings), is_stored=True)
 
 
 def als_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of every user and movie, as read back from the saved model."""
-    return train_model(Dataset(spark, data_dir).ratings, scratch_path(spark, "model"))
+    return train_model(Dataset(spark, data_dir).ratings, scratch_path(spark, "model"), is_stored=True)
 
 
 def als_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def als_recommendation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the feed's pairs and lists for the requested users, all from one model as it was saved."""
     data, path = Dataset(spark, data_dir), scratch_path(spark, "model")
-    train_model(data.ratings, path)
+    train_model(data.ratings, path, is_stored=True)
     model = Model.load(spark, path)
     return answer_requests(model, data.target_users, data.rating_feed, data.movies, scratch_path(spark, "answers"))
 

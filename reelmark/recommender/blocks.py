@@ -5,6 +5,7 @@ vectors, and sends each of those blocks just the vectors that it needs. The pair
 robot stay with its many partners, whose blocks send it their part of its equations instead of vectors.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 
 from reelmark.functions.arrow import from_matrix
 from reelmark.functions.hashing import scrambled
-from reelmark.functions.packing import compressed, decompressed, narrowed, ranked, ranked_by_block, unpack
+from reelmark.functions.packing import compressed, concatenated, narrowed, ranked, ranked_by_block, run_starts, unpack
 from reelmark.recommender.least_squares import equation_sums, equation_width, solved
 from reelmark.recommender.model import Settings
 
@@ -48,27 +49,22 @@ class Block(NamedTuple):
         """Index the rows of a block and total those of each pair.
 
         A row of no ratings stands for the pairs of a hot id that the block ``partner_block`` keeps.
+        The columns are used up one by one, because the memory taken here limits the size of a block.
         """
-        ids, owner = ranked(column.pop("id"))
-        routes = (column["partner_block"].astype(np.int64) * len(ids) + owner)[~column["is_lent"]]
-        sent_to, sent = np.divmod(np.sort(pa.array(routes).unique()), len(ids))
+        ids, column["owner"] = ranked(column.pop("id"))
+        routes = _pair_numbers(*(column[name][~column["is_lent"]] for name in ("partner_block", "owner")), len(ids))
+        routes.sort()
+        sent_to, sent = map(narrowed, np.divmod(routes[run_starts(routes)], len(ids)))
         del routes
 
-        is_kept = column["n_ratings"] > 0
-        owner, column = owner[is_kept], {name: values[is_kept] for name, values in column.items()}
-        partners, partner_blocks, partner = ranked_by_block(column.pop("partner"), column["partner_block"])
-
-        order = np.argsort(owner.astype(np.int64) * len(partners) + partner)
-        owner, partner = owner[order], partner[order]
-        is_first = np.ones(len(order), bool)
-        is_first[1:] = (owner[1:] != owner[:-1]) | (partner[1:] != partner[:-1])
-        totals = (
-            narrowed(np.add.reduceat(column[name][order], np.flatnonzero(is_first), dtype=np.float64))
-            for name in ("n_ratings", "rating_sum")
-        )
-        n_pairs, is_lent = np.bincount(owner[is_first], minlength=len(ids)), column["is_lent"][order][is_first]
-        others = partner_blocks, n_pairs, partner[is_first], *totals, is_lent, sent, sent_to
-        return cls(ids, partners, *map(narrowed, others))
+        _keep_rows(column, column["n_ratings"] > 0)
+        partners, blocks, column["partner"] = ranked_by_block(column.pop("partner"), column.pop("partner_block"))
+        _keep_rows(column, np.argsort(_pair_numbers(column["owner"], column["partner"], len(partners))))
+        is_first = run_starts(column["owner"]) | run_starts(column["partner"])
+        totals = [_run_totals(column.pop(name), is_first) for name in ("n_ratings", "rating_sum")]
+        _keep_rows(column, is_first)
+        others = blocks, np.bincount(column.pop("owner"), minlength=len(ids)), column["partner"]
+        return cls(ids, partners, *map(narrowed, others), *totals, column["is_lent"], sent, sent_to)
 
     @property
     def owner(self) -> np.ndarray:
@@ -103,25 +99,35 @@ class Block(NamedTuple):
 
     def mail(self, vectors: np.ndarray, settings: Settings, sender: int, n_blocks: int) -> pa.Table:
         """What the other side needs to know of the ``vectors`` of this block, whose number is ``sender``."""
-        letters = _letters(self.sent_to, "vectors", self.ids[:0], vectors.take(self.sent, axis=0))
-        hot, sums = self._lent_equations(vectors, settings)
-        letters += _letters(self.partner_blocks[hot], "equations", self.partners[hot], sums)
+        letters = (
+            [pa.array([block], pa.int32()), [sender], [subject], [ids], [numbers]]
+            for block, subject, ids, numbers in self._letters(vectors, settings, n_blocks)
+        )
+        names = ["block", "sender", "subject", "ids", "numbers"]
+        return pa.Table.from_batches([pa.record_batch(letter, names=names) for letter in letters])
+
+    def _letters(self, vectors: np.ndarray, settings: Settings, n_blocks: int) -> Iterator[tuple]:
+        """The address, subject, ids and numbers of each letter; only one at a time is held uncompressed."""
+        yield from self._lent_equations(vectors, settings)
+        for block, own in _runs(self.sent_to):
+            yield block, "vectors", b"", compressed(vectors.take(self.sent[own], axis=0))
         if settings.implicit:
             # The unrated pairs add the same matrix to every vector's equations (Hu, Koren and Volinsky, 2008).
             axes = vectors.T.astype(np.float64)
             share = compressed((axes @ axes.T)[np.triu_indices(settings.rank)])
-            letters += [(block, "background", b"", share) for block in range(n_blocks)]
-        blocks, *contents = zip(*letters)
-        columns = [pa.array(blocks, pa.int32()), [sender] * len(blocks), *contents]
-        return pa.table(columns, names=["block", "sender", "subject", "ids", "numbers"])
+            yield from ((block, "background", b"", share) for block in range(n_blocks))
 
-    def _lent_equations(self, vectors: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``partners`` of those that have lent pairs, and this block's part of their equations."""
+    def _lent_equations(self, vectors: np.ndarray, settings: Settings) -> list[tuple]:
+        """Letters with the partners that have lent pairs, and this block's part of their equations."""
         lent = np.sort(self.partner[self.is_lent].astype(np.int64) << 32 | np.flatnonzero(self.is_lent)) & 0xFFFFFFFF
         n_lent = np.bincount(self.partner[lent])
         hot = np.flatnonzero(n_lent)
         bounds, totals = np.append(0, np.cumsum(n_lent[hot])), (self.n_ratings[lent], self.rating_sum[lent])
-        return hot, equation_sums(bounds, self.owner[lent], vectors, *totals, settings)
+        sums = equation_sums(bounds, self.owner[lent], vectors, *totals, settings)
+        return [
+            (block, "equations", self.partners[hot[own]].tobytes(), compressed(sums[own]))
+            for block, own in _runs(self.partner_blocks[hot])
+        ]
 
 
 def first_vectors(ids: np.ndarray, settings: Settings) -> np.ndarray:
@@ -132,11 +138,29 @@ def first_vectors(ids: np.ndarray, settings: Settings) -> np.ndarray:
     return vectors
 
 
-def _letters(addresses: np.ndarray, subject: str, ids: np.ndarray, numbers: np.ndarray) -> list[tuple]:
-    """One row of mail for each of the sorted addresses."""
-    blocks, firsts = np.unique(addresses, return_index=True)
-    parts = zip(blocks.tolist(), np.split(ids, firsts[1:]), np.split(numbers, firsts[1:]))
-    return [(block, subject, own_ids.tobytes(), compressed(own_numbers)) for block, own_ids, own_numbers in parts]
+def _pair_numbers(major: np.ndarray, minor: np.ndarray, n_minor: int) -> np.ndarray:
+    """One number for each two places, which sorts like them."""
+    numbers = np.multiply(major, n_minor, dtype=np.int64)
+    numbers += minor
+    return numbers
+
+
+def _keep_rows(column: dict[str, np.ndarray], rows: np.ndarray) -> None:
+    for name in column:
+        column[name] = column[name][rows]
+
+
+def _run_totals(values: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """The sum of each run of values. Few runs have more than one."""
+    totals, repeats = values[is_first].astype(np.float64), np.flatnonzero(~is_first)
+    np.add.at(totals, repeats - np.arange(1, len(repeats) + 1), values[repeats].astype(np.float64))
+    return narrowed(totals)
+
+
+def _runs(addresses: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the sorted addresses, with the places that it takes."""
+    firsts = np.flatnonzero(run_starts(addresses))
+    return zip(addresses[firsts].tolist(), map(slice, firsts, [*firsts[1:], None]))
 
 
 def _opened(mail: pa.Table, subject: str, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,5 +168,4 @@ def _opened(mail: pa.Table, subject: str, kind: type, width: int) -> tuple[np.nd
     chosen = np.flatnonzero(mail["subject"].to_numpy() == subject)
     letters = chosen[np.argsort(mail["sender"].to_numpy()[chosen])].tolist()
     ids = np.frombuffer(b"".join(mail["ids"][row].as_py() for row in letters), np.int64)
-    numbers = np.concatenate([np.empty(0, kind), *(decompressed(mail["numbers"][row]) for row in letters)])
-    return ids, numbers.reshape(-1, width)
+    return ids, concatenated([mail["numbers"][row] for row in letters], kind).reshape(-1, width)

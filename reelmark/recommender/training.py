@@ -20,17 +20,10 @@ from reelmark.operators.skew import HotKeys, bucket_of
 from reelmark.recommender.blocks import MAIL_SCHEMA, SOLVED_SCHEMA, Block, first_vectors
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently, shuffle_partitions
-from reelmark.storage.scratch import (
-    LARGE_ROWS,
-    LoopTable,
-    materialize,
-    materialize_measured,
-    scratch_path,
-    temporary_tables,
-)
+from reelmark.storage.scratch import LARGE_ROWS, LoopTable, materialize, scratch_path, temporary_tables
 
 # The ratings that a block is sized for; below the second number, more blocks cost more than they gain.
-LARGEST_BLOCK = 6_000_000
+LARGEST_BLOCK = 9_000_000
 SMALLEST_BLOCK = 60_000
 
 # A movie's row of equations takes the room of the vectors that about this many of its ratings put in the mail.
@@ -44,12 +37,13 @@ class TrainingSet:
     """Ratings, totalled per pair and stored in blocks, once for any number of fits.
 
     Every row is an observation, repeats included, and is fitted as it stands; no value may be null.
+    The rows are read several times, so they are copied first unless they come from a table that ``is_stored``.
     """
 
-    def __init__(self, ratings: DataFrame) -> None:
-        spark = ratings.sparkSession
-        stored, measured = materialize_measured(ratings.select(*PAIR, F.col("rating").cast("double")))
-        self._n_blocks = block_count(spark, measured["n_rows"], SMALLEST_BLOCK, LARGEST_BLOCK)
+    def __init__(self, ratings: DataFrame, is_stored: bool = False) -> None:
+        spark, rows = ratings.sparkSession, ratings.select(*PAIR, F.col("rating").cast("double"))
+        stored = rows if is_stored else materialize(rows)
+        self._n_blocks = block_count(spark, stored.count(), SMALLEST_BLOCK, LARGEST_BLOCK)
         self._robots, hits = concurrently(spark, partial(HotKeys.find, stored, "user_id"), partial(self._hits, stored))
         pairs = _marked_pairs(stored, self._robots, hits)
         sides = (partial(materialize, self._laid_out(pairs, key), **LARGE_ROWS) for key in PAIR)
@@ -136,8 +130,10 @@ def _marked_pairs(ratings: DataFrame, robots: HotKeys, hits: DataFrame) -> DataF
     return marked.withColumns({"has_hot_user_id": robots.matches(), "has_hot_movie_id": F.isnotnull("is_hit")})
 
 
-def train(ratings: DataFrame, path: str | None = None, settings: Settings = Settings()) -> Model:
+def train(
+    ratings: DataFrame, path: str | None = None, settings: Settings = Settings(), is_stored: bool = False
+) -> Model:
     """Fit a model on the rows as they are and save it at ``path``, or in scratch space without one."""
     path = path or scratch_path(ratings.sparkSession, "model")
     with temporary_tables(ratings.sparkSession):
-        return TrainingSet(ratings).fit(settings).save(path)
+        return TrainingSet(ratings, is_stored).fit(settings).save(path)

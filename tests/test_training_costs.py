@@ -1,11 +1,14 @@
 """What training shuffles and keeps on disk. All ratings are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelmark.functions.packing import narrowed, pack, unpack
 from reelmark.recommender import training
+from reelmark.recommender.blocks import Block, first_vectors
 from reelmark.recommender.model import Settings
 from tests.costs import bytes_written, recorded_stages
 
@@ -36,3 +39,32 @@ def test_an_implicit_fit_writes_no_more_than_an_explicit_one(spark, ratings):
         return bytes_written(stages)
 
     assert cost(implicit=True) < 1.2 * cost(implicit=False)
+
+
+def test_a_block_is_built_and_mailed_in_few_bytes_per_rating():
+    n, chance = 400_000, np.random.default_rng(1)
+    # Arrow imports pandas for its first array, which is no part of a block.
+    pa.array([0])
+    tracemalloc.start()
+    try:
+        column = {name: chance.integers(2**40, 2**40 + n // 14, n) for name in ("id", "partner")}
+        column |= {"partner_block": (column["partner"] % 36).astype("u1"), "is_lent": np.zeros(n, bool)}
+        column |= {"n_ratings": np.ones(n, "u1"), "rating_sum": np.full(n, 3, "u1")}
+        block = Block.of(column)
+        building = tracemalloc.get_traced_memory()[1]
+        block.mail(first_vectors(block.ids, Settings()), Settings(), 0, 36)
+        mailing = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (block.n_ratings.sum(), block.rating_sum.sum()) == (n, 3 * n)
+    assert building < 50 * n and mailing < 55 * n
+
+
+def test_stored_ratings_give_the_same_model_without_being_copied(spark, ratings):
+    def fitted(**options) -> tuple[list, int]:
+        with recorded_stages(spark) as stages:
+            model = training.train(ratings, settings=Settings(iterations=1), **options)
+        return sorted(model.vectors.collect()), bytes_written(stages)
+
+    (copied, with_copy), (direct, without_copy) = fitted(), fitted(is_stored=True)
+    assert direct == copied and without_copy < with_copy - 60_000
