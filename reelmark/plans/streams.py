@@ -142,6 +142,6 @@ SELECT movie_id, (n - 1)::INT AS threshold, feed_id, batch_no, total / n AS avg_
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid fed rating beside the score of a model that was saved before the feed began."""
     data, model, output = Dataset(spark, data_dir), scratch_path(spark, "model"), scratch_path(spark, "monitor")
-    train_model(data.ratings, model)
+    train_model(data.ratings, model, is_stored=True)
     replay_feed(data.rating_feed, partial(events.start_model_monitor, spark, model, output=output))
     return events.model_scores(spark, output)

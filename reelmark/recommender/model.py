@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.functions.vectors import dot
-from reelmark.operators.ratings import one_side
+from reelmark.operators.ratings import both_sides, one_side
+from reelmark.operators.skew import can_broadcast
 from reelmark.storage.files import publishing, read_note, write_note
+from reelmark.storage.scratch import materialize_measured
 
 VECTORS_SCHEMA = "side STRING, entity_id BIGINT, n_ratings BIGINT, factors ARRAY<FLOAT>"
 
@@ -67,6 +69,18 @@ class Model:
         settings = Settings(**json.loads(read_note(spark, f"{path}/settings.json")))
         return cls(spark.read.schema(VECTORS_SCHEMA).parquet(f"{path}/vectors"), settings)
 
+    def for_pairs(self, pairs: DataFrame) -> "Model":
+        """A model that scores these pairs alike, without the vectors that they are known not to need.
+
+        A side stays whole if the pairs name too many of its ids to broadcast.
+        """
+
+        def needed(vectors: DataFrame, key: str) -> DataFrame:
+            ids, measured = materialize_measured(pairs.select(key).distinct())
+            return vectors.join(F.broadcast(ids), key, "left_semi") if can_broadcast(measured["n_rows"], 1) else vectors
+
+        return Model(both_sides(needed(self.users, "user_id"), needed(self.movies, "movie_id")), self.settings)
+
     def score(self, pairs: DataFrame, cold_start: ColdStart = "null") -> DataFrame:
         """Add an unclipped ``prediction`` and a ``status`` to rows with a user and a movie.
 

@@ -10,7 +10,7 @@ from reelmark.recommender.model import Model
 from reelmark.session import concurrently
 from reelmark.sources.dataset import RATING_COLUMNS, RATINGS_SCHEMA
 from reelmark.storage.commits import KeyedTable, Store
-from reelmark.storage.scratch import write_table
+from reelmark.storage.scratch import temporary_tables, write_table
 from reelmark.streaming.runtime import commit_each_batch, read_feed, side_output
 from reelmark.thresholds import CANDIDATE_ABOVE, POPULAR_ABOVE
 
@@ -111,10 +111,10 @@ def start_model_monitor(
     model = Model.load(spark, model_path)
 
     def score(batch: DataFrame, commit: str) -> None:
-        scored = model.score(batch).selectExpr(
-            "feed_id", "batch_no", "user_id", "movie_id", "rating", "prediction IS NOT NULL AS is_scored", "prediction"
-        )
-        errors = _add_errors(model_errors(spark, output), write_table(scored, f"{commit}/scores"))
+        with temporary_tables(spark):
+            scored = model.for_pairs(batch).score(batch).withColumn("is_scored", F.isnotnull("prediction"))
+            rows = scored.select("feed_id", "batch_no", "user_id", "movie_id", "rating", "is_scored", "prediction")
+            errors = _add_errors(model_errors(spark, output), write_table(rows, f"{commit}/scores"))
         errors.write.parquet(f"{commit}/errors")
 
     return [commit_each_batch(valid_ratings(read_feed(spark, landing)), Store(spark, output), score, once)]
