@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmark.recommender import serving
 from reelmark.recommender.model import Model, Settings
 from tests.costs import bytes_written, recorded_stages
 
@@ -34,3 +35,16 @@ def test_a_small_batch_is_scored_without_shuffling_the_whole_model(spark, large_
         scored = large_model.for_pairs(batch).score(batch).select("status", "prediction").collect()
     assert sorted(map(tuple, scored)) == [("new_movie", None), ("new_user", None), ("scored", 6), ("scored", 6)]
     assert most_rows_shuffled(stages) < 20 and bytes_written(stages) < 10_000
+
+
+@pytest.fixture
+def titles(spark):
+    return spark.range(1, N_MOVIES).selectExpr("id AS movie_id", "'Film ' || id AS title")
+
+
+def test_published_lists_are_not_shuffled_to_get_their_titles(spark, large_model, titles, tmp_path):
+    ratings = spark.range(50_000).selectExpr("1L AS user_id", "29 + 100 * id AS movie_id", "3 AS rating")
+    with recorded_stages(spark) as stages:
+        published = serving.publish_recommendations(large_model, ratings, titles, str(tmp_path / "lists"))
+    assert [row.title for row in sorted(published.where("user_id = 1").collect())[:2]] == [None, "Film 28"]
+    assert published.count() == 20 * N_USERS and most_rows_shuffled(stages) < 2 * N_USERS
