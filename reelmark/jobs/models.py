@@ -53,9 +53,11 @@ def answer_requests(
     def answered(asked: DataFrame) -> DataFrame:
         score = dot("user_factors", "movie_factors", model.settings.rank).cast("float").alias("prediction")
         prediction = "prediction" if "prediction" in asked.columns else score
-        titled = with_titles(model.movies.selectExpr("movie_id", "factors AS movie_factors"), movies)
+        asked = materialize(asked)
+        needed = model.for_pairs(asked)
+        titled = with_titles(needed.movies.selectExpr("movie_id", "factors AS movie_factors"), movies)
         return (
-            asked.join(model.users.selectExpr("user_id", "factors AS user_factors"), "user_id")
+            asked.join(needed.users.selectExpr("user_id", "factors AS user_factors"), "user_id")
             .join(reshuffled(titled), "movie_id")
             .select("request", *PAIR, "place", "title", prediction, "user_factors", "movie_factors")
         )

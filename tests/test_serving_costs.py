@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmark.jobs.models import answer_requests
 from reelmark.recommender import serving
 from reelmark.recommender.model import Model, Settings
 from tests.costs import bytes_written, recorded_stages
@@ -48,3 +49,14 @@ def test_published_lists_are_not_shuffled_to_get_their_titles(spark, large_model
         published = serving.publish_recommendations(large_model, ratings, titles, str(tmp_path / "lists"))
     assert [row.title for row in sorted(published.where("user_id = 1").collect())[:2]] == [None, "Film 28"]
     assert published.count() == 20 * N_USERS and most_rows_shuffled(stages) < 2 * N_USERS
+
+
+def test_requests_shuffle_only_the_vectors_of_their_users(spark, large_model, titles, tmp_path):
+    asked = spark.sql("SELECT 2L AS user_id, 3L AS movie_id")
+    with recorded_stages(spark) as stages:
+        answers = answer_requests(large_model, asked, asked, titles, str(tmp_path / "answers"), n=1).collect()
+    assert sorted((row.request, row.title, row.prediction) for row in answers) == [
+        ("list", None, 60),
+        ("pair", "Film 3", 6),
+    ]
+    assert most_rows_shuffled(stages) < 100
