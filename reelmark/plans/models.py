@@ -12,7 +12,7 @@ from reelmark.recommender.evaluation import Holdout, cross_validate
 from reelmark.recommender.model import Model, Settings, apply_cold_start
 from reelmark.recommender.training import train
 from reelmark.sources.dataset import Dataset
-from reelmark.storage.scratch import scratch_path
+from reelmark.storage.scratch import materialize, scratch_path
 
 
 def _trained(data: Dataset) -> Model:
@@ -27,7 +27,7 @@ def als_model_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's user-movie pairs scored under both policies for unknown ids: give NaN, or drop the pair."""
     data = Dataset(spark, data_dir)
-    scored = _trained(data).score(data.rating_feed.select(*PAIR).distinct())
+    scored = materialize(_trained(data).for_pairs(data.rating_feed).score(data.rating_feed.select(*PAIR).distinct()))
     kept, dropped = (
         apply_cold_start(scored, policy).select(F.lit(policy).alias("cold_start"), "*") for policy in ("nan", "drop")
     )

@@ -3,6 +3,7 @@
 import pytest
 
 from reelmark.jobs.models import answer_requests
+from reelmark.plans import models
 from reelmark.recommender import serving
 from reelmark.recommender.model import Model, Settings
 from tests.costs import bytes_written, recorded_stages
@@ -60,3 +61,11 @@ def test_requests_shuffle_only_the_vectors_of_their_users(spark, large_model, ti
         ("pair", "Film 3", 6),
     ]
     assert most_rows_shuffled(stages) < 100
+
+
+def test_fed_pairs_shuffle_only_the_vectors_of_their_users(spark, awkward, large_model, monkeypatch):
+    monkeypatch.setattr(models, "_trained", lambda data: large_model)
+    with recorded_stages(spark) as stages:
+        dropped = [row for row in models.als_pair_scores(spark, awkward.folder).collect() if row.cold_start == "drop"]
+    assert dropped and all(row.prediction == row.user_id * row.movie_id for row in dropped)
+    assert most_rows_shuffled(stages) < N_USERS
