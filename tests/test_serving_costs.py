@@ -3,6 +3,8 @@
 import pytest
 
 from reelmark.jobs.models import answer_requests
+from reelmark.operators import skew
+from reelmark.operators.vector_search import best_matches
 from reelmark.plans import models
 from reelmark.recommender import serving
 from reelmark.recommender.model import Model, Settings
@@ -69,3 +71,13 @@ def test_fed_pairs_shuffle_only_the_vectors_of_their_users(spark, awkward, large
         dropped = [row for row in models.als_pair_scores(spark, awkward.folder).collect() if row.cold_start == "drop"]
     assert dropped and all(row.prediction == row.user_id * row.movie_id for row in dropped)
     assert most_rows_shuffled(stages) < N_USERS
+
+
+@pytest.mark.parametrize("n_queries", [0, 3])
+def test_few_lists_are_drawn_from_many_vectors_without_shuffling_those(spark, large_model, monkeypatch, n_queries):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_VALUES", 100)
+    queries = spark.range(n_queries).selectExpr("id", "array(float(id - 1)) AS factors")
+    with recorded_stages(spark) as stages:
+        found = best_matches(queries, large_model.users, 2, "id", "user_id").collect()
+    assert [row.user_id for row in sorted(found)] == [1, 2, 1, 2, N_USERS, N_USERS - 1][: 2 * n_queries]
+    assert most_rows_shuffled(stages) < 100
