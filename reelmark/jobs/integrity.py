@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.analytics.vote_stuffing import Evidence, find_rings, rank_without_suspects, score_accounts
+from reelmark.operators.skew import bounded_tasks
 from reelmark.session import concurrently
 from reelmark.storage.files import publishing, write_summary
 from reelmark.storage.scratch import write_measured, write_table
@@ -18,7 +19,8 @@ def detect_vote_stuffing(
     and the ``ranking``, which it returns.
     """
     spark = all_ratings.sparkSession
-    with publishing(spark, output) as draft:
+    # The steps that run side by side share the session's settings, so none may restore them before all have ended.
+    with publishing(spark, output) as draft, bounded_tasks(spark, all_ratings.count()):
         evidence = Evidence.of(all_ratings)
         accounts, counted = write_measured(
             score_accounts(evidence, raters, false_alarm_rate), f"{draft}/accounts", n_suspects=F.count_if("is_suspect")

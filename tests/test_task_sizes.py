@@ -4,6 +4,7 @@ import pytest
 
 from reelmark.analytics import vote_stuffing
 from reelmark.jobs import releases
+from reelmark.jobs.integrity import detect_vote_stuffing
 from reelmark.operators import skew
 from tests.costs import most_rows_per_task, recorded_stages
 
@@ -38,3 +39,10 @@ def test_vote_stuffing_is_sought_in_small_tasks_and_leaves_the_session_as_it_was
         evidence = vote_stuffing.Evidence.of(ratings)
         vote_stuffing.rank_without_suspects(evidence, vote_stuffing.score_accounts(evidence, awkward.raters))
     assert most_rows_per_task(stages) < 8_000 and spark.conf.getAll == before
+
+
+def test_a_large_catalogue_is_ranked_without_suspects_in_small_tasks(spark, ratings, awkward, tmp_path):
+    many_movies, before = ratings.withColumn("movie_id", ratings.rated_at), spark.conf.getAll
+    ranking = detect_vote_stuffing(many_movies, awkward.raters, str(tmp_path / "record"))
+    assert sorted(row.place for row in ranking.collect()) == list(range(1, 24_001))
+    assert len(ranking.inputFiles()) >= 12 and spark.conf.getAll == before
