@@ -155,9 +155,10 @@ def find_rings(evidence: Evidence) -> DataFrame:
     and teams that vote against each other are two.
     """
     links = evidence.teams.select("user_id", "partner").union(evidence.copies.select("user_id", "original"))
-    members = materialize(component_labels(links.toDF("node", "neighbor")).withColumnRenamed("node", "user_id"))
-    rings = members.groupBy("leader").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("n_accounts"))
-    return members.join(materialize(rings), "leader").drop("leader")
+    with bounded_tasks(links.sparkSession, evidence.n_ratings):
+        members = materialize(component_labels(links.toDF("node", "neighbor")).withColumnRenamed("node", "user_id"))
+        rings = members.groupBy("leader").agg(F.min("user_id").alias("ring_id"), F.count("*").alias("n_accounts"))
+        return materialize(members.join(materialize(rings), "leader").drop("leader"))
 
 
 def rank_without_suspects(evidence: Evidence, accounts: DataFrame, damping: int = POPULAR_ABOVE) -> DataFrame:

@@ -41,6 +41,23 @@ def test_vote_stuffing_is_sought_in_small_tasks_and_leaves_the_session_as_it_was
     assert most_rows_per_task(stages) < 8_000 and spark.conf.getAll == before
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rings_are_formed_in_small_tasks(spark, ratings, no_broadcasts):
+    teams = spark.range(12_000).where("id % 4 > 0").selectExpr("id AS user_id", "id - id % 4 AS partner")
+    copies = teams.withColumnRenamed("partner", "original").limit(0)
+    evidence = vote_stuffing.Evidence(ratings, ratings, copies, teams, n_bystanders=0, n_ratings=24_000)
+    with recorded_stages(spark) as stages:
+        rings = vote_stuffing.find_rings(evidence).collect()
+    assert sorted(map(tuple, rings)) == [(user, user - user % 4, 4) for user in range(12_000)]
+    assert most_rows_per_task(stages) < 4_000
+
+
 def test_a_large_catalogue_is_ranked_without_suspects_in_small_tasks(spark, ratings, awkward, tmp_path):
     many_movies, before = ratings.withColumn("movie_id", ratings.rated_at), spark.conf.getAll
     ranking = detect_vote_stuffing(many_movies, awkward.raters, str(tmp_path / "record"))
