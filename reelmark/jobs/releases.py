@@ -10,7 +10,7 @@ from reelmark.functions.text import delimited, has_content, single_field
 from reelmark.operators.catalog import has_flag
 from reelmark.operators.ranking import number_rows
 from reelmark.operators.ratings import active_users, latest_ratings
-from reelmark.operators.skew import stored_by_user
+from reelmark.operators.skew import bounded_tasks, stored_by_user
 from reelmark.operators.splits import N_FOLDS, TEST_SETS, fold_of_pair, latest_with_test_sets, sample_users
 from reelmark.session import concurrently
 from reelmark.sources.catalog_lines import N_GENRE_FLAGS, TEXT_FIELDS
@@ -32,7 +32,7 @@ def build_release(
     New ids follow the order of the old. Returns the released ratings under both.
     """
     spark = ratings.sparkSession
-    with publishing(spark, output) as draft:
+    with publishing(spark, output) as draft, bounded_tasks(spark, ratings.count()):
         latest = stored_by_user(ratings, latest_ratings)
         complete = raters.where(F.col("age").between(YOUNGEST_AGE, OLDEST_AGE))
         for name in _PROFILE_TEXTS:
@@ -41,7 +41,7 @@ def build_release(
         users = number_rows(kept_users, ["user_id"], "new_user_id")
         kept = latest.join(users.select("user_id", "new_user_id"), "user_id")
         rated = number_rows(kept.select("movie_id").distinct(), ["movie_id"], "new_movie_id")
-        release = kept.join(rated, "movie_id").select(*RATING_COLUMNS, "new_user_id", "new_movie_id")
+        release = materialize(kept.join(rated, "movie_id").select(*RATING_COLUMNS, "new_user_id", "new_movie_id"))
 
         totals = concurrently(
             spark,

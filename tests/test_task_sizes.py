@@ -48,6 +48,17 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_a_release_with_too_many_ids_to_broadcast_is_joined_in_small_tasks(
+    spark, ratings, awkward, no_broadcasts, tmp_path
+):
+    profile = "30 AS age", "'F' AS gender", "'artist' AS occupation", "'00000' AS zip_code"
+    raters, before = spark.range(800).selectExpr("id AS user_id", *profile), spark.conf.getAll
+    with recorded_stages(spark) as stages:
+        released = releases.build_release(ratings, raters, awkward.movies, str(tmp_path / "release")).collect()
+    assert sorted(row[:2] for row in released) == sorted({row[:2] for row in ratings.collect()})
+    assert most_rows_per_task(stages) < 2_500 and spark.conf.getAll == before
+
+
 def test_rings_are_formed_in_small_tasks(spark, ratings, no_broadcasts):
     teams = spark.range(12_000).where("id % 4 > 0").selectExpr("id AS user_id", "id - id % 4 AS partner")
     copies = teams.withColumnRenamed("partner", "original").limit(0)
