@@ -1,11 +1,14 @@
-"""What one task of the trainer does with its block of users or of movies.
+"""What one task of the trainer does with its blocks of users or of movies.
 
 A block keeps the pairs of its own ids. It gets mail from the blocks of the other side, solves its
-vectors, and sends each of those blocks just the vectors that it needs. The pairs of a much-rated movie or a
-robot stay with its many partners, whose blocks send it their part of its equations instead of vectors.
+vectors, and sends each of their tasks just the vectors that it needs. The pairs of a much-rated movie or a
+robot stay with its many partners, whose tasks send it their part of its equations instead of vectors.
+
+Block ``b`` belongs to task ``b % n_tasks``. Letters for all blocks of a task are addressed to the first.
 """
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +16,16 @@ import pyarrow as pa
 
 from reelmark.functions.arrow import from_matrix
 from reelmark.functions.hashing import scrambled
-from reelmark.functions.packing import compressed, concatenated, narrowed, ranked, ranked_by_block, run_starts, unpack
+from reelmark.functions.packing import (
+    compressed,
+    concatenated,
+    decompressed,
+    narrowed,
+    ranked,
+    ranked_by_block,
+    run_starts,
+    unpack,
+)
 from reelmark.recommender.least_squares import equation_sums, equation_width, solved
 from reelmark.recommender.model import Settings
 
@@ -29,7 +41,7 @@ class Block(NamedTuple):
 
     Partners are in order of their blocks and then of their ids. Their vectors arrive in that order, without ids.
     Pair ``i`` is that of ``ids[owner[i]]`` and ``partners[partner[i]]``, in order of owners, who have ``n_pairs``
-    each. It ``is_lent`` if a hot partner does not keep it itself. The vector of ``ids[sent[j]]`` goes to the block
+    each. It ``is_lent`` if a hot partner does not keep it itself. The vector of ``ids[sent[j]]`` goes to the task
     ``sent_to[j]``.
     """
 
@@ -45,14 +57,16 @@ class Block(NamedTuple):
     sent_to: np.ndarray
 
     @classmethod
-    def of(cls, column: dict[str, np.ndarray]) -> "Block":
-        """Index the rows of a block and total those of each pair.
+    def of(cls, column: dict[str, np.ndarray], n_tasks: int | None = None) -> "Block":
+        """Index the rows of a block and total those of each pair. Without ``n_tasks`` each block has its own task.
 
-        A row of no ratings stands for the pairs of a hot id that the block ``partner_block`` keeps.
+        A row of no ratings stands for the pairs of a hot id that the task of ``partner_block`` keeps.
         The columns are used up one by one, because the memory taken here limits the size of a block.
         """
         ids, column["owner"] = ranked(column.pop("id"))
         routes = _pair_numbers(*(column[name][~column["is_lent"]] for name in ("partner_block", "owner")), len(ids))
+        if n_tasks:
+            routes %= n_tasks * len(ids)
         routes.sort()
         sent_to, sent = map(narrowed, np.divmod(routes[run_starts(routes)], len(ids)))
         del routes
@@ -76,15 +90,11 @@ class Block(NamedTuple):
         """The block whose arrays were packed."""
         return cls(*unpack(packed))
 
-    def solve(self, mail: pa.Table, settings: Settings, is_first: bool) -> pa.Table:
-        """``entity_id``, ``n_ratings`` and the best ``factors`` of the block's ids, given its mail.
-
-        The first half round needs no vectors in the mail, since they follow from the ids.
-        """
+    def solve(self, fixed: np.ndarray, mail: pa.Table, settings: Settings, number: int) -> pa.Table:
+        """``entity_id``, ``n_ratings`` and the best ``factors`` of block ``number``, given its partners' vectors."""
         rank, width = settings.rank, equation_width(settings)
-        fixed = first_vectors(self.partners, settings) if is_first else _opened(mail, "vectors", np.float32, rank)[1]
-        background = _opened(mail, "background", np.float64, width - rank - 1)[1].sum(axis=0)
-        hot_ids, borrowed = _opened(mail, "equations", np.float64, width)
+        background = _opened(mail, "background", width - rank - 1)[1].sum(axis=0)
+        hot_ids, borrowed = _opened(mail, "equations", width, number)
         bounds = np.append(0, np.cumsum(self.n_pairs, dtype=np.int64))
         borrowers, counts, factors = np.searchsorted(self.ids, hot_ids), [], []
         for start in range(0, len(self.ids), _IDS_AT_ONCE):
@@ -97,16 +107,11 @@ class Block(NamedTuple):
         columns = [self.ids, np.hstack(counts), from_matrix(np.vstack(factors))]
         return pa.table(columns, names=["entity_id", "n_ratings", "factors"])
 
-    def mail(self, vectors: np.ndarray, settings: Settings, sender: int, n_blocks: int) -> pa.Table:
+    def mail(self, vectors: np.ndarray, settings: Settings, sender: int, n_tasks: int) -> pa.Table:
         """What the other side needs to know of the ``vectors`` of this block, whose number is ``sender``."""
-        letters = (
-            [pa.array([block], pa.int32()), [sender], [subject], [ids], [numbers]]
-            for block, subject, ids, numbers in self._letters(vectors, settings, n_blocks)
-        )
-        names = ["block", "sender", "subject", "ids", "numbers"]
-        return pa.Table.from_batches([pa.record_batch(letter, names=names) for letter in letters])
-
-    def _letters(self, vectors: np.ndarray, settings: Settings, n_blocks: int) -> Iterator[tuple]:
+        return pa.Table.from_batches([_letter(sender, *each) for each in self._letters(vectors, settings, n_tasks)])
+
+    def _letters(self, vectors: np.ndarray, settings: Settings, n_tasks: int) -> Iterator[tuple]:
         """The address, subject, ids and numbers of each letter; only one at a time is held uncompressed."""
         yield from self._lent_equations(vectors, settings)
         for block, own in _runs(self.sent_to):
@@ -115,7 +120,7 @@ class Block(NamedTuple):
             # The unrated pairs add the same matrix to every vector's equations (Hu, Koren and Volinsky, 2008).
             axes = vectors.T.astype(np.float64)
             share = compressed((axes @ axes.T)[np.triu_indices(settings.rank)])
-            yield from ((block, "background", b"", share) for block in range(n_blocks))
+            yield from ((block, "background", b"", share) for block in range(n_tasks))
 
     def _lent_equations(self, vectors: np.ndarray, settings: Settings) -> list[tuple]:
         """Letters with the partners that have lent pairs, and this block's part of their equations."""
@@ -130,6 +135,54 @@ class Block(NamedTuple):
         ]
 
 
+def solved_in_turn(
+    stored: pa.Table, mail: pa.Table, settings: Settings, is_first: bool, then: Callable[..., pa.Table]
+) -> pa.Table:
+    """The rows of ``then(number, block, vectors)`` for a task's blocks, of which one at a time is unpacked.
+
+    The first half round needs no vectors in the mail, since they follow from the ids.
+    """
+    packed = dict(zip(stored["block"].to_pylist(), stored["packed"]))
+    is_shared = len(packed) > 1 and not is_first
+    wanted = dict(zip(packed, _wanted(map(Block.unpacked, packed.values())))) if is_shared else {}
+
+    def fixed(number: int, block: Block) -> np.ndarray:
+        if is_first:
+            return first_vectors(block.partners, settings)
+        vectors = np.empty((len(block.partners), settings.rank), np.float32)
+        letters = {mail["sender"][row].as_py(): mail["numbers"][row] for row in _rows_about(mail, "vectors")}
+        for sender, own in _runs(block.partner_blocks):
+            arrived = decompressed(letters[sender]).reshape(-1, settings.rank)
+            vectors[own] = arrived[wanted[number][sender]] if is_shared else arrived
+        return vectors
+
+    def rows_of(number: int) -> pa.Table:
+        block = Block.unpacked(packed[number])
+        return then(number, block, block.solve(fixed(number, block), mail, settings, number))
+
+    return pa.concat_tables(map(rows_of, sorted(packed)))
+
+
+def with_summed_equations(mail: pa.Table, settings: Settings) -> pa.Table:
+    """The rows that leave a task, with one row of equations per hot id for all its blocks together."""
+    rows = _rows_about(mail, "equations")
+    senders, addresses = ({mail[name][row].as_py() for row in rows} for name in ("sender", "block"))
+    if len(senders) < 2:
+        return mail
+
+    def summed(block: int) -> pa.RecordBatch:
+        ids, parts = _opened(mail, "equations", equation_width(settings), block)
+        order = np.argsort(ids, kind="stable")
+        firsts = np.flatnonzero(run_starts(ids[order]))
+        sums = np.add.reduceat(parts[order], firsts)
+        return _letter(min(senders), block, "equations", ids[order[firsts]].tobytes(), compressed(sums))
+
+    # Slices share the memory of the other letters, which a filter would copy.
+    others = (mail[start + 1 : end] for start, end in itertools.pairwise([-1, *sorted(rows), len(mail)]))
+    letters = pa.Table.from_batches([summed(block) for block in sorted(addresses)])
+    return pa.concat_tables([*filter(len, others), letters], promote_options="default")
+
+
 def first_vectors(ids: np.ndarray, settings: Settings) -> np.ndarray:
     """Values from -1 to 1 that depend only on the id, the axis and the seed."""
     id_hashes, vectors = scrambled(ids), np.empty((len(ids), settings.rank), np.float32)
@@ -163,9 +216,34 @@ def _runs(addresses: np.ndarray) -> Iterator[tuple[int, slice]]:
     return zip(addresses[firsts].tolist(), map(slice, firsts, [*firsts[1:], None]))
 
 
-def _opened(mail: pa.Table, subject: str, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the rows of numbers in one sort of mail, in order of senders."""
-    chosen = np.flatnonzero(mail["subject"].to_numpy() == subject)
-    letters = chosen[np.argsort(mail["sender"].to_numpy()[chosen])].tolist()
+def _wanted(blocks: Iterable[Block]) -> list[dict[int, np.ndarray]]:
+    """For each block of a task and each sender, which of the vectors in that sender's letter it needs."""
+    needs = [{sender: block.partners[own] for sender, own in _runs(block.partner_blocks)} for block in blocks]
+    wanted = [{} for _ in needs]
+    for sender in set().union(*needs):
+        asking = [(need[sender], marks) for need, marks in zip(needs, wanted) if sender in need]
+        ids = np.sort(np.concatenate([own for own, _ in asking]), kind="stable")
+        ids = ids[run_starts(ids)]
+        for own, marks in asking:
+            marks[sender] = np.zeros(len(ids), bool)
+            marks[sender][np.searchsorted(ids, own)] = True
+    return wanted
+
+
+def _letter(sender: int, block: int, subject: str, ids: bytes, numbers: bytes) -> pa.RecordBatch:
+    columns = [pa.array([block], pa.int32()), [sender], [subject], [ids], [numbers]]
+    return pa.record_batch(columns, names=["block", "sender", "subject", "ids", "numbers"])
+
+
+def _rows_about(mail: pa.Table, subject: str, block: int | None = None) -> list[int]:
+    """Where the letters of one sort are, in order of senders; given a ``block``, only those addressed to it."""
+    is_chosen = mail["subject"].to_numpy() == subject
+    chosen = np.flatnonzero(is_chosen if block is None else is_chosen & (mail["block"].to_numpy() == block))
+    return chosen[np.argsort(mail["sender"].to_numpy()[chosen])].tolist()
+
+
+def _opened(mail: pa.Table, subject: str, width: int, block: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the rows of numbers in the letters that :func:`_rows_about` finds."""
+    letters = _rows_about(mail, subject, block)
     ids = np.frombuffer(b"".join(mail["ids"][row].as_py() for row in letters), np.int64)
-    return ids, concatenated([mail["numbers"][row] for row in letters], kind).reshape(-1, width)
+    return ids, concatenated([mail["numbers"][row] for row in letters], np.float64).reshape(-1, width)

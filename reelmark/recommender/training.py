@@ -2,22 +2,31 @@
 
 The pairs are laid out once per side, in the :mod:`blocks` of their users and of their movies. A half round
 is one stage, in which every block of one side meets its mail; only that is shuffled anew. A vector is mailed
-once to each block that needs it, so blocks are as few as the cores and a task's memory allow. The number of
-blocks and the choice of hot ids decide where sums are added up, so they change only the rounding.
+once to each task that needs it, so every further task raises the mail per rating. Where blocks outnumber the
+cores, a task therefore solves several in turn from the same mail. The numbers of blocks and tasks and the choice
+of hot ids decide where sums are added up, so they change only the rounding.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import to_matrix
 from reelmark.operators.blocking import block_count, by_block, no_rows, packed_blocks
 from reelmark.operators.ratings import OTHER_ID, PAIR, pair_totals
 from reelmark.operators.skew import HotKeys, bucket_of
-from reelmark.recommender.blocks import MAIL_SCHEMA, SOLVED_SCHEMA, Block, first_vectors
+from reelmark.recommender.blocks import (
+    MAIL_SCHEMA,
+    SOLVED_SCHEMA,
+    Block,
+    first_vectors,
+    solved_in_turn,
+    with_summed_equations,
+)
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently, shuffle_partitions
 from reelmark.storage.scratch import LARGE_ROWS, LoopTable, materialize, scratch_path, temporary_tables
@@ -26,6 +35,9 @@ from reelmark.storage.scratch import LARGE_ROWS, LoopTable, materialize, scratch
 LARGEST_BLOCK = 9_000_000
 SMALLEST_BLOCK = 60_000
 
+# A task holds the mail of at most this many blocks, which bounds its memory.
+_BLOCKS_PER_TASK = 3
+
 # A movie's row of equations takes the room of the vectors that about this many of its ratings put in the mail.
 _RATINGS_PER_EQUATION = 16
 
@@ -43,7 +55,9 @@ class TrainingSet:
     def __init__(self, ratings: DataFrame, is_stored: bool = False) -> None:
         spark, rows = ratings.sparkSession, ratings.select(*PAIR, F.col("rating").cast("double"))
         stored = rows if is_stored else materialize(rows)
-        self._n_blocks = block_count(spark, stored.count(), SMALLEST_BLOCK, LARGEST_BLOCK)
+        n_rows = stored.count()
+        self._n_tasks = block_count(spark, n_rows, SMALLEST_BLOCK, LARGEST_BLOCK * _BLOCKS_PER_TASK)
+        self._n_blocks = self._n_tasks * max(1, math.ceil(n_rows / LARGEST_BLOCK / self._n_tasks))
         self._robots, hits = concurrently(spark, partial(HotKeys.find, stored, "user_id"), partial(self._hits, stored))
         pairs = _marked_pairs(stored, self._robots, hits)
         sides = (partial(materialize, self._laid_out(pairs, key), **LARGE_ROWS) for key in PAIR)
@@ -51,15 +65,15 @@ class TrainingSet:
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
-        n_blocks = self._n_blocks
+        n_blocks, n_tasks = self._n_blocks, self._n_tasks
 
         def start(block: pa.Table) -> pa.Table:
             movies = Block.unpacked(block["packed"][0])
-            letters = movies.mail(first_vectors(movies.ids, settings), settings, block["block"][0].as_py(), n_blocks)
+            letters = movies.mail(first_vectors(movies.ids, settings), settings, block["block"][0].as_py(), n_tasks)
             return letters.filter(letters["subject"].to_numpy() != "vectors")
 
         def answer(number: int, block: Block, vectors: pa.Table) -> pa.Table:
-            return block.mail(to_matrix(vectors["factors"]), settings, number, n_blocks)
+            return block.mail(to_matrix(vectors["factors"]), settings, number, n_tasks)
 
         def answer_and_keep(number: int, block: Block, vectors: pa.Table) -> pa.Table:
             return pa.concat_tables([answer(number, block, vectors), vectors], promote_options="default")
@@ -83,9 +97,9 @@ class TrainingSet:
         return Model(users.selectExpr("'user' AS side", "*").unionByName(movies), settings)
 
     def _hits(self, ratings: DataFrame) -> DataFrame:
-        """The movies that get equations. The bar rises with the blocks, so they stay few enough to broadcast."""
+        """The movies that get equations. The bar rises with the tasks, so they stay few enough to broadcast."""
         counts = ratings.groupBy("movie_id").count()
-        return materialize(counts.where(F.col("count") > _RATINGS_PER_EQUATION * self._n_blocks).drop("count"))
+        return materialize(counts.where(F.col("count") > _RATINGS_PER_EQUATION * self._n_tasks).drop("count"))
 
     def _laid_out(self, pairs: DataFrame, key: str) -> DataFrame:
         """One row per ``block`` of a side. Of a hot id's pairs it keeps only those with other hot ids."""
@@ -101,7 +115,7 @@ class TrainingSet:
         kept = pairs.where(is_kept).select(*route, F.col(other).alias("partner"), "n_ratings", "rating_sum")
         nothing = dict.fromkeys(["partner", "n_ratings", "rating_sum"], F.lit(0))
         rows = kept.unionByName(pairs.where(~is_kept).select(*route).distinct().withColumns(nothing))
-        return packed_blocks(rows, self._n_blocks, Block.of)
+        return packed_blocks(rows, self._n_blocks, partial(Block.of, n_tasks=self._n_tasks))
 
     def _solve(
         self, side: DataFrame, mail: DataFrame, settings: Settings, then: Callable, schema: str, is_first: bool = False
@@ -109,15 +123,19 @@ class TrainingSet:
         """Deliver the mail, solve each block, and give the rows of ``then(number, block, vectors)``."""
 
         def solve(stored: pa.Table, letters: pa.Table) -> pa.Table:
-            # The background of an implicit model is also sent to the numbers that have no block.
+            # The background of an implicit model is also sent to the tasks that have no block.
             if not len(stored):
                 return pa.table({})
-            block = Block.unpacked(stored["packed"][0])
-            return then(stored["block"][0].as_py(), block, block.solve(letters, settings, is_first))
+            rows = solved_in_turn(stored, letters, settings, is_first, then)
+            return with_summed_equations(rows, settings) if "subject" in rows.column_names else rows
 
         # Fresh names keep Spark from confusing the many uses of the blocks in one plan, which share one shuffle.
-        anew = by_block(side.selectExpr("block AS block", "packed AS packed"), self._n_blocks)
-        return anew.cogroup(by_block(mail, self._n_blocks)).applyInArrow(solve, schema)
+        anew = self._by_task(side.selectExpr("block AS block", "packed AS packed"))
+        return anew.cogroup(self._by_task(mail)).applyInArrow(solve, schema)
+
+    def _by_task(self, rows: DataFrame) -> GroupedData:
+        placed = rows.withColumn("task", F.col("block") % self._n_tasks)
+        return placed.repartitionById(self._n_tasks, "task").groupBy("task")
 
 
 def _marked_pairs(ratings: DataFrame, robots: HotKeys, hits: DataFrame) -> DataFrame:

@@ -68,3 +68,20 @@ def test_stored_ratings_give_the_same_model_without_being_copied(spark, ratings)
 
     (copied, with_copy), (direct, without_copy) = fitted(), fitted(is_stored=True)
     assert direct == copied and without_copy < with_copy - 60_000
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_more_blocks_than_cores_give_the_same_model_for_hardly_more_bytes(spark, monkeypatch, implicit):
+    movie = "pmod(hash(id), if(id % 2 = 0, 80L, 3000L)) AS movie_id"
+    ratings = spark.range(60_000).selectExpr("id div 20 AS user_id", movie, "1 + pmod(hash(id, 1), 5) AS rating")
+    monkeypatch.setattr(training, "SMALLEST_BLOCK", 100)
+
+    def fitted(n_blocks: int) -> tuple[np.ndarray, int]:
+        monkeypatch.setattr(training, "LARGEST_BLOCK", 60_000 // n_blocks)
+        with recorded_stages(spark) as stages:
+            model = training.train(ratings, settings=Settings(iterations=3, implicit=implicit), is_stored=True)
+        rows = [[row.entity_id, row.n_ratings, *row.factors] for row in sorted(model.vectors.collect())]
+        return np.array(rows), bytes_written(stages)
+
+    (in_two, cost_of_two), (in_six, cost_of_six) = fitted(2), fitted(6)
+    assert np.allclose(in_six, in_two, rtol=0, atol=1e-4) and cost_of_six < 1.15 * cost_of_two
