@@ -12,11 +12,11 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmark.functions.arrow import to_matrix
-from reelmark.operators.blocking import block_count, by_block, no_rows, packed_blocks
+from reelmark.operators.blocking import block_count, no_rows, packed_blocks
 from reelmark.operators.ratings import OTHER_ID, PAIR, pair_totals
 from reelmark.operators.skew import HotKeys, bucket_of
 from reelmark.recommender.blocks import (
@@ -29,7 +29,14 @@ from reelmark.recommender.blocks import (
 )
 from reelmark.recommender.model import Model, Settings
 from reelmark.session import concurrently, shuffle_partitions
-from reelmark.storage.scratch import LARGE_ROWS, LoopTable, materialize, scratch_path, temporary_tables
+from reelmark.storage.scratch import (
+    LARGE_ROWS,
+    LoopTable,
+    materialize,
+    materialize_measured,
+    scratch_path,
+    temporary_tables,
+)
 
 # The ratings that a block is sized for; below the second number, more blocks cost more than they gain.
 LARGEST_BLOCK = 9_000_000
@@ -41,6 +48,12 @@ _BLOCKS_PER_TASK = 3
 # A movie's row of equations takes the room of the vectors that about this many of its ratings put in the mail.
 _RATINGS_PER_EQUATION = 16
 
+# Movies of one task share their raters' vectors, so equations may only pay at a multiple of that many ratings.
+_BAR_FACTORS = (1, 2, 4, 8)
+
+# How far vectors are shared is estimated from the users of about this many ratings.
+_PROBE_RATINGS = 500_000
+
 # The mail is stored after this many rounds, which bounds both the plan and what a lost executor costs.
 _ROUNDS_PER_PLAN = 5
 
@@ -58,20 +71,25 @@ class TrainingSet:
         n_rows = stored.count()
         self._n_tasks = block_count(spark, n_rows, SMALLEST_BLOCK, LARGEST_BLOCK * _BLOCKS_PER_TASK)
         self._n_blocks = self._n_tasks * max(1, math.ceil(n_rows / LARGEST_BLOCK / self._n_tasks))
-        self._robots, hits = concurrently(spark, partial(HotKeys.find, stored, "user_id"), partial(self._hits, stored))
+        finders = partial(HotKeys.find, stored, "user_id"), partial(self._hits, stored, n_rows)
+        self._robots, hits = concurrently(spark, *finders)
         pairs = _marked_pairs(stored, self._robots, hits)
         sides = (partial(materialize, self._laid_out(pairs, key), **LARGE_ROWS) for key in PAIR)
         self._users, self._movies = concurrently(spark, *sides)
 
     def fit(self, settings: Settings = Settings()) -> Model:
         """A model whose user vectors were solved last. Save it before using it more than once."""
-        n_blocks, n_tasks = self._n_blocks, self._n_tasks
+        n_tasks = self._n_tasks
 
-        def start(block: pa.Table) -> pa.Table:
-            movies = Block.unpacked(block["packed"][0])
-            letters = movies.mail(first_vectors(movies.ids, settings), settings, block["block"][0].as_py(), n_tasks)
+        def first_mail(number: int, packed: pa.ListScalar) -> pa.Table:
+            movies = Block.unpacked(packed)
+            letters = movies.mail(first_vectors(movies.ids, settings), settings, number, n_tasks)
             return letters.filter(letters["subject"].to_numpy() != "vectors")
 
+        def start(stored: pa.Table) -> pa.Table:
+            letters = pa.concat_tables(map(first_mail, stored["block"].to_pylist(), stored["packed"]))
+            return with_summed_equations(letters, settings)
+
         def answer(number: int, block: Block, vectors: pa.Table) -> pa.Table:
             return block.mail(to_matrix(vectors["factors"]), settings, number, n_tasks)
 
@@ -79,7 +97,7 @@ class TrainingSet:
             return pa.concat_tables([answer(number, block, vectors), vectors], promote_options="default")
 
         # Starting from random movies lets an absurd rating inflate its user's vector, not the movie's.
-        mail, table = by_block(self._movies, n_blocks).applyInArrow(start, MAIL_SCHEMA), LoopTable()
+        mail, table = self._by_task(self._movies).applyInArrow(start, MAIL_SCHEMA), LoopTable()
         if not (self._robots or settings.implicit):
             mail = no_rows(mail.sparkSession, MAIL_SCHEMA)
         mail = self._solve(self._users, mail, settings, answer, MAIL_SCHEMA, is_first=True)
@@ -96,10 +114,23 @@ class TrainingSet:
         movies = last.where("block IS NULL").selectExpr("'movie' AS side", *users.columns)
         return Model(users.selectExpr("'user' AS side", "*").unionByName(movies), settings)
 
-    def _hits(self, ratings: DataFrame) -> DataFrame:
-        """The movies that get equations. The bar rises with the tasks, so they stay few enough to broadcast."""
-        counts = ratings.groupBy("movie_id").count()
-        return materialize(counts.where(F.col("count") > _RATINGS_PER_EQUATION * self._n_tasks).drop("count"))
+    def _hits(self, ratings: DataFrame, n_rows: int) -> DataFrame:
+        """The movies that get equations: those above the bar that promises the least mail.
+
+        The bars rise with the tasks, so these movies stay few enough to broadcast.
+        """
+        bars, count = [_RATINGS_PER_EQUATION * self._n_tasks * factor for factor in _BAR_FACTORS], F.col("count")
+        counts, above = materialize_measured(
+            ratings.groupBy("movie_id").count().where(count > bars[0]),
+            n_movies=F.array(*(F.count_if(count > bar) for bar in bars)),
+            n_ratings=F.array(*(F.sum(F.when(count > bar, count).otherwise(0)) for bar in bars)),
+        )
+        if above["n_rows"]:
+            chances = [(1 - n_lent / n_rows) / self._n_tasks for n_lent in above["n_ratings"]]
+            n_vectors = _expected_raters(ratings, chances, one_in=math.ceil(n_rows / _PROBE_RATINGS))
+            costs = [n + _RATINGS_PER_EQUATION * n_movies for n, n_movies in zip(n_vectors, above["n_movies"])]
+            counts = counts.where(count > bars[costs.index(min(costs))])
+        return counts.select("movie_id")
 
     def _laid_out(self, pairs: DataFrame, key: str) -> DataFrame:
         """One row per ``block`` of a side. Of a hot id's pairs it keeps only those with other hot ids."""
@@ -114,7 +145,8 @@ class TrainingSet:
         is_kept = has_hot_partner | ~is_hot
         kept = pairs.where(is_kept).select(*route, F.col(other).alias("partner"), "n_ratings", "rating_sum")
         nothing = dict.fromkeys(["partner", "n_ratings", "rating_sum"], F.lit(0))
-        rows = kept.unionByName(pairs.where(~is_kept).select(*route).distinct().withColumns(nothing))
+        lenders = pairs.where(~is_kept).select(*route).withColumn("partner_block", self._task_of("partner_block"))
+        rows = kept.unionByName(lenders.distinct().withColumns(nothing))
         return packed_blocks(rows, self._n_blocks, partial(Block.of, n_tasks=self._n_tasks))
 
     def _solve(
@@ -134,8 +166,17 @@ class TrainingSet:
         return anew.cogroup(self._by_task(mail)).applyInArrow(solve, schema)
 
     def _by_task(self, rows: DataFrame) -> GroupedData:
-        placed = rows.withColumn("task", F.col("block") % self._n_tasks)
-        return placed.repartitionById(self._n_tasks, "task").groupBy("task")
+        return rows.withColumn("task", self._task_of("block")).repartitionById(self._n_tasks, "task").groupBy("task")
+
+    def _task_of(self, block: str) -> Column:
+        return F.col(block) % self._n_tasks
+
+
+def _expected_raters(ratings: DataFrame, chances: list[float], one_in: int) -> list[float]:
+    """How many users have a rating in a task, for each chance that a rating lies there, going by one in ``one_in``."""
+    per_user = ratings.where(bucket_of([F.lit("probe"), "user_id"], one_in) == 0).groupBy("user_id").count()
+    expected = per_user.select(*(F.sum(1 - F.pow(1 - chance, "count")) for chance in chances)).first()
+    return [one_in * (n_users or 0) for n_users in expected]
 
 
 def _marked_pairs(ratings: DataFrame, robots: HotKeys, hits: DataFrame) -> DataFrame:

@@ -85,3 +85,13 @@ def test_more_blocks_than_cores_give_the_same_model_for_hardly_more_bytes(spark,
 
     (in_two, cost_of_two), (in_six, cost_of_six) = fitted(2), fitted(6)
     assert np.allclose(in_six, in_two, rtol=0, atol=1e-4) and cost_of_six < 1.15 * cost_of_two
+
+
+def test_movies_that_share_their_raters_get_no_equations_larger_than_those_vectors(spark, monkeypatch):
+    monkeypatch.setattr(training, "SMALLEST_BLOCK", 100)
+    movie = "pmod(hash(id), 1000L) AS movie_id"
+    ratings = spark.range(60_000).selectExpr("id div 60 AS user_id", movie, "1 + pmod(hash(id, 1), 5) AS rating")
+    with recorded_stages(spark) as stages:
+        model = training.train(ratings, is_stored=True)
+    assert sum(row.n_ratings for row in model.vectors.collect()) == 2 * 60_000
+    assert bytes_written(stages) < 40 * 60_000
