@@ -81,3 +81,14 @@ def test_few_lists_are_drawn_from_many_vectors_without_shuffling_those(spark, la
         found = best_matches(queries, large_model.users, 2, "id", "user_id").collect()
     assert [row.user_id for row in sorted(found)] == [1, 2, 1, 2, N_USERS, N_USERS - 1][: 2 * n_queries]
     assert most_rows_shuffled(stages) < 100
+
+
+def test_listed_movies_get_their_titles_without_shuffling_the_catalogue(spark, large_model, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "_trained", lambda data: large_model)
+    catalogue = spark.range(20_000).where(f"id <> {N_MOVIES}").selectExpr("id AS movie_id", "'Film ' || id AS title")
+    catalogue.write.parquet(str(tmp_path / "movies.parquet"))
+    spark.range(1, 3).toDF("user_id").write.parquet(str(tmp_path / "target_users.parquet"))
+    with recorded_stages(spark) as stages:
+        rows = sorted(models.als_recommendation_rows(spark, str(tmp_path)).collect())
+    assert [row.title for row in rows] == 2 * [None, *(f"Film {N_MOVIES - place}" for place in range(1, 20))]
+    assert bytes_written(stages) < 20_000
