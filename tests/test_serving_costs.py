@@ -7,6 +7,7 @@ from reelmark.operators import skew
 from reelmark.operators.vector_search import best_matches
 from reelmark.plans import models
 from reelmark.recommender import serving
+from reelmark.recommender.evaluation import Holdout
 from reelmark.recommender.model import Model, Settings
 from tests.costs import bytes_written, recorded_stages
 
@@ -92,3 +93,12 @@ def test_listed_movies_get_their_titles_without_shuffling_the_catalogue(spark, l
         rows = sorted(models.als_recommendation_rows(spark, str(tmp_path)).collect())
     assert [row.title for row in rows] == 2 * [None, *(f"Film {N_MOVIES - place}" for place in range(1, 20))]
     assert bytes_written(stages) < 20_000
+
+
+def test_held_out_ratings_are_scored_without_shuffling_users_too_thin_to_be_tested(spark):
+    user = "if(id < 20, 0L, id) AS user_id"
+    holdout = Holdout.of(spark.range(N_USERS).selectExpr(user, "id % 20 movie_id", "3 rating", "id rated_at"))
+    with recorded_stages(spark) as stages:
+        predicted = {row.movie_id: row.prediction for row in holdout.predictions().collect() if row.is_scored}
+    assert predicted == {row.movie_id: row.prediction for row in holdout.model.score(holdout.test).collect()}
+    assert sorted(predicted) == list(range(10, 20)) and most_rows_shuffled(stages) < 100
