@@ -102,3 +102,13 @@ def test_held_out_ratings_are_scored_without_shuffling_users_too_thin_to_be_test
         predicted = {row.movie_id: row.prediction for row in holdout.predictions().collect() if row.is_scored}
     assert predicted == {row.movie_id: row.prediction for row in holdout.model.score(holdout.test).collect()}
     assert sorted(predicted) == list(range(10, 20)) and most_rows_shuffled(stages) < 100
+
+
+def test_held_out_ratings_do_not_carry_their_movies_vectors_through_a_shuffle(spark):
+    movie = "pmod(hash(id div 20) + 7 * id, 300L) AS movie_id"
+    ratings = spark.range(20 * N_USERS).selectExpr("id div 20 user_id", movie, "1 + int(id % 5) rating", "id rated_at")
+    holdout = Holdout.of(ratings, settings=Settings(iterations=1))
+    with recorded_stages(spark) as stages:
+        predicted = {row[:3]: row.prediction for row in holdout.predictions().collect()}
+    assert predicted == {row[:3]: row.prediction for row in holdout.model.score(holdout.test).collect()}
+    assert len(predicted) == 10 * N_USERS and bytes_written(stages) < 18 * len(predicted)

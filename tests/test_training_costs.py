@@ -9,6 +9,7 @@ import pytest
 from reelmark.functions.packing import narrowed, pack, unpack
 from reelmark.recommender import training
 from reelmark.recommender.blocks import Block, first_vectors
+from reelmark.recommender.evaluation import Holdout
 from reelmark.recommender.model import Settings
 from tests.costs import bytes_written, recorded_stages
 
@@ -95,3 +96,11 @@ def test_movies_that_share_their_raters_get_no_equations_larger_than_those_vecto
         model = training.train(ratings, is_stored=True)
     assert sum(row.n_ratings for row in model.vectors.collect()) == 2 * 60_000
     assert bytes_written(stages) < 40 * 60_000
+
+
+def test_a_split_of_ratings_for_very_many_movies_is_stored_in_few_bytes(spark):
+    movie = "pmod(hash(id), if(id % 2 = 0, 1000L, 1000000L)) AS movie_id"
+    ratings = spark.range(200_000).selectExpr("id div 10 AS user_id", movie, "3 AS rating", "id AS rated_at")
+    files = Holdout.of(ratings, settings=Settings(rank=1, iterations=1)).training.inputFiles()
+    sizes = spark.read.format("binaryFile").load(files).select("length").collect()
+    assert sum(row.length for row in sizes) < 3.2 * 200_000
